@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from wallwalk.functions.classes import Edge, discretize
 from wallwalk.functions.clock import US_PER_SECOND
-from wallwalk.functions.records import healthy_channel, is_kind, is_right_bump, wall_side_channel
-from wallwalk.models.marks import marked_runs, train_or_test, valid_marks
-from wallwalk.operators.detection import detector_memory, door_score, evidence_from_memory, is_jump, right_ir
+from wallwalk.functions.records import healthy_channel, is_kind, wall_side_channel
+from wallwalk.models.marks import fit_detector_scores, marked_runs, train_or_test, valid_marks
+from wallwalk.operators.detection import score_doors
 from wallwalk.operators.grid import small_table
 from wallwalk.operators.intervals import flag_covered
-from wallwalk.operators.running import latest, previous, running_max, with_running
-from wallwalk.session import materialize
-from wallwalk.settings import Detector
+from wallwalk.operators.running import previous, running_max, with_running
 
 # Each signal and the edges between its levels. A missing signal is a further level.
 SIGNALS = {
@@ -40,37 +38,30 @@ def _level(signal: Column, edges: tuple[float, ...]) -> Column:
 
 
 def door_signals(readings: DataFrame) -> DataFrame:
-    """Each IR record with its signal levels and the detector's fixed score, from its run's past only."""
+    """Each IR record with its signal levels, which depend on its run's past only."""
     t_us, is_ir = F.col("t_us"), F.col("is_ir")
     records = readings.where(is_kind("ir", "bump")).select(
         "run_id",
         "seq",
         "t_us",
         is_kind("ir").alias("is_ir"),
-        is_right_bump().alias("is_right_bump"),
-        right_ir().alias("ir"),
         F.when(is_kind("ir"), wall_side_channel()).alias("side"),
         F.when(is_kind("ir"), healthy_channel("front")).alias("front"),
     )
     memory = {
-        **detector_memory(),
         "side_before": previous(F.col("side")),
-        "side_now": latest(F.col("side")),
         "collided_us": running_max(F.when(~is_ir, t_us)),
         "echoed_us": running_max(F.when(F.col("front") >= _FRONT_ECHO, t_us)),
     }
     signals = {
-        "side": F.col("side_now"),
+        "side": F.coalesce("side", "side_before"),
         "side_change": F.col("side") - F.col("side_before"),
         "front": F.col("front"),
         "since_collision_s": (t_us - F.col("collided_us")) / US_PER_SECOND,
         "since_front_echo_s": (t_us - F.col("echoed_us")) / US_PER_SECOND,
     }
-    evidence = evidence_from_memory()
-    fixed_score = door_score(is_jump(evidence["rise"], Detector.jump_threshold), evidence["b1"], evidence["b2"])
     levels = (_level(signals[name], edges).alias(name) for name, edges in SIGNALS.items())
-    remembered = with_running(records, memory, drop_repeats=True).where(is_ir)
-    return remembered.select("run_id", "seq", "t_us", fixed_score.alias("fixed_score"), *levels)
+    return with_running(records, memory, drop_repeats=True).where(is_ir).select("run_id", "seq", "t_us", *levels)
 
 
 def label_signals(signals: DataFrame, marks: DataFrame) -> DataFrame:
@@ -90,8 +81,8 @@ def _with_features(levels: DataFrame) -> DataFrame:
 
 
 def count_examples(labelled: DataFrame) -> DataFrame:
-    """The rows per split, label, fixed score and combination of levels, of which there are about 11,000."""
-    return labelled.groupBy("split", "label", "fixed_score", *SIGNALS).count()
+    """The rows per split, label and combination of levels, of which there are about 11,000."""
+    return labelled.groupBy("split", "label", *SIGNALS).count()
 
 
 def train_door_model(examples: DataFrame) -> LogisticRegressionModel:
@@ -119,17 +110,21 @@ def with_door_probability(rows: DataFrame, scored_levels: DataFrame) -> DataFram
     return rows.join(F.broadcast(scored_levels), list(SIGNALS))
 
 
-def held_out_auc(scored_examples: DataFrame) -> DataFrame:
-    """The exact area under the ROC curve on the test runs, for the model and for the fixed scores."""
-    door, count = F.col("label"), F.col("count")
+def held_out_auc(scored_examples: DataFrame, readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """The exact area under the ROC curve on the test runs, for the model and for the detector's fixed scores."""
+    by_model = scored_examples.where("split = 'test'").selectExpr(
+        "'model' AS method", "p_door AS score", "if(label, count, 0) AS doors", "if(label, 0, count) AS others"
+    )
+    by_fixed_scores = fit_detector_scores(score_doors(readings.where(train_or_test() == "test")), marks).selectExpr(
+        "'fixed_scores' AS method", "fixed_score AS score", "n AS doors", "total - n AS others"
+    )
     doors, others = F.col("doors"), F.col("others")
+    # A method has no more distinct scores than there are combinations of levels.
     others_below = F.sum(others).over(Window.partitionBy("method").orderBy("score")) - others / 2
     return (
-        scored_examples.where("split = 'test'")
-        .withColumnsRenamed({"p_door": "model"})
-        .unpivot(["label", "count"], ["model", "fixed_score"], "method", "score")
+        by_model.unionByName(by_fixed_scores)
         .groupBy("method", "score")
-        .agg(F.sum(count * door.cast("double")).alias("doors"), F.sum(count * (~door).cast("double")).alias("others"))
+        .agg(F.sum(doors).cast("double").alias("doors"), F.sum(others).cast("double").alias("others"))
         .withColumn("pairs_in_order", doors * others_below)
         .groupBy("method")
         .agg(F.try_divide(F.sum("pairs_in_order"), F.sum(doors) * F.sum(others)).alias("auc"))

@@ -14,7 +14,6 @@ from wallwalk.functions.records import is_kind, wall_side_channel
 from wallwalk.models.cpts import DOOR_PRIOR, WALL_GIVEN_IR_AND_DOOR, Cpt, fit_network
 from wallwalk.models.inference import cases, door_posterior, look_up, wall_shares
 from wallwalk.operators.asof import asof_join
-from wallwalk.operators.cleaning import select_once
 from wallwalk.operators.features import extract_features
 from wallwalk.operators.odometry import positions
 
@@ -47,9 +46,10 @@ def fit_motion_network(telemetry: DataFrame, runs: DataFrame) -> DataFrame:
 
 def motion_of_readings(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Each IR record with its ``sensors``, its last known position and ``angle``, and its run's ``speed``."""
-    records = select_once(readings.where(is_kind("ir")), "t_us", "sensors")
+    records = readings.where(is_kind("ir")).select("run_id", "seq", "t_us", "sensors")
     poses = positions(readings).withColumn("angle", angle_to_wall(F.col("pose.heading")))
-    return asof_join(records, poses, ["x", "y", "angle"]).join(runs.select("run_id", "speed"), "run_id", "left")
+    located = asof_join(records, poses, ["x", "y", "angle"], drop_repeats=True)
+    return located.join(runs.select("run_id", "speed"), "run_id", "left")
 
 
 def with_motion_belief(rows: DataFrame, model: DataFrame) -> DataFrame:

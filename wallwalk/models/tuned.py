@@ -18,7 +18,7 @@ TUNABLE_TABLES = (*SENSOR_TABLES, DOOR_RATE)
 SUM_MARGIN = 0.025
 
 _SENSOR_TABLE_NAMES = [table.name for table in SENSOR_TABLES]
-_CELL_HISTORY = Order(keys=("robot_id", "parents"), axis="at_us", ties=("edit_id",), width=3600 * US_PER_SECOND)
+_CELL_HISTORY = Order(keys=("cell",), axis="at_us", ties=("edit_id",), width=3600 * US_PER_SECOND)
 
 
 def winning_edits(edits: DataFrame) -> DataFrame:
@@ -83,13 +83,15 @@ def compare_with_learned(cells: DataFrame, fleet_model: DataFrame, robot_models:
 
 def door_probability_asof(features: DataFrame, runs: DataFrame, edits: DataFrame) -> DataFrame:
     """Score rows by the door table that their robot had at their ``ts``, or by the default if it had none."""
+    # As a struct, the key is not null even for a run without a robot.
+    cell = F.struct("robot_id", "parents").alias("cell")
     rows = (
         features.join(runs.select("run_id", "robot_id"), "run_id", "left")
         .withColumns({"parents": DOOR_RATE.parents_label(), "at_us": F.unix_micros("ts")})
-        .select("run_id", "seq", "robot_id", "parents", "at_us")
+        .select("run_id", "seq", cell, "at_us")
     )
     door_edits = edits.where((F.col("cpt") == DOOR_RATE.name) & F.col("outcome").isin(*DOOR_RATE.outcomes))
-    history = door_edits.withColumn("at_us", F.unix_micros("edited_at"))
+    history = door_edits.select("*", cell, F.unix_micros("edited_at").alias("at_us"))
     in_range = F.col("weight").between(0, 1)
     return asof_join(rows, history, ["edit_id", "weight"], _CELL_HISTORY).select(
         "run_id",

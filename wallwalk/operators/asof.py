@@ -15,13 +15,18 @@ _TICKS_PER_BLOCK = 4096
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, columns: Sequence[str], order: Order = RUN_ORDER, forward: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    columns: Sequence[str],
+    order: Order = RUN_ORDER,
+    forward: bool = False,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Give each left row the ``columns`` of the last right row at or before it, however old.
 
-    Right rows at the same position are ranked by the order's ties, which the left side need not have. With
-    ``forward``, the first right row at or after it is taken. Without a match the columns are null. The two
-    sides are merged into one sequence, so the work is linear: no pairs are ever listed.
+    With ``forward``, the first right row at or after it is taken. Without a match the columns are null. Right rows
+    at the same position are ranked by the order's ties, which the left side needs only to ``drop_repeats``. The
+    two sides are merged into one sequence, so the work is linear: no pairs are ever listed.
     """
     probes = left.withColumn("_side", F.lit(-1 if forward else 1))
     values = right.select(*order.keys, *order.position, F.lit(0).alias("_side"), F.struct(*columns).alias("_match"))
@@ -30,6 +35,7 @@ def asof_join(
         probes.unionByName(values, allowMissingColumns=True),
         {"_match": nearest(F.col("_match"))},
         replace(order, ties=("_side", *order.ties)),
+        drop_repeats,
     )
     return merged.where("_side != 0").select(*left.columns, "_match.*")
 

@@ -1,6 +1,6 @@
 """Deciding which rows can be learned from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,18 +42,27 @@ def select_once(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.select("run_id", "seq", *columns).distinct()
 
 
-def count_exclusions(telemetry: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
-    """How many rows cleaning drops, and why. A row that fails both tests counts as invalid only."""
-    valid, complete = F.col("_valid"), F.col("_complete")
-    rows = select_once(
-        telemetry,
-        *(name for name in by if name != "run_id"),
-        valid_reading().alias("_valid"),
-        known(*MEASUREMENTS).alias("_complete"),
+def count_records(
+    records: DataFrame, counts: Mapping[str, Column], largest: Mapping[str, str] | None = None, number: str = "seq"
+) -> DataFrame:
+    """Per run, the exact number of records that meet each condition, and the ``largest`` of some columns.
+
+    Each record sets the bit of its ``number`` in a 64-bit word. Repeats fall on the same bit, and words rather
+    than records are shuffled.
+    """
+    largest = largest or {}
+    bit = F.expr(f"shiftleft(1L, int(`{number}` & 63))")
+    words = records.groupBy("run_id", F.shiftright(number, 6)).agg(
+        *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in counts.items()),
+        *(F.max(column).alias(name) for name, column in largest.items()),
     )
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("rows_in"),
-        F.count_if(~valid).alias("invalid_ir"),
-        F.count_if(valid & ~complete).alias("incomplete"),
-        F.count_if(valid & complete).alias("kept"),
+    return words.groupBy("run_id").agg(
+        *(F.sum(F.bit_count(name)).alias(name) for name in counts), *(F.max(name).alias(name) for name in largest)
     )
+
+
+def count_exclusions(telemetry: DataFrame) -> DataFrame:
+    """How many rows of each run cleaning drops, and why. A row that fails both tests counts as invalid only."""
+    valid = valid_reading()
+    counts = {"rows_in": F.lit(True), "invalid_ir": ~valid, "incomplete": valid & ~is_clean(), "kept": is_clean()}
+    return count_records(telemetry, counts)

@@ -108,9 +108,10 @@ def assign_legs(rows: DataFrame, legs: DataFrame) -> DataFrame:
 
 def average_pairs(values: DataFrame, order: Order = LEG_ORDER) -> DataFrame:
     """One numbered tick per two consecutive ``ir`` values: their mean, stamped with the second one."""
-    paired = with_running(values, {"_position": running_sum(F.lit(1)), "_first": previous(F.col("ir"))}, order)
+    memory = {"_position": running_sum(F.lit(1)), "_first": previous(F.col("ir"))}
     return (
-        paired.where(F.col("_position") % 2 == 0)
+        with_running(order.gathered(values), memory, order)
+        .where(F.col("_position") % 2 == 0)
         .withColumns({"tick_no": F.expr("_position div 2"), "ir": F.col("_first") / 2 + F.col("ir") / 2})
         .drop("_position", "_first")
     )

@@ -9,7 +9,8 @@ from wallwalk.operators.asof import asof_join
 from wallwalk.operators.cleaning import select_once
 from wallwalk.operators.cooldown import debounce
 from wallwalk.operators.intervals import merge_intervals
-from wallwalk.operators.running import Running, latest_two, previous, with_running
+from wallwalk.operators.running import latest, previous, with_running
+from wallwalk.operators.slices import RUN_ORDER
 from wallwalk.settings import (
     SCORE_JUMP,
     SCORE_JUMP_AND_BUMP,
@@ -38,37 +39,33 @@ def is_jump(rise: Column, threshold: Column | float) -> Column:
     return F.coalesce(rise > threshold, F.lit(False))
 
 
-def detector_memory() -> dict[str, Running]:
-    """What the detector remembers of earlier records, given their columns ``ir`` and ``is_right_bump``."""
-    return {
-        "previous_ir": previous(F.col("ir")),
-        "bump_times": latest_two(F.when(F.col("is_right_bump"), F.col("t_us"))),
-    }
+def right_bumps(readings: DataFrame, quick_bumps_s: float = Detector.quick_bumps_s) -> DataFrame:
+    """Each hit on the right bumper, and whether it came ``quickly`` after the one before."""
+    t_us = F.col("t_us")
+    bumps = RUN_ORDER.gathered(readings.where(is_right_bump()).select("run_id", "seq", "t_us"))
+    quickly = F.coalesce(t_us - F.col("previous_us") < micros(quick_bumps_s), F.lit(False))
+    return with_running(bumps, {"previous_us": previous(t_us)}, drop_repeats=True).select(
+        *bumps.columns, quickly.alias("quickly")
+    )
 
 
-def evidence_from_memory(quick_bumps_s: float = Detector.quick_bumps_s) -> dict[str, Column]:
-    """``rise`` is the change since the previous IR value.
+def door_evidence(readings: DataFrame, quick_bumps_s: float = Detector.quick_bumps_s) -> DataFrame:
+    """Each right IR value with its ``rise`` since the previous one and the bumper evidence before it.
 
     ``b1`` says that the right bumper has been hit, ``b2`` that its last two hits came quickly. Neither fades.
     """
-    between_bumps_us = F.get("bump_times", 0) - F.get("bump_times", 1)
-    return {
-        "rise": F.col("ir") - F.col("previous_ir"),
-        "b1": F.isnotnull("bump_times"),
-        "b2": F.coalesce(between_bumps_us < micros(quick_bumps_s), F.lit(False)),
-    }
-
-
-def door_evidence(readings: DataFrame, quick_bumps_s: float = Detector.quick_bumps_s) -> DataFrame:
-    """Each right IR value with its rise and the bumper evidence before it."""
-    records = readings.where(is_kind("ir") | is_right_bump()).select(
-        "run_id", "seq", "t_us", right_ir().alias("ir"), is_kind("bump").alias("is_right_bump")
-    )
+    values = readings.where(is_kind("ir")).select("run_id", "seq", "t_us", channel("right").alias("ir"))
+    records = values.unionByName(right_bumps(readings, quick_bumps_s), allowMissingColumns=True)
+    memory = {"previous_ir": previous(F.col("ir")), "quickly": latest(F.col("quickly"))}
     return (
-        with_running(records, detector_memory(), drop_repeats=True)
+        with_running(RUN_ORDER.gathered(records), memory, drop_repeats=True)
         .where(F.isnotnull("ir"))
-        .withColumns(evidence_from_memory(quick_bumps_s))
-        .select("run_id", "seq", "t_us", "ir", "rise", "b1", "b2")
+        .select(
+            *values.columns,
+            (F.col("ir") - F.col("previous_ir")).alias("rise"),
+            F.isnotnull("quickly").alias("b1"),
+            F.coalesce("quickly", F.lit(False)).alias("b2"),
+        )
     )
 
 

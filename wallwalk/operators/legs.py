@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wallwalk.functions.records import is_kind
-from wallwalk.operators.slices import FIRST, LAST, RUN_ORDER, SLICE, map_slices, map_summaries
+from wallwalk.operators.slices import FIRST, LAST, RUN_ORDER, SLICE, first_copies, map_slices, map_summaries
 from wallwalk.settings import Mission
 
 SIDES = ("right", "left")
@@ -97,8 +97,7 @@ def segment_legs(readings: DataFrame, mission: Mission = Mission()) -> DataFrame
 
 def _play_slices(rows: pa.Table, bounds: np.ndarray, mission: Mission, width: int, schema: pa.Schema) -> pa.Table:
     run_ids, slices, seqs, all_times = (rows[name].to_numpy() for name in ("run_id", SLICE, "seq", "t_us"))
-    is_first_copy = seqs != np.roll(seqs, 1)
-    is_first_copy[bounds[:-1]] = True
+    is_first_copy = first_copies(seqs, bounds)
     outcomes = []
     for start, stop in itertools.pairwise(bounds):
         number = int(slices[start])

@@ -10,40 +10,32 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wallwalk.operators.slices import RUN_ORDER, SLICE, Order, sliced_once
-
-# Aggregates values that come in a window's order, up to the current row (True) or the one before (False).
-Fold = Callable[[Column, WindowSpec, bool], Column]
+from wallwalk.operators.slices import RUN_ORDER, SLICE, Order, is_first_copy, sliced_once
 
 
 @dataclass(frozen=True)
 class Running:
     """An associative aggregate of ``value`` over the rows so far. Null values are skipped.
 
-    ``summarize`` aggregates a slice's values in any order, given each one's position. ``merge`` combines the
-    result within a slice with that of the slices before it.
+    ``fold`` aggregates values that come in order. ``summarize`` aggregates a slice's values in any order, given
+    each one's position. ``merge`` combines the result within a slice with that of the slices before it.
     """
 
     value: Column
-    fold: Fold
+    fold: Callable[[Column], Column]
     summarize: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
     inclusive: bool = True
     backward: bool = False
+    counts_repeats: bool = False
 
 
-def _so_far(aggregate: Callable[[Column], Column]) -> Fold:
-    def fold(value: Column, window: WindowSpec, inclusive: bool) -> Column:
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-
-    return fold
-
-
-_last_known = _so_far(lambda value: F.last(value, ignorenulls=True))
+def _last_known(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
 
 
 def _add(a: Column, b: Column) -> Column:
-    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    return F.zeroifnull(a) + F.zeroifnull(b)
 
 
 def latest(value: Column) -> Running:
@@ -61,56 +53,52 @@ def upcoming(value: Column) -> Running:
     return Running(value, _last_known, F.min_by, F.coalesce, backward=True)
 
 
-def latest_two(value: Column) -> Running:
-    """An array of the last two non-null values up to and including this row, newest first. For rare values."""
-
-    def merge(newer: Column, older: Column) -> Column:
-        return F.coalesce(F.slice(F.concat(newer, older), 1, 2), newer, older)
-
-    def fold(values: Column, window: WindowSpec, inclusive: bool) -> Column:
-        filled = F.when(values.isNotNull(), merge(values, _last_known(values, window, False)))
-        return _last_known(filled, window, inclusive)
-
-    def summarize(values: Column, position: Column) -> Column:
-        seen = F.collect_set(F.when(values.isNotNull(), F.struct(position, values[0].alias("value"))))
-        return F.when(F.size(seen) > 0, F.slice(F.sort_array(seen, asc=False)["value"], 1, 2))
-
-    return Running(F.when(value.isNotNull(), F.array(value)), fold, summarize, merge)
-
-
 def running_count(flag: Column) -> Running:
     """The number of flagged records up to and including this row."""
-    return Running(F.when(flag, 1), _so_far(F.sum), lambda _, position: F.count_distinct(position), _add)
+    return Running(F.when(flag, 1), F.sum, lambda _, position: F.count_distinct(position), _add, counts_repeats=True)
 
 
 def running_sum(value: Column, backward: bool = False) -> Running:
-    """The sum up to and including this row, 0 if there is nothing to add. The input must have no repeats."""
-    return Running(value, _so_far(F.sum), lambda values, _: F.sum(values), _add, backward=backward)
+    """The sum up to and including this row, 0 if there is nothing to add. Drop repeats beforehand."""
+    return Running(value, F.sum, lambda values, _: F.sum(values), _add, backward=backward, counts_repeats=True)
 
 
 def running_max(value: Column, inclusive: bool = True) -> Running:
-    return Running(value, _so_far(F.max), lambda values, _: F.max(values), F.greatest, inclusive=inclusive)
+    return Running(value, F.max, lambda values, _: F.max(values), F.greatest, inclusive=inclusive)
 
 
 def running_min(value: Column, backward: bool = False) -> Running:
-    return Running(value, _so_far(F.min), lambda values, _: F.min(values), F.least, backward=backward)
+    return Running(value, F.min, lambda values, _: F.min(values), F.least, backward=backward)
 
 
 def with_running(
     df: DataFrame, columns: Mapping[str, Running], order: Order = RUN_ORDER, drop_repeats: bool = False
 ) -> DataFrame:
-    """Add, or replace, the named running values. ``drop_repeats`` also keeps one copy of each record."""
-    rows = sliced_once(df, order) if drop_repeats else order.sliced(df)
-    local = rows.withColumns(
-        {name: r.fold(r.value, order.within_slice(r.backward), r.inclusive) for name, r in columns.items()}
-    )
+    """Add, or replace, the named running values. ``drop_repeats`` also keeps one copy of each record.
+
+    ``df`` is read twice, for the rows and for the summaries. If that is costly, pass it ``order.gathered``.
+    """
+    within = {}
+    for name, running in columns.items():
+        frame = _rows_up_to(order.within_slice(running.backward), running.inclusive)
+        within[name] = running.fold(running.value).over(frame)
+    if not drop_repeats:
+        local = order.sliced(df).withColumns(within)
+    elif any(running.counts_repeats for running in columns.values()):
+        local = sliced_once(df, order).withColumns(within)
+    else:
+        local = order.sliced(df).withColumns({**within, "_first": is_first_copy(order)}).where("_first")
     return (
         local.join(_carry_into_slices(df, columns, order), [*order.keys, SLICE], "left")
-        .withColumns({name: r.merge(F.col(name), F.col(_carried(name))) for name, r in columns.items()})
+        .withColumns({name: running.merge(F.col(name), F.col(_carried(name))) for name, running in columns.items()})
         .select(*dict.fromkeys([*df.columns, *columns]))
     )
 
 
+def _rows_up_to(window: WindowSpec, inclusive: bool) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+
+
 def _carried(name: str) -> str:
     return f"_carried_{name}"
 
@@ -122,7 +110,7 @@ def _carry_into_slices(df: DataFrame, columns: Mapping[str, Running], order: Ord
     for name, running in columns.items():
         slices = Window.partitionBy(*order.keys).orderBy(F.desc(SLICE) if running.backward else F.asc(SLICE))
         summaries.append(running.summarize(running.value, F.when(running.value.isNotNull(), position)).alias(name))
-        inherited.append(running.fold(F.col(name), slices, False).alias(_carried(name)))
+        inherited.append(running.fold(F.col(name)).over(_rows_up_to(slices, inclusive=False)).alias(_carried(name)))
     return (
         df.groupBy(*order.keys, order.slice_number(df.sparkSession).alias(SLICE))
         .agg(*summaries)

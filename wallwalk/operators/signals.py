@@ -31,8 +31,8 @@ def align_poses(readings: DataFrame) -> DataFrame:
     poses = readings.where(is_kind("pose")).withColumns(
         {"pose_seq": F.col("seq"), "pose_us": F.col("t_us"), "pose": pose_or_origin(F.col("pose"))}
     )
-    records = select_once(readings.where(is_kind("ir")), "t_us")
-    return asof_join(records, poses, ["pose_seq", "pose_us", "pose"]).select(
+    records = readings.where(is_kind("ir")).select("run_id", "seq", "t_us")
+    return asof_join(records, poses, ["pose_seq", "pose_us", "pose"], drop_repeats=True).select(
         "run_id", "seq", "t_us", "pose_seq", (F.col("t_us") - F.col("pose_us")).alias("age_us"), "pose.*"
     )
 

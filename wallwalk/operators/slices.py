@@ -35,8 +35,9 @@ GroupWork = Callable[[pa.Table, np.ndarray], pa.Table]
 class Order:
     """Sequences named by ``keys`` and ordered by the integer column ``axis``, then by ``ties``.
 
-    Keys and axis must not be null. A slice spans ``width`` units of the axis, by default the session's slice
-    length in microseconds. Negative positions join slice 0, which makes it the first of any sequence.
+    The axis must not be null, and a row with a null key belongs to no sequence. A slice spans ``width`` units of
+    the axis, by default the session's slice length in microseconds. Negative positions join slice 0, which makes
+    it the first of any sequence.
     """
 
     keys: tuple[str, ...] = ("run_id",)
@@ -54,13 +55,18 @@ class Order:
     def slice_number(self, spark: SparkSession) -> Column:
         return F.expr(f"greatest(`{self.axis}` div {self.slice_width(spark)}, 0)")
 
-    def sliced(self, df: DataFrame) -> DataFrame:
-        """Bring each slice into one partition and add its number.
+    def gathered(self, df: DataFrame) -> DataFrame:
+        """Bring each slice into one partition.
 
-        Spark skips the shuffle when ``df`` comes from another operator over the same slices.
+        Spark skips the shuffle when ``df`` comes from another operator over the same slices, and shares it
+        between readers that need the same columns.
         """
-        number = self.slice_number(df.sparkSession)
-        return df.repartition(*self.keys, number).withColumn(SLICE, number)
+        in_a_sequence = df.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
+        return in_a_sequence.repartition(*self.keys, self.slice_number(df.sparkSession))
+
+    def sliced(self, df: DataFrame) -> DataFrame:
+        """The gathered rows with the number of their slice."""
+        return self.gathered(df).withColumn(SLICE, self.slice_number(df.sparkSession))
 
     def within_slice(self, backward: bool = False) -> WindowSpec:
         direction = F.desc if backward else F.asc
@@ -93,6 +99,13 @@ def map_summaries(
     return _map_groups(summaries.repartition(*order.keys), order.keys, [SLICE], work, schema)
 
 
+def first_copies(seqs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Within :func:`map_slices`: false for every further copy of a record."""
+    first = seqs != np.roll(seqs, 1)
+    first[bounds[:-1]] = True
+    return first
+
+
 def _map_groups(
     df: DataFrame, keys: Sequence[str], then_by: Sequence[str], work: GroupWork, schema: StructType | str
 ) -> DataFrame:

@@ -15,14 +15,14 @@ def door_classifier(spark: SparkSession, data_dir: str, out: str | None = None)
 
     Writes the ``model`` and ``test_auc``, its area under the ROC curve beside that of the fixed scores.
     """
-    signals = door_model.door_signals(read_table(spark, data_dir, "readings"))
-    labelled = materialize(door_model.label_signals(signals, read_table(spark, data_dir, "door_marks")))
+    readings, marks = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks")
+    labelled = materialize(door_model.label_signals(door_model.door_signals(readings), marks))
     examples = materialize(door_model.count_examples(labelled))
     with new_version(spark, out or fresh_folder(spark, "door-classifier")) as version:
         door_model.train_door_model(examples).save(f"{version.folder}/model")
         model = LogisticRegressionModel.load(f"{version.folder}/model")
         scored_levels = materialize(door_model.score_levels(examples, model))
-        report = door_model.held_out_auc(door_model.with_door_probability(examples, scored_levels))
+        report = door_model.held_out_auc(door_model.with_door_probability(examples, scored_levels), readings, marks)
         report.write.csv(f"{version.folder}/test_auc", header=True)
     return door_model.with_door_probability(labelled, scored_levels).select("run_id", "seq", "split", "label", "p_door")
 

@@ -11,7 +11,7 @@ from wallwalk.functions.clock import micros
 from wallwalk.functions.numeric import floor_div
 from wallwalk.functions.records import CHANNELS, healthy_channel, is_kind, is_right_bump
 from wallwalk.models.marks import marked_runs, valid_marks
-from wallwalk.operators.cleaning import select_once
+from wallwalk.operators.cleaning import count_records, select_once
 from wallwalk.operators.cooldown import debounce
 from wallwalk.operators.detection import door_evidence, door_score, find_collision_doors, find_ir_doors, is_jump
 from wallwalk.operators.grid import complete_grid, for_each, small_table
@@ -40,29 +40,21 @@ def _door_counts() -> list[Column]:
     return [F.count_if(_by(name)).alias(f"{name}_doors") for name in DETECTORS]
 
 
-def _record_totals(readings: DataFrame) -> DataFrame:
-    return (
-        select_once(readings, "t_us", is_kind("bump").alias("collided"), is_right_bump().alias("on_the_right"))
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("records"),
-            F.max("t_us").alias("last_t_us"),
-            F.count_if("collided").alias("collisions"),
-            F.count_if("on_the_right").alias("right_bumps"),
-        )
-    )
-
-
 def summarize_runs(readings: DataFrame) -> DataFrame:
     """Each run's length, its collisions and its doors by both detectors."""
-    doors = doors_of_both(readings).groupBy("run_id").agg(*_door_counts())
-    return _record_totals(readings).join(doors, "run_id", "left").fillna(0)
+    counts = {"records": F.lit(True), "collisions": is_kind("bump"), "right_bumps": is_right_bump()}
+    return (
+        count_records(readings, counts, largest={"last_t_us": "t_us"})
+        .select("run_id", "records", "last_t_us", "collisions", "right_bumps")
+        .join(doors_of_both(readings).groupBy("run_id").agg(*_door_counts()), "run_id", "left")
+        .fillna(0)
+    )
 
 
 def closing_totals(readings: DataFrame, doors: DataFrame) -> DataFrame:
-    """The ``doors`` and ``bumps`` that the collector reports at the end of each run."""
-    bumps = readings.groupBy("run_id").agg(F.count_distinct(F.when(is_right_bump(), F.col("seq"))).alias("bumps"))
-    return bumps.join(doors.groupBy("run_id").agg(F.count("*").alias("doors")), "run_id", "left").fillna(0)
+    """The ``bumps`` and ``doors`` that the collector reports at the end of each run."""
+    door_counts = doors.groupBy("run_id").agg(F.count("*").alias("doors"))
+    return count_records(readings, {"bumps": is_right_bump()}).join(door_counts, "run_id", "left").fillna(0)
 
 
 def measure_agreement(readings: DataFrame, within_s: float = 5.0) -> DataFrame:

@@ -1,5 +1,10 @@
 """Faults in the data: stalled logs, reset counters, lost records and frozen sensors."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +13,7 @@ from wallwalk.functions.records import CHANNELS, healthy_channel, is_kind
 from wallwalk.operators.cleaning import select_once
 from wallwalk.operators.features import counter_increment
 from wallwalk.operators.running import previous, running_min, with_running
-from wallwalk.operators.slices import SLICE, Order, sliced_once
+from wallwalk.operators.slices import Order, first_copies, map_slices
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -16,6 +21,10 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
 _SEND_ORDER = Order(axis="seq", ties=(), width=8192)
+_STRETCH_COLUMNS = (
+    "run_id bigint, channel_no int, first_seq bigint, first_us bigint, last_us bigint, ir bigint, n bigint, "
+    "opens_slice boolean, closes_slice boolean"
+)
 
 
 def log_health(telemetry: DataFrame) -> DataFrame:
@@ -61,13 +70,12 @@ def stuck_stretches(readings: DataFrame, min_length: int = 20) -> DataFrame:
     Stretches are found within slices first. Only those that touch the edge of a slice can go on in another, so
     only these, two per slice and channel, are brought together by run.
     """
-    pieces = _stretches_within_slices(readings, min_length)
-    on_edge = F.col("opens_slice") | F.col("closes_slice")
+    records = readings.where(is_kind("ir")).select("run_id", "seq", "t_us", "sensors")
+    pieces = map_slices(records, partial(_stretches_within_slices, min_length=min_length), _STRETCH_COLUMNS)
     neighbours = Window.partitionBy("run_id", "channel_no", "alone").orderBy("first_us", "first_seq")
     goes_on = F.col("opens_slice") & F.lag("ir").over(neighbours).eqNullSafe(F.col("ir"))
     return (
-        pieces.where(on_edge | (F.col("n") >= min_length))
-        .withColumn("alone", F.when(~on_edge, F.col("first_seq")))
+        pieces.withColumn("alone", F.when(~F.col("opens_slice") & ~F.col("closes_slice"), F.col("first_seq")))
         .withColumn("head", F.when(~goes_on, F.col("first_seq")))
         .withColumn("head", F.last("head", ignorenulls=True).over(neighbours))
         .groupBy("run_id", "channel_no", "alone", F.col("head").alias("first_seq"), "ir")
@@ -77,41 +85,38 @@ def stuck_stretches(readings: DataFrame, min_length: int = 20) -> DataFrame:
     )
 
 
-def _stretches_within_slices(readings: DataFrame, min_length: int) -> DataFrame:
-    records = sliced_once(readings.where(is_kind("ir")).select("run_id", "seq", "t_us", "sensors"))
-    values = records.select("run_id", SLICE, "seq", "t_us", F.posexplode("sensors").alias("channel_no", "ir"))
-    channel = Window.partitionBy("run_id", SLICE, "channel_no").orderBy("t_us", "seq")
-    ir, before, after = F.col("ir"), F.lag("ir").over(channel), F.lead("ir").over(channel)
-    opens, closes = F.col("opens"), F.col("closes")
-    matters = (opens != closes) | F.col("opens_slice") | F.col("closes_slice") | (opens & F.lit(min_length < 2))
-    ends = (
-        values.where(ir.isNotNull())
-        .withColumns(
-            {
-                "place": F.row_number().over(channel),
-                "opens": ~before.eqNullSafe(ir),
-                "closes": ~after.eqNullSafe(ir),
-                "opens_slice": before.isNull(),
-                "closes_slice": after.isNull(),
-            }
-        )
-        .where(matters)
-    )
-    here = F.struct("place", "t_us", "closes_slice")
-    return (
-        ends.withColumn("end", F.when(closes, here).otherwise(F.lead(here).over(channel)))
-        .where(opens)
-        .select(
-            "run_id",
-            "channel_no",
-            "ir",
-            F.col("seq").alias("first_seq"),
-            F.col("t_us").alias("first_us"),
-            F.col("end.t_us").alias("last_us"),
-            (F.col("end.place") - F.col("place") + 1).alias("n"),
-            "opens_slice",
-            "end.closes_slice",
-        )
+def _stretches_within_slices(records: pa.Table, bounds: np.ndarray, min_length: int) -> pa.Table:
+    """Run-length encode every channel of every slice, keeping the long stretches and those on an edge."""
+    run_ids, seqs, times = (records[name].to_numpy() for name in ("run_id", "seq", "t_us"))
+    lengths = pc.list_value_length(records["sensors"]).fill_null(0).to_numpy()
+    elements = pc.list_flatten(records["sensors"])
+    row = np.repeat(np.arange(len(records)), lengths)
+    channel = (np.arange(len(row)) - (np.cumsum(lengths) - lengths)[row]).astype(np.int32)
+
+    used = np.flatnonzero(elements.is_valid().to_numpy() & first_copies(seqs, bounds)[row])
+    used = used[np.argsort(channel[used], kind="stable")]
+    row, channel, ir = row[used], channel[used], elements.fill_null(0).to_numpy()[used]
+    slice_no = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[row]
+
+    # One more flag than there are values closes the last stretch.
+    new_slice, new_value = np.ones((2, len(used) + 1), dtype=bool)
+    new_slice[1:-1] = (slice_no[1:] != slice_no[:-1]) | (channel[1:] != channel[:-1])
+    new_value[1:-1] = ir[1:] != ir[:-1]
+    cuts = np.flatnonzero(new_slice | new_value)
+    matters = (np.diff(cuts) >= min_length) | new_slice[cuts[:-1]] | new_slice[cuts[1:]]
+    start, stop = cuts[:-1][matters], cuts[1:][matters]
+    return pa.table(
+        {
+            "run_id": run_ids[row[start]],
+            "channel_no": channel[start],
+            "first_seq": seqs[row[start]],
+            "first_us": times[row[start]],
+            "last_us": times[row[stop - 1]],
+            "ir": ir[start],
+            "n": stop - start,
+            "opens_slice": new_slice[start],
+            "closes_slice": new_slice[stop],
+        }
     )
 
 

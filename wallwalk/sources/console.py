@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wallwalk.operators.cleaning import count_records
 from wallwalk.sources import files
 from wallwalk.sources.lines import number_lines, run_of_file, scan_lines, without_byte_order_mark
 from wallwalk.sources.logs import TELEMETRY_FIELDS, typed_telemetry
@@ -52,8 +53,8 @@ def extract_records(console: DataFrame) -> DataFrame:
 
 def count_skipped_lines(console: DataFrame) -> DataFrame:
     """For each run, its number of ``lines`` and how many of them were ``skipped`` as not being records."""
-    lines = console.select("run_id", "line_no", _text().rlike(_RECORD).eqNullSafe(True).alias("is_record")).distinct()
-    return lines.groupBy("run_id").agg(F.count("*").alias("lines"), F.count_if(~F.col("is_record")).alias("skipped"))
+    is_record = _text().rlike(_RECORD).eqNullSafe(True)
+    return count_records(console, {"lines": F.lit(True), "skipped": ~is_record}, number="line_no")
 
 
 def extract_status(console: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def live_collector(feed: Feed, out: str, collector: Collector = Collector(), det
     def result() -> DataFrame:
         return read_versions(feed.spark, newest_first(feed.spark, root), "telemetry", snapshots.schema.toDDL())
 
-    return LiveJob(out, {"snapshots": version_per_batch(snapshots, root, write)}, result).with_late_rows(feed)
+    writer = version_per_batch(snapshots, root, write)
+    return LiveJob(feed.spark, out, {"snapshots": writer}, result).with_late_rows(feed)
 
 
 @dataclass

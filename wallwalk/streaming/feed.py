@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wallwalk.functions.clock import MAX_DELAY_S, delay_us, micros
+from wallwalk.session import overridden
 from wallwalk.sources.tables import SCHEMAS
 from wallwalk.sources.versions import Version, current_version, new_version
 
@@ -78,22 +79,27 @@ class Feed:
 class LiveJob:
     """Streaming writes that belong together. Started again with the same ``out``, they resume exactly."""
 
+    spark: SparkSession
     out: str
     writers: dict[str, DataStreamWriter]
     result: Callable[[], DataFrame]
 
-    def start(self, **trigger: object) -> list[StreamingQuery]:
-        """Start the writes, with the options of ``DataStreamWriter.trigger``."""
-        return [
-            writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}")
-            .trigger(**(trigger or {"processingTime": "0 seconds"}))
-            .start()
-            for name, writer in self.writers.items()
-        ]
+    def start(self, partitions: int | None = None, **trigger: object) -> list[StreamingQuery]:
+        """Start the writes, with the options of ``DataStreamWriter.trigger``.
 
-    def catch_up(self) -> DataFrame:
+        ``partitions`` replaces the session's number of shuffle partitions. It is fixed by the first start.
+        """
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
+            return [
+                writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}")
+                .trigger(**(trigger or {"processingTime": "0 seconds"}))
+                .start()
+                for name, writer in self.writers.items()
+            ]
+
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process what has arrived, stop, and return the result so far."""
-        queries = self.start(availableNow=True)
+        queries = self.start(partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -110,14 +116,15 @@ class LiveJob:
 
 def appending(rows: DataFrame, out: str, name: str) -> LiveJob:
     """A job that appends ``rows`` to the Parquet table ``name`` exactly once."""
-    path = f"{out}/{name}"
+    spark, path = rows.sparkSession, f"{out}/{name}"
     writer = rows.writeStream.format("parquet").option("path", path)
-    return LiveJob(out, {name: writer}, lambda: rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(path))
+    return LiveJob(spark, out, {name: writer}, lambda: spark.read.schema(rows.schema.toDDL()).parquet(path))
 
 
 def merging(rows: DataFrame, out: str, merge: Callable[[DataFrame], None], result: Callable[[], DataFrame]) -> LiveJob:
     """A job that hands each batch to ``merge``, which must not mind getting one twice."""
-    return LiveJob(out, {"merge": rows.writeStream.foreachBatch(lambda batch, _: merge(batch))}, result)
+    writer = rows.writeStream.foreachBatch(lambda batch, _: merge(batch))
+    return LiveJob(rows.sparkSession, out, {"merge": writer}, result)
 
 
 def version_per_batch(rows: DataFrame, root: str, write: Callable[[DataFrame, Version], None]) -> DataStreamWriter:

@@ -62,7 +62,7 @@ def live_learner(feed: Feed, out: str) -> LiveJob:
         write_model(fit_cpts(counts), version.folder)
 
     writer = version_per_batch(live_evidence(feed, clean=True), root, refresh)
-    return LiveJob(out, {"model": writer}, lambda: load_model(feed.spark, root)).with_late_rows(feed)
+    return LiveJob(feed.spark, out, {"model": writer}, lambda: load_model(feed.spark, root)).with_late_rows(feed)
 
 
 def live_beliefs(feed: Feed, out: str, model: DataFrame) -> LiveJob:

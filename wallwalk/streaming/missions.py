@@ -95,7 +95,8 @@ class _ControlTicks(_Legs):
 
 
 def _side_value(side: str) -> Column:
-    return F.when(is_kind("ir"), channel(side)).cast("double")
+    """The channel of an IR record. One from before the start belongs to no leg and has none."""
+    return F.when(is_kind("ir") & (F.col("t_us") >= 0), channel(side)).cast("double")
 
 
 def live_control_trace(

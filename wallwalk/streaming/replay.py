@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallwalk.session import fresh_folder, overridden
+from wallwalk.session import fresh_folder
 from wallwalk.sources import files
 from wallwalk.sources.tables import ARRIVAL_TIMES, read_table
 from wallwalk.sources.versions import current_folder, current_version, new_version
@@ -29,8 +29,7 @@ def replay(
             stage(read_table(spark, data_dir, table), Feed(spark, f"{version.folder}/files", table, files_per_trigger))
     feed = Feed(spark, f"{current_folder(spark, staging)}/files", table, files_per_trigger)
     # Streams cannot merge small partitions as they run, and every partition commits its state in every batch.
-    with overridden(spark, {"spark.sql.shuffle.partitions": cores}):
-        return job(feed, out, *settings).catch_up()
+    return job(feed, out, *settings).catch_up(partitions=cores)
 
 
 def stage(rows: DataFrame, feed: Feed, batches: int = MIN_BATCHES) -> None:

@@ -17,7 +17,7 @@ NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 def odd_fleet(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
-    run_ids = [-7, 0, *range(1, 24), 2**40]
+    run_ids = [-7, 0, *range(1, 24), 2**60 + 1]
     tables = {
         "robots": [_robot(rng, robot_id) for robot_id in range(1, 8)],
         "runs": [_run(rng, run_id) for run_id in run_ids if run_id % 11 != 3],

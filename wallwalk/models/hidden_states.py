@@ -18,7 +18,7 @@ from wallwalk.functions.records import healthy_channel, is_kind, wall_side_chann
 from wallwalk.operators.grid import small_table
 from wallwalk.operators.markov import Chain, likelihoods, predictions, state_probabilities, unit_sum
 from wallwalk.operators.slices import SLICE, sliced_once
-from wallwalk.session import materialize
+from wallwalk.session import materialize, shuffle_partitions
 
 STATES = ("wall", "doorway", "obstacle")
 
@@ -63,7 +63,7 @@ def fit_chain(observations: DataFrame, max_iterations: int = 20, tolerance: floa
     learning, each slice is a sequence of its own, which leaves out one transition every few minutes.
     """
     in_order = F.sort_array(F.collect_list(F.struct("t_us", "seq", "symbol")))["symbol"]
-    tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(observations.sparkSession)
     slices = observations.repartition(tasks, "run_id", SLICE).groupBy("run_id", SLICE).agg(in_order.alias("symbols"))
     sequences = materialize(slices.select("symbols"))
 

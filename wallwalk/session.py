@@ -50,6 +50,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                     spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Given to ``repartition``, this keeps Spark from merging partitions that are small but costly to process."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

@@ -59,9 +59,11 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_log_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``log_files`` table if the folder ``source`` has one, or else the CSV logs in it."""
-    if files.exists(spark, table_path(source, "log_files")):
-        return read_table(spark, source, "log_files")
-    return read_log_folder(spark, source)
+    if not files.exists(spark, table_path(source, "log_files")):
+        return read_log_folder(spark, source)
+    # Parsing a log costs far more than moving it, so a table of few files is spread over the cores first.
+    table, cores = read_table(spark, source, "log_files"), spark.sparkContext.defaultParallelism
+    return table.repartition(cores, "file_id") if len(table.inputFiles()) < cores else table
 
 
 def inspect_logs(log_files: DataFrame) -> DataFrame:

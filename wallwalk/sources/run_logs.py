@@ -11,7 +11,7 @@ from wallwalk.functions.clock import US_PER_SECOND
 from wallwalk.functions.geometry import POSE
 from wallwalk.functions.numeric import finite
 from wallwalk.operators.slices import RUN_ORDER, SLICE, is_first_copy
-from wallwalk.session import overridden
+from wallwalk.session import overridden, shuffle_partitions
 from wallwalk.sources.lines import number_lines, scan_lines
 from wallwalk.sources.logs import COLLECTOR_NAMES, conform_schema
 
@@ -43,11 +43,9 @@ def write_run_logs(telemetry: DataFrame, folder: str) -> None:
     """Write each run's rows once, in run order. Without ``seq``, a run must have one row per ``t_us``."""
     spark = telemetry.sparkSession
     rows = telemetry if "seq" in telemetry.columns else telemetry.withColumn("seq", F.col("t_us"))
-    # The cost is in creating files rather than in bytes, so small partitions must not be merged.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         rows.withColumn(SLICE, RUN_ORDER.slice_number(spark))
-        .repartitionByRange(tasks, "run_id", SLICE)
+        .repartitionByRange(shuffle_partitions(spark), "run_id", SLICE)
         .withColumn("_first", is_first_copy())
         .where("_first")
         .sortWithinPartitions("run_id", SLICE, *RUN_ORDER.position)

@@ -7,13 +7,14 @@ from wallwalk.functions.clock import utc_date
 from wallwalk.functions.geometry import POSE
 from wallwalk.functions.numeric import known
 from wallwalk.functions.records import is_kind
-from wallwalk.session import materialize, run_together
+from wallwalk.operators.slices import SLICE, sliced_once
 from wallwalk.sources import files
 from wallwalk.sources.tables import SCHEMAS
 
 STORED = "stored"
 
-_LANDED = f"{SCHEMAS['readings']}, verdict string, event_date date"
+_LANDED = f"{SCHEMAS['readings']}, verdict string, area string, event_date date"
+_FOLDERS = ["area", "event_date"]
 
 
 def record_verdict() -> Column:
@@ -26,7 +27,7 @@ def record_verdict() -> Column:
 
 
 class RecordStore:
-    """Usable records under ``records``, divided by date, and the others under ``quarantine``.
+    """Usable records under ``area=records`` and the others under ``area=quarantine``, both divided by date.
 
     A batch appends only the records that are not there yet. That drops a repeat however late it comes, with no
     state that grows, and it makes a batch that was cut short safe to apply again. Copies share their date, so
@@ -35,37 +36,27 @@ class RecordStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._records = f"{root}/records"
-        self._quarantine = f"{root}/quarantine"
+        self._root = root
 
     def merge(self, readings: DataFrame) -> None:
-        key = ["run_id", "seq"]
         arrived = readings.withColumns({"verdict": record_verdict(), "event_date": utc_date("ts")})
-        dates = arrived.agg(F.collect_set("event_date")).first()[0]
-        present = self.landed().where(F.col("event_date").isin(dates)).select(*key)
-        fresh = materialize(arrived.dropDuplicates(key).join(present, key, "left_anti"))
-        usable = F.col("verdict") == STORED
-        by_date = fresh.where(usable).hint("rebalance", "event_date").write.partitionBy("event_date")
-        run_together(
-            self._spark,
-            lambda: by_date.parquet(self._records, mode="append"),
-            lambda: fresh.where(~usable).hint("rebalance").write.parquet(self._quarantine, mode="append"),
+        if files.exists(self._spark, self._root):
+            dates = arrived.agg(F.collect_set("event_date")).first()[0]
+            arrived = arrived.join(self.landed().where(F.col("event_date").isin(dates)), ["run_id", "seq"], "left_anti")
+        (
+            sliced_once(arrived)
+            .drop(SLICE)
+            .withColumn("area", F.when(F.col("verdict") == STORED, "records").otherwise("quarantine"))
+            .hint("rebalance", *_FOLDERS)
+            .write.parquet(self._root, mode="append", partitionBy=_FOLDERS)
         )
 
-    def records(self) -> DataFrame:
-        return self._read(self._records)
-
-    def quarantine(self) -> DataFrame:
-        return self._read(self._quarantine)
-
     def landed(self) -> DataFrame:
-        return self.records().unionByName(self.quarantine())
+        """The records of both areas with their ``verdict``."""
+        paths = [self._root] if files.exists(self._spark, self._root) else []
+        return self._spark.read.schema(_LANDED).parquet(*paths)
 
     def daily_counts(self) -> DataFrame:
         """The records and their runs per date, kind and verdict."""
         groups = self.landed().groupBy("event_date", "kind", "verdict")
         return groups.agg(F.count("*").alias("records"), F.count_distinct("run_id").alias("n_runs"))
-
-    def _read(self, path: str) -> DataFrame:
-        paths = [path] if files.exists(self._spark, path) else []
-        return self._spark.read.schema(_LANDED).parquet(*paths)

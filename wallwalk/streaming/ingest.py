@@ -8,7 +8,7 @@ from wallwalk.streaming.feed import Feed, LiveJob, merging
 
 def live_records(feed: Feed, out: str) -> LiveJob:
     """Land each raw record once. The result counts them by date, kind and verdict."""
-    store = RecordStore(feed.spark, out)
+    store = RecordStore(feed.spark, f"{out}/readings")
     return merging(feed.rows(), out, store.merge, store.daily_counts)
 
 

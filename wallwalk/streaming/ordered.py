@@ -1,6 +1,6 @@
 """Following each run of a stream in run order.
 
-Records arrive out of order and more than once. They wait in the run's state until no earlier one can come,
+Records arrive out of order and more than once. They wait in the state store until no earlier one can come,
 which is about a minute's worth, and are then passed once and in order to a tracker. A tracker does only the
 part of a job that depends on order. What it remembers is small and is kept through any silence.
 """
@@ -8,6 +8,7 @@ part of a job that depends on order. What it remembers is small and is kept thro
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, ClassVar
 
 import numpy as np
@@ -17,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from wallwalk.functions.clock import delay_us, micros
+from wallwalk.functions.clock import micros
+from wallwalk.functions.numeric import floor_div
 from wallwalk.operators.slices import FIRST
 from wallwalk.streaming.feed import Feed
 
-_STATE = "waiting binary, released_until_us bigint, tracker string"
+# A call into Python costs more than a whole short run, so this many neighbouring run ids share one state.
+RUNS_PER_GROUP = 128
+
+_STATE = "waiting binary, released_until_us bigint, trackers string"
 _NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "boolean": "?"}
 
 
@@ -45,50 +50,67 @@ def track(feed: Feed, wanted: Column, fields: dict[str, Column], tracker: type[T
     Records have ``seq``, ``t_us`` and ``fields``. Only a double field may be null, and then reads as NaN.
     """
     records = feed.on_time(wanted).select(
-        "run_id",
+        floor_div(F.col("run_id"), RUNS_PER_GROUP).alias("group"),
         "received_at",
-        (F.unix_micros("ts") - F.col("t_us")).alias("started_us"),
-        (F.col("t_us") + delay_us() - micros(feed.max_delay_s)).alias("complete_until_us"),
+        (F.unix_micros("received_at") - micros(feed.max_delay_s)).alias("complete_until_us"),
+        F.unix_micros("ts").alias("made_us"),
+        "run_id",
         "seq",
         "t_us",
         *(value.alias(name) for name, value in fields.items()),
     )
     types = dict(records.dtypes)
-    layout = np.dtype([(name, _NUMPY_TYPES[types[name]]) for name in ("seq", "t_us", *fields)])
+    layout = np.dtype([(name, _NUMPY_TYPES[types[name]]) for name in ("made_us", "run_id", "seq", "t_us", *fields)])
     output = StructType.fromDDL(f"run_id bigint, {tracker.OUTPUT}")
-    names = output.names
-
-    def update(key: tuple[int, int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run_id, started_us = map(int, key)
-        waiting, released_until, remembered = state.get if state.exists else (b"", FIRST, "{}")
-        pieces = [np.frombuffer(waiting, layout)]
-        horizon = max(released_until, state.getCurrentWatermarkMs() * 1000 - started_us)
-        for frame in filter(len, arrivals):
-            piece = np.empty(len(frame), layout)
-            for name in layout.names:
-                piece[name] = frame[name].to_numpy()
-            pieces.append(piece[piece["t_us"] >= released_until])
-            # The watermark lags by a batch, but the run's own arrivals already show how far it is complete.
-            horizon = max(horizon, int(frame["complete_until_us"].to_numpy().max()))
-
-        known = _in_order_once(np.concatenate(pieces))
-        ready, waiting = np.split(known, [np.searchsorted(known["t_us"], horizon)])
-        memory = tracker(**json.loads(remembered))
-        columns = list(memory.advance(ready, rule)) if len(ready) else []
-        state.update((waiting.tobytes(), horizon, json.dumps(vars(memory), default=lambda value: value.tolist())))
-        if len(waiting):
-            state.setTimeoutTimestamp(max(1, (started_us + int(waiting["t_us"][0])) // 1000))
-        if columns and len(columns[0]):
-            yield pd.DataFrame(dict(zip(names, [run_id, *columns], strict=True)), copy=False)
-
-    return records.groupBy("run_id", "started_us").applyInPandasWithState(
+    update = partial(_update, layout=layout, tracker=tracker, rule=rule, names=output.names)
+    return records.groupBy("group").applyInPandasWithState(
         update, output, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
-def _in_order_once(records: np.ndarray) -> np.ndarray:
-    _, firsts = np.unique(records["seq"], return_index=True)
-    return records[firsts[np.argsort(records["t_us"][firsts], kind="stable")]]
+def _update(
+    _: tuple,
+    arrivals: Iterable[pd.DataFrame],
+    state: GroupState,
+    layout: np.dtype,
+    tracker: type[Tracker],
+    rule: Any,
+    names: list[str],
+) -> Iterator[pd.DataFrame]:
+    waiting, released_until_us, remembered = state.get if state.exists else (b"", FIRST, "{}")
+    pieces, trackers = [np.frombuffer(waiting, layout)], json.loads(remembered)
+    horizon_us = max(released_until_us, state.getCurrentWatermarkMs() * 1000)
+    for frame in filter(len, arrivals):
+        piece = np.empty(len(frame), layout)
+        for name in layout.names:
+            piece[name] = frame[name].to_numpy()
+        pieces.append(piece[piece["made_us"] >= released_until_us])
+        # The watermark lags by a batch, but the group's own arrivals already show how far the feed is complete.
+        horizon_us = max(horizon_us, int(frame["complete_until_us"].max()))
+
+    known = np.concatenate(pieces)
+    is_ready = known["made_us"] < horizon_us
+    results = []
+    for run_id, records in _runs_in_order(known[is_ready]):
+        memory = tracker(**trackers.get(str(run_id), {}))
+        if columns := list(memory.advance(records, rule)):
+            results.append([np.full(len(columns[0]), run_id), *columns])
+        trackers[str(run_id)] = vars(memory)
+
+    waiting = known[~is_ready]
+    state.update((waiting.tobytes(), horizon_us, json.dumps(trackers, default=lambda value: value.tolist())))
+    if len(waiting):
+        state.setTimeoutTimestamp(max(1, int(waiting["made_us"].min()) // 1000))
+    if results:
+        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*results)), strict=True)), copy=False)
+
+
+def _runs_in_order(records: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each run's records in run order and without repeats."""
+    records = records[np.lexsort((records["seq"], records["t_us"], records["run_id"]))]
+    run_ids, starts = np.unique(records["run_id"], return_index=True)
+    for run_id, run in zip(run_ids.tolist(), np.split(records, starts[1:])):
+        yield run_id, run[np.append(True, run["seq"][1:] != run["seq"][:-1])]
 
 
 def latest_at(instants: np.ndarray, times: np.ndarray, values: np.ndarray, before: Any) -> np.ndarray:

@@ -12,7 +12,7 @@ from wallwalk.sources.tables import ARRIVAL_TIMES, read_table
 from wallwalk.sources.versions import current_folder, current_version, new_version
 from wallwalk.streaming.feed import Feed, LiveJob
 
-ROWS_PER_FILE = 500_000
+ROWS_PER_FILE = 250_000
 MIN_BATCHES = 2
 
 

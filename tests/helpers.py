@@ -50,7 +50,8 @@ def pose(t: float, x: float | None, y: float | None, heading: float | None = 90.
 
 
 def logged(t: float, **values: object) -> dict:
-    return {"t": t, "bumps": 0, "doors": 0, "distance": 100.0, "ir": 100.0, "x": 0.0, "y": 0.0, "heading": 90.0, **values}
+    usual = {"bumps": 0, "doors": 0, "distance": 100.0, "ir": 100.0, "x": 0.0, "y": 0.0, "heading": 90.0}
+    return {"t": t, **usual, **values}
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:

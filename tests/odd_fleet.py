@@ -43,7 +43,8 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _robot(rng: random.Random, robot_id: int) -> dict:
-    return {"robot_id": robot_id, "cal_a": _or(rng, 1900.0, NOT_FINITE, 0.2), "cal_b": _or(rng, -140.0, [0.0, None], 0.3)}
+    calibration = {"cal_a": _or(rng, 1900.0, NOT_FINITE, 0.2), "cal_b": _or(rng, -140.0, [0.0, None], 0.3)}
+    return {"robot_id": robot_id, **calibration}
 
 
 def _run(rng: random.Random, run_id: int) -> dict:
@@ -63,7 +64,8 @@ def _timed(rng: random.Random, run_id: int, rows: list[dict], gaps: list[float])
     t = rng.choice([0, 0, 0.3, -2.5, 59, 61])
     numbers = sorted(rng.sample(range(1, 2 * len(rows) + 1), len(rows)), key=lambda seq: seq + rng.gauss(0, 2))
     for row, seq in zip(rows, numbers):
-        row |= {"t": t, "seq": seq, "delay": _or(rng, rng.choice([0, 0.5, 2]), [-400, 30, 60, 60.000001, 35 * DAY], 0.15)}
+        delay = _or(rng, rng.choice([0, 0.5, 2]), [-400, 30, 60, 60.000001, 35 * DAY], 0.15)
+        row |= {"t": t, "seq": seq, "delay": delay}
         t += _or(rng, rng.choice(gaps), [0.01, 5, 8, 20, 130], 0.02)
     return run(rows, run_id, started_s=rng.choice([0, 100, 250, 6 * DAY + 57_500, 28 * DAY + 57_500]))
 
@@ -91,7 +93,8 @@ def _telemetry(rng: random.Random, run_id: int) -> list[dict]:
         step = rng.choice([0, 0, 0.1, 10, 10, -10, 300])
         x, y = x + 3 * step, y + 4 * step
         located = {"x": x, "y": y, "heading": rng.choice([0.0, 1.0, 180.0, 359.0, 725.0, -10.0])}
-        doubles = {"distance": rng.choice(levels), "ir": rng.choice(levels), **_or(rng, located, [dict.fromkeys(located, 0.0)])}
+        doubles = {"distance": rng.choice(levels), "ir": rng.choice(levels)}
+        doubles |= _or(rng, located, [dict.fromkeys(located, 0.0)])
         row = {name: _or(rng, value, NOT_FINITE, 0.05) for name, value in doubles.items()}
         rows.append(row | {"bumps": _or(rng, bumps, [None]), "doors": _or(rng, doors, [None])})
     return _timed(rng, run_id, rows, [0, 0.5, 0.5, 0.74, 3])
@@ -101,7 +104,7 @@ def _log_file(rng: random.Random, file_id: int) -> dict:
     shuffled = rng.sample([*LEARNER_NAMES, "Time", "Notes"], 10)
     upper = [name.upper() for name in LEARNER_NAMES]
     header = rng.choice([LEARNER_NAMES, COLLECTOR_NAMES, ANNOTATED_NAMES, shuffled, upper, LEARNER_NAMES[:7], [" "]])
-    junk = ["N/A", "NaN", "", " ", "1e3", "+1", ".5", "5.", "1.2.3", "\t1", "1\r", "٣", '"1"', "1234567890123", " Béton "]
+    junk = ["N/A", "NaN", "", " ", "1e3", "+1", ".5", "5.", "1.2.3", "\t1", "1\r", "٣", '"1"', "1" * 13, " Béton "]
     numbers = ["0", "1", "2", " 7 ", "-0.9", "-3.5", "600.25", "3100", "0.1234567", "999999999999.9999999"]
     lines = [",".join(header)]
     for _ in range(rng.choice([0, 1, 25])):

@@ -27,7 +27,8 @@ def cells_of(door: bool, bump: str, ir: str, wall: str) -> list[tuple]:
 
 
 def test_expectation_maximization_equals_spreading_each_row(spark, odd_dir):
-    rows = collections.Counter(tuple(row[v.column] for v in VARIABLES) for row in rows_of("telemetry_evidence", odd_dir))
+    evidence = rows_of("telemetry_evidence", odd_dir)
+    rows = collections.Counter(tuple(row[v.column] for v in VARIABLES) for row in evidence)
     cells = {cell for case in itertools.product(*(v.values for v in VARIABLES)) for cell in cells_of(*case)}
     p = dict.fromkeys(cells, 1.0)
     for _ in range(20):
@@ -49,7 +50,8 @@ def test_expectation_maximization_equals_spreading_each_row(spark, odd_dir):
 
 def test_iterative_learners_cope_without_rows(spark, empty_dir):
     model = learning.cpts_from_incomplete_rows(spark, empty_dir)
-    assert set(model.select("cpt", "n", "p").collect()) == {("prior", 0, 0.5), ("ir", 0, 1 / 3), ("bumps", 0, 0.25), ("wall", 0, 0.25)}
+    uniform = {("prior", 0, 0.5), ("ir", 0, 1 / 3), ("bumps", 0, 0.25), ("wall", 0, 0.25)}
+    assert set(model.select("cpt", "n", "p").collect()) == uniform
     assert learning.learn_network_structure(spark, empty_dir).isEmpty()
     expected = [("Low", 0, None, 500), ("Medium", 0, None, 1500), ("High", 0, None, None)]
     assert learning.learn_ir_classes(spark, empty_dir).collect() == expected
@@ -64,12 +66,14 @@ def is_acyclic(graph) -> bool:
 
 
 def test_the_chosen_structure_is_the_best_of_all_graphs(spark, medium_dir):
-    rows, families = rows_of("telemetry_features", medium_dir), learning.learn_network_structure(spark, medium_dir).collect()
+    rows = rows_of("telemetry_features", medium_dir)
+    families = learning.learn_network_structure(spark, medium_dir).collect()
     assert len(families) == 32
     for family in families:
         child, parents = NODES[family.child], [NODES[name] for name in family.parents.split("|") if name]
         given = [tuple(row[parent.column] for parent in parents) for row in rows]
-        totals, counts = collections.Counter(given), collections.Counter(zip(given, (row[child.column] for row in rows)))
+        totals = collections.Counter(given)
+        counts = collections.Counter(zip(given, (row[child.column] for row in rows)))
         fit = sum(n * math.log(n / totals[cell[0]]) for cell, n in counts.items())
         free = (len(child.values) - 1) * math.prod(len(parent.values) for parent in parents)
         assert (family.log_likelihood, family.bic) == pytest.approx((fit, fit - math.log(len(rows)) / 2 * free))
@@ -106,7 +110,8 @@ def test_ir_classes_equal_plain_k_means(spark, readings):
 
 
 def test_the_wall_filter_equals_a_loop_over_each_run(spark, odd_dir):
-    runs = [list(rows) for _, rows in itertools.groupby(rows_of("telemetry_features", odd_dir), lambda row: row["run_id"])]
+    features = rows_of("telemetry_features", odd_dir)
+    runs = [list(rows) for _, rows in itertools.groupby(features, lambda row: row["run_id"])]
     transition, sensor = np.ones((4, 4)), np.ones((4, 3))
     for rows in runs:
         walls = [WALL.values.index(row["wall_cat"]) for row in rows]
@@ -141,7 +146,8 @@ def lowest(convex, low: float, high: float) -> float:
 def assert_least_loss(spark, benches: list[tuple[np.ndarray, np.ndarray]], **options) -> None:
     unusable = [(5.0, 1.0), (5.0, 2.0), (6.0, -1.0), (math.nan, 1.0), (7.0, math.inf), (None, None)]
     points = [(robot_id, point) for robot_id, bench in enumerate(benches) for point in zip(*bench)]
-    rows = [{"robot_id": robot, "true_cm": x, "ir": y} for robot, (x, y) in points + [(-1, point) for point in unusable]]
+    points += [(-1, point) for point in unusable]
+    rows = [{"robot_id": robot_id, "true_cm": x, "ir": y} for robot_id, (x, y) in points]
     fits = sorted(fit_huber(table(spark, "calibration_samples", rows), **options).collect())
     for fit, (x, y) in zip(fits, benches, strict=True):
         best = lowest(lambda b: lowest(lambda a: huber_loss(x, y, a, b), -1e5, 1e5), -1e4, 1e4)
@@ -151,7 +157,8 @@ def assert_least_loss(spark, benches: list[tuple[np.ndarray, np.ndarray]], **opt
 
 def noisy_bench(rng: np.random.Generator, size: int, wild_share: float) -> tuple[np.ndarray, np.ndarray]:
     x = np.append(rng.integers(2, 12, size - 2), [2, 11]).astype(float)
-    return x, np.where(rng.random(size) < wild_share, rng.uniform(0, 4095, size), rng.normal(2000 - 150 * x, 20)).round()
+    is_wild = rng.random(size) < wild_share
+    return x, np.where(is_wild, rng.uniform(0, 4095, size), rng.normal(2000 - 150 * x, 20)).round()
 
 
 def test_robust_calibration_reaches_the_least_loss(spark):
@@ -167,7 +174,8 @@ def test_robust_calibration_of_a_robot_too_large_for_one_task(spark):
 
 def test_bootstrap_errors_are_those_of_drawing_runs(spark, large_dir):
     features = query(large_dir, sql.statement("telemetry_features")).to_pandas()
-    per_run = features.groupby(["run_id", BUMP.column, WALL.column]).door.agg(["sum", "count"]).unstack([1, 2], fill_value=0)
+    per_cell = features.groupby(["run_id", BUMP.column, WALL.column]).door.agg(["sum", "count"])
+    per_run = per_cell.unstack([1, 2], fill_value=0)
     draws = np.random.default_rng(0).multinomial(len(per_run), np.full(len(per_run), 1 / len(per_run)), size=4000)
     result = beliefs.door_rate_bootstrap(spark, large_dir).collect()
     assert len(result) == 16 and any(row.std_error for row in result)
@@ -208,5 +216,6 @@ def test_stored_sketches_estimate_the_floor_covered(request, spark, folder, out)
     estimates = maps.corridor_coverage_approx(spark, data_dir, out).collect()
     assert {row[:2] for row in estimates} == expected.keys()
     for row in estimates:
-        assert (row.poses, row.cells) == (expected[row[:2]]["poses"], pytest.approx(expected[row[:2]]["cells"], rel=0.03))
+        assert row.poses == expected[row[:2]]["poses"]
+        assert row.cells == pytest.approx(expected[row[:2]]["cells"], rel=0.03)
     assert set(coverage(read_published(spark, out, "weekly_sketches")).collect()) == set(estimates)

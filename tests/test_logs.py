@@ -17,7 +17,9 @@ from wallwalk.sources.versions import current_folder, current_version, read_publ
 @pytest.fixture
 def log_folder(tmp_path) -> str:
     contents = {
-        "run_7.csv": f"\N{BYTE ORDER MARK}{HEADER}\r\n0.50,0,0,N/A,3.00,0,0,90\r\n\r\n1,1,1,4,4,0,0,90\r\n0,3,2,4,4\r\n",
+        "run_7.csv": (
+            f"\N{BYTE ORDER MARK}{HEADER}\r\n0.50,0,0,N/A,3.00,0,0,90\r\n\r\n1,1,1,4,4,0,0,90\r\n0,3,2,4,4\r\n"
+        ),
         "nested/run_8.CSV": ",".join(reversed(LEARNER_NAMES)) + "\n90,0,0,-1,7,2,1,0.1234567\n",
         "annotated.csv": ",".join(ANNOTATED_NAMES) + "\n1,0,0,1,1,0,0,90, Felt ,100\n",
         "glued.csv": f"{HEADER}\n1,0,0,1,1,0,0,902,0,0,1,1,0,0,90\n",
@@ -55,11 +57,13 @@ def test_learning_from_a_folder_reports_what_it_left_out_and_a_rerun_replaces_it
 
 
 def test_a_folder_of_captures_gives_records_and_counts_the_rest(spark, tmp_path, out):
-    lines = [HEADER, "0.01,0,0,N/A,N/A,0.00,0.00,90.00", "wheels free, moving", "", " 0.52,1,0,3.00,-2.00,0.10,5.00,89.90\r"]
+    first, second = "0.01,0,0,N/A,N/A,0.00,0.00,90.00", " 0.52,1,0,3.00,-2.00,0.10,5.00,89.90\r"
+    lines = [HEADER, first, "wheels free, moving", "", second]
     (tmp_path / "captures").mkdir()
     (tmp_path / "captures" / "run_3.txt").write_bytes("\n".join(lines).encode())
     records = logs.recover_console_telemetry(spark, str(tmp_path / "captures"), out)
-    assert values(records, "run_id", "line_no", "t_us", "ir", by="line_no") == [(3, 2, 10_000, None), (3, 5, 520_000, -2)]
+    expected = [(3, 2, 10_000, None), (3, 5, 520_000, -2)]
+    assert values(records, "run_id", "line_no", "t_us", "ir", by="line_no") == expected
     assert read_published(spark, out, "skipped_lines").collect() == [(3, 5, 3)]
 
 
@@ -77,7 +81,10 @@ def test_columns_are_taken_by_name_then_by_position(spark):
 
 
 def test_odd_values_are_printed_plainly(spark, out):
-    rows = [logged(0.004, bumps=None, distance=-0.001, ir=math.inf, x=math.nan), logged(1234567.891, distance=1e40, ir=1e7)]
+    rows = [
+        logged(0.004, bumps=None, distance=-0.001, ir=math.inf, x=math.nan),
+        logged(1234567.891, distance=1e40, ir=1e7),
+    ]
     write_run_logs(table(spark, "telemetry", run(rows) * 2), out)
     assert values(read_run_log_lines(spark, out), "line", by="line_no") == [
         HEADER,
@@ -97,7 +104,8 @@ def test_logs_survive_a_round_trip_and_only_a_long_run_is_split(spark, out):
 
 def test_the_collector_writes_logs_samples_and_totals_within_its_limit(spark, tmp_path, out):
     rows = run([ir(0, 0), ir(5, 50, front=11), bump(9.9), ir(10, 0, front=12), ir(11, 99)])
-    telemetry = collection.collect_telemetry(spark, write_tables(tmp_path, {"readings": rows}), out, Collector(run_limit_s=10))
+    data_dir = write_tables(tmp_path, {"readings": rows})
+    telemetry = collection.collect_telemetry(spark, data_dir, out, Collector(run_limit_s=10))
     assert telemetry.count() == 20
     assert_same_rows(read_run_logs(spark, f"{current_folder(spark, out)}/logs"), telemetry)
     assert values(read_published(spark, out, "front_samples"), "front") == [11]
@@ -112,5 +120,6 @@ def test_the_workflow_skips_a_finished_stage_and_redoes_an_unfinished_one(spark,
         patch.setattr(learning, "write_cpt_tables", stop)
         collection.collect_and_learn_cpts(spark, small_dir, out)
     for _ in range(2):
-        assert_matches_sql(collection.collect_and_learn_cpts(spark, small_dir, out), "collect_and_learn_cpts", small_dir)
+        model = collection.collect_and_learn_cpts(spark, small_dir, out)
+        assert_matches_sql(model, "collect_and_learn_cpts", small_dir)
         assert [current_version(spark, f"{out}/{stage}").number for stage in ("collected", "learned")] == [1, 2]

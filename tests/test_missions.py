@@ -51,7 +51,9 @@ def legs_by_loop(times: list[int], last: int, mission: Mission) -> list[tuple]:
 
 
 @pytest.mark.parametrize("slice_s", [3, 45])
-@pytest.mark.parametrize("mission", [Mission(), Mission(1, door_gap_s=4, quiet_s=9), Mission(5, door_gap_s=10, quiet_s=3)])
+@pytest.mark.parametrize(
+    "mission", [Mission(), Mission(1, door_gap_s=4, quiet_s=9), Mission(5, door_gap_s=10, quiet_s=3)]
+)
 def test_legs_equal_a_loop_over_each_run(spark, slice_s, mission):
     rng, rows, expected = random.Random(3), [], []
     for run_id in range(80):
@@ -76,7 +78,8 @@ def test_proportional_control_drives_straight_until_it_has_a_distance(readings):
 
 
 def test_ticks_pair_the_active_readings_and_drop_an_odd_tail(readings):
-    rows = readings(ir(0, 10), press(1), ir(2, 99), press(3), ir(4, 20), bump(5), ir(5.5, 99), ir(6, 30), ir(9, 50), ir(10, 70))
+    paused, recovering = [press(1), ir(2, 99), press(3)], [bump(5), ir(5.5, 99)]
+    rows = readings(ir(0, 10), *paused, ir(4, 20), *recovering, ir(6, 30), ir(9, 50), ir(10, 70))
     assert values(find_control_ticks(rows, segment_legs(rows)), "tick_no", "t_us", "ir") == [(1, 4e6, 15), (2, 9e6, 40)]
 
 

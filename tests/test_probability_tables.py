@@ -107,7 +107,8 @@ def test_any_child_and_parents_can_be_tabulated_per_group(spark):
 
 
 def test_weights_that_are_all_zero_stay_zero(spark):
-    cells = small_table(spark, [(1, "a", 1), (2, "a", 3), (3, "b", 0), (4, "b", 0)], "seq int, row string, weight double")
+    weights = [(1, "a", 1), (2, "a", 3), (3, "b", 0), (4, "b", 0)]
+    cells = small_table(spark, weights, "seq int, row string, weight double")
     assert values(cpts.normalize(cells, ["row"], "weight"), "p") == [0.25, 0.75, 0, 0]
 
 
@@ -122,4 +123,5 @@ def test_one_group_of_models_can_be_loaded_alone(spark, odd_dir, out):
     surface, speed = models.where("surface IS NULL").select("surface", "speed").first()
     alone = load_model(spark, out, surface=surface, speed=speed)
     assert alone.count() == 49
-    assert_same_rows(alone, models.where(models.surface.isNull() & models.speed.eqNullSafe(speed)).drop("surface", "speed"))
+    group = models.where(models.surface.isNull() & models.speed.eqNullSafe(speed))
+    assert_same_rows(alone, group.drop("surface", "speed"))

@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -103,6 +104,16 @@ def test_a_door_waits_until_no_earlier_record_can_come(spark, tmp_path, out):
     assert values(doors.live_ir_doors(feed, out).catch_up(), "door_no", "t_us") == [(1, 1e6), (2, 9000e6)]
 
 
+def test_a_long_silent_run_can_be_forgotten(spark, tmp_path, out):
+    feed = replace(new_feed(spark, tmp_path, "readings"), forget_after_s=500)
+    first, second = run([ir(5, 0), ir(5000, 0)])
+    others = [run([bump(t)], run_id=t) for t in (1000, 1001)]
+    for rows in ([first, *run([ir(100, 0)], run_id=2)], *others, [second]):
+        deliver(feed, rows)
+    feed.close()
+    assert values(doors.live_front_samples(feed, out).catch_up().where("run_id = 1"), "sample_no") == [1, 1]
+
+
 def test_a_burst_closes_while_its_run_is_silent(spark, tmp_path, out):
     feed = new_feed(spark, tmp_path, "readings")
     first, bridge, last = run([bump(0), bump(7, delay=50), bump(14)])

@@ -45,7 +45,8 @@ def test_door_scores_depend_on_neither_the_test_marks_nor_the_future(spark, odd_
             ELSE 'train' END AS split, bool_or(t_us BETWEEN start_us AND end_us) AS label
         FROM readings r LEFT JOIN door_marks m ON m.run_id = r.run_id AND start_us <= end_us
         WHERE kind = 'ir' GROUP BY r.run_id, seq"""
-    assert sorted(row[:4] for row in before) == sorted(tuple(row.values()) for row in query(odd_dir, labels).to_pylist())
+    expected = [tuple(row.values()) for row in query(odd_dir, labels).to_pylist()]
+    assert sorted(row[:4] for row in before) == sorted(expected)
 
 
 def test_the_surface_classifier_is_right_on_most_held_out_runs(spark, large_dir, out):
@@ -66,7 +67,7 @@ def test_every_run_gets_a_surface_that_training_has_seen(spark, tmp_path, surfac
 def test_hidden_states_are_recovered_without_labels(spark, tmp_path):
     rng, rows, truth = random.Random(0), [], []
     for run_id in range(6):
-        states = [state for state, length in [("wall", 40), ("obstacle", 8), ("doorway", 15)] * 5 for _ in range(length)]
+        states = (["wall"] * 40 + ["obstacle"] * 8 + ["doorway"] * 15) * 5
         records = []
         for step, state in enumerate(states):
             looks_like = state if rng.random() < 0.85 else rng.choice(["wall", "doorway", "obstacle"])
@@ -105,7 +106,8 @@ def test_motion_belief_equals_bayes_rule(spark):
     model = fit_motion_network(table(spark, "telemetry", run(rows)), runs)
 
     given = [(1, [3, 0, 0, 800], 30, 100), (2, [], None, None)]
-    scored = with_motion_belief(small_table(spark, given, "seq int, sensors array<bigint>, angle double, speed int"), model)
+    readings = small_table(spark, given, "seq int, sensors array<bigint>, angle double, speed int")
+    scored = with_motion_belief(readings, model)
     with_door, without = 2 / 9 * 3 / 5 * 2 / 5 * 3 / 5, 7 / 9 * 2 / 10 * 1 / 10 * 8 / 10
     belief = with_door / (with_door + without)
     informed, uninformed = values(scored, "belief", "p_close")

@@ -34,7 +34,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter, default in _defaults(job).items():
             for option, value in _options(parameter, default).items():
                 kind = str if value is None else type(value)
-                command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=value, help=f"default: {value}")
+                flag = f"--{option.replace('_', '-')}"
+                command.add_argument(flag, type=kind, default=value, help=f"default: {value}")
     return parser
 
 

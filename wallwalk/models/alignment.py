@@ -12,6 +12,7 @@ from wallwalk.functions.numeric import finite
 from wallwalk.functions.records import is_kind
 from wallwalk.models.landmarks import sightings_at_sites
 from wallwalk.operators.cleaning import select_once
+from wallwalk.operators.joins import attach
 from wallwalk.operators.odometry import interpolate_positions, positions
 from wallwalk.session import materialize
 
@@ -57,7 +58,7 @@ def fit_corrections(sightings: DataFrame, iterations: int = 6) -> DataFrame:
     for _ in range(iterations):
         placed = state.withColumns(_corrected())
         sites = placed.groupBy(*_SITE).agg(*site_means, F.count("*").alias("n_runs")).where("n_runs > 1")
-        matched = placed.join(sites, _SITE).withColumn("weight", 1 / (1 + (miss / _DOUBT_MM) ** 2))
+        matched = attach(placed, sites, _SITE).withColumn("weight", 1 / (1 + (miss / _DOUBT_MM) ** 2))
         state = materialize(matched.withColumns(best_fit).select(*state.columns))
     return state.groupBy("run_id", "re", "im").agg(F.count("*").alias("shared_sites"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wallwalk.functions.numeric import finite
 from wallwalk.functions.records import DEFAULT_CAL_A, DEFAULT_CAL_B
+from wallwalk.operators.joins import attach
 from wallwalk.session import materialize, shuffle_partitions
 
 # Beyond this residual, the Huber loss grows linearly rather than quadratically.
@@ -42,7 +43,7 @@ def fit_least_squares(samples: DataFrame, robots: DataFrame) -> DataFrame:
     )
     # The residuals take a second pass: deriving them from the sums loses all digits for a close fit.
     fits = (
-        used.join(lines, "robot_id")
+        attach(used, lines, "robot_id")
         .groupBy("robot_id", "cal_a", "cal_b")
         .agg(F.count("*").alias("n"), F.sqrt(F.avg(_residual() ** 2)).alias("rmse"))
     )
@@ -67,7 +68,7 @@ def fit_huber(samples: DataFrame, points_per_task: int = POINTS_PER_TASK) -> Dat
         .where("fits")
     )
     lines = materialize(
-        points.join(sizes, "robot_id")
+        attach(points, sizes, "robot_id")
         .withColumn("shard", F.pmod(F.xxhash64("true_cm", "ir"), "shards"))
         .repartition(shuffle_partitions(samples.sparkSession), "robot_id", "shard")
         .groupBy("robot_id", "shards", "shard")
@@ -77,7 +78,7 @@ def fit_huber(samples: DataFrame, points_per_task: int = POINTS_PER_TASK) -> Dat
     if sharded.isEmpty():
         return settled
     start = sharded.groupBy("robot_id").agg(F.avg("cal_a").alias("cal_a"), F.avg("cal_b").alias("cal_b"))
-    return settled.unionByName(_refine(materialize(points.join(start, "robot_id", "left_semi")), start))
+    return settled.unionByName(_refine(materialize(attach(points, start, "robot_id", "left_semi")), start))
 
 
 def _refine(points: DataFrame, lines: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def _refine(points: DataFrame, lines: DataFrame) -> DataFrame:
     tilt = (mean(x * residual) - mean(x) * mean(residual)) / spread
     for _ in range(_MAX_ITERATIONS):
         steps = materialize(
-            points.join(lines, "robot_id")
+            attach(points, lines, "robot_id")
             .groupBy("robot_id", "cal_a", "cal_b")
             .agg(
                 F.sum(count).alias("n"),

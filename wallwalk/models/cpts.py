@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wallwalk.functions.classes import BUMP, DOOR, IR, VARIABLES, WALL, Variable
 from wallwalk.functions.numeric import round_half_even
 from wallwalk.operators.grid import for_each
+from wallwalk.operators.joins import attach
 
 CELL = ("cpt", "parents", "outcome")
 JOINT_COLUMNS = "door boolean, bump_cat string, ir_cat string, wall_cat string, n bigint"
@@ -163,4 +164,4 @@ def normalize(cells: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Add ``p``: each weight's share among the cells with the same keys, or 0 if they sum to 0."""
     sums = cells.groupBy(*keys).agg(F.sum(weight).alias("_sum"))
     share = F.coalesce(F.try_divide(weight, "_sum"), F.lit(0.0))
-    return cells.join(sums, list(keys)).select(*cells.columns, share.alias("p"))
+    return attach(cells, sums, keys).select(*cells.columns, share.alias("p"))

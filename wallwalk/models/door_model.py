@@ -19,6 +19,7 @@ from wallwalk.models.marks import fit_detector_scores, marked_runs, train_or_tes
 from wallwalk.operators.detection import score_doors
 from wallwalk.operators.grid import small_table
 from wallwalk.operators.intervals import flag_covered
+from wallwalk.operators.joins import attach
 from wallwalk.operators.running import previous, running_max, with_running
 
 # Each signal and the edges between its levels. A missing signal is a further level.
@@ -66,10 +67,9 @@ def door_signals(readings: DataFrame) -> DataFrame:
 
 def label_signals(signals: DataFrame, marks: DataFrame) -> DataFrame:
     """Add ``split`` and ``label``. A run without marks says nothing about doors and gets no label."""
-    splits = marked_runs(marks).withColumn("split", train_or_test())
+    flagged = flag_covered(signals, valid_marks(marks), "label")
     return (
-        flag_covered(signals, valid_marks(marks), "label")
-        .join(splits, "run_id", "left")
+        attach(flagged, marked_runs(marks).withColumn("split", train_or_test()), "run_id", "left")
         .withColumn("label", F.when(F.isnotnull("split"), F.col("label")))
         .fillna("unmarked", ["split"])
     )

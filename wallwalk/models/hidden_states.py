@@ -43,8 +43,8 @@ def observe(readings: DataFrame) -> DataFrame:
     side = discretize(wall_side_channel(), _SIDE_EDGES, range(_SIDE_LEVELS))
     front = discretize(healthy_channel("front"), _FRONT_EDGES, range(_FRONT_LEVELS))
     symbol = F.when(is_kind("bump"), _COLLISION).otherwise(F.coalesce(side * _FRONT_LEVELS + front, F.lit(_UNREADABLE)))
-    records = readings.where(is_kind("ir", "bump")).select("run_id", "seq", "t_us", symbol.cast("tinyint").alias("symbol"))
-    return materialize(sliced_once(records))
+    records = readings.where(is_kind("ir", "bump")).withColumn("symbol", symbol.cast("tinyint"))
+    return materialize(sliced_once(records.select("run_id", "seq", "t_us", "symbol")))
 
 
 def starting_chain() -> Chain:

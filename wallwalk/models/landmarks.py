@@ -1,11 +1,11 @@
 """Door sites that many runs of a corridor agree on."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallwalk.functions.geometry import floor_cell
+from wallwalk.operators.joins import attach
 from wallwalk.session import materialize
 
 CELL_MM = 200.0
@@ -38,9 +38,7 @@ def sightings_at_sites(sightings: DataFrame, runs: DataFrame) -> DataFrame:
     totals = by_run.groupBy("corridor_id").agg(F.sum("n").alias("total"))
     n = F.col("n")
     sites = (
-        by_run.groupBy(*_CELL)
-        .agg(F.sum(n).alias("n"))
-        .join(totals, "corridor_id")
+        attach(by_run.groupBy(*_CELL).agg(F.sum(n).alias("n")), totals, "corridor_id")
         .where((n >= MIN_SIGHTINGS) & (n * MAX_DENSE_CELLS >= F.col("total")))
         .select(*_CELL)
         .groupBy("corridor_id")

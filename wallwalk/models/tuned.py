@@ -24,7 +24,8 @@ _CELL_HISTORY = Order(keys=("cell",), axis="at_us", ties=("edit_id",), width=360
 def winning_edits(edits: DataFrame) -> DataFrame:
     """Each cell's latest edit, ties going to the larger id. A null or NaN weight is a removal."""
     winner = F.max(F.struct("edited_at", "edit_id", "weight")).alias("winner")
-    return edits.groupBy(*ROBOT_CELL).agg(winner).select(*ROBOT_CELL, "winner.weight", "winner.edit_id", "winner.edited_at")
+    cells = edits.groupBy(*ROBOT_CELL).agg(winner)
+    return cells.select(*ROBOT_CELL, "winner.weight", "winner.edit_id", "winner.edited_at")
 
 
 def current_cells(edits: DataFrame) -> DataFrame:

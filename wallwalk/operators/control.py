@@ -70,28 +70,33 @@ def side_of(leg: Column) -> Column:
     return F.element_at(F.lit(list(SIDES)), leg)
 
 
-def wall_readings(readings: DataFrame, legs: DataFrame, mission: Mission = Mission()) -> DataFrame:
-    """The wall-side IR values that the controller acts on: inside a leg, not paused and not recovering."""
-    t_us, is_ir = F.col("t_us"), is_kind("ir")
+def mark_inactive(readings: DataFrame, mission: Mission = Mission(), **keep: Column) -> DataFrame:
+    """Each IR record with its ``keep`` columns, and whether the robot was ``paused`` or ``recovering``."""
+    t_us = F.col("t_us")
     records = readings.where(is_kind("ir", "bump") | is_pause_press()).select(
         "run_id",
         "seq",
         "t_us",
-        F.when(is_ir, channel("right")).alias("right"),
-        F.when(is_ir, channel("left")).alias("left"),
-        F.when(is_kind("bump"), t_us).alias("bumped_us"),
+        is_kind("bump").alias("is_bump"),
         is_kind("button").alias("is_press"),
+        *(value.alias(name) for name, value in keep.items()),
     )
-    state = with_running(
-        records,
-        {"presses": running_count(F.col("is_press")), "bumped_us": running_max(F.col("bumped_us"))},
-        drop_repeats=True,
-    )
+    memory = {"presses": running_count(F.col("is_press")), "bumped_us": running_max(F.when(F.col("is_bump"), t_us))}
+    paused = F.col("presses") % 2 == 1
     recovering = F.isnotnull("bumped_us") & (t_us - F.col("bumped_us") < micros(mission.recovery_s))
-    active = state.where((F.col("presses") % 2 == 0) & ~recovering)
+    return (
+        with_running(records, memory, drop_repeats=True)
+        .where("NOT (is_bump OR is_press)")
+        .select("run_id", "seq", "t_us", paused.alias("paused"), recovering.alias("recovering"), *keep)
+    )
+
+
+def wall_readings(readings: DataFrame, legs: DataFrame, mission: Mission = Mission()) -> DataFrame:
+    """The wall-side IR values that the controller acts on: inside a leg, not paused and not recovering."""
+    marked = mark_inactive(readings, mission, **{side: channel(side) for side in SIDES})
     wall_side = F.when(F.col("side") == "right", F.col("right")).otherwise(F.col("left"))
     return (
-        assign_legs(active, legs)
+        assign_legs(marked.where("NOT (paused OR recovering)"), legs)
         .select("run_id", "leg", "seq", "t_us", wall_side.alias("ir"))
         .where(F.isnotnull("ir"))
     )

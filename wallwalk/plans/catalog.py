@@ -12,7 +12,8 @@ from wallwalk import plans
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of this package that takes a session and a data folder, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

@@ -57,7 +57,8 @@ def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the precision and recall of both detectors against the doors marked by hand."""
-    return detectors.measure_accuracy(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks"))
+    readings, marks = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks")
+    return detectors.measure_accuracy(readings, marks)
 
 
 def door_ir_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from wallwalk.stores.uploads import UploadStore
 
 def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each uploaded log whether its columns can be taken by name, by position, or not at all."""
-    return inspect_logs(read_log_files(spark, data_dir)).select("file_id", "run_id", "verdict", "n_columns", "n_records")
+    inspected = inspect_logs(read_log_files(spark, data_dir))
+    return inspected.select("file_id", "run_id", "verdict", "n_columns", "n_records")
 
 
 def ingest_log_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

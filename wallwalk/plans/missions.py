@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallwalk.operators.control import audit_proportional, find_control_ticks, find_inactive_intervals, trace_control
+from wallwalk.operators.control import (
+    audit_proportional,
+    find_control_ticks,
+    find_inactive_intervals,
+    mark_inactive,
+    trace_control,
+)
 from wallwalk.operators.legs import segment_legs
 from wallwalk.reports.missions import control_quality, odometry, outcomes_by_corridor
 from wallwalk.session import fresh_folder, materialize
@@ -16,6 +22,11 @@ def run_legs(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -
     return segment_legs(read_table(spark, data_dir, "readings"), mission)
 
 
+def reading_activity(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
+    """Flag each IR reading that the controller ignored because its robot was paused or recovering."""
+    return mark_inactive(read_table(spark, data_dir, "readings"), mission)
+
+
 def inactive_intervals(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
     """List the stretches in which a robot was paused or recovering from a collision."""
     return find_inactive_intervals(read_table(spark, data_dir, "readings"), mission)

@@ -9,7 +9,8 @@ from importlib import resources
 
 
 def names() -> set[str]:
-    return {file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")}
+    files = resources.files(__name__).iterdir()
+    return {file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql")}
 
 
 def statement(name: str) -> str:

@@ -5,6 +5,7 @@ WITH cells AS (
     FROM collisions ASOF JOIN known_positions USING (run_id, t_us) JOIN runs USING (run_id)
     WHERE corridor_id IS NOT NULL GROUP BY ALL
 )
-SELECT corridor_id, (row_number() OVER (PARTITION BY corridor_id ORDER BY collisions DESC, cell_x, cell_y))::INT AS place,
+SELECT corridor_id,
+    (row_number() OVER (PARTITION BY corridor_id ORDER BY collisions DESC, cell_x, cell_y))::INT AS place,
     * EXCLUDE (corridor_id)
 FROM cells QUALIFY place <= 5

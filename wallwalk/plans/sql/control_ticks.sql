@@ -1,7 +1,8 @@
 -- uses: run_legs, reading_activity
 WITH used AS (
     SELECT run_id, leg, side, seq, t_us, if(side = 'right', sensors[-1], sensors[1]) AS reading
-    FROM reading_activity JOIN run_legs USING (run_id)
+    FROM reading_activity JOIN (SELECT DISTINCT run_id, seq, sensors FROM readings) USING (run_id, seq)
+    JOIN run_legs USING (run_id)
     WHERE t_us >= start_us AND (end_us IS NULL OR t_us < end_us) AND NOT paused AND NOT recovering
         AND reading IS NOT NULL
 )

@@ -8,7 +8,8 @@ WITH models AS (
         (1 - prior) * model['bumps/False/' || bump_cat] * model['wall/' || ir_cat || '|False/' || wall_cat] AS nay
     FROM telemetry_features JOIN models ON fold = (run_id % 5 + 5) % 5
 ), predicted AS (
-    SELECT fold, door, unnest(['prior', 'door_table', 'network']) AS method, unnest([prior, rate, yes / (yes + nay)]) AS p
+    SELECT fold, door, unnest(['prior', 'door_table', 'network']) AS method,
+        unnest([prior, rate, yes / (yes + nay)]) AS p
     FROM weighed
 )
 SELECT fold, method, count(*) AS n_rows, avg((p - door::INT) ** 2) AS brier,

@@ -6,7 +6,8 @@ WITH steps AS (
     WHERE isfinite(x) AND isfinite(y) AND isfinite(heading) AND NOT (x = 0 AND y = 0 AND heading = 0)
     WINDOW run AS (PARTITION BY run_id ORDER BY t_us, seq)
 )
-SELECT run_id, count(*) AS poses, coalesce(sum(step), 0) AS path_mm, arg_max(from_start, (t_us, seq)) AS displacement_mm,
+SELECT run_id, count(*) AS poses, coalesce(sum(step), 0) AS path_mm,
+    arg_max(from_start, (t_us, seq)) AS displacement_mm,
     coalesce(sum(least(turn, 360 - turn)), 0) AS turned_degrees,
     path_mm / nullif((max(t_us) - min(t_us)) / 1e6, 0) AS speed_mm_s
 FROM steps GROUP BY run_id

@@ -15,6 +15,7 @@ from wallwalk.operators.cleaning import count_records, select_once
 from wallwalk.operators.cooldown import debounce
 from wallwalk.operators.detection import door_evidence, door_score, find_collision_doors, find_ir_doors, is_jump
 from wallwalk.operators.grid import complete_grid, for_each, small_table
+from wallwalk.operators.joins import attach
 from wallwalk.operators.running import running_max, running_min, with_running
 from wallwalk.operators.slices import RUN_ORDER, Order
 from wallwalk.session import materialize, run_together
@@ -83,20 +84,18 @@ def measure_agreement(readings: DataFrame, within_s: float = 5.0) -> DataFrame:
 def measure_accuracy(readings: DataFrame, marks: DataFrame, slack_s: float = 1.0) -> DataFrame:
     """Each detector's precision and recall on the marked runs, a mark being widened by ``slack_s`` each way."""
     slack, t_us, is_door = micros(slack_s), F.col("t_us"), F.col("is_door")
-    doors = doors_of_both(readings).join(marked_runs(marks), "run_id", "left_semi").withColumn("is_door", F.lit(True))
-    spans = (
-        valid_marks(marks)
-        .join(readings.select("run_id").distinct(), "run_id", "left_semi")
-        .select(
-            "run_id",
-            (F.col("start_us") - slack).alias("t_us"),
-            (F.col("end_us") + slack).alias("end_us"),
-            F.lit(False).alias("is_door"),
-            F.explode(F.lit(list(DETECTORS))).alias("detector"),
-        )
+    doors = attach(doors_of_both(readings), marked_runs(marks), "run_id", "left_semi").select(
+        "run_id", "t_us", F.lit(True).alias("is_door"), "detector"
+    )
+    spans = attach(valid_marks(marks), readings.select("run_id").distinct(), "run_id", "left_semi").select(
+        "run_id",
+        (F.col("start_us") - slack).alias("t_us"),
+        (F.col("end_us") + slack).alias("end_us"),
+        F.lit(False).alias("is_door"),
+        F.explode(F.lit(list(DETECTORS))).alias("detector"),
     )
     timeline = with_running(
-        materialize(doors.drop("seq").unionByName(spans, allowMissingColumns=True)),
+        materialize(doors.unionByName(spans, allowMissingColumns=True)),
         {"marked_until": running_max(F.col("end_us")), "next_door": running_min(F.when(is_door, t_us), backward=True)},
         Order(keys=("run_id", "detector"), ties=("is_door",)),
     )

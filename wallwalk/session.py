@@ -17,6 +17,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # These shorten planning: jobs share generated code, and no call sites or long plan texts are recorded.
     "spark.sql.codegen.cache.maxEntries": "4000",

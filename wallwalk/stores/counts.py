@@ -10,6 +10,7 @@ from wallwalk.models.cpts import MODEL_COLUMNS, fit_cpts, joint_counts, sum_coun
 from wallwalk.operators.cleaning import MEASUREMENTS, clean_telemetry
 from wallwalk.operators.features import extract_features
 from wallwalk.operators.grid import small_table
+from wallwalk.operators.joins import attach
 from wallwalk.sources.model_files import MODEL, write_model
 from wallwalk.sources.versions import Version, newest_first, read_versions, stored
 from wallwalk.stores.keyed import KeyedTable, batch_of
@@ -41,7 +42,7 @@ class CountStore:
             cleaned = clean_telemetry(telemetry).select("run_id", "seq", "t_us", *MEASUREMENTS)
             arrived = stored(cleaned, f"{version.folder}/rows")
             history = read_versions(self._spark, earlier, "rows", _ROWS)
-            rows = history.join(arrived.select("run_id").distinct(), "run_id", "left_semi").unionByName(arrived)
+            rows = attach(history, arrived.select("run_id").distinct(), "run_id", "left_semi").unionByName(arrived)
             cell = F.struct(*(variable.column for variable in VARIABLES), "n")
             counts = joint_counts(extract_features(rows), ["run_id"])
             self.run_counts.write(counts.groupBy("run_id").agg(F.collect_list(cell).alias("counts")), version)

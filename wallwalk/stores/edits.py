@@ -6,7 +6,9 @@ from wallwalk.functions.numeric import known
 from wallwalk.models.tuned import ROBOT_CELL, winning_edits
 from wallwalk.stores.keyed import KeyedTable
 
-_CELLS = "robot_id bigint, cpt string, parents string, outcome string, weight double, edit_id bigint, edited_at timestamp"
+_CELLS = (
+    "robot_id bigint, cpt string, parents string, outcome string, weight double, edit_id bigint, edited_at timestamp"
+)
 
 
 class TunedCellStore:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wallwalk.operators.joins import attach
 from wallwalk.sources.versions import Version, new_version, newest_first, read_versions
 
 _FULL, _CHANGES = "full", "changes"
@@ -43,7 +44,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that match ``wanted`` in all its columns, which a key's upserts must not change."""
-        return self._newest(self._scan(self.live_versions()).join(wanted, wanted.columns, "left_semi"))
+        return self._newest(attach(self._scan(self.live_versions()), wanted.distinct(), wanted.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, at most one for a key."""

@@ -25,7 +25,7 @@ class StatusStore:
         arrived = telemetry.select(
             "run_id", placed["ts"].alias("ts"), *(F.when(known(name), placed[name]).alias(name) for name in _VALUES)
         )
-        stored = self._table.lookup(telemetry.select("run_id").distinct())
+        stored = self._table.lookup(telemetry.select("run_id"))
         newest = (F.max(name).alias(name) for name in _TRACKED)
         self._table.upsert(arrived.unionByName(stored).groupBy("run_id").agg(*newest))
 

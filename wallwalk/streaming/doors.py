@@ -126,7 +126,9 @@ class _Snapshots(_IrDoors):
         return ticks, bump_counts, doors_before + door_times.searchsorted(ticks, side="right"), ir, *pose
 
 
-def live_collector(feed: Feed, out: str, collector: Collector = Collector(), detector: Detector = Detector()) -> LiveJob:
+def live_collector(
+    feed: Feed, out: str, collector: Collector = Collector(), detector: Detector = Detector()
+) -> LiveJob:
     """Add each batch's telemetry snapshots to ``snapshots``, as an exact table and as CSV logs."""
     pose = pose_or_origin(F.col("pose"))
     fields = {**_detector_fields(), "is_pose": is_kind("pose"), **{name: pose[name] for name in POSE}}

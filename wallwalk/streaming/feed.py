@@ -21,7 +21,8 @@ class Feed:
 
     A record is late if it arrives more than ``max_delay_s`` after it was made. Lateness is thus a property of
     the record, and results do not depend on how the stream is cut into batches. ``files_per_trigger`` bounds
-    a batch, and with it the rows of one run that a task can get at a time.
+    a batch, and with it the rows of one run that a task can get at a time. Jobs remember a run through any
+    silence, unless ``forget_after_s`` lets them drop one that has been silent for that long.
     """
 
     spark: SparkSession
@@ -29,6 +30,7 @@ class Feed:
     table: str
     files_per_trigger: int | None = 16
     max_delay_s: float = MAX_DELAY_S
+    forget_after_s: float | None = None
 
     def rows(self) -> DataFrame:
         """Every row, however late."""

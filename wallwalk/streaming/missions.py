@@ -1,6 +1,5 @@
 """The two-leg mission, live."""
 
-import itertools
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -65,7 +64,9 @@ class _ControlTicks(_Legs):
     def _follow_legs(self, records: np.ndarray, mission: Mission) -> tuple[np.ndarray, np.ndarray]:
         """Each record's leg and the doors counted in it so far."""
         times = records["t_us"][records["is_collision"]].tolist()
-        history = list(itertools.accumulate(times, lambda legs, time: collide(legs, [time], mission), initial=self.legs))
+        history = [self.legs]
+        for time in times:
+            history.append(collide(history[-1], [time], mission))
         self.legs = history[-1]
         standings = np.array([(len(legs), legs[-1].doors, legs[-1].end_us(mission)) for legs in history])
         leg, doors, end_us = standings[np.cumsum(records["is_collision"])].T

@@ -8,7 +8,6 @@ part of a job that depends on order. What it remembers is small and is kept thro
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Any, ClassVar
 
 import numpy as np
@@ -26,7 +25,7 @@ from wallwalk.streaming.feed import Feed
 # A call into Python costs more than a whole short run, so this many neighbouring run ids share one state.
 RUNS_PER_GROUP = 128
 
-_STATE = "waiting binary, released_until_us bigint, trackers string"
+_STATE = "waiting binary, released_until_us bigint, last_made_us bigint, trackers string"
 _NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "boolean": "?"}
 
 
@@ -62,47 +61,59 @@ def track(feed: Feed, wanted: Column, fields: dict[str, Column], tracker: type[T
     types = dict(records.dtypes)
     layout = np.dtype([(name, _NUMPY_TYPES[types[name]]) for name in ("made_us", "run_id", "seq", "t_us", *fields)])
     output = StructType.fromDDL(f"run_id bigint, {tracker.OUTPUT}")
-    update = partial(_update, layout=layout, tracker=tracker, rule=rule, names=output.names)
+    update = _GroupUpdate(layout, tracker, rule, output.names, feed.forget_after_s)
     return records.groupBy("group").applyInPandasWithState(
         update, output, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
-def _update(
-    _: tuple,
-    arrivals: Iterable[pd.DataFrame],
-    state: GroupState,
-    layout: np.dtype,
-    tracker: type[Tracker],
-    rule: Any,
-    names: list[str],
-) -> Iterator[pd.DataFrame]:
-    waiting, released_until_us, remembered = state.get if state.exists else (b"", FIRST, "{}")
-    pieces, trackers = [np.frombuffer(waiting, layout)], json.loads(remembered)
-    horizon_us = max(released_until_us, state.getCurrentWatermarkMs() * 1000)
-    for frame in filter(len, arrivals):
-        piece = np.empty(len(frame), layout)
-        for name in layout.names:
-            piece[name] = frame[name].to_numpy()
-        pieces.append(piece[piece["made_us"] >= released_until_us])
-        # The watermark lags by a batch, but the group's own arrivals already show how far the feed is complete.
-        horizon_us = max(horizon_us, int(frame["complete_until_us"].max()))
-
-    known = np.concatenate(pieces)
-    is_ready = known["made_us"] < horizon_us
-    results = []
-    for run_id, records in _runs_in_order(known[is_ready]):
-        memory = tracker(**trackers.get(str(run_id), {}))
-        if columns := list(memory.advance(records, rule)):
-            results.append([np.full(len(columns[0]), run_id), *columns])
-        trackers[str(run_id)] = vars(memory)
-
-    waiting = known[~is_ready]
-    state.update((waiting.tobytes(), horizon_us, json.dumps(trackers, default=lambda value: value.tolist())))
-    if len(waiting):
-        state.setTimeoutTimestamp(max(1, int(waiting["made_us"].min()) // 1000))
-    if results:
-        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*results)), strict=True)), copy=False)
+@dataclass(frozen=True)
+class _GroupUpdate:
+    """Takes a group's new records, or its timeout, and advances the trackers of its runs as far as is safe."""
+
+    layout: np.dtype
+    tracker: type[Tracker]
+    rule: Any
+    names: list[str]
+    forget_after_s: float | None
+
+    def __call__(self, _: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting, released_until_us, last_made_us, remembered = state.get if state.exists else (b"", FIRST, FIRST, "{}")
+        pieces, trackers = [np.frombuffer(waiting, self.layout)], json.loads(remembered)
+        horizon_us = max(released_until_us, state.getCurrentWatermarkMs() * 1000)
+        for frame in filter(len, arrivals):
+            piece = np.empty(len(frame), self.layout)
+            for name in self.layout.names:
+                piece[name] = frame[name].to_numpy()
+            pieces.append(piece[piece["made_us"] >= released_until_us])
+            last_made_us = max(last_made_us, int(piece["made_us"].max()))
+            # The watermark lags by a batch, but the group's own arrivals already show how far the feed is complete.
+            horizon_us = max(horizon_us, int(frame["complete_until_us"].max()))
+
+        known = np.concatenate(pieces)
+        is_ready = known["made_us"] < horizon_us
+        results, waiting = self._advance(trackers, known[is_ready]), known[~is_ready]
+        remembered = json.dumps(trackers, default=lambda value: value.tolist())
+        state.update((waiting.tobytes(), horizon_us, last_made_us, remembered))
+        if len(waiting):
+            state.setTimeoutTimestamp(max(1, int(waiting["made_us"].min()) // 1000))
+        elif self.forget_after_s is not None:
+            forget_us = last_made_us + micros(self.forget_after_s)
+            if forget_us < horizon_us:
+                state.remove()
+            else:
+                state.setTimeoutTimestamp(forget_us // 1000)
+        if results:
+            yield pd.DataFrame(dict(zip(self.names, map(np.concatenate, zip(*results)), strict=True)), copy=False)
+
+    def _advance(self, trackers: dict[str, dict], ready: np.ndarray) -> list[list[np.ndarray]]:
+        results = []
+        for run_id, records in _runs_in_order(ready):
+            memory = self.tracker(**trackers.get(str(run_id), {}))
+            if columns := list(memory.advance(records, self.rule)):
+                results.append([np.full(len(columns[0]), run_id), *columns])
+            trackers[str(run_id)] = vars(memory)
+        return results
 
 
 def _runs_in_order(records: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -43,7 +43,8 @@ def stage(rows: DataFrame, feed: Feed, batches: int = MIN_BATCHES) -> None:
     oldest_ms = min(part.modified_ms for part in parts)
     for place, part in enumerate(parts):
         files.set_modified(spark, part.path, oldest_ms - 1000 * (len(parts) - place))
-    by_age = sorted(files.entries(spark, feed.folder, "part-"), key=lambda part: (part.modified_ms, -_part_number(part)))
+    dated = files.entries(spark, feed.folder, "part-")
+    by_age = sorted(dated, key=lambda part: (part.modified_ms, -_part_number(part)))
     if [part.name for part in by_age] != [part.name for part in parts]:
         raise OSError(f"a replay needs a file system that can set modification times, which {feed.folder} is not on")
     feed.close()

@@ -10,9 +10,13 @@ import pytest
 
 from tests.helpers import at, bump, ir, logged, pose, query, run, table, values, write_tables
 from wallwalk.functions.classes import WALL_SHARES
+from wallwalk.models.marks import marked_runs, valid_marks
 from wallwalk.models.motion import fit_motion_network, with_motion_belief
 from wallwalk.operators.grid import small_table
+from wallwalk.operators.intervals import flag_covered
 from wallwalk.plans import beliefs, classifiers, maps
+from wallwalk.session import materialize
+from wallwalk.sources.tables import read_table
 from wallwalk.sources.versions import current_folder
 
 IR_RECORDS = "SELECT DISTINCT run_id, seq FROM readings WHERE kind = 'ir'"
@@ -81,6 +85,14 @@ def test_hidden_states_are_recovered_without_labels(spark, tmp_path):
     assert np.mean([ours == true for ours, true in zip(found, truth, strict=True)]) > 0.96
 
 
+def test_unsupervised_doorways_are_mostly_the_marked_doors(spark, medium_dir):
+    marks = read_table(spark, medium_dir, "door_marks")
+    labelled = classifiers.learn_hidden_corridor_states(spark, medium_dir).join(marked_runs(marks), "run_id")
+    rows = flag_covered(materialize(labelled), valid_marks(marks), "marked").toArrow().to_pandas()
+    is_doorway = rows.state == "doorway"
+    assert rows.marked[is_doorway].mean() > 0.8 and is_doorway[rows.marked].mean() > 0.7
+
+
 def test_alignment_undoes_known_drift(spark, tmp_path):
     rng, rows = random.Random(0), []
     for run_id in range(12):
@@ -98,6 +110,19 @@ def test_alignment_undoes_known_drift(spark, tmp_path):
     assert alone == (7, 9, 7, 9)
 
 
+def test_aligned_runs_agree_better_on_where_the_walls_are(spark, large_dir):
+    """The straight stretches before and after a corridor's corner play no part in the alignment."""
+    poses = maps.align_run_trajectories(spark, large_dir).toArrow().to_pandas()
+
+    def spread_ratio(stretch: str, axis: str) -> float:
+        walls = poses.query(stretch).groupby(["corridor_id", "run_id"])[[axis, f"aligned_{axis}"]].median()
+        before, after = walls.groupby("corridor_id").std().mean()
+        return after / before
+
+    assert spread_ratio("1800 < y < 2400 and abs(x) < 200 and t_us < 60e6", "x") < 0.8
+    assert spread_ratio("600 < x < 1500", "y") < 1
+
+
 def test_motion_belief_equals_bayes_rule(spark):
     kinds = [(False, 100.0, 90.0)] * 6 + [(False, 900.0, 90.5), (True, 900.0, 120.0), (True, 900.0, 271.0)]
     doors = itertools.accumulate(door for door, _, _ in kinds)

@@ -1,14 +1,17 @@
 """Correcting odometry drift, so that all runs of a corridor share one map.
 
 Runs of a corridor start at the same spot, so a run's drift is modelled as a rotation and a scale about its
-start. Robots hit the same door frames, which gives the sites to align on. Two steps alternate: each site moves
-to the mean of its corrected sightings, and each run takes the correction that best puts its sightings there.
+start. Robots hit the same door frames, which gives the sites to align on. Two steps alternate: each site takes
+the mean and covariance of its corrected sightings, and each run takes the correction that best fits its own.
+
+The covariance matters because a robot may hit a door anywhere along its width: a sighting says much about the
+position across a corridor and little about that along it. Corrections are shrunk to the drift that the fleet
+shows beyond such noise, so noise is not mistaken for drift.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallwalk.functions.numeric import finite
 from wallwalk.functions.records import is_kind
 from wallwalk.models.landmarks import sightings_at_sites
 from wallwalk.operators.cleaning import select_once
@@ -16,10 +19,13 @@ from wallwalk.operators.joins import attach
 from wallwalk.operators.odometry import interpolate_positions, positions
 from wallwalk.session import materialize
 
-# A sighting this far from its site counts half, so that wrong matches fade.
-_DOUBT_MM = 100.0
-# Leaving a run as it is weighs as much as one sighting this far from the start. It also pins the map itself.
-_INERTIA_MM = 500.0
+# Every site counts one more sighting this far off, so that a few that happen to agree are not trusted blindly.
+_DOUBT_MM = 50.0
+# Sightings are weighted as under a Student's t with these degrees of freedom, so that wrong matches fade.
+_TAIL_FREEDOM = 4
+_MIN_DRIFT_VARIANCE = 1e-10
+# A position farther than 1,000 km from the start is an odometer fault and no place to align on.
+_MAX_REACH_MM = 1e9
 
 _SITE = ["corridor_id", "site_x", "site_y"]
 
@@ -33,7 +39,7 @@ def door_frame_sightings(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Where each run met each site of its corridor: at most one row per site, so at most 100 for a run."""
     collisions = interpolate_positions(select_once(readings.where(is_kind("bump")), "t_us"), readings)
     return (
-        sightings_at_sites(collisions.where(finite("x", "y")), runs)
+        sightings_at_sites(collisions.where(F.hypot("x", "y") < _MAX_REACH_MM), runs)
         .groupBy("run_id", *_SITE)
         .agg(*((F.sum(f"sum_{axis}") / F.sum("n")).alias(axis) for axis in ("x", "y")))
     )
@@ -41,26 +47,68 @@ def door_frame_sightings(readings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def fit_corrections(sightings: DataFrame, iterations: int = 6) -> DataFrame:
     """The correction ``re``, ``im`` of each run that shares a site with another, and how many it shares."""
-    weight, run = F.col("weight"), Window.partitionBy("run_id")
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    sightings = materialize(sightings)
+    placed = sightings.withColumns({"re": F.lit(1.0), "im": F.lit(0.0)})
+    for _ in range(iterations):
+        corrections = _solve(materialize(_normal_equations(placed.withColumns(_corrected()))))
+        placed = sightings.join(corrections, "run_id")
+    return corrections
+
+
+def _normal_equations(placed: DataFrame) -> DataFrame:
+    """Per run, the weighted least-squares system for a change of scale ``s`` and a rotation ``r``."""
+    doubt = _DOUBT_MM**2 / F.count("*")
+    sites = placed.groupBy(*_SITE).agg(
+        F.avg("aligned_x").alias("to_x"),
+        F.avg("aligned_y").alias("to_y"),
+        (F.variance("aligned_x") + doubt).alias("var_x"),
+        (F.variance("aligned_y") + doubt).alias("var_y"),
+        F.covar_samp("aligned_x", "aligned_y").alias("cov"),
+    )
 
-    def run_sum(term: str) -> Column:
-        return F.sum(weight * F.expr(term)).over(run)
+    def product(a: tuple[str, str], b: tuple[str, str]) -> Column:
+        """The inner product of two vectors under the inverse of the site's covariance."""
+        (ax, ay), (bx, by) = a, b
+        adjugate = f"{ax} * {bx} * var_y - ({ax} * {by} + {ay} * {bx}) * cov + {ay} * {by} * var_x"
+        return F.expr(f"({adjugate}) / (var_x * var_y - cov * cov)")
 
-    site_means = [(F.sum(weight * F.col(f"aligned_{axis}")) / F.sum(weight)).alias(f"to_{axis}") for axis in "xy"]
-    miss = F.hypot(F.col("aligned_x") - F.col("to_x"), F.col("aligned_y") - F.col("to_y"))
-    reach = run_sum("x * x + y * y") + _INERTIA_MM**2
-    best_fit = {
-        "re": (run_sum("x * to_x + y * to_y") + _INERTIA_MM**2) / reach,
-        "im": run_sum("x * to_y - y * to_x") / reach,
-    }
+    vectors = {"s": ("x", "y"), "r": ("(-y)", "x"), "d": ("(to_x - x)", "(to_y - y)")}
+    miss = ("(to_x - aligned_x)", "(to_y - aligned_y)")
+    weight = (_TAIL_FREEDOM + 2) / (_TAIL_FREEDOM + product(miss, miss))
+    terms = {a + b: weight * product(vectors[a], vectors[b]) for a, b in ("ss", "sr", "rr", "sd", "rd")}
+    return (
+        attach(placed, sites.where(F.isnotnull("cov")), _SITE)
+        .withColumns(terms)
+        .groupBy("run_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in terms),
+            *(F.sum(F.col(name) ** 2).alias(f"{name}_squares") for name in terms),
+            F.count("*").alias("shared_sites"),
+        )
+    )
 
-    state = materialize(sightings.withColumns({"re": F.lit(1.0), "im": F.lit(0.0), "weight": F.lit(1.0)}))
-    for _ in range(iterations):
-        placed = state.withColumns(_corrected())
-        sites = placed.groupBy(*_SITE).agg(*site_means, F.count("*").alias("n_runs")).where("n_runs > 1")
-        matched = attach(placed, sites, _SITE).withColumn("weight", 1 / (1 + (miss / _DOUBT_MM) ** 2))
-        state = materialize(matched.withColumns(best_fit).select(*state.columns))
-    return state.groupBy("run_id", "re", "im").agg(F.count("*").alias("shared_sites"))
+
+def _drift_variance(parameter: str) -> Column:
+    """Drift is what different sightings of a run have in common, so only their cross products estimate it."""
+    information = parameter * 2
+
+    def cross_products(term: str) -> Column:
+        return F.sum(F.try_divide(F.col(term) ** 2 - F.col(f"{term}_squares"), information))
+
+    return F.try_divide(cross_products(f"{parameter}d"), cross_products(information))
+
+
+def _solve(equations: DataFrame) -> DataFrame:
+    """Solve each run's system under a prior whose two variances are estimated from all runs."""
+    variances = equations.agg(_drift_variance("s"), _drift_variance("r")).first()
+    scale_variance, rotation_variance = (max(variance or 0.0, _MIN_DRIFT_VARIANCE) for variance in variances)
+    ss, rr = F.col("ss") + 1 / scale_variance, F.col("rr") + 1 / rotation_variance
+    sr, sd, rd = F.col("sr"), F.col("sd"), F.col("rd")
+    determinant = ss * rr - sr * sr
+    re, im = 1 + (sd * rr - rd * sr) / determinant, (rd * ss - sd * sr) / determinant
+    return equations.select("run_id", re.alias("re"), im.alias("im"), "shared_sites")
 
 
 def align_positions(readings: DataFrame, runs: DataFrame, corrections: DataFrame) -> DataFrame:

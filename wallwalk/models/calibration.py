@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wallwalk.functions.numeric import finite
 from wallwalk.functions.records import DEFAULT_CAL_A, DEFAULT_CAL_B
 from wallwalk.operators.joins import attach
-from wallwalk.session import materialize, shuffle_partitions
+from wallwalk.session import materialize, task_count
 
 # Beyond this residual, the Huber loss grows linearly rather than quadratically.
 HUBER_LIMIT = 50.0
@@ -70,7 +70,7 @@ def fit_huber(samples: DataFrame, points_per_task: int = POINTS_PER_TASK) -> Dat
     lines = materialize(
         attach(points, sizes, "robot_id")
         .withColumn("shard", F.pmod(F.xxhash64("true_cm", "ir"), "shards"))
-        .repartition(shuffle_partitions(samples.sparkSession), "robot_id", "shard")
+        .repartition(task_count(samples.sparkSession), "robot_id", "shard")
         .groupBy("robot_id", "shards", "shard")
         .applyInArrow(_fit_shard, "robot_id bigint, shards bigint, n bigint, cal_a double, cal_b double, loss double")
     )

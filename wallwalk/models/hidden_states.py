@@ -1,8 +1,8 @@
 """A hidden Markov model of what a robot is passing: plain wall, a doorway or an obstacle.
 
-An IR record is observed as the levels of its stronger side channel and its front channel, and a collision as
-a symbol of its own. The model is fitted by Baum-Welch without any labels. A state keeps the name of the
-starting guess that it grew from.
+An IR record is observed as the level of its front channel and how far its side channel stands above the wall's
+usual echo, which differs widely between runs. A collision is a symbol of its own. The model is fitted by
+Baum-Welch without any labels. A state keeps the name of the starting guess that it grew from.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,19 +10,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wallwalk.functions.classes import Edge, discretize
+from wallwalk.functions.clock import micros
 from wallwalk.functions.records import healthy_channel, is_kind, wall_side_channel
 from wallwalk.operators.grid import small_table
 from wallwalk.operators.markov import Chain, likelihoods, predictions, state_probabilities, unit_sum
-from wallwalk.operators.slices import SLICE, sliced_once
-from wallwalk.session import materialize, shuffle_partitions
+from wallwalk.operators.slices import SLICE, Order, sliced_once
+from wallwalk.session import materialize, task_count
 
 STATES = ("wall", "doorway", "obstacle")
 
-_SIDE_EDGES = [Edge(value, closed=False) for value in (100, 300, 700, 1500)]
+_SIDE_EDGES = [Edge(value, closed=False) for value in (100, 400)]
 _FRONT_EDGES = [Edge(value, closed=False) for value in (15, 60)]
 _SIDE_LEVELS, _FRONT_LEVELS = len(_SIDE_EDGES) + 1, len(_FRONT_EDGES) + 1
 _COLLISION = _SIDE_LEVELS * _FRONT_LEVELS
@@ -31,20 +32,34 @@ _UNREADABLE = _COLLISION + 1
 # The starting guess for each state: weights of the side levels and of the front levels, and P(collision).
 # A door frame gives a strong side echo, and an obstacle shows ahead before it is hit.
 _GUESS = {
-    "wall": ((8, 4, 2, 1, 1), (40, 1, 1), 0.002),
-    "doorway": ((1, 1, 4, 8, 8), (20, 2, 1), 0.02),
-    "obstacle": ((2, 2, 1, 1, 1), (1, 4, 4), 0.2),
+    "wall": ((40, 2, 1), (40, 1, 1), 0.002),
+    "doorway": ((1, 4, 16), (20, 2, 1), 0.02),
+    "obstacle": ((8, 1, 1), (1, 4, 4), 0.2),
 }
 _ROWS_AT_A_TIME = 100_000
 
+# The usual echo is taken over stretches of this length, and each is a sequence of its own while learning.
+_STRETCHES = Order(width=micros(300))
+_ECHO_FLOOR = 50
+
 
 def observe(readings: DataFrame) -> DataFrame:
     """Each IR record and collision once, with its ``symbol``."""
-    side = discretize(wall_side_channel(), _SIDE_EDGES, range(_SIDE_LEVELS))
-    front = discretize(healthy_channel("front"), _FRONT_EDGES, range(_FRONT_LEVELS))
-    symbol = F.when(is_kind("bump"), _COLLISION).otherwise(F.coalesce(side * _FRONT_LEVELS + front, F.lit(_UNREADABLE)))
-    records = readings.where(is_kind("ir", "bump")).withColumn("symbol", symbol.cast("tinyint"))
-    return materialize(sliced_once(records.select("run_id", "seq", "t_us", "symbol")))
+    records = readings.where(is_kind("ir", "bump")).select(
+        "run_id",
+        "seq",
+        "t_us",
+        is_kind("bump").alias("collided"),
+        F.when(is_kind("ir"), wall_side_channel()).alias("side"),
+        discretize(healthy_channel("front"), _FRONT_EDGES, range(_FRONT_LEVELS)).alias("front_level"),
+    )
+    # A harmonic mean follows the weak echoes, which are the wall's.
+    echo = F.col("side") + _ECHO_FLOOR
+    usual_echo = 1 / F.avg(1 / echo).over(Window.partitionBy("run_id", SLICE))
+    levels = discretize(echo - usual_echo, _SIDE_EDGES, range(_SIDE_LEVELS)) * _FRONT_LEVELS + F.col("front_level")
+    symbol = F.when(F.col("collided"), _COLLISION).otherwise(F.coalesce(levels, F.lit(_UNREADABLE)))
+    observed = sliced_once(records, _STRETCHES).withColumn("symbol", symbol.cast("tinyint"))
+    return materialize(observed.select("run_id", "seq", "t_us", SLICE, "symbol"))
 
 
 def starting_chain() -> Chain:
@@ -59,11 +74,10 @@ def starting_chain() -> Chain:
 def fit_chain(observations: DataFrame, max_iterations: int = 20, tolerance: float = 1e-3) -> Chain:
     """Baum-Welch, until an iteration gains less than ``tolerance`` in log likelihood per observation.
 
-    An iteration is one pass without a shuffle of rows, and returns only the model's expected counts. While
-    learning, each slice is a sequence of its own, which leaves out one transition every few minutes.
+    An iteration is one pass without a shuffle of rows, and returns only the model's expected counts.
     """
     in_order = F.sort_array(F.collect_list(F.struct("t_us", "seq", "symbol")))["symbol"]
-    tasks = shuffle_partitions(observations.sparkSession)
+    tasks = task_count(observations.sparkSession)
     slices = observations.repartition(tasks, "run_id", SLICE).groupBy("run_id", SLICE).agg(in_order.alias("symbols"))
     sequences = materialize(slices.select("symbols"))
 

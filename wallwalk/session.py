@@ -51,9 +51,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                     spark.conf.set(key, value)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Given to ``repartition``, this keeps Spark from merging partitions that are small but costly to process."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for rows that are small but costly to process, which Spark would otherwise merge by size."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wallwalk-")
     if not context.getCheckpointDir():

@@ -11,13 +11,14 @@ from wallwalk.functions.clock import US_PER_SECOND
 from wallwalk.functions.geometry import POSE
 from wallwalk.functions.numeric import finite
 from wallwalk.operators.slices import RUN_ORDER, SLICE, is_first_copy
-from wallwalk.session import overridden, shuffle_partitions
+from wallwalk.session import materialize, overridden, task_count
 from wallwalk.sources.lines import number_lines, scan_lines
 from wallwalk.sources.logs import COLLECTOR_NAMES, conform_schema
 
 HEADER = ",".join(COLLECTOR_NAMES)
 MISSING = "N/A"
 
+_RUN_AND_PART = r"/run_id=(-?[0-9]+)/part-([0-9]+)-[^/]+\z"
 _MAX_PART_BYTES = 2**40
 
 
@@ -45,7 +46,7 @@ def write_run_logs(telemetry: DataFrame, folder: str) -> None:
     rows = telemetry if "seq" in telemetry.columns else telemetry.withColumn("seq", F.col("t_us"))
     (
         rows.withColumn(SLICE, RUN_ORDER.slice_number(spark))
-        .repartitionByRange(shuffle_partitions(spark), "run_id", SLICE)
+        .repartitionByRange(task_count(spark), "run_id", SLICE)
         .withColumn("_first", is_first_copy())
         .where("_first")
         .sortWithinPartitions("run_id", SLICE, *RUN_ORDER.position)
@@ -57,27 +58,24 @@ def write_run_logs(telemetry: DataFrame, folder: str) -> None:
 
 def _listing_settings(spark: SparkSession) -> dict[str, int]:
     """Spark would start a task for every run's folder just to list it."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-
-
-def _run_of_log(path: str) -> Column:
-    return F.regexp_extract(path, r"/run_id=(-?[0-9]+)/[^/]+\z", 1).cast("bigint").alias("run_id")
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
 
 
 def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Written logs as typed telemetry, with the columns taken by position."""
-    schema = ", ".join(f"`{name}` string" for name in COLLECTOR_NAMES)
+    schema = ", ".join([*(f"`{name}` string" for name in COLLECTOR_NAMES), "run_id bigint"])
     with overridden(spark, _listing_settings(spark)):
-        log = spark.read.csv(folder, schema, header=True, recursiveFileLookup=True)
-    return conform_schema(log.select(_run_of_log("_metadata.file_path"), "*"), keys=["run_id"])
+        return conform_schema(spark.read.csv(folder, schema, header=True), keys=["run_id"])
 
 
 def read_run_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Written logs as text: the header as line 0, then the rows from 1."""
     with overridden(spark, _listing_settings(spark)):
         lines = scan_lines(spark, folder)
-    part = F.regexp_extract("path", r"/part-([0-9]+)-[^/]+\z", 1).cast("bigint")
-    placed = lines.select(_run_of_log("path"), (part * _MAX_PART_BYTES + F.col("block")).alias("block"), "row", "line")
+    run_id, part = (F.regexp_extract("path", _RUN_AND_PART, group).cast("bigint") for group in (1, 2))
+    block = part * _MAX_PART_BYTES + F.col("block")
+    # Numbering reads its input twice, and opening all the small files is what takes the time.
+    placed = materialize(lines.select(run_id.alias("run_id"), block.alias("block"), "row", "line"))
     is_row = F.col("line") != HEADER
     numbered = number_lines(placed, "run_id", counted=is_row)
     return numbered.where(is_row | (F.col("line_no") == 0)).select("run_id", "line_no", "line")

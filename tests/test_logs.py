@@ -9,7 +9,15 @@ from tests.helpers import assert_matches_sql, assert_same_rows, bump, ir, logged
 from wallwalk.operators.grid import small_table
 from wallwalk.plans import collection, learning, logs
 from wallwalk.settings import Collector
-from wallwalk.sources.logs import ANNOTATED_NAMES, COLLECTOR_NAMES, LEARNER_NAMES, TELEMETRY_FIELDS, conform_schema
+from wallwalk.sources.logs import (
+    ANNOTATED_NAMES,
+    COLLECTOR_NAMES,
+    LEARNER_NAMES,
+    TELEMETRY_FIELDS,
+    conform_schema,
+    inspect_logs,
+    parse_logs,
+)
 from wallwalk.sources.run_logs import HEADER, read_run_log_lines, read_run_logs, write_run_logs
 from wallwalk.sources.versions import current_folder, current_version, read_published
 
@@ -67,6 +75,12 @@ def test_a_folder_of_captures_gives_records_and_counts_the_rest(spark, tmp_path,
     assert read_published(spark, out, "skipped_lines").collect() == [(3, 5, 3)]
 
 
+def test_a_long_log_keeps_its_line_numbers(spark):
+    content = "\n".join([HEADER, *(f"0,{number}" for number in range(1, 30_001))])
+    rows = parse_logs(inspect_logs(table(spark, "log_files", [{"file_id": 1, "run_id": 1, "content": content}])))
+    assert values(rows, "seq", "bumps") == [(number, number) for number in range(1, 30_001)]
+
+
 def text_table(spark, names):
     return small_table(spark, [map(str, range(len(names)))], ", ".join(f"`{name}` string" for name in names))
 

@@ -95,8 +95,8 @@ def test_a_late_row_corrects_its_own_run_and_no_other(spark, out):
     store.merge(table(spark, "telemetry", [first, third, *run([logged(0)], run_id=2)]), "march")
     with stopped_before_commit():
         store.merge(table(spark, "telemetry", [late]), "april")
-    for _ in range(2):
-        store.merge(table(spark, "telemetry", [late, first]), "april")
+    for batch in ("april", "april", "march"):
+        store.merge(table(spark, "telemetry", [late, first]), batch)
 
     seen = store.models().where("cpt = 'bumps' AND n > 0")
     expected = [("april", "0", 2), ("april", "1", 2), ("march", "0", 2), ("march", "2", 1)]

@@ -11,6 +11,7 @@ import pytest
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, bump, ir, run, seconds, table, values
 from wallwalk.operators.detection import find_ir_doors
 from wallwalk.plans.learning import learn_cpts
+from wallwalk.plans.streams import stream_collision_bursts
 from wallwalk.settings import Detector
 from wallwalk.sources.tables import read_table
 from wallwalk.streaming import doors, learning, missions, windows
@@ -119,7 +120,7 @@ def test_a_burst_closes_while_its_run_is_silent(spark, tmp_path, out):
     first, bridge, last = run([bump(0), bump(7, delay=50), bump(14)])
     deliver(feed, [first, last])
     deliver(feed, [bridge, *run([ir(100, 0)], run_id=2)])
-    assert windows.live_bursts(feed, out).catch_up().collect() == [(1, 0, 14e6, 3, 22e6)]
+    assert stream_collision_bursts(spark, str(tmp_path), out, feed.folder).collect() == [(1, 0, 14e6, 3, 22e6)]
 
 
 def test_live_and_batch_detectors_agree_on_other_settings(spark, odd_tables, tmp_path, out):

@@ -117,18 +117,24 @@ def fit_cpts(counts: DataFrame, tables: Sequence[Cpt] = NETWORK, by: Sequence[st
     memberships = F.array(*(table.cell_of_row() for table in tables))
     # A group's list is no longer than the number of combinations of its variables.
     groups = counts.groupBy(*by).agg(F.collect_list(F.struct("n", memberships.alias("cells"))).alias("_counts"))
-    cells = [(number, *cell) for number, table in enumerate(tables) for cell in declared_cells([table])]
-    counted = groups.select("*", for_each(cells, "_table int, cpt string, parents string, outcome string")).select(
-        *by, *CELL, _count_alike("parents", "outcome").alias("n"), _count_alike("parents").alias("total")
-    )
+    table_rows = [
+        (number, table.name, parents, table.outcomes)
+        for number, table in enumerate(tables)
+        for parents in table.parent_labels
+    ]
     n, total = F.col("n"), F.col("total")
     estimates = (F.when(F.col("cpt") == t.name, t.estimate(n, total, len(t.child.values))) for t in tables)
-    return counted.withColumn("p", F.coalesce(*estimates))
+    return (
+        groups.select("*", for_each(table_rows, "_table int, cpt string, parents string, _outcomes array<string>"))
+        .withColumn("_counts", F.expr("filter(_counts, seen -> seen.cells[_table].parents = parents)"))
+        .withColumn("outcome", F.explode("_outcomes"))
+        .withColumns({"n": _rows_where("seen.cells[_table].outcome = outcome"), "total": _rows_where("true")})
+        .select(*by, *CELL, n, total, F.coalesce(*estimates).alias("p"))
+    )
 
 
-def _count_alike(*fields: str) -> Column:
-    alike = " AND ".join(f"seen.cells[_table].{field} = {field}" for field in fields)
-    return F.expr(f"aggregate(_counts, 0L, (sum, seen) -> sum + if({alike}, seen.n, 0))")
+def _rows_where(condition: str) -> Column:
+    return F.expr(f"aggregate(_counts, 0L, (sum, seen) -> sum + if({condition}, seen.n, 0))")
 
 
 def fit_network(features: DataFrame, tables: Sequence[Cpt] = NETWORK, by: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,6 @@ from wallwalk.functions.classes import Edge, discretize
 from wallwalk.functions.clock import US_PER_SECOND
 from wallwalk.functions.records import healthy_channel, is_kind, wall_side_channel
 from wallwalk.models.marks import fit_detector_scores, marked_runs, train_or_test, valid_marks
-from wallwalk.operators.detection import score_doors
 from wallwalk.operators.grid import small_table
 from wallwalk.operators.intervals import flag_covered
 from wallwalk.operators.joins import attach
@@ -65,9 +64,9 @@ def door_signals(readings: DataFrame) -> DataFrame:
     return with_running(records, memory, drop_repeats=True).where(is_ir).select("run_id", "seq", "t_us", *levels)
 
 
-def label_signals(signals: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add ``split`` and ``label``. A run without marks says nothing about doors and gets no label."""
-    flagged = flag_covered(signals, valid_marks(marks), "label")
+def labelled_signals(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """The signals with ``split`` and ``label``. A run without marks says nothing about doors and gets no label."""
+    flagged = flag_covered(door_signals(readings), valid_marks(marks), "label", drawn_from=readings)
     return (
         attach(flagged, marked_runs(marks).withColumn("split", train_or_test()), "run_id", "left")
         .withColumn("label", F.when(F.isnotnull("split"), F.col("label")))
@@ -115,7 +114,7 @@ def held_out_auc(scored_examples: DataFrame, readings: DataFrame, marks: DataFra
     by_model = scored_examples.where("split = 'test'").selectExpr(
         "'model' AS method", "p_door AS score", "if(label, count, 0) AS doors", "if(label, 0, count) AS others"
     )
-    by_fixed_scores = fit_detector_scores(score_doors(readings.where(train_or_test() == "test")), marks).selectExpr(
+    by_fixed_scores = fit_detector_scores(readings.where(train_or_test() == "test"), marks).selectExpr(
         "'fixed_scores' AS method", "fixed_score AS score", "n AS doors", "total - n AS others"
     )
     doors, others = F.col("doors"), F.col("others")

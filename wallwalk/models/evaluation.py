@@ -11,7 +11,7 @@ from wallwalk.functions.clock import utc_week
 from wallwalk.models.cpts import CELL, fit_cpts, joint_counts, sum_counts
 from wallwalk.models.inference import EVIDENCE, SENSOR_TABLES, door_predictions, with_belief, with_surprise
 from wallwalk.operators.grid import complete_grid
-from wallwalk.session import materialize
+from wallwalk.session import materialize, task_count
 
 BELIEF_BANDS = 10
 MIN_PROBABILITY = 1e-6
@@ -106,7 +106,7 @@ def bootstrap_door_rates(features: DataFrame, resamples: int = 400) -> DataFrame
     per_run = materialize(
         features.groupBy("run_id", *cell)
         .agg(F.count("*").alias("rows"), F.count_if("door").alias("doors"))
-        .repartition(features.sparkSession.sparkContext.defaultParallelism, "run_id")
+        .repartition(task_count(features.sparkSession), "run_id")
     )
     rates = per_run.groupBy(*cell).agg(
         F.count_if(F.col("doors") > 0).alias("door_runs"), (F.sum("doors") / F.sum("rows")).alias("p_door")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallwalk.models.cpts import laplace
-from wallwalk.operators.detection import door_score
+from wallwalk.operators.detection import door_score, score_doors
 from wallwalk.operators.grid import complete_grid
 from wallwalk.operators.intervals import flag_covered
 
@@ -25,11 +25,11 @@ def train_or_test() -> Column:
     return F.when(F.col("run_id") % TEST_EVERY == 0, "test").otherwise("train")
 
 
-def fit_detector_scores(scores: DataFrame, marks: DataFrame) -> DataFrame:
+def fit_detector_scores(readings: DataFrame, marks: DataFrame) -> DataFrame:
     """For each case that the detector tells apart, how often it lies beside a door, and its fixed score."""
     bumps = F.when(F.col("b2"), "quick").when(F.col("b1"), "some").otherwise("none")
     counts = (
-        flag_covered(scores.select("run_id", "t_us", "jump", "b1", "b2"), valid_marks(marks), "beside_door")
+        flag_covered(score_doors(readings), valid_marks(marks), "beside_door", drawn_from=readings)
         .groupBy("run_id", "jump", bumps.alias("bumps"))
         .agg(F.count("*").alias("total"), F.count_if("beside_door").alias("n"))
         .join(marked_runs(marks), "run_id", "left_semi")

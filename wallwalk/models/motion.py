@@ -45,15 +45,19 @@ def fit_motion_network(telemetry: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def motion_of_readings(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each IR record with its ``sensors``, its last known position and ``angle``, and its run's ``speed``."""
-    records = readings.where(is_kind("ir")).select("run_id", "seq", "t_us", "sensors")
+    """Each IR record with its wall-side ``ir``, last known position and ``angle``, and its run's ``speed``."""
+    records = readings.where(is_kind("ir")).select("run_id", "seq", "t_us", wall_side_channel().alias("ir"))
     poses = positions(readings).withColumn("angle", angle_to_wall(F.col("pose.heading")))
     located = asof_join(records, poses, ["x", "y", "angle"], drop_repeats=True)
     return located.join(runs.select("run_id", "speed"), "run_id", "left")
 
 
 def with_motion_belief(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``belief`` in a door and the wall distribution to rows with ``sensors``, ``angle`` and ``speed``."""
+    """Add ``belief`` in a door and the wall distribution to rows with ``sensors``, ``angle`` and ``speed``.
+
+    Rows may give the wall-side reading as ``ir`` in place of the whole list.
+    """
+    ir = wall_side_channel() if "sensors" in rows.columns else F.col("ir")
     signs = [table.child for table in _SIGNS]
     beliefs = (
         cases(model, signs)
@@ -61,5 +65,5 @@ def with_motion_belief(rows: DataFrame, model: DataFrame) -> DataFrame:
         .withColumns(wall_shares(F.col("belief")))
         .drop("_model")
     )
-    classed = rows.withColumns({IR.column: ir_class(wall_side_channel()), **_motion_classes()})
+    classed = rows.withColumns({IR.column: ir_class(ir), **_motion_classes()})
     return look_up(classed, beliefs, signs)

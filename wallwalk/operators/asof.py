@@ -10,6 +10,7 @@ from wallwalk.functions.clock import micros
 from wallwalk.functions.numeric import floor_div
 from wallwalk.operators.running import latest, upcoming, with_running
 from wallwalk.operators.slices import RUN_ORDER, Order
+from wallwalk.session import task_count
 
 _TICKS_PER_BLOCK = 4096
 
@@ -53,6 +54,6 @@ def tick_grid(rows: DataFrame, every_s: float) -> DataFrame:
         .groupBy("run_id")
         .agg(F.max("t_us").alias("last_us"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), floor_div(last, block))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "run_id", "block")
+        .repartition(task_count(rows.sparkSession), "run_id", "block")
         .select("run_id", F.explode(F.sequence(start, F.least(start + block - 1, last), F.lit(step))).alias("t_us"))
     )

@@ -25,17 +25,19 @@ def merge_intervals(intervals: DataFrame, *aggregates: Column, merge_touching: b
     )
 
 
-def flag_covered(points: DataFrame, intervals: DataFrame, flag: str) -> DataFrame:
+def flag_covered(points: DataFrame, intervals: DataFrame, flag: str, drawn_from: DataFrame | None = None) -> DataFrame:
     """Add ``flag``: whether a row's ``t_us`` lies in any interval of its run, both ends included.
 
-    Intervals may overlap and be of any length; a point is only compared with the farthest end so far.
+    Intervals may overlap and be of any length; a point is only compared with the farthest end so far. Naming the
+    table that the points were ``drawn_from`` saves computing them twice.
     """
-    starts = intervals.select(
-        "run_id", F.col("start_us").alias("t_us"), F.col("end_us").alias("_reach"), F.lit(False).alias("_is_point")
+    starts = intervals.selectExpr("run_id", "start_us AS t_us", "end_us AS _reach", "false AS _is_point")
+    merged, outline = (
+        rows.withColumn("_is_point", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+        for rows in (points, drawn_from or points)
     )
-    merged = points.withColumn("_is_point", F.lit(True)).unionByName(starts, allowMissingColumns=True)
     return (
-        with_running(merged, {"_reach": running_max(F.col("_reach"))}, _STARTS_BEFORE_POINTS)
+        with_running(merged, {"_reach": running_max(F.col("_reach"))}, _STARTS_BEFORE_POINTS, outline=outline)
         .where("_is_point")
         .select(*points.columns, F.coalesce(F.col("t_us") <= F.col("_reach"), F.lit(False)).alias(flag))
     )

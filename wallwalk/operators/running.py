@@ -72,16 +72,22 @@ def running_min(value: Column, backward: bool = False) -> Running:
 
 
 def with_running(
-    df: DataFrame, columns: Mapping[str, Running], order: Order = RUN_ORDER, drop_repeats: bool = False
+    df: DataFrame,
+    columns: Mapping[str, Running],
+    order: Order = RUN_ORDER,
+    drop_repeats: bool = False,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add, or replace, the named running values. ``drop_repeats`` also keeps one copy of each record.
 
-    ``df`` is read twice, for the rows and for the summaries. If that is costly, pass it ``order.gathered``.
+    ``df`` is read twice, for the rows and for the summaries. If that is costly, pass it ``order.gathered``, or
+    give an ``outline`` to summarize instead: anything cheaper with the same values and a row in each slice.
     """
-    within = {}
-    for name, running in columns.items():
-        frame = _rows_up_to(order.within_slice(running.backward), running.inclusive)
-        within[name] = running.fold(running.value).over(frame)
+    windows = {backward: order.within_slice(backward) for backward in {r.backward for r in columns.values()}}
+    within = {
+        name: running.fold(running.value).over(_rows_up_to(windows[running.backward], running.inclusive))
+        for name, running in columns.items()
+    }
     if not drop_repeats:
         local = order.sliced(df).withColumns(within)
     elif any(running.counts_repeats for running in columns.values()):
@@ -89,7 +95,7 @@ def with_running(
     else:
         local = order.sliced(df).withColumns({**within, "_first": is_first_copy(order)}).where("_first")
     return (
-        local.join(_carry_into_slices(df, columns, order), [*order.keys, SLICE], "left")
+        local.join(_carry_into_slices(outline or df, columns, order), [*order.keys, SLICE], "left")
         .withColumns({name: running.merge(F.col(name), F.col(_carried(name))) for name, running in columns.items()})
         .select(*dict.fromkeys([*df.columns, *columns]))
     )

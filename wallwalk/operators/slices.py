@@ -78,7 +78,8 @@ RUN_ORDER = Order()
 
 def is_first_copy(order: Order = RUN_ORDER) -> Column:
     """On sliced rows: false for every further copy of a record. Copies are neighbours in the order."""
-    same = (F.lag(name).over(order.within_slice()).eqNullSafe(F.col(name)) for name in order.position)
+    window = order.within_slice()
+    same = (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in order.position)
     return ~reduce(operator.and_, same)
 
 

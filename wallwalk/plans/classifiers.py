@@ -16,7 +16,7 @@ def door_classifier(spark: SparkSession, data_dir: str, out: str | None = None)
     Writes the ``model`` and ``test_auc``, its area under the ROC curve beside that of the fixed scores.
     """
     readings, marks = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks")
-    labelled = materialize(door_model.label_signals(door_model.door_signals(readings), marks))
+    labelled = materialize(door_model.labelled_signals(readings, marks))
     examples = materialize(door_model.count_examples(labelled))
     with new_version(spark, out or fresh_folder(spark, "door-classifier")) as version:
         door_model.train_door_model(examples).save(f"{version.folder}/model")

@@ -69,5 +69,5 @@ def door_ir_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_detector_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn from the marked doors what the detector's fixed scores should be. Writes ``scores``."""
-    scores = fit_detector_scores(door_scores(spark, data_dir), read_table(spark, data_dir, "door_marks"))
+    scores = fit_detector_scores(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks"))
     return publish(scores, out or fresh_folder(spark, "detector-scores"), "scores")

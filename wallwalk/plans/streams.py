@@ -1,112 +1,149 @@
-"""The live jobs, replayed over the recorded tables. Each returns its result once the input has ended."""
+"""The live jobs.
+
+With ``feed``, a job processes the files that have landed in that folder since it last ran with the same ``out``,
+and returns its result so far. Without one, it replays the recorded table to its end.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wallwalk.operators.odometry import DOOR_PASSED_MM
 from wallwalk.plans.learning import learn_cpts
-from wallwalk.session import fresh_folder
+from wallwalk.session import fresh_folder, task_count
 from wallwalk.settings import Collector, Detector, Mission, PidControl
 from wallwalk.sources.model_files import load_model
 from wallwalk.sources.tables import read_table
 from wallwalk.sources.versions import current_version
 from wallwalk.streaming import doors, ingest, learning, missions, windows
-from wallwalk.streaming.replay import replay
+from wallwalk.streaming.feed import Feed, LiveJob
+from wallwalk.streaming.replay import recorded_feed
 
 
-def stream_ingest_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None,
+    feed: str | None,
+    table: str,
+    job: Callable[..., LiveJob],
+    *settings: object,
+) -> DataFrame:
+    out = out or fresh_folder(spark, job.__name__)
+    source = Feed(spark, feed, table) if feed else recorded_feed(spark, data_dir, table, f"{out}/feed")
+    return job(source, out, *settings).catch_up(partitions=task_count(spark))
+
+
+def stream_ingest_readings(
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Land every raw record once, quarantine those without a usable payload, and count both by day."""
-    return replay(spark, data_dir, "readings", out, ingest.live_records)
+    return _run(spark, data_dir, out, feed, "readings", ingest.live_records)
 
 
-def stream_run_status(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_run_status(spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None) -> DataFrame:
     """Keep a live table of every run's latest counters and wall distance."""
-    return replay(spark, data_dir, "telemetry", out, ingest.live_status)
+    return _run(spark, data_dir, out, feed, "telemetry", ingest.live_status)
 
 
-def stream_log_uploads(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_log_uploads(
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Validate logs as they are uploaded, keep the telemetry table current, and return the ledger of files."""
-    return replay(spark, data_dir, "log_files", out, ingest.live_uploads)
+    return _run(spark, data_dir, out, feed, "log_files", ingest.live_uploads)
 
 
 def stream_detect_doors(
-    spark: SparkSession, data_dir: str, out: str | None = None, detector: Detector = Detector()
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, detector: Detector = Detector()
 ) -> DataFrame:
     """Detect doors live from IR jumps, for records that arrive out of order."""
-    return replay(spark, data_dir, "readings", out, doors.live_ir_doors, detector)
+    return _run(spark, data_dir, out, feed, "readings", doors.live_ir_doors, detector)
 
 
 def stream_collect_telemetry(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
+    feed: str | None = None,
     collector: Collector = Collector(),
     detector: Detector = Detector(),
 ) -> DataFrame:
     """Run the collector live, logging each run's state every half second."""
-    return replay(spark, data_dir, "readings", out, doors.live_collector, collector, detector)
+    return _run(spark, data_dir, out, feed, "readings", doors.live_collector, collector, detector)
 
 
 def stream_collision_doors(
-    spark: SparkSession, data_dir: str, out: str | None = None, mission: Mission = Mission()
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, mission: Mission = Mission()
 ) -> DataFrame:
     """Count doors from collisions live, and say where the robot was at each."""
-    return replay(spark, data_dir, "readings", out, doors.live_collision_doors, mission)
+    return _run(spark, data_dir, out, feed, "readings", doors.live_collision_doors, mission)
 
 
 def stream_front_samples(
-    spark: SparkSession, data_dir: str, out: str | None = None, collector: Collector = Collector()
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    feed: str | None = None,
+    collector: Collector = Collector(),
 ) -> DataFrame:
     """Report each run's front distance live, at most once in five seconds."""
-    return replay(spark, data_dir, "readings", out, doors.live_front_samples, collector)
+    return _run(spark, data_dir, out, feed, "readings", doors.live_front_samples, collector)
 
 
 def stream_door_passed_ago(
-    spark: SparkSession, data_dir: str, out: str | None = None, offset_mm: float = DOOR_PASSED_MM
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    feed: str | None = None,
+    offset_mm: float = DOOR_PASSED_MM,
 ) -> DataFrame:
     """Signal live that a robot passed a door 10 cm ago."""
-    return replay(spark, data_dir, "telemetry", out, doors.live_doors_passed, offset_mm)
+    return _run(spark, data_dir, out, feed, "telemetry", doors.live_doors_passed, offset_mm)
 
 
 def stream_collision_bursts(
-    spark: SparkSession, data_dir: str, out: str | None = None, mission: Mission = Mission()
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, mission: Mission = Mission()
 ) -> DataFrame:
     """Report each burst of collisions once eight quiet seconds have closed it."""
-    return replay(spark, data_dir, "readings", out, windows.live_bursts, mission)
+    return _run(spark, data_dir, out, feed, "readings", windows.live_bursts, mission)
 
 
-def stream_corridor_activity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_corridor_activity(
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Monitor collisions and IR levels per corridor over sliding ten-minute periods."""
     runs = read_table(spark, data_dir, "runs")
-    return replay(spark, data_dir, "readings", out, windows.live_corridor_activity, runs)
+    return _run(spark, data_dir, out, feed, "readings", windows.live_corridor_activity, runs)
 
 
 def stream_run_legs(
-    spark: SparkSession, data_dir: str, out: str | None = None, mission: Mission = Mission()
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, mission: Mission = Mission()
 ) -> DataFrame:
     """Track live which leg each run is on, and whether it has completed or overrun."""
-    return replay(spark, data_dir, "readings", out, missions.live_legs, mission)
+    return _run(spark, data_dir, out, feed, "readings", missions.live_legs, mission)
 
 
 def stream_two_leg_control(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
+    feed: str | None = None,
     mission: Mission = Mission(),
     control: PidControl = PidControl(),
 ) -> DataFrame:
     """Derive the PID control trace live, through pauses, collisions and the change of side."""
-    return replay(spark, data_dir, "readings", out, missions.live_control_trace, mission, control)
+    return _run(spark, data_dir, out, feed, "readings", missions.live_control_trace, mission, control)
 
 
-def stream_learn_cpts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_learn_cpts(spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None) -> DataFrame:
     """Learn the probability tables online, publishing a new model after every batch."""
-    return replay(spark, data_dir, "telemetry", out, learning.live_learner)
+    return _run(spark, data_dir, out, feed, "telemetry", learning.live_learner)
 
 
-def stream_belief(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_belief(spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None) -> DataFrame:
     """Score live telemetry with the model saved under ``model``, which is first learned if there is none."""
     out = out or fresh_folder(spark, "live-beliefs")
     model_root = f"{out}/model"
     if not current_version(spark, model_root):
         learn_cpts(spark, data_dir, model_root)
-    return replay(spark, data_dir, "telemetry", out, learning.live_beliefs, load_model(spark, model_root))
+    return _run(spark, data_dir, out, feed, "telemetry", learning.live_beliefs, load_model(spark, model_root))

@@ -40,6 +40,8 @@ ANNOTATED_NAMES = (*COLLECTOR_NAMES, "Surface", "Speed")
 
 TELEMETRY_FIELDS = ("t_us", "bumps", "doors", "distance", "ir", "x", "y", "heading")
 
+_LINES_PER_CHUNK = 10_000
+
 _NUMBER = r"\A *-?[0-9]{1,12}(\.[0-9]+)? *\z"
 _WHOLE_PART = r"\A *(-?[0-9]{1,12})(\.[0-9]+)? *\z"
 _UP_TO_MICROSECONDS = r"\A *(-?[0-9]{1,12}(?![0-9])(\.[0-9]{1,6})?)[0-9]* *\z"
@@ -72,7 +74,8 @@ def inspect_logs(log_files: DataFrame) -> DataFrame:
     ``unreadable``: no header, or a line with more fields than it. ``by_name``: all learner names are there.
     ``by_position``: exactly eight columns. ``rejected``: anything else.
     """
-    lines = F.array_remove(F.split(without_byte_order_mark(F.col("content")), r"\r?\n|\r\z"), "")
+    terminated = F.concat(without_byte_order_mark(F.col("content")), F.lit("\n"))
+    lines = F.array_remove(F.split(F.replace(terminated, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     split = _computed_once(log_files, lines=F.coalesce(lines, F.array()))
     parts = _computed_once(
         split,
@@ -134,9 +137,17 @@ def typed_telemetry(texts: Sequence[Column]) -> list[Column]:
     return [parse(text).alias(name) for parse, text, name in zip(parsers, texts, TELEMETRY_FIELDS, strict=True)]
 
 
-def _split_records(inspected: DataFrame, *keep: Column) -> DataFrame:
-    lines = inspected.select("file_id", "run_id", *keep, "records").select("*", F.posexplode("records"))
-    return lines.withColumns({"seq": (F.col("pos") + 1).cast("bigint"), "fields": F.split("col", ",")})
+def _split_records(inspected: DataFrame, *keep: str) -> DataFrame:
+    """One row per line, with its ``seq`` and ``fields``. A long file's lines are shared among the tasks."""
+    starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(_LINES_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice("records", start, _LINES_PER_CHUNK))
+    seq = F.col("chunk").cast("bigint") * _LINES_PER_CHUNK + F.col("place") + 1
+    return (
+        inspected.select("file_id", "run_id", *keep, F.posexplode(chunks).alias("chunk", "lines"))
+        .repartition("file_id", "chunk")
+        .select("*", F.posexplode("lines").alias("place", "line"))
+        .withColumns({"seq": seq, "fields": F.split("line", ",")})
+    )
 
 
 def parse_logs(inspected: DataFrame) -> DataFrame:
@@ -144,7 +155,7 @@ def parse_logs(inspected: DataFrame) -> DataFrame:
     by_name = F.array(*(F.array_position("header", name).cast("int") - 1 for name in LEARNER_NAMES))
     columns = range(len(LEARNER_NAMES))
     layout = F.when(F.col("verdict") == "by_name", by_name).otherwise(F.lit(list(columns)))
-    records = _split_records(_computed_once(inspected.where(is_accepted()), layout=layout), F.col("layout"))
+    records = _split_records(_computed_once(inspected.where(is_accepted()), layout=layout), "layout")
     texts = [F.get("fields", F.col("layout")[column]) for column in columns]
     return records.select("file_id", "run_id", "seq", *typed_telemetry(texts))
 

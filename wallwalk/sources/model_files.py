@@ -26,7 +26,7 @@ def write_model(model: DataFrame, folder: str) -> DataFrame:
 
 def write_models(models: DataFrame, folder: str, by: list[str]) -> DataFrame:
     """Write one model per group, sorted so that Parquet's statistics let a reader skip the other groups."""
-    return write_model(models.orderBy(*by), folder)
+    return write_model(models.sortWithinPartitions(*by), folder)
 
 
 def load_model(spark: SparkSession, root: str, **group: object) -> DataFrame:

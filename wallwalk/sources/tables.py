@@ -29,14 +29,6 @@ SCHEMAS = {
     "door_marks": "mark_id bigint, run_id bigint, start_us bigint, end_us bigint",
 }
 
-# The column that says when a row became known, for the tables that grow over time.
-ARRIVAL_TIMES = {
-    "readings": "received_at",
-    "telemetry": "received_at",
-    "log_files": "uploaded_at",
-    "cpt_edits": "edited_at",
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -34,9 +34,12 @@ class CountStore:
         self.run_counts = KeyedTable(spark, root, "run_counts", _RUN_COUNTS, ("run_id",), max_versions)
 
     def merge(self, telemetry: DataFrame, batch: str) -> None:
-        """Count a batch, unless one of that name has been counted before."""
+        """Count a batch. Rows seen before count once, so the newest batch may be given again as it grows.
+
+        A batch that has been followed by another is closed, and giving it again does nothing.
+        """
         earlier = self._versions()
-        if batch in map(batch_of, earlier):
+        if batch in map(batch_of, earlier) and batch != batch_of(earlier[0]):
             return
         with self.run_counts.transaction(batch) as version:
             cleaned = clean_telemetry(telemetry).select("run_id", "seq", "t_us", *MEASUREMENTS)
@@ -50,9 +53,10 @@ class CountStore:
 
     def models(self) -> DataFrame:
         """The model as it stood after each ``batch``."""
+        newest = {batch_of(version): version for version in reversed(self._versions())}
         models = (
-            read_versions(self._spark, [version], MODEL, MODEL_COLUMNS).withColumn("batch", F.lit(batch_of(version)))
-            for version in self._versions()
+            read_versions(self._spark, [version], MODEL, MODEL_COLUMNS).withColumn("batch", F.lit(batch))
+            for batch, version in newest.items()
         )
         return reduce(DataFrame.unionByName, models, small_table(self._spark, [], f"batch string, {MODEL_COLUMNS}"))
 

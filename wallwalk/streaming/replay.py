@@ -1,54 +1,53 @@
-"""Playing a recorded table through a live job, to see what the job would have reported at the time."""
+"""A recorded table as a feed, to see what a live job would have reported at the time."""
 
 import math
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallwalk.session import fresh_folder
+from wallwalk.session import task_count
 from wallwalk.sources import files
-from wallwalk.sources.tables import ARRIVAL_TIMES, read_table
+from wallwalk.sources.tables import read_table
 from wallwalk.sources.versions import current_folder, current_version, new_version
-from wallwalk.streaming.feed import Feed, LiveJob
+from wallwalk.streaming.feed import Feed
 
 ROWS_PER_FILE = 250_000
 MIN_BATCHES = 2
 
+# The ids spread rows that arrived at the same instant, as after a bulk upload, over several files.
+_ARRIVAL_ORDER = {
+    "readings": ("received_at", "run_id", "seq"),
+    "telemetry": ("received_at", "run_id", "seq"),
+    "log_files": ("uploaded_at", "file_id"),
+}
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, out: str | None, job: Callable[..., LiveJob], *settings: object
-) -> DataFrame:
-    """The final result of ``job`` over the whole table. With the same ``out``, a stopped replay resumes."""
-    out = out or fresh_folder(spark, job.__name__)
-    cores = spark.sparkContext.defaultParallelism
-    files_per_trigger = min(cores, Feed.files_per_trigger)
-    staging = f"{out}/feed"
-    if not current_version(spark, staging):
-        with new_version(spark, staging) as version:
-            stage(read_table(spark, data_dir, table), Feed(spark, f"{version.folder}/files", table, files_per_trigger))
-    feed = Feed(spark, f"{current_folder(spark, staging)}/files", table, files_per_trigger)
-    # Streams cannot merge small partitions as they run, and every partition commits its state in every batch.
-    return job(feed, out, *settings).catch_up(partitions=cores)
-
-
-def stage(rows: DataFrame, feed: Feed, batches: int = MIN_BATCHES) -> None:
-    """Fill a new feed with ``rows`` in arrival order, for at least so many ``batches``, and close it."""
-    spark = rows.sparkSession
-    n_files = max(batches * feed.files_per_trigger - 1, math.ceil(rows.count() / ROWS_PER_FILE), 1)
-    rows.repartitionByRange(n_files, ARRIVAL_TIMES[feed.table]).write.parquet(feed.folder)
+
+def recorded_feed(spark: SparkSession, data_dir: str, table: str, root: str) -> Feed:
+    """A closed feed of all the table's rows, unchanged. It is written under ``root`` once, so a replay can resume."""
+    files_per_trigger = min(task_count(spark), Feed.files_per_trigger)
+    if not current_version(spark, root):
+        with new_version(spark, root) as version:
+            feed = Feed(spark, f"{version.folder}/files", table, files_per_trigger)
+            _write_in_arrival_order(read_table(spark, data_dir, table), feed)
+            feed.close()
+    return Feed(spark, f"{current_folder(spark, root)}/files", table, files_per_trigger)
+
+
+def _write_in_arrival_order(rows: DataFrame, feed: Feed) -> None:
+    # The last batch leaves room for the file that closes the feed.
+    n_files = max(MIN_BATCHES * feed.files_per_trigger - 1, math.ceil(rows.count() / ROWS_PER_FILE))
+    rows.repartitionByRange(n_files, *_ARRIVAL_ORDER[feed.table]).write.parquet(feed.folder)
 
     # A stream takes files oldest first, but tasks finish in any order.
-    parts = sorted(files.entries(spark, feed.folder, "part-"), key=_part_number)
+    parts = _parts(feed)
     oldest_ms = min(part.modified_ms for part in parts)
     for place, part in enumerate(parts):
-        files.set_modified(spark, part.path, oldest_ms - 1000 * (len(parts) - place))
-    dated = files.entries(spark, feed.folder, "part-")
-    by_age = sorted(dated, key=lambda part: (part.modified_ms, -_part_number(part)))
-    if [part.name for part in by_age] != [part.name for part in parts]:
-        raise OSError(f"a replay needs a file system that can set modification times, which {feed.folder} is not on")
-    feed.close()
+        files.set_modified(feed.spark, part.path, oldest_ms - 1000 * (len(parts) - place))
+    times = [part.modified_ms for part in _parts(feed)]
+    if times != sorted(set(times)):
+        raise OSError(f"a replay needs a file system that can set modification times, unlike that of {feed.folder}")
 
 
-def _part_number(part: files.Entry) -> int:
-    return int(re.search(r"\d+", part.name).group())
+def _parts(feed: Feed) -> list[files.Entry]:
+    parts = files.entries(feed.spark, feed.folder, "part-")
+    return sorted(parts, key=lambda part: int(re.search(r"\d+", part.name).group()))

@@ -11,8 +11,10 @@ import pytest
 from tests.helpers import logged, query, run, table, values
 from wallwalk.functions.classes import BUMP, IR, VARIABLES, WALL, WALL_SHARES
 from wallwalk.models.calibration import fit_huber
+from wallwalk.models.evaluation import bootstrap_door_rates
 from wallwalk.models.ir_classes import fit_ir_classes
 from wallwalk.models.structure import NODES
+from wallwalk.operators.grid import small_table
 from wallwalk.plans import beliefs, health, learning, maps, sql
 from wallwalk.reports.corridors import coverage
 from wallwalk.sources.versions import read_published
@@ -189,6 +191,14 @@ def test_bootstrap_errors_are_those_of_drawing_runs(spark, large_dir):
         assert row.std_error == pytest.approx(error, rel=0.15)
 
 
+def test_bootstrap_errors_do_not_depend_on_row_order(spark):
+    rows = [(run_id, "0", WALL.values[0], step % (run_id + 2) == 0) for run_id in range(25) for step in range(30)]
+    schema = "run_id bigint, bump_cat string, wall_cat string, door boolean"
+    one_way = bootstrap_door_rates(small_table(spark, rows, schema))
+    other_way = bootstrap_door_rates(small_table(spark, rows[::-1], schema).repartition(5))
+    assert one_way.dropna().collect() == other_way.dropna().collect() != []
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_quantiles_are_values_near_their_rank(request, spark, folder):
     data_dir = request.getfixturevalue(folder)

@@ -115,8 +115,7 @@ def align_positions(readings: DataFrame, runs: DataFrame, corrections: DataFrame
     """Every recorded position beside its place on the shared map. A run that shares no site stays as it is."""
     by_run = runs.select("run_id", "corridor_id").join(corrections, "run_id", "left")
     return (
-        select_once(positions(readings), "t_us", "x", "y")
-        .join(by_run, "run_id", "left")
+        attach(select_once(positions(readings), "t_us", "x", "y"), by_run, "run_id", "left")
         .fillna({"re": 1.0, "im": 0.0, "shared_sites": 0})
         .withColumns({**_corrected(), "scale": F.hypot("re", "im"), "rotation_degrees": F.degrees(F.atan2("im", "re"))})
         .drop("re", "im")

@@ -34,6 +34,13 @@ def _residual() -> Column:
     return F.col("ir") - (F.col("cal_a") + F.col("cal_b") * F.col("true_cm"))
 
 
+def _per_line(samples: DataFrame, lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each robot's line with ``aggregates`` over its samples."""
+    # Grouped by the plain join key, Spark would keep a hot robot in one task to save the next shuffle.
+    line = F.struct("robot_id", "cal_a", "cal_b").alias("line")
+    return attach(samples, lines, "robot_id").groupBy(line).agg(*aggregates).select("line.*", "*").drop("line")
+
+
 def fit_least_squares(samples: DataFrame, robots: DataFrame) -> DataFrame:
     """A line for every robot. Without samples at two distances it keeps the default and is not ``fitted``."""
     used = usable_samples(samples)
@@ -42,11 +49,7 @@ def fit_least_squares(samples: DataFrame, robots: DataFrame) -> DataFrame:
         F.when(_has_two_distances(), F.regr_slope("ir", "true_cm")).alias("cal_b"),
     )
     # The residuals take a second pass: deriving them from the sums loses all digits for a close fit.
-    fits = (
-        attach(used, lines, "robot_id")
-        .groupBy("robot_id", "cal_a", "cal_b")
-        .agg(F.count("*").alias("n"), F.sqrt(F.avg(_residual() ** 2)).alias("rmse"))
-    )
+    fits = _per_line(used, lines, F.count("*").alias("n"), F.sqrt(F.avg(_residual() ** 2)).alias("rmse"))
     return (
         robots.select("robot_id")
         .join(fits, "robot_id", "left")
@@ -94,9 +97,9 @@ def _refine(points: DataFrame, lines: DataFrame) -> DataFrame:
     tilt = (mean(x * residual) - mean(x) * mean(residual)) / spread
     for _ in range(_MAX_ITERATIONS):
         steps = materialize(
-            attach(points, lines, "robot_id")
-            .groupBy("robot_id", "cal_a", "cal_b")
-            .agg(
+            _per_line(
+                points,
+                lines,
                 F.sum(count).alias("n"),
                 F.sum(count * held * (F.abs(residual) - held / 2)).alias("loss"),
                 (mean(residual) - tilt * mean(x)).alias("shift"),

@@ -96,6 +96,14 @@ def _poisson_weight(*seeds: str) -> Column:
     return discretize(uniform, [Edge(p, closed=False) for p in cumulative], range(largest + 1))
 
 
+def _standard_deviation(values: Column) -> Column:
+    """Of an array. Unlike the aggregate, it adds in a fixed order and so gives the same last digits every time."""
+    shifts = F.transform(values, lambda value: value - values[0])
+    total = F.aggregate(shifts, F.lit(0.0), lambda so_far, shift: so_far + shift)
+    squares = F.aggregate(shifts, F.lit(0.0), lambda so_far, shift: so_far + shift * shift)
+    return F.when(F.size(values) > 1, F.sqrt((squares - total * total / F.size(values)) / (F.size(values) - 1)))
+
+
 def bootstrap_door_rates(features: DataFrame, resamples: int = 400) -> DataFrame:
     """The door rates with standard errors from resampling whole runs.
 
@@ -118,7 +126,8 @@ def bootstrap_door_rates(features: DataFrame, resamples: int = 400) -> DataFrame
         .groupBy(*cell, "resample")
         .agg(F.try_divide(F.sum(weight * F.col("doors")), F.sum(weight * F.col("rows"))).alias("rate"))
         .groupBy(*cell)
-        .agg(F.stddev("rate").alias("std_error"))
+        .agg(F.sort_array(F.collect_list("rate")).alias("rates"))
+        .select(*cell, _standard_deviation(F.col("rates")).alias("std_error"))
     )
     enough = F.col("door_runs") >= MIN_DOOR_RUNS
     table = rates.join(errors, cell).withColumn("std_error", F.when(enough, F.col("std_error")))

@@ -97,7 +97,7 @@ def with_running(
     return (
         local.join(_carry_into_slices(outline or df, columns, order), [*order.keys, SLICE], "left")
         .withColumns({name: running.merge(F.col(name), F.col(_carried(name))) for name, running in columns.items()})
-        .select(*dict.fromkeys([*df.columns, *columns]))
+        .selectExpr(*(f"`{name}`" for name in dict.fromkeys([*df.columns, *columns])))
     )
 
 

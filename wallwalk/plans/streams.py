@@ -16,8 +16,9 @@ from wallwalk.sources.model_files import load_model
 from wallwalk.sources.tables import read_table
 from wallwalk.sources.versions import current_version
 from wallwalk.streaming import doors, ingest, learning, missions, windows
-from wallwalk.streaming.feed import Feed, LiveJob
+from wallwalk.streaming.feed import Feed
 from wallwalk.streaming.replay import recorded_feed
+from wallwalk.streaming.sinks import LiveJob
 
 
 def _run(

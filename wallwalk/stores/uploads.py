@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wallwalk.operators.joins import attach
 from wallwalk.session import materialize, run_together
 from wallwalk.sources.logs import inspect_logs, is_accepted, newest_uploads, parse_logs, refused_files
 from wallwalk.sources.versions import newest_first, read_versions
@@ -69,7 +70,7 @@ class UploadStore:
         """The rows of every run's current file."""
         rows = read_versions(self._spark, self._ledger.live_versions(), "telemetry", _TELEMETRY)
         current = self._ledger.read().where("state = 'current'")
-        return rows.join(current, "file_id", "left_semi").select(*rows.columns)
+        return attach(rows, current.select("file_id"), "file_id", "left_semi").select(*rows.columns)
 
     def ledger(self) -> DataFrame:
         """Every file seen: ``refused``, ``current`` or ``superseded``, with its rows in the table."""

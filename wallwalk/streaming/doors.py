@@ -24,9 +24,10 @@ from wallwalk.settings import (
     Mission,
 )
 from wallwalk.sources.run_logs import write_run_logs
-from wallwalk.sources.versions import Version, newest_first, read_versions, stored
-from wallwalk.streaming.feed import Feed, LiveJob, appending, version_per_batch
+from wallwalk.sources.versions import Version, stored
+from wallwalk.streaming.feed import Feed
 from wallwalk.streaming.ordered import Tracker, latest_at, shifted, track
+from wallwalk.streaming.sinks import LiveJob, adding_versions, appending
 
 
 @dataclass
@@ -135,16 +136,11 @@ def live_collector(
     ticks = track(feed, F.col("t_us") < micros(collector.run_limit_s), fields, _Snapshots, (collector, detector))
     ir = nan_to_null("ir")
     snapshots = ticks.select("run_id", "t_us", "bumps", "doors", ir.alias("distance"), ir.alias("ir"), *POSE)
-    root = f"{out}/snapshots"
 
     def write(batch: DataFrame, version: Version) -> None:
-        write_run_logs(stored(batch, f"{version.folder}/telemetry"), f"{version.folder}/logs")
+        write_run_logs(stored(batch, f"{version.folder}/snapshots"), f"{version.folder}/logs")
 
-    def result() -> DataFrame:
-        return read_versions(feed.spark, newest_first(feed.spark, root), "telemetry", snapshots.schema.toDDL())
-
-    writer = version_per_batch(snapshots, root, write)
-    return LiveJob(feed.spark, out, {"snapshots": writer}, result).with_late_rows(feed)
+    return adding_versions(snapshots, out, "snapshots", snapshots.schema.toDDL(), write).with_late_rows(feed)
 
 
 @dataclass

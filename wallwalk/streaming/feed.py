@@ -1,16 +1,12 @@
-"""A folder of arriving Parquet files as a stream, and the jobs that follow it."""
+"""A folder of arriving Parquet files as a stream."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wallwalk.functions.clock import MAX_DELAY_S, delay_us, micros
-from wallwalk.session import overridden
 from wallwalk.sources.tables import SCHEMAS
-from wallwalk.sources.versions import Version, current_version, new_version
 
 _END_OF_TIME = "9000-01-01 00:00:00Z"
 
@@ -20,15 +16,16 @@ class Feed:
     """Files with rows of ``table`` that land in ``folder`` in the order in which the rows were received.
 
     A record is late if it arrives more than ``max_delay_s`` after it was made. Lateness is thus a property of
-    the record, and results do not depend on how the stream is cut into batches. ``files_per_trigger`` bounds
-    a batch, and with it the rows of one run that a task can get at a time. Jobs remember a run through any
-    silence, unless ``forget_after_s`` lets them drop one that has been silent for that long.
+    the record, and results do not depend on how the stream is cut into batches. ``bytes_per_trigger``, or else
+    ``files_per_trigger``, bounds a batch and with it the rows of one run that a task can get at a time. Jobs
+    remember a run through any silence, unless ``forget_after_s`` lets them drop one that is silent for that long.
     """
 
     spark: SparkSession
     folder: str
     table: str
-    files_per_trigger: int | None = 16
+    files_per_trigger: int | None = None
+    bytes_per_trigger: int = 128 * 2**20
     max_delay_s: float = MAX_DELAY_S
     forget_after_s: float | None = None
 
@@ -37,7 +34,8 @@ class Feed:
         return self._source().where(F.isnotnull("run_id"))
 
     def late(self) -> DataFrame:
-        return self.rows().where(self._is_late())
+        """The late records. They need no state, so they are taken in batches as large as the bytes allow."""
+        return replace(self, files_per_trigger=None).rows().where(self._is_late())
 
     def on_time(self, wanted: Column) -> DataFrame:
         """The ``wanted`` records that are not late. No record made before the watermark can still come."""
@@ -63,8 +61,8 @@ class Feed:
     def _source(self) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         if self.files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
-        return reader.parquet(self.folder)
+            return reader.option("maxFilesPerTrigger", self.files_per_trigger).parquet(self.folder)
+        return reader.option("maxBytesPerTrigger", self.bytes_per_trigger).parquet(self.folder)
 
     def _interval(self, extra_s: float) -> str:
         return f"{-(-micros(self.max_delay_s + extra_s) // 1000)} milliseconds"
@@ -75,70 +73,3 @@ class Feed:
     def _unless_late(self, watermarked: DataFrame, wanted: Column) -> DataFrame:
         # As one condition on the time columns, the filter stays behind the watermark, so all records move it.
         return watermarked.where(F.when(~self._is_late(), F.isnotnull("run_id") & wanted))
-
-
-@dataclass(frozen=True)
-class LiveJob:
-    """Streaming writes that belong together. Started again with the same ``out``, they resume exactly."""
-
-    spark: SparkSession
-    out: str
-    writers: dict[str, DataStreamWriter]
-    result: Callable[[], DataFrame]
-
-    def start(self, partitions: int | None = None, **trigger: object) -> list[StreamingQuery]:
-        """Start the writes, with the options of ``DataStreamWriter.trigger``.
-
-        ``partitions`` replaces the session's number of shuffle partitions. It is fixed by the first start.
-        """
-        with overridden(self.spark, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
-            return [
-                writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}")
-                .trigger(**(trigger or {"processingTime": "0 seconds"}))
-                .start()
-                for name, writer in self.writers.items()
-            ]
-
-    def catch_up(self, partitions: int | None = None) -> DataFrame:
-        """Process what has arrived, stop, and return the result so far."""
-        queries = self.start(partitions, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-        return self.result()
-
-    def with_late_rows(self, feed: Feed) -> "LiveJob":
-        """The job with a further write that sets the late rows aside in the folder ``late``."""
-        late = appending(replace(feed, files_per_trigger=None).late(), self.out, "late")
-        return replace(self, writers={**self.writers, **late.writers})
-
-
-def appending(rows: DataFrame, out: str, name: str) -> LiveJob:
-    """A job that appends ``rows`` to the Parquet table ``name`` exactly once."""
-    spark, path = rows.sparkSession, f"{out}/{name}"
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return LiveJob(spark, out, {name: writer}, lambda: spark.read.schema(rows.schema.toDDL()).parquet(path))
-
-
-def merging(rows: DataFrame, out: str, merge: Callable[[DataFrame], None], result: Callable[[], DataFrame]) -> LiveJob:
-    """A job that hands each batch to ``merge``, which must not mind getting one twice."""
-    writer = rows.writeStream.foreachBatch(lambda batch, _: merge(batch))
-    return LiveJob(rows.sparkSession, out, {"merge": writer}, result)
-
-
-def version_per_batch(rows: DataFrame, root: str, write: Callable[[DataFrame, Version], None]) -> DataStreamWriter:
-    """A write that commits each batch as a version under ``root``, and a replayed batch not again."""
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        current = current_version(batch.sparkSession, root)
-        if current and current.label == str(batch_id):
-            # The state upstream only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with new_version(batch.sparkSession, root, str(batch_id)) as version:
-            write(batch, version)
-
-    return rows.writeStream.foreachBatch(commit)

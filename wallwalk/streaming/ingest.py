@@ -3,7 +3,8 @@
 from wallwalk.stores.records import RecordStore
 from wallwalk.stores.status import StatusStore
 from wallwalk.stores.uploads import UploadStore
-from wallwalk.streaming.feed import Feed, LiveJob, merging
+from wallwalk.streaming.feed import Feed
+from wallwalk.streaming.sinks import LiveJob, merging
 
 
 def live_records(feed: Feed, out: str) -> LiveJob:

@@ -13,8 +13,9 @@ from wallwalk.operators.features import classify
 from wallwalk.session import materialize
 from wallwalk.sources.model_files import load_model, write_model
 from wallwalk.sources.versions import Version, current_version, read_versions, stored
-from wallwalk.streaming.feed import Feed, LiveJob, appending, version_per_batch
+from wallwalk.streaming.feed import Feed
 from wallwalk.streaming.ordered import Tracker, shifted, track
+from wallwalk.streaming.sinks import LiveJob, appending, version_per_batch
 
 _PASSED_ON = ("seq", "t_us", "distance", "ir", "has_bumps", "bumps", "has_doors", "doors")
 

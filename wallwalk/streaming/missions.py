@@ -13,8 +13,9 @@ from wallwalk.operators.legs import LEG_COLUMNS, SIDES, Tally, collide, describe
 from wallwalk.operators.slices import FIRST
 from wallwalk.settings import Mission, PidControl
 from wallwalk.stores.keyed import KeyedTable
-from wallwalk.streaming.feed import Feed, LiveJob, appending, merging
+from wallwalk.streaming.feed import Feed
 from wallwalk.streaming.ordered import Tracker, shifted, track
+from wallwalk.streaming.sinks import LiveJob, appending, merging
 
 
 @dataclass

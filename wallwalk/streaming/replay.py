@@ -12,6 +12,7 @@ from wallwalk.sources.versions import current_folder, current_version, new_versi
 from wallwalk.streaming.feed import Feed
 
 ROWS_PER_FILE = 250_000
+MAX_FILES_PER_BATCH = 16
 MIN_BATCHES = 2
 
 # The ids spread rows that arrived at the same instant, as after a bulk upload, over several files.
@@ -24,7 +25,7 @@ _ARRIVAL_ORDER = {
 
 def recorded_feed(spark: SparkSession, data_dir: str, table: str, root: str) -> Feed:
     """A closed feed of all the table's rows, unchanged. It is written under ``root`` once, so a replay can resume."""
-    files_per_trigger = min(task_count(spark), Feed.files_per_trigger)
+    files_per_trigger = min(task_count(spark), MAX_FILES_PER_BATCH)
     if not current_version(spark, root):
         with new_version(spark, root) as version:
             feed = Feed(spark, f"{version.folder}/files", table, files_per_trigger)

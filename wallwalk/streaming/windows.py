@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from wallwalk.functions.records import healthy_channel, is_kind
 from wallwalk.settings import Mission
-from wallwalk.streaming.feed import Feed, LiveJob, appending
+from wallwalk.sources.versions import Version
+from wallwalk.streaming.feed import Feed
+from wallwalk.streaming.sinks import LiveJob, adding_versions, appending
+
+_PERIOD_COLUMNS = "corridor_id bigint, period_start timestamp, records bigint, collisions bigint, mean_right_ir double"
 
 
 def live_bursts(feed: Feed, out: str, mission: Mission = Mission()) -> LiveJob:
@@ -25,23 +29,39 @@ def live_bursts(feed: Feed, out: str, mission: Mission = Mission()) -> LiveJob:
 def live_corridor_activity(
     feed: Feed, out: str, runs: DataFrame, period: str = "10 minutes", every: str = "5 minutes"
 ) -> LiveJob:
-    """Append each corridor's records, collisions and mean right IR per sliding period to ``periods``."""
+    """Add each corridor's records, collisions and mean right IR per sliding period to ``periods``.
+
+    The stream aggregates by run, so only one row per run and period meets the runs table. A period closes for all
+    runs in the same batch, which therefore holds all that its corridors need.
+    """
     records = feed.on_time_by_event_time(F.lit(True)).select(
         "run_id",
         "seq",
         "ts",
         is_kind("bump").alias("collided"),
-        F.when(is_kind("ir"), healthy_channel("right")).alias("right_ir"),
+        F.when(is_kind("ir"), healthy_channel("right")).alias("ir"),
     )
-    periods = (
+    by_run = (
         records.dropDuplicates(["run_id", "seq", "ts"])
-        .join(runs.select("run_id", "corridor_id"), "run_id", "left")
-        .groupBy("corridor_id", F.window("ts", period, every))
+        .groupBy("run_id", F.window("ts", period, every))
         .agg(
             F.count("*").alias("records"),
             F.count_if("collided").alias("collisions"),
-            F.avg("right_ir").alias("mean_right_ir"),
+            F.sum("ir").alias("ir_sum"),
+            F.count("ir").alias("ir_count"),
         )
-        .select("corridor_id", F.col("window.start").alias("period_start"), "records", "collisions", "mean_right_ir")
     )
-    return appending(periods, out, "periods").with_late_rows(feed)
+
+    def write(closed: DataFrame, version: Version) -> None:
+        (
+            closed.join(runs.select("run_id", "corridor_id"), "run_id", "left")
+            .groupBy("corridor_id", F.col("window.start").alias("period_start"))
+            .agg(
+                F.sum("records").alias("records"),
+                F.sum("collisions").alias("collisions"),
+                F.try_divide(F.sum("ir_sum"), F.sum("ir_count")).alias("mean_right_ir"),
+            )
+            .write.parquet(f"{version.folder}/periods")
+        )
+
+    return adding_versions(by_run, out, "periods", _PERIOD_COLUMNS, write).with_late_rows(feed)

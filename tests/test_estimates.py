@@ -10,9 +10,9 @@ import pytest
 
 from tests.helpers import logged, query, run, table, values
 from wallwalk.functions.classes import BUMP, IR, VARIABLES, WALL, WALL_SHARES
-from wallwalk.models.calibration import fit_huber
 from wallwalk.models.evaluation import bootstrap_door_rates
 from wallwalk.models.ir_classes import fit_ir_classes
+from wallwalk.models.robust_calibration import fit_huber
 from wallwalk.models.structure import NODES
 from wallwalk.operators.grid import small_table
 from wallwalk.plans import beliefs, health, learning, maps, sql

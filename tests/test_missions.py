@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from tests.helpers import bump, ir, press, run, table, values
-from wallwalk.operators.control import audit_proportional, find_control_ticks, find_inactive_intervals, trace_control
+from wallwalk.operators.activity import find_inactive_intervals
+from wallwalk.operators.control import audit_proportional, find_control_ticks, trace_control
 from wallwalk.operators.legs import segment_legs
 from wallwalk.operators.slices import SLICE_SECONDS
 from wallwalk.session import overridden

@@ -63,6 +63,8 @@ def test_uploads_do_not_depend_on_their_batches(spark, odd_tables, odd_dir, out)
     store = UploadStore(spark, out, max_versions=2)
     merge_roughly(spark, store, "log_files", odd_tables["log_files"])
     assert_matches_sql(store.telemetry(), "merge_log_uploads", odd_dir)
+    store.compact()
+    assert_matches_sql(read_published(spark, out, "telemetry"), "merge_log_uploads", odd_dir)
     assert_matches_sql(store.ledger(), "stream_log_uploads", odd_dir)
     refused = store.ledger().where("state = 'refused'")
     assert_same_rows(store.quarantine().select("file_id", "verdict"), refused.select("file_id", "verdict"))

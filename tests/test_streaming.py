@@ -105,6 +105,15 @@ def test_a_door_waits_until_no_earlier_record_can_come(spark, tmp_path, out):
     assert values(doors.live_ir_doors(feed, out).catch_up(), "door_no", "t_us") == [(1, 1e6), (2, 9000e6)]
 
 
+def test_a_lagging_file_is_awaited_within_the_allowed_disorder(spark, tmp_path, out):
+    feed = replace(new_feed(spark, tmp_path, "readings"), disorder_s=300)
+    lagging, second, third = run([ir(5, 0), ir(200, 0), ir(300, 0)])
+    for row in (second, third, lagging):
+        deliver(feed, [row])
+    feed.close()
+    assert seconds(doors.live_front_samples(feed, out).catch_up()) == [5, 200, 300]
+
+
 def test_a_long_silent_run_can_be_forgotten(spark, tmp_path, out):
     feed = replace(new_feed(spark, tmp_path, "readings"), forget_after_s=500)
     first, second = run([ir(5, 0), ir(5000, 0)])

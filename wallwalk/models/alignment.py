@@ -17,7 +17,8 @@ from wallwalk.models.landmarks import sightings_at_sites
 from wallwalk.operators.cleaning import select_once
 from wallwalk.operators.joins import attach
 from wallwalk.operators.odometry import interpolate_positions, positions
-from wallwalk.session import materialize
+from wallwalk.session import fresh_folder, materialize
+from wallwalk.sources.versions import stored
 
 # Every site counts one more sighting this far off, so that a few that happen to agree are not trusted blindly.
 _DOUBT_MM = 50.0
@@ -51,8 +52,10 @@ def fit_corrections(sightings: DataFrame, iterations: int = 6) -> DataFrame:
         raise ValueError("at least one iteration is needed")
     sightings = materialize(sightings)
     placed = sightings.withColumns({"re": F.lit(1.0), "im": F.lit(0.0)})
-    for _ in range(iterations):
-        corrections = _solve(materialize(_normal_equations(placed.withColumns(_corrected()))))
+    # A checkpoint would keep Spark's size estimate, which each iteration squares. A written table resets it.
+    folder = fresh_folder(sightings.sparkSession, "alignment-steps")
+    for iteration in range(iterations):
+        corrections = _solve(stored(_normal_equations(placed.withColumns(_corrected())), f"{folder}/{iteration}"))
         placed = sightings.join(corrections, "run_id")
     return corrections
 

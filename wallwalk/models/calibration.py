@@ -1,43 +1,29 @@
 """Fitting each robot's line ``ir = cal_a + cal_b * true_cm`` to bench measurements."""
 
-import bisect
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallwalk.functions.numeric import finite
 from wallwalk.functions.records import DEFAULT_CAL_A, DEFAULT_CAL_B
 from wallwalk.operators.joins import attach
-from wallwalk.session import materialize, task_count
-
-# Beyond this residual, the Huber loss grows linearly rather than quadratically.
-HUBER_LIMIT = 50.0
-
-# The most distinct measurements that one task fits at a time.
-POINTS_PER_TASK = 200_000
-
-_SETTLED = 1e-7
-_MAX_ITERATIONS = 500
 
 
 def usable_samples(samples: DataFrame) -> DataFrame:
     return samples.where(finite("true_cm", "ir") & (F.col("ir") >= 0))
 
 
-def _has_two_distances() -> Column:
+def has_two_distances() -> Column:
     return F.min("true_cm") < F.max("true_cm")
 
 
-def _residual() -> Column:
+def residual() -> Column:
     return F.col("ir") - (F.col("cal_a") + F.col("cal_b") * F.col("true_cm"))
 
 
-def _per_line(samples: DataFrame, lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each robot's line with ``aggregates`` over its samples."""
+def per_line(samples: DataFrame, lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each row of ``lines`` with ``aggregates`` over its robot's samples."""
     # Grouped by the plain join key, Spark would keep a hot robot in one task to save the next shuffle.
-    line = F.struct("robot_id", "cal_a", "cal_b").alias("line")
+    line = F.struct(*lines.columns).alias("line")
     return attach(samples, lines, "robot_id").groupBy(line).agg(*aggregates).select("line.*", "*").drop("line")
 
 
@@ -45,110 +31,14 @@ def fit_least_squares(samples: DataFrame, robots: DataFrame) -> DataFrame:
     """A line for every robot. Without samples at two distances it keeps the default and is not ``fitted``."""
     used = usable_samples(samples)
     lines = used.groupBy("robot_id").agg(
-        F.when(_has_two_distances(), F.regr_intercept("ir", "true_cm")).alias("cal_a"),
-        F.when(_has_two_distances(), F.regr_slope("ir", "true_cm")).alias("cal_b"),
+        F.when(has_two_distances(), F.regr_intercept("ir", "true_cm")).alias("cal_a"),
+        F.when(has_two_distances(), F.regr_slope("ir", "true_cm")).alias("cal_b"),
     )
     # The residuals take a second pass: deriving them from the sums loses all digits for a close fit.
-    fits = _per_line(used, lines, F.count("*").alias("n"), F.sqrt(F.avg(_residual() ** 2)).alias("rmse"))
+    fits = per_line(used, lines, F.count("*").alias("n"), F.sqrt(F.avg(residual() ** 2)).alias("rmse"))
     return (
         robots.select("robot_id")
         .join(fits, "robot_id", "left")
         .select("robot_id", "n", F.isnotnull("cal_b").alias("fitted"), "cal_a", "cal_b", "rmse")
         .fillna({"n": 0, "cal_a": DEFAULT_CAL_A, "cal_b": DEFAULT_CAL_B})
     )
-
-
-def fit_huber(samples: DataFrame, points_per_task: int = POINTS_PER_TASK) -> DataFrame:
-    """The line of least Huber loss for each robot with samples at two distances.
-
-    A robot's measurements are dealt into shards of bounded size and each shard is solved exactly. That settles
-    nearly all robots. One with several shards starts from their mean line and is refined by aggregation.
-    """
-    points = usable_samples(samples).groupBy("robot_id", "true_cm", "ir").count()
-    sizes = (
-        points.groupBy("robot_id")
-        .agg(F.ceil(F.count("*") / points_per_task).alias("shards"), _has_two_distances().alias("fits"))
-        .where("fits")
-    )
-    lines = materialize(
-        attach(points, sizes, "robot_id")
-        .withColumn("shard", F.pmod(F.xxhash64("true_cm", "ir"), "shards"))
-        .repartition(task_count(samples.sparkSession), "robot_id", "shard")
-        .groupBy("robot_id", "shards", "shard")
-        .applyInArrow(_fit_shard, "robot_id bigint, shards bigint, n bigint, cal_a double, cal_b double, loss double")
-    )
-    settled, sharded = lines.where("shards = 1").drop("shards"), lines.where("shards > 1")
-    if sharded.isEmpty():
-        return settled
-    start = sharded.groupBy("robot_id").agg(F.avg("cal_a").alias("cal_a"), F.avg("cal_b").alias("cal_b"))
-    return settled.unionByName(_refine(materialize(attach(points, start, "robot_id", "left_semi")), start))
-
-
-def _refine(points: DataFrame, lines: DataFrame) -> DataFrame:
-    """Iteratively reweighted least squares, one aggregation a step, until no step promises a gain."""
-    x, residual, count = F.col("true_cm"), _residual(), F.col("count")
-    held = F.least(F.abs(residual), F.lit(HUBER_LIMIT))
-    weight = count * HUBER_LIMIT / F.greatest(F.abs(residual), F.lit(HUBER_LIMIT))
-
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
-
-    spread = mean(x * x) - mean(x) ** 2
-    tilt = (mean(x * residual) - mean(x) * mean(residual)) / spread
-    for _ in range(_MAX_ITERATIONS):
-        steps = materialize(
-            _per_line(
-                points,
-                lines,
-                F.sum(count).alias("n"),
-                F.sum(count * held * (F.abs(residual) - held / 2)).alias("loss"),
-                (mean(residual) - tilt * mean(x)).alias("shift"),
-                tilt.alias("tilt"),
-                (F.sum(weight) * (mean(residual) ** 2 + tilt**2 * spread)).alias("gain"),
-            )
-        )
-        if steps.where(F.col("gain") > _SETTLED).isEmpty():
-            return steps.select("robot_id", "n", "cal_a", "cal_b", "loss")
-        lines = steps.selectExpr("robot_id", "cal_a + shift AS cal_a", "cal_b + tilt AS cal_b")
-    raise RuntimeError(f"the robust calibration did not settle in {_MAX_ITERATIONS} iterations")
-
-
-def _fit_shard(points: pa.Table) -> pa.Table:
-    points = points.sort_by([("true_cm", "ascending"), ("ir", "ascending")])
-    x, y, counts = (points[name].to_numpy() for name in ("true_cm", "ir", "count"))
-    cal_a, cal_b, loss = _huber_line(x, y, counts)
-    fit = {"n": [counts.sum()], "cal_a": [cal_a], "cal_b": [cal_b], "loss": [loss]}
-    return pa.table({"robot_id": points["robot_id"][:1], "shards": points["shards"][:1], **fit})
-
-
-def _huber_line(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
-    """Newton's method with an exact line search, which ends once the set of outliers stops changing."""
-    centre, scale = x.mean(), x.std() or 1.0
-    design = np.column_stack([np.ones_like(x), (x - centre) / scale])
-    line, loss = np.array([np.median(y), 0.0]), np.inf
-    for _ in range(_MAX_ITERATIONS):
-        residuals = y - design @ line
-        pulls = residuals.clip(-HUBER_LIMIT, HUBER_LIMIT)
-        loss, loss_before = counts @ (pulls * (residuals - pulls / 2)), loss
-        if loss_before - loss < _SETTLED**1.5:
-            break
-        # Outliers have no curvature. A trace of it keeps the step defined while there are too few inliers.
-        curvature = counts * np.where(np.abs(residuals) <= HUBER_LIMIT, 1.0, 1e-9)
-        step = np.linalg.lstsq(design.T * curvature @ design, design.T @ (counts * pulls))[0]
-        line = line + step * _best_step_length(residuals, design @ step, counts)
-    return line[0] - line[1] * centre / scale, line[1] / scale, loss
-
-
-def _best_step_length(residuals: np.ndarray, change: np.ndarray, counts: np.ndarray) -> float:
-    """Where the loss stops falling. Its slope is linear between the lengths at which a point changes side."""
-
-    def slope(length: float) -> float:
-        return -(counts * change) @ (residuals - length * change).clip(-HUBER_LIMIT, HUBER_LIMIT)
-
-    moves = change != 0
-    if not moves.any():
-        return 0.0
-    kinks = np.sort(((residuals[moves] + [[-HUBER_LIMIT], [HUBER_LIMIT]]) / change[moves]).ravel())
-    after = bisect.bisect_left(kinks, 0.0, lo=1, hi=len(kinks) - 1, key=slope)
-    around = kinks[after - 1 : after + 1]
-    return float(np.interp(0.0, [slope(length) for length in around], around))

@@ -34,7 +34,7 @@ def flag_covered(points: DataFrame, intervals: DataFrame, flag: str, drawn_from:
     starts = intervals.selectExpr("run_id", "start_us AS t_us", "end_us AS _reach", "false AS _is_point")
     merged, outline = (
         rows.withColumn("_is_point", F.lit(True)).unionByName(starts, allowMissingColumns=True)
-        for rows in (points, drawn_from or points)
+        for rows in (points, points if drawn_from is None else drawn_from)
     )
     return (
         with_running(merged, {"_reach": running_max(F.col("_reach"))}, _STARTS_BEFORE_POINTS, outline=outline)

@@ -10,6 +10,7 @@ import bisect
 import itertools
 from collections.abc import Sequence
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -96,6 +97,7 @@ def segment_legs(readings: DataFrame, mission: Mission = Mission()) -> DataFrame
 
 
 def _play_slices(rows: pa.Table, bounds: np.ndarray, mission: Mission, width: int, schema: pa.Schema) -> pa.Table:
+    """One outcome for each slice of collisions and each state that it may start in."""
     run_ids, slices, seqs, all_times = (rows[name].to_numpy() for name in ("run_id", SLICE, "seq", "t_us"))
     is_first_copy = first_copies(seqs, bounds)
     outcomes = []
@@ -117,18 +119,21 @@ def _possible_starts(times: list[int], number: int, width: int, mission: Mission
     return [(doors, *wait) for doors in range(mission.doors_per_leg + 2) for wait in waits]
 
 
-def _chain_outcomes(outcomes: pa.Table, bounds: np.ndarray, mission: Mission, schema: pa.Schema) -> pa.Table:
-    records, rows = outcomes.to_pylist(), []
-    for start, stop in itertools.pairwise(bounds):
-        *played, run_end = records[start:stop]
-        legs = [Tally()]
-        for _, options in itertools.groupby(played, key=lambda outcome: outcome[SLICE]):
+def _chain_outcomes(outcomes: pa.Table, _: np.ndarray, mission: Mission, schema: pa.Schema) -> pa.Table:
+    """Follow each run through its slices. The row after the last slice says when the run ends."""
+    records = (record for batch in outcomes.to_batches() for record in batch.to_pylist())
+    rows, legs = [], [Tally()]
+    for (run_id, number), options in itertools.groupby(records, key=itemgetter("run_id", SLICE)):
+        if number == LAST:
+            rows += [(run_id, *leg) for leg in describe_legs(legs, next(options)["first_us"], mission)]
+            legs = [Tally()]
+        else:
             legs = _apply_slice(legs, list(options), mission)
-        rows += [(run_end["run_id"], *leg) for leg in describe_legs(legs, run_end["first_us"], mission)]
     return pa.table(list(zip(*rows)), schema=schema)
 
 
 def _apply_slice(legs: list[Tally], options: list[dict], mission: Mission) -> list[Tally]:
+    """The legs after a slice, by the outcome that was played from the state they are really in."""
     first_us = options[0]["first_us"]
     *finished, leg = pass_time(legs, first_us, mission)
     if first_us >= leg.end_us(mission):

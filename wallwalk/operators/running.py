@@ -94,8 +94,9 @@ def with_running(
         local = sliced_once(df, order).withColumns(within)
     else:
         local = order.sliced(df).withColumns({**within, "_first": is_first_copy(order)}).where("_first")
+    carried = _carry_into_slices(df if outline is None else outline, columns, order)
     return (
-        local.join(_carry_into_slices(outline or df, columns, order), [*order.keys, SLICE], "left")
+        local.join(carried, [*order.keys, SLICE], "left")
         .withColumns({name: running.merge(F.col(name), F.col(_carried(name))) for name, running in columns.items()})
         .selectExpr(*(f"`{name}`" for name in dict.fromkeys([*df.columns, *columns])))
     )

@@ -2,13 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallwalk.operators.control import (
-    audit_proportional,
-    find_control_ticks,
-    find_inactive_intervals,
-    mark_inactive,
-    trace_control,
-)
+from wallwalk.operators.activity import find_inactive_intervals, mark_inactive
+from wallwalk.operators.control import audit_proportional, find_control_ticks, trace_control
 from wallwalk.operators.legs import segment_legs
 from wallwalk.reports.missions import control_quality, odometry, outcomes_by_corridor
 from wallwalk.session import fresh_folder, materialize

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wallwalk.models import cpts, tuned
-from wallwalk.models.calibration import fit_huber, fit_least_squares
+from wallwalk.models.calibration import fit_least_squares
+from wallwalk.models.robust_calibration import fit_huber
 from wallwalk.operators.features import extract_features
 from wallwalk.plans.batches import equal_periods
 from wallwalk.plans.learning import telemetry_features

@@ -1,18 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
-from typing import NamedTuple
-
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    path: str
-    name: str
-    modified_ms: int
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,17 +14,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def entries(spark: SparkSession, folder: str, prefix: str = "") -> list[Entry]:
-    """The files and folders directly in ``folder`` whose name has the prefix; none if it does not exist."""
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in ``folder`` that have the prefix; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    found = ((status.getPath().getName(), status) for status in file_system.listStatus(location))
-    return [
-        Entry(f"{folder}/{name}", name, status.getModificationTime())
-        for name, status in found
-        if name.startswith(prefix)
-    ]
+    # As one string, a long listing takes one call into the JVM rather than several for each entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.split("\n"))
+    return [name for name in names if name.startswith(prefix)]
 
 
 def create_empty(spark: SparkSession, path: str) -> None:
@@ -40,6 +32,8 @@ def create_empty(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
+def set_modified(spark: SparkSession, path: str, epoch_s: int) -> None:
     file_system, location = _locate(spark, path)
-    file_system.setTimes(location, modified_ms, -1)
+    file_system.setTimes(location, epoch_s * 1000, -1)
+    if file_system.getFileStatus(location).getModificationTime() != epoch_s * 1000:
+        raise OSError(f"the file system of {path} cannot set modification times")

@@ -5,7 +5,7 @@ there. Readers take the newest complete version, so they never see half a result
 the earlier one in force. Nothing is ever deleted. A root has one writer at a time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -24,15 +24,25 @@ class Version(NamedTuple):
 
 
 def _numbers(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(entry.name.removeprefix(_FOLDER_PREFIX)) for entry in files.entries(spark, root, _FOLDER_PREFIX))
+    return sorted(int(name.removeprefix(_FOLDER_PREFIX)) for name in files.names_in(spark, root, _FOLDER_PREFIX))
 
 
 def newest_first(spark: SparkSession, root: str) -> Iterator[Version]:
     """The complete versions under ``root``."""
     for number in reversed(_numbers(spark, root)):
         folder = f"{root}/{_FOLDER_PREFIX}{number}"
-        for marker in files.entries(spark, folder, _MARKER_PREFIX):
-            yield Version(number, folder, marker.name.removeprefix(_MARKER_PREFIX))
+        for marker in files.names_in(spark, folder, _MARKER_PREFIX):
+            yield Version(number, folder, marker.removeprefix(_MARKER_PREFIX))
+
+
+def back_to(spark: SparkSession, root: str, is_base: Callable[[Version], bool]) -> list[Version]:
+    """The newest version that is a base for later ones, and all after it."""
+    versions = []
+    for version in newest_first(spark, root):
+        versions.append(version)
+        if is_base(version):
+            break
+    return versions
 
 
 def current_version(spark: SparkSession, root: str) -> Version | None:

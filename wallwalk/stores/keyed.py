@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wallwalk.operators.joins import attach
-from wallwalk.sources.versions import Version, new_version, newest_first, read_versions
+from wallwalk.sources.versions import Version, back_to, new_version, read_versions
 
 _FULL, _CHANGES = "full", "changes"
 
 
-def is_full(version: Version) -> bool:
+def _is_full(version: Version) -> bool:
     """Whether the version holds the whole table rather than one batch's changes."""
     return version.label.startswith(_FULL)
 
@@ -61,18 +61,13 @@ class KeyedTable:
     def write(self, rows: DataFrame, version: Version) -> None:
         stamp = F.lit(version.number).cast("bigint")
         rows = rows.select(*self._columns).withColumn("_version", stamp)
-        if is_full(version):
+        if _is_full(version):
             rows = self._newest(self._scan(self.live_versions()).unionByName(rows)).withColumn("_version", stamp)
         rows.write.parquet(f"{version.folder}/{self.name}")
 
     def live_versions(self) -> list[Version]:
         """The last full version and all after it."""
-        live = []
-        for version in newest_first(self.spark, self.root):
-            live.append(version)
-            if is_full(version):
-                break
-        return live
+        return back_to(self.spark, self.root, _is_full)
 
     @property
     def _columns(self) -> list[str]:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from wallwalk.operators.joins import attach
 from wallwalk.session import materialize, run_together
 from wallwalk.sources.logs import inspect_logs, is_accepted, newest_uploads, parse_logs, refused_files
-from wallwalk.sources.versions import newest_first, read_versions
-from wallwalk.stores.keyed import KeyedTable, is_full
+from wallwalk.sources.versions import Version, back_to, read_versions
+from wallwalk.stores.keyed import KeyedTable, batch_of
+
+_COMPACTED = "compacted"
 
 _LEDGER = "file_id bigint, run_id bigint, uploaded_at timestamp, verdict string, n_records bigint, state string"
 _TELEMETRY = (
@@ -21,8 +23,7 @@ class UploadStore:
     """A ledger of files, the rows of the current ones, and a quarantine for the refused.
 
     The ledger decides which rows are in the table, so a run is replaced in one step and no other run is
-    rewritten. Replaced rows are left behind for good when the store is next written in full. Neither the order
-    of batches nor applying one twice changes the result.
+    rewritten. Neither the order of batches nor applying one twice changes the result.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_versions: int = KeyedTable.max_versions) -> None:
@@ -37,16 +38,23 @@ class UploadStore:
             return inspect_logs(log_files.join(wanted, "file_id", "left_semi"))
 
         with self._ledger.transaction() as version:
-            rows = parse_logs(new_files("current"))
-            if is_full(version):
-                rows = rows.unionByName(self.telemetry().join(changes, "file_id", "left_anti"))
             run_together(
                 self._spark,
-                lambda: rows.write.parquet(f"{version.folder}/telemetry"),
+                lambda: parse_logs(new_files("current")).write.parquet(f"{version.folder}/telemetry"),
                 lambda: refused_files(new_files("refused")).write.parquet(f"{version.folder}/quarantine"),
                 lambda: self._ledger.write(changes, version),
             )
 
+    def compact(self) -> None:
+        """Rewrite the table without the replaced rows, so that readers no longer have to skip them."""
+        with self._ledger.transaction(_COMPACTED) as version:
+            self.telemetry().write.parquet(f"{version.folder}/telemetry")
+            self.quarantine().write.parquet(f"{version.folder}/quarantine")
+            self._ledger.write(self._ledger.read(), version)
+
+    def _versions(self) -> list[Version]:
+        return back_to(self._spark, self._ledger.root, lambda version: batch_of(version) == _COMPACTED)
+
     def _ledger_changes(self, log_files: DataFrame) -> DataFrame:
         """The files not seen before, and the files that they supersede, with their new ``state``."""
         facts = ["file_id", "run_id", "uploaded_at", "verdict", "n_records"]
@@ -68,7 +76,7 @@ class UploadStore:
 
     def telemetry(self) -> DataFrame:
         """The rows of every run's current file."""
-        rows = read_versions(self._spark, self._ledger.live_versions(), "telemetry", _TELEMETRY)
+        rows = read_versions(self._spark, self._versions(), "telemetry", _TELEMETRY)
         current = self._ledger.read().where("state = 'current'")
         return attach(rows, current.select("file_id"), "file_id", "left_semi").select(*rows.columns)
 
@@ -79,4 +87,4 @@ class UploadStore:
         return files.join(counts, "file_id", "left").fillna(0, ["stored_rows"])
 
     def quarantine(self) -> DataFrame:
-        return read_versions(self._spark, newest_first(self._spark, self._ledger.root), "quarantine", _QUARANTINE)
+        return read_versions(self._spark, self._versions(), "quarantine", _QUARANTINE)

@@ -1,5 +1,6 @@
 """A folder of arriving Parquet files as a stream."""
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,13 @@ _END_OF_TIME = "9000-01-01 00:00:00Z"
 class Feed:
     """Files with rows of ``table`` that land in ``folder`` in the order in which the rows were received.
 
-    A record is late if it arrives more than ``max_delay_s`` after it was made. Lateness is thus a property of
-    the record, and results do not depend on how the stream is cut into batches. ``bytes_per_trigger``, or else
-    ``files_per_trigger``, bounds a batch and with it the rows of one run that a task can get at a time. Jobs
-    remember a run through any silence, unless ``forget_after_s`` lets them drop one that is silent for that long.
+    - ``bytes_per_trigger``, or else ``files_per_trigger``, bounds a batch and with it the rows of one run that a
+      task can get at a time.
+    - A record is late if it was received more than ``max_delay_s`` after it was made. Lateness is thus a property
+      of the record, and results do not depend on how the stream is cut into batches.
+    - ``disorder_s`` is how far a file may lag behind newer ones, as with several writers. A record that turns up
+      after its turn is taken for a repeat and dropped.
+    - Jobs remember a run through any silence, unless ``forget_after_s`` lets them drop one silent for that long.
     """
 
     spark: SparkSession
@@ -27,8 +31,14 @@ class Feed:
     files_per_trigger: int | None = None
     bytes_per_trigger: int = 128 * 2**20
     max_delay_s: float = MAX_DELAY_S
+    disorder_s: float = 0.0
     forget_after_s: float | None = None
 
+    @property
+    def wait_us(self) -> int:
+        """How long after a record was made it may still turn up in the feed."""
+        return micros(self.max_delay_s + self.disorder_s)
+
     def rows(self) -> DataFrame:
         """Every row, however late."""
         return self._source().where(F.isnotnull("run_id"))
@@ -65,7 +75,7 @@ class Feed:
         return reader.option("maxBytesPerTrigger", self.bytes_per_trigger).parquet(self.folder)
 
     def _interval(self, extra_s: float) -> str:
-        return f"{-(-micros(self.max_delay_s + extra_s) // 1000)} milliseconds"
+        return f"{math.ceil((self.wait_us + micros(extra_s)) / 1000)} milliseconds"
 
     def _is_late(self) -> Column:
         return delay_us() > micros(self.max_delay_s)

@@ -51,7 +51,7 @@ def track(feed: Feed, wanted: Column, fields: dict[str, Column], tracker: type[T
     records = feed.on_time(wanted).select(
         floor_div(F.col("run_id"), RUNS_PER_GROUP).alias("group"),
         "received_at",
-        (F.unix_micros("received_at") - micros(feed.max_delay_s)).alias("complete_until_us"),
+        (F.unix_micros("received_at") - feed.wait_us).alias("complete_until_us"),
         F.unix_micros("ts").alias("made_us"),
         "run_id",
         "seq",

@@ -1,7 +1,7 @@
 """A recorded table as a feed, to see what a live job would have reported at the time."""
 
 import math
-import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,9 @@ ROWS_PER_FILE = 250_000
 MAX_FILES_PER_BATCH = 16
 MIN_BATCHES = 2
 
+# Keeps the rows older than the file that closes the feed, even if the storage has a clock of its own.
+_BACKDATING_S = 3600
+
 # The ids spread rows that arrived at the same instant, as after a bulk upload, over several files.
 _ARRIVAL_ORDER = {
     "readings": ("received_at", "run_id", "seq"),
@@ -40,15 +43,7 @@ def _write_in_arrival_order(rows: DataFrame, feed: Feed) -> None:
     rows.repartitionByRange(n_files, *_ARRIVAL_ORDER[feed.table]).write.parquet(feed.folder)
 
     # A stream takes files oldest first, but tasks finish in any order.
-    parts = _parts(feed)
-    oldest_ms = min(part.modified_ms for part in parts)
-    for place, part in enumerate(parts):
-        files.set_modified(feed.spark, part.path, oldest_ms - 1000 * (len(parts) - place))
-    times = [part.modified_ms for part in _parts(feed)]
-    if times != sorted(set(times)):
-        raise OSError(f"a replay needs a file system that can set modification times, unlike that of {feed.folder}")
-
-
-def _parts(feed: Feed) -> list[files.Entry]:
-    parts = files.entries(feed.spark, feed.folder, "part-")
-    return sorted(parts, key=lambda part: int(re.search(r"\d+", part.name).group()))
+    parts = sorted(files.names_in(feed.spark, feed.folder, "part-"), key=lambda name: int(name.split("-")[1]))
+    first_s = int(time.time()) - _BACKDATING_S - len(parts)
+    for place, name in enumerate(parts):
+        files.set_modified(feed.spark, f"{feed.folder}/{name}", first_s + place)

@@ -108,12 +108,15 @@ def test_odd_values_are_printed_plainly(spark, out):
 
 
 def test_logs_survive_a_round_trip_and_only_a_long_run_is_split(spark, out):
-    long_run = run([logged(step / 2, bumps=step, x=step / 4) for step in range(600)], run_id=-1)
-    telemetry = table(spark, "telemetry", long_run + run([logged(0), logged(1, ir=None)], run_id=2))
+    long_run = run([logged(step * 3600, bumps=step, x=step / 4) for step in range(600)], run_id=-1)
+    telemetry = table(spark, "telemetry", long_run + run([logged(0), logged(80_000, ir=None)], run_id=2))
     write_run_logs(telemetry, out)
     assert_same_rows(read_run_logs(spark, out), telemetry.select("run_id", *TELEMETRY_FIELDS))
     assert len(list(Path(out, "run_id=-1").glob("*.csv"))) > 1
     assert len(list(Path(out, "run_id=2").glob("*.csv"))) == 1
+    header, *lines = values(read_run_log_lines(spark, out).where("run_id = -1"), "line_no", "line", by="line_no")
+    assert header == (0, HEADER)
+    assert [(line_no, int(line.split(",")[1])) for line_no, line in lines] == [(step + 1, step) for step in range(600)]
 
 
 def test_the_collector_writes_logs_samples_and_totals_within_its_limit(spark, tmp_path, out):

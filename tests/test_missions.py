@@ -101,3 +101,10 @@ def test_pid_trace_for_distances_of_ten_eight_and_a_half_and_zero(readings, cont
     rows = readings(*(ir(5 * step, value) for step, value in enumerate([500, 500, 725, 725, 2000, 2000])))
     trace = trace_control(rows, segment_legs(rows), control=control)
     np.testing.assert_allclose(values(trace, "correction", "left_speed", "right_speed", by="tick_no"), expected)
+
+
+def test_the_trace_counts_the_same_doors_as_the_legs_even_before_the_start(readings):
+    rows = readings(bump(-5), ir(-4, 0), ir(0, 0), ir(1, 0), bump(16), ir(17, 0), ir(18, 0))
+    legs = segment_legs(rows)
+    assert values(legs, "doors", by="leg") == [2]
+    assert values(trace_control(rows, legs), "doors", by="tick_no") == [1, 2]

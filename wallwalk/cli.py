@@ -9,6 +9,10 @@ from wallwalk.plans.catalog import jobs
 from wallwalk.session import build_session
 
 _ROWS_SHOWN = 50
+_HELP = {
+    "out": "the root of the job's output; by default a new folder under spark.checkpoint.dir",
+    "feed": "a folder of arriving Parquet files; without it, the recorded table is replayed",
+}
 
 
 def _defaults(job: Callable) -> dict[str, object]:
@@ -35,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
             for option, value in _options(parameter, default).items():
                 kind = str if value is None else type(value)
                 flag = f"--{option.replace('_', '-')}"
-                command.add_argument(flag, type=kind, default=value, help=f"default: {value}")
+                command.add_argument(flag, type=kind, default=value, help=_HELP.get(option, f"default: {value}"))
     return parser
 
 

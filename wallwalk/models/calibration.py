@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wallwalk.functions.numeric import finite
 from wallwalk.functions.records import DEFAULT_CAL_A, DEFAULT_CAL_B
 from wallwalk.operators.joins import attach
+from wallwalk.session import materialize
 
 
 def usable_samples(samples: DataFrame) -> DataFrame:
@@ -22,9 +23,11 @@ def residual() -> Column:
 
 def per_line(samples: DataFrame, lines: DataFrame, *aggregates: Column) -> DataFrame:
     """Each row of ``lines`` with ``aggregates`` over its robot's samples."""
+    # Recomputed after a lost executor, a line could differ in its last digit and split its robot's group.
+    joined = attach(samples, materialize(lines), "robot_id")
     # Grouped by the plain join key, Spark would keep a hot robot in one task to save the next shuffle.
     line = F.struct(*lines.columns).alias("line")
-    return attach(samples, lines, "robot_id").groupBy(line).agg(*aggregates).select("line.*", "*").drop("line")
+    return joined.groupBy(line).agg(*aggregates).select("line.*", "*").drop("line")
 
 
 def fit_least_squares(samples: DataFrame, robots: DataFrame) -> DataFrame:

@@ -109,12 +109,17 @@ def with_door_probability(rows: DataFrame, scored_levels: DataFrame) -> DataFram
     return rows.join(F.broadcast(scored_levels), list(SIGNALS))
 
 
-def held_out_auc(scored_examples: DataFrame, readings: DataFrame, marks: DataFrame) -> DataFrame:
+def count_fixed_scores(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """How the detector's fixed scores fall on the test runs, as the baseline for the model."""
+    return fit_detector_scores(readings.where(train_or_test() == "test"), marks)
+
+
+def held_out_auc(scored_examples: DataFrame, fixed_scores: DataFrame) -> DataFrame:
     """The exact area under the ROC curve on the test runs, for the model and for the detector's fixed scores."""
     by_model = scored_examples.where("split = 'test'").selectExpr(
         "'model' AS method", "p_door AS score", "if(label, count, 0) AS doors", "if(label, 0, count) AS others"
     )
-    by_fixed_scores = fit_detector_scores(readings.where(train_or_test() == "test"), marks).selectExpr(
+    by_fixed_scores = fixed_scores.selectExpr(
         "'fixed_scores' AS method", "fixed_score AS score", "n AS doors", "total - n AS others"
     )
     doors, others = F.col("doors"), F.col("others")

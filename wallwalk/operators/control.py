@@ -10,7 +10,7 @@ from wallwalk.operators.activity import mark_inactive
 from wallwalk.operators.cooldown import debounce
 from wallwalk.operators.legs import SIDES
 from wallwalk.operators.running import Running, latest, previous, running_max, running_sum, with_running
-from wallwalk.operators.slices import Order
+from wallwalk.operators.slices import FIRST, Order
 from wallwalk.session import materialize
 from wallwalk.settings import Mission, PidControl, ProportionalControl
 
@@ -109,12 +109,19 @@ def trace_columns() -> list[Column | str]:
     return ["run_id", "leg", "tick_no", side, "t_us", "distance_cm", "correction", "left_speed", "right_speed", "doors"]
 
 
+def find_leg_doors(readings: DataFrame, legs: DataFrame, mission: Mission = Mission()) -> DataFrame:
+    """The collisions that counted a door, with their ``leg`` and its ``doors`` so far."""
+    # The first leg also counts collisions stamped before the start of the run.
+    from_the_outset = legs.withColumn("start_us", F.when(F.col("leg") > 1, F.col("start_us")).otherwise(FIRST))
+    collisions = assign_legs(readings.where(is_kind("bump")).select("run_id", "seq", "t_us"), from_the_outset)
+    return debounce(collisions.drop("side"), mission.spacing_us, "doors", LEG_ORDER)
+
+
 def trace_control(
     readings: DataFrame, legs: DataFrame, mission: Mission = Mission(), control: PidControl = PidControl()
 ) -> DataFrame:
     """Every control tick with its distance, PID correction, wheel speeds and the doors of its leg so far."""
-    collisions = assign_legs(readings.where(is_kind("bump")).select("run_id", "seq", "t_us"), legs).drop("side")
-    doors = debounce(collisions, mission.spacing_us, "doors", LEG_ORDER)
-    timeline = average_pairs(wall_readings(readings, legs, mission)).unionByName(doors, allowMissingColumns=True)
+    ticks = average_pairs(wall_readings(readings, legs, mission))
+    timeline = ticks.unionByName(find_leg_doors(readings, legs, mission), allowMissingColumns=True)
     trace = audit_pid(timeline, control, doors=running_max(F.col("doors")))
     return trace.where(F.isnotnull("tick_no")).fillna(0, ["doors"]).select(trace_columns())

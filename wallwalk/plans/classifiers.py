@@ -5,7 +5,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wallwalk.models import door_model, hidden_states, surface_model
-from wallwalk.session import fresh_folder, materialize
+from wallwalk.session import fresh_folder, materialize, run_together
 from wallwalk.sources.tables import read_table
 from wallwalk.sources.versions import new_version, publish, stored
 
@@ -16,13 +16,17 @@ def door_classifier(spark: SparkSession, data_dir: str, out: str | None = None)
     Writes the ``model`` and ``test_auc``, its area under the ROC curve beside that of the fixed scores.
     """
     readings, marks = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks")
-    labelled = materialize(door_model.labelled_signals(readings, marks))
+    labelled, fixed_scores = run_together(
+        spark,
+        lambda: materialize(door_model.labelled_signals(readings, marks)),
+        lambda: materialize(door_model.count_fixed_scores(readings, marks)),
+    )
     examples = materialize(door_model.count_examples(labelled))
     with new_version(spark, out or fresh_folder(spark, "door-classifier")) as version:
         door_model.train_door_model(examples).save(f"{version.folder}/model")
         model = LogisticRegressionModel.load(f"{version.folder}/model")
         scored_levels = materialize(door_model.score_levels(examples, model))
-        report = door_model.held_out_auc(door_model.with_door_probability(examples, scored_levels), readings, marks)
+        report = door_model.held_out_auc(door_model.with_door_probability(examples, scored_levels), fixed_scores)
         report.write.csv(f"{version.folder}/test_auc", header=True)
     return door_model.with_door_probability(labelled, scored_levels).select("run_id", "seq", "split", "label", "p_door")
 

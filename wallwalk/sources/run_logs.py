@@ -1,16 +1,16 @@
 """Telemetry as one CSV log per run, in the collector's format.
 
-A run's log is the folder ``run_id=N``. It holds one file, unless the run is so long that several tasks share
-it. Then the files follow each other by their part number, and each starts with the header.
+A run's log is the folder ``run_id=N``. It holds one file, unless the run lasts over a day and several tasks
+share it. Then the files follow each other by their part number, and each starts with the header.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallwalk.functions.clock import US_PER_SECOND
+from wallwalk.functions.clock import US_PER_DAY, US_PER_SECOND
 from wallwalk.functions.geometry import POSE
 from wallwalk.functions.numeric import finite
-from wallwalk.operators.slices import RUN_ORDER, SLICE, is_first_copy
+from wallwalk.operators.slices import SLICE, Order, is_first_copy
 from wallwalk.session import materialize, overridden, task_count
 from wallwalk.sources.lines import number_lines, scan_lines
 from wallwalk.sources.logs import COLLECTOR_NAMES, conform_schema
@@ -18,6 +18,7 @@ from wallwalk.sources.logs import COLLECTOR_NAMES, conform_schema
 HEADER = ",".join(COLLECTOR_NAMES)
 MISSING = "N/A"
 
+_BY_DAY = Order(width=US_PER_DAY)
 _RUN_AND_PART = r"/run_id=(-?[0-9]+)/part-([0-9]+)-[^/]+\z"
 _MAX_PART_BYTES = 2**40
 
@@ -45,11 +46,11 @@ def write_run_logs(telemetry: DataFrame, folder: str) -> None:
     spark = telemetry.sparkSession
     rows = telemetry if "seq" in telemetry.columns else telemetry.withColumn("seq", F.col("t_us"))
     (
-        rows.withColumn(SLICE, RUN_ORDER.slice_number(spark))
+        rows.withColumn(SLICE, _BY_DAY.slice_number(spark))
         .repartitionByRange(task_count(spark), "run_id", SLICE)
         .withColumn("_first", is_first_copy())
         .where("_first")
-        .sortWithinPartitions("run_id", SLICE, *RUN_ORDER.position)
+        .sortWithinPartitions("run_id", SLICE, *_BY_DAY.position)
         .select("run_id", *log_fields())
         .write.partitionBy("run_id")
         .csv(folder, header=True, lineSep="\n")

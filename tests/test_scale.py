@@ -1,16 +1,20 @@
 """What the plans must look like for one run to be able to hold a third of all rows."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, write_tables
+from wallwalk.operators.crowding import Relief, find_relief
 from wallwalk.operators.joins import attach
 from wallwalk.operators.running import previous, with_running
+from wallwalk.operators.slices import RUN_ORDER, SLICE_SECONDS
 from wallwalk.plans.catalog import jobs
 from wallwalk.session import CHECKPOINT_DIR, fresh_folder, overridden, shared_folder
+from wallwalk.sources import tables
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -44,6 +48,39 @@ def test_a_hot_run_is_spread_over_the_tasks_of_a_window(skewed):
     assert largest_share(with_running(skewed, {"before": previous(F.col("seq"))})) < 0.1
 
 
+@pytest.mark.parametrize(
+    "crowding",
+    [
+        {"t_us": "if(run_id = 0, seq, t_us)"},
+        {"t_us": "if(run_id = 0, 0, t_us)", "seq": "if(run_id = 0, 0, seq)"},
+    ],
+    ids=["a dense run", "copies of one record"],
+)
+def test_a_crowded_slice_is_relieved_without_changing_results(skewed, crowding):
+    records = skewed.withColumns({name: F.expr(value) for name, value in crowding.items()})
+    relieved = records.transform(find_relief(records, max_rows=500))
+    columns = {"before": previous(F.col("seq"))}
+    assert_same_rows(*(with_running(rows, columns, drop_repeats=True) for rows in (relieved, records)))
+    assert largest_share(RUN_ORDER.sliced(records)) > 0.33
+    assert largest_share(RUN_ORDER.sliced(relieved)) < 0.1
+
+
+def test_no_relief_for_records_that_are_not_crowded_or_cannot_be_parted(skewed):
+    for t_us in ("t_us", "if(seq = 0, 0, 5000000)", "-seq"):
+        assert find_relief(skewed.withColumn("t_us", F.expr(t_us)), max_rows=500) == Relief()
+
+
+@pytest.mark.parametrize("name", ["telemetry_features", "two_leg_control_trace", "stuck_channel_stretches"])
+def test_jobs_are_right_on_relieved_tables(spark, odd_tables, tmp_path, monkeypatch, name):
+    repeated = {source: odd_tables[source] + odd_tables[source][:1] * 2000 for source in ("readings", "telemetry")}
+    data_dir = write_tables(tmp_path, repeated)
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(tables, "find_relief", partial(find_relief, max_rows=40))
+    with overridden(spark, {SLICE_SECONDS: 300}):
+        assert RUN_ORDER.slice_width(tables.read_records(spark, data_dir, "telemetry")) < 300e6
+        assert_matches_sql(jobs()[name](spark, data_dir), name, data_dir)
+
+
 def test_a_hot_run_is_spread_over_the_tasks_of_a_join(skewed):
     facts = skewed.groupBy("run_id").count()
     assert largest_share(skewed.join(facts, "run_id")) > 0.33

@@ -7,6 +7,7 @@ from the chains' ends alone, and a join keeps its events. The result is exact.
 """
 
 import itertools
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wallwalk.functions.clock import micros
-from wallwalk.operators.slices import FIRST, RUN_ORDER, SLICE, Order, map_slices, map_summaries
+from wallwalk.operators.slices import FIRST, RUN_ORDER, SLICE, Order, map_slices, map_summaries, session_slice_width
 from wallwalk.session import materialize
 
 # A chain is the true one if the inherited wait ends between _from and _to, both included.
@@ -30,7 +31,9 @@ def debounce(events: DataFrame, spacing_us: Column | int, number: str, order: Or
     repeated row is never kept twice. The spacing may be a column that is constant within a sequence.
     """
     rows = events.withColumn("_spacing", F.lit(spacing_us).cast("bigint"))
-    follow = partial(_follow_chains, axis=order.axis, width=order.slice_width(rows.sparkSession))
+    # Slices shortened below the spacing would make every event a possible first choice, so they keep their length.
+    order = replace(order, width=order.width or session_slice_width(rows.sparkSession))
+    follow = partial(_follow_chains, axis=order.axis, width=order.width)
     chain_schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(_CHAIN_COLUMNS)])
     chains = materialize(map_slices(rows, follow, chain_schema, order))
 

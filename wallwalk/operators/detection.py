@@ -47,7 +47,7 @@ def right_bumps(readings: DataFrame, quick_bumps_s: float = Detector.quick_bumps
     the next slice too.
     """
     t_us, reach = F.col("t_us"), micros(quick_bumps_s)
-    width = max(RUN_ORDER.slice_width(readings.sparkSession), reach)
+    width = max(RUN_ORDER.slice_width(readings), reach)
     own_slice = floor_div(t_us, width)
     quickly = F.coalesce(t_us - F.lag(t_us).over(RUN_ORDER.within_slice()) < reach, F.lit(False))
     return (

@@ -21,7 +21,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wallwalk.functions.records import is_kind
-from wallwalk.operators.slices import FIRST, LAST, RUN_ORDER, SLICE, first_copies, map_slices, map_summaries
+from wallwalk.operators.slices import (
+    FIRST,
+    LAST,
+    SLICE,
+    Order,
+    first_copies,
+    map_slices,
+    map_summaries,
+    session_slice_width,
+)
 from wallwalk.settings import Mission
 
 SIDES = ("right", "left")
@@ -88,9 +97,9 @@ def segment_legs(readings: DataFrame, mission: Mission = Mission()) -> DataFrame
     """One row per leg of each run: ``completed``, ``overrun`` by a door too many, or still ``open``."""
     outcome_schema = StructType.fromDDL(_OUTCOME_COLUMNS)
     leg_schema = StructType.fromDDL(f"run_id bigint, {LEG_COLUMNS}")
-    width = RUN_ORDER.slice_width(readings.sparkSession)
-    play = partial(_play_slices, mission=mission, width=width, schema=to_arrow_schema(outcome_schema))
-    outcomes = map_slices(readings.where(is_kind("bump")).select("run_id", "seq", "t_us"), play, outcome_schema)
+    order = Order(width=session_slice_width(readings.sparkSession))
+    play = partial(_play_slices, mission=mission, width=order.width, schema=to_arrow_schema(outcome_schema))
+    outcomes = map_slices(readings.where(is_kind("bump")).select("run_id", "seq", "t_us"), play, outcome_schema, order)
     run_ends = readings.groupBy("run_id").agg(F.max("t_us").alias("first_us")).withColumn(SLICE, F.lit(LAST))
     chain = partial(_chain_outcomes, mission=mission, schema=to_arrow_schema(leg_schema))
     return map_summaries(outcomes.unionByName(run_ends, allowMissingColumns=True), chain, leg_schema)

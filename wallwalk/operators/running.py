@@ -83,6 +83,7 @@ def with_running(
     ``df`` is read twice, for the rows and for the summaries. If that is costly, pass it ``order.gathered``, or
     give an ``outline`` to summarize instead: anything cheaper with the same values and a row in each slice.
     """
+    order = replace(order, width=order.slice_width(df))
     windows = {backward: order.within_slice(backward) for backward in {r.backward for r in columns.values()}}
     within = {
         name: running.fold(running.value).over(_rows_up_to(windows[running.backward], running.inclusive))
@@ -119,7 +120,7 @@ def _carry_into_slices(df: DataFrame, columns: Mapping[str, Running], order: Ord
         summaries.append(running.summarize(running.value, F.when(running.value.isNotNull(), position)).alias(name))
         inherited.append(running.fold(F.col(name)).over(_rows_up_to(slices, inclusive=False)).alias(_carried(name)))
     return (
-        df.groupBy(*order.keys, order.slice_number(df.sparkSession).alias(SLICE))
+        df.groupBy(*order.keys, order.slice_number(df).alias(SLICE))
         .agg(*summaries)
         .select(*order.keys, SLICE, *inherited)
         .where(" OR ".join(f"{_carried(name)} IS NOT NULL" for name in columns))

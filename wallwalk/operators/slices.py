@@ -22,6 +22,7 @@ SLICE_SECONDS = "spark.wallwalk.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 300
 
 SLICE = "_slice"
+_WIDTH = "slice_width"
 
 # Ends of the BIGINT range, for rows that sort before or after every record.
 FIRST = -(2**63)
@@ -31,13 +32,17 @@ LAST = 2**63 - 1
 GroupWork = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
+def session_slice_width(spark: SparkSession) -> int:
+    return micros(float(spark.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS))))
+
+
 @dataclass(frozen=True)
 class Order:
     """Sequences named by ``keys`` and ordered by the integer column ``axis``, then by ``ties``.
 
     The axis must not be null, and a row with a null key belongs to no sequence. A slice spans ``width`` units of
-    the axis, by default the session's slice length in microseconds. Negative positions join slice 0, which makes
-    it the first of any sequence.
+    the axis; by default the width noted on the column, or else the session's slice length in microseconds.
+    Negative positions join slice 0, which makes it the first of any sequence.
     """
 
     keys: tuple[str, ...] = ("run_id",)
@@ -49,11 +54,15 @@ class Order:
     def position(self) -> tuple[str, ...]:
         return (self.axis, *self.ties)
 
-    def slice_width(self, spark: SparkSession) -> int:
-        return self.width or micros(float(spark.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS))))
+    def slice_width(self, df: DataFrame) -> int:
+        return self.width or df.schema[self.axis].metadata.get(_WIDTH) or session_slice_width(df.sparkSession)
+
+    def with_slice_width(self, df: DataFrame, width: int) -> DataFrame:
+        """Note a width on the axis column, where all later operators find it."""
+        return df.withMetadata(self.axis, {_WIDTH: width})
 
-    def slice_number(self, spark: SparkSession) -> Column:
-        return F.expr(f"greatest(`{self.axis}` div {self.slice_width(spark)}, 0)")
+    def slice_number(self, df: DataFrame) -> Column:
+        return F.expr(f"greatest(`{self.axis}` div {self.slice_width(df)}, 0)")
 
     def gathered(self, df: DataFrame) -> DataFrame:
         """Bring each slice into one partition.
@@ -62,11 +71,11 @@ class Order:
         between readers that need the same columns.
         """
         in_a_sequence = df.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
-        return in_a_sequence.repartition(*self.keys, self.slice_number(df.sparkSession))
+        return in_a_sequence.repartition(*self.keys, self.slice_number(df))
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """The gathered rows with the number of their slice."""
-        return self.gathered(df).withColumn(SLICE, self.slice_number(df.sparkSession))
+        return self.gathered(df).withColumn(SLICE, self.slice_number(df))
 
     def within_slice(self, backward: bool = False) -> WindowSpec:
         direction = F.desc if backward else F.asc

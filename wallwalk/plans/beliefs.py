@@ -14,13 +14,13 @@ from wallwalk.plans.learning import telemetry_features
 from wallwalk.reports.corridors import belief_grid
 from wallwalk.session import fresh_folder
 from wallwalk.sources.model_files import write_model
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import new_version, stored_as_csv
 
 
 def belief_map_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Give every telemetry row its probability of a door. Writes ``model`` and the CSV ``belief_map``."""
-    telemetry = read_table(spark, data_dir, "telemetry")
+    telemetry = read_records(spark, data_dir, "telemetry")
     with new_version(spark, out or fresh_folder(spark, "belief-map")) as version:
         model = write_model(fit_network(extract_features(telemetry)), version.folder)
         beliefs = with_belief(extract_evidence(telemetry), model).select(*BELIEF_COLUMNS)
@@ -29,7 +29,7 @@ def belief_map_export(spark: SparkSession, data_dir: str, out: str | None = None
 
 def corridor_belief_grid(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Combine the door beliefs of all runs into a floor map of each corridor. Writes the CSV ``belief_grid``."""
-    telemetry = read_table(spark, data_dir, "telemetry")
+    telemetry = read_records(spark, data_dir, "telemetry")
     beliefs = with_belief(extract_evidence(telemetry, keep=POSE), fit_network(extract_features(telemetry)))
     with new_version(spark, out or fresh_folder(spark, "belief-grid")) as version:
         return stored_as_csv(belief_grid(beliefs, read_table(spark, data_dir, "runs")), f"{version.folder}/belief_grid")
@@ -37,7 +37,7 @@ def corridor_belief_grid(spark: SparkSession, data_dir: str, out: str | None = N
 
 def wall_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row with a valid IR reading its wall distance as a distribution over the four classes."""
-    telemetry = read_table(spark, data_dir, "telemetry")
+    telemetry = read_records(spark, data_dir, "telemetry")
     evidence = extract_evidence(telemetry).where(F.isnotnull("ir_cat"))
     scored = with_wall_distribution(evidence, fit_network(extract_features(telemetry)))
     return scored.select("run_id", "seq", "ir_cat", "door", *WALL_SHARES)
@@ -45,14 +45,15 @@ def wall_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wall_belief_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each run's wall distance from IR alone, carrying the belief from one reading to the next."""
-    return filter_wall_distance(read_table(spark, data_dir, "telemetry"))
+    return filter_wall_distance(read_records(spark, data_dir, "telemetry"))
 
 
 def belief_from_motion_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each list of range readings a door belief and a wall distribution, in view of angle and speed."""
     runs = read_table(spark, data_dir, "runs")
-    model = motion.fit_motion_network(read_table(spark, data_dir, "telemetry"), runs)
-    scored = motion.with_motion_belief(motion.motion_of_readings(read_table(spark, data_dir, "readings"), runs), model)
+    model = motion.fit_motion_network(read_records(spark, data_dir, "telemetry"), runs)
+    readings = motion.motion_of_readings(read_records(spark, data_dir, "readings"), runs)
+    scored = motion.with_motion_belief(readings, model)
     return scored.select("run_id", "seq", "t_us", "x", "y", "angle", "speed", "ir_cat", "belief", *WALL_SHARES)
 
 
@@ -78,4 +79,4 @@ def door_rate_bootstrap(spark: SparkSession, data_dir: str, resamples: int = 400
 
 def cpt_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the distributions move from week to week, to show when to learn again."""
-    return evaluation.weekly_drift(extract_features(read_table(spark, data_dir, "telemetry"), keep=["ts"]))
+    return evaluation.weekly_drift(extract_features(read_records(spark, data_dir, "telemetry"), keep=["ts"]))

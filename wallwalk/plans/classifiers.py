@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wallwalk.models import door_model, hidden_states, surface_model
 from wallwalk.session import fresh_folder, materialize, run_together
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import new_version, publish, stored
 
 
@@ -15,7 +15,7 @@ def door_classifier(spark: SparkSession, data_dir: str, out: str | None = None)
 
     Writes the ``model`` and ``test_auc``, its area under the ROC curve beside that of the fixed scores.
     """
-    readings, marks = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks")
+    readings, marks = read_records(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks")
     labelled, fixed_scores = run_together(
         spark,
         lambda: materialize(door_model.labelled_signals(readings, marks)),
@@ -33,7 +33,7 @@ def door_classifier(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def surface_classifier(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Infer each run's floor surface from how it moved. Writes ``model``, ``predictions`` and ``test_accuracy``."""
-    telemetry, runs = read_table(spark, data_dir, "telemetry"), read_table(spark, data_dir, "runs")
+    telemetry, runs = read_records(spark, data_dir, "telemetry"), read_table(spark, data_dir, "runs")
     described = materialize(surface_model.describe_runs(telemetry, runs))
     with new_version(spark, out or fresh_folder(spark, "surface-classifier")) as version:
         if model := surface_model.train_surface_model(described):
@@ -46,7 +46,7 @@ def surface_classifier(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def learn_hidden_corridor_states(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Label each IR reading and collision as wall, doorway or obstacle, without marks. Writes the ``model``."""
-    observations = hidden_states.observe(read_table(spark, data_dir, "readings"))
+    observations = hidden_states.observe(read_records(spark, data_dir, "readings"))
     chain = hidden_states.fit_chain(observations)
     publish(hidden_states.chain_table(spark, chain), out or fresh_folder(spark, "hidden-states"), "model")
     return hidden_states.label_states(observations, chain)

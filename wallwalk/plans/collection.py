@@ -13,7 +13,7 @@ from wallwalk.session import fresh_folder, materialize, run_together
 from wallwalk.settings import Collector, Detector
 from wallwalk.sources.model_files import load_model
 from wallwalk.sources.run_logs import read_run_logs, write_run_logs
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import current_version, new_version, stored
 
 
@@ -28,7 +28,7 @@ def collect_telemetry(
 
     Writes ``telemetry``, the CSV ``logs``, ``front_samples`` and each run's closing ``totals``.
     """
-    readings = limit_run_duration(read_table(spark, data_dir, "readings"), collector.run_limit_s)
+    readings = limit_run_duration(read_records(spark, data_dir, "readings"), collector.run_limit_s)
     with new_version(spark, out or fresh_folder(spark, "collected")) as version:
         folder = version.folder
 
@@ -74,12 +74,12 @@ def collect_and_learn_cpts(
 
 def resample_telemetry(spark: SparkSession, data_dir: str, tick_s: float = Collector.tick_s) -> DataFrame:
     """Put irregular logs on a regular clock, showing how stale each tick's values are."""
-    return resample(read_table(spark, data_dir, "telemetry"), tick_s)
+    return resample(read_records(spark, data_dir, "telemetry"), tick_s)
 
 
 def front_samples(spark: SparkSession, data_dir: str, every_s: float = Collector.front_every_s) -> DataFrame:
     """Thin each run's front readings to one every five seconds."""
-    return signals.sample_front(read_table(spark, data_dir, "readings"), every_s)
+    return signals.sample_front(read_records(spark, data_dir, "readings"), every_s)
 
 
 def calibrated_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +89,4 @@ def calibrated_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_pose_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every IR reading the latest pose known at its time."""
-    return signals.align_poses(read_table(spark, data_dir, "readings"))
+    return signals.align_poses(read_records(spark, data_dir, "readings"))

@@ -8,66 +8,66 @@ from wallwalk.operators.odometry import DOOR_PASSED_MM, find_doors_passed
 from wallwalk.reports import detectors
 from wallwalk.session import fresh_folder
 from wallwalk.settings import Detector, Mission
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import publish
 
 
 def door_scores(spark: SparkSession, data_dir: str, detector: Detector = Detector()) -> DataFrame:
     """Score every IR reading for a door, from its jump and the bumper evidence so far."""
-    return detection.score_doors(read_table(spark, data_dir, "readings"), detector)
+    return detection.score_doors(read_records(spark, data_dir, "readings"), detector)
 
 
 def detect_doors(
     spark: SparkSession, data_dir: str, out: str | None = None, detector: Detector = Detector()
 ) -> DataFrame:
     """Find each run's doors by fusing IR jumps with bumper hits and suppressing repeats. Writes ``doors``."""
-    doors = detection.find_ir_doors(read_table(spark, data_dir, "readings"), detector)
+    doors = detection.find_ir_doors(read_records(spark, data_dir, "readings"), detector)
     return publish(doors, out or fresh_folder(spark, "doors"), "doors")
 
 
 def collision_doors(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
     """Count doors from collisions alone, and assign every collision to its door."""
-    return detection.number_collisions(read_table(spark, data_dir, "readings"), mission)
+    return detection.number_collisions(read_records(spark, data_dir, "readings"), mission)
 
 
 def collision_bursts(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
     """Group each run's collisions into bursts that end after eight quiet seconds."""
-    return detection.find_bursts(read_table(spark, data_dir, "readings"), mission)
+    return detection.find_bursts(read_records(spark, data_dir, "readings"), mission)
 
 
 def door_passed_ago(spark: SparkSession, data_dir: str, offset_mm: float = DOOR_PASSED_MM) -> DataFrame:
     """Find the moment at which a robot has travelled 10 cm past each door."""
-    return find_doors_passed(read_table(spark, data_dir, "telemetry"), offset_mm)
+    return find_doors_passed(read_records(spark, data_dir, "telemetry"), offset_mm)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each run's length, its collisions and its doors by both detectors."""
-    return detectors.summarize_runs(read_table(spark, data_dir, "readings"))
+    return detectors.summarize_runs(read_records(spark, data_dir, "readings"))
 
 
 def detector_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the doors that the IR detector would find under each of 36 settings."""
-    return detectors.sweep_settings(read_table(spark, data_dir, "readings"))
+    return detectors.sweep_settings(read_records(spark, data_dir, "readings"))
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, run by run, the doors found from IR jumps with those found from collisions."""
-    return detectors.measure_agreement(read_table(spark, data_dir, "readings"))
+    return detectors.measure_agreement(read_records(spark, data_dir, "readings"))
 
 
 def detector_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the precision and recall of both detectors against the doors marked by hand."""
-    readings, marks = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks")
+    readings, marks = read_records(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks")
     return detectors.measure_accuracy(readings, marks)
 
 
 def door_ir_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the IR channels in the seconds around collision doors, to see what a door looks like."""
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_records(spark, data_dir, "readings")
     return detectors.profile_ir(readings, detection.find_collision_doors(readings))
 
 
 def learn_detector_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn from the marked doors what the detector's fixed scores should be. Writes ``scores``."""
-    scores = fit_detector_scores(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks"))
+    scores = fit_detector_scores(read_records(spark, data_dir, "readings"), read_table(spark, data_dir, "door_marks"))
     return publish(scores, out or fresh_folder(spark, "detector-scores"), "scores")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wallwalk.functions.clock import MAX_DELAY_S
 from wallwalk.reports import health
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records, read_table
 
 
 def log_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stalled logging and counter resets in each run, and recover the totals that resets hide."""
-    return health.log_health(read_table(spark, data_dir, "telemetry"))
+    return health.log_health(read_records(spark, data_dir, "telemetry"))
 
 
 def delivery_report(spark: SparkSession, data_dir: str, max_delay_s: float = MAX_DELAY_S) -> DataFrame:
@@ -19,7 +19,7 @@ def delivery_report(spark: SparkSession, data_dir: str, max_delay_s: float = MAX
 
 def stuck_channel_stretches(spark: SparkSession, data_dir: str, min_length: int = 20) -> DataFrame:
     """Find IR channels that froze at one value, which hides doors from the jump detector."""
-    return health.stuck_stretches(read_table(spark, data_dir, "readings"), min_length)
+    return health.stuck_stretches(read_records(spark, data_dir, "readings"), min_length)
 
 
 def ir_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

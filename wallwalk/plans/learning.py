@@ -20,14 +20,14 @@ from wallwalk.session import fresh_folder, materialize, run_together
 from wallwalk.settings import Collector
 from wallwalk.sources.logs import inspect_logs, newest_uploads, parse_logs, read_log_files, refused_files
 from wallwalk.sources.model_files import write_cpt_tables, write_model, write_models
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import new_version
 from wallwalk.stores.counts import CountStore
 
 
 def telemetry_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean telemetry, turn its cumulative counters into events, and put each row into its classes."""
-    return extract_features(read_table(spark, data_dir, "telemetry"))
+    return extract_features(read_records(spark, data_dir, "telemetry"))
 
 
 def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_cpts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn the door prior and the three probability tables from all telemetry. Writes ``model``."""
-    telemetry = read_table(spark, data_dir, "telemetry", required=("run_id", "seq", "t_us", *MEASUREMENTS))
+    telemetry = read_records(spark, data_dir, "telemetry", required=("run_id", "seq", "t_us", *MEASUREMENTS))
     with new_version(spark, out or fresh_folder(spark, "model")) as version:
         return write_model(cpts.fit_network(extract_features(telemetry)), version.folder)
 
@@ -78,7 +78,7 @@ def learn_cpts_frequency_smoothed(spark: SparkSession, data_dir: str, out: str |
 
     Writes the three CSV tables, ``model`` and ``exclusions``.
     """
-    telemetry = read_table(spark, data_dir, "telemetry")
+    telemetry = read_records(spark, data_dir, "telemetry")
     with new_version(spark, out or fresh_folder(spark, "tables")) as version:
         return cpts.rounded(learn_and_export(telemetry, version.folder, cpts.FREQUENCY_SMOOTHED_NETWORK))
 
@@ -86,7 +86,7 @@ def learn_cpts_frequency_smoothed(spark: SparkSession, data_dir: str, out: str |
 def update_cpts_incrementally(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge telemetry into the counts at ``out`` month by month, and return the model after each month."""
     store = CountStore(spark, out or fresh_folder(spark, "counts"))
-    for month, batch in calendar_months(read_table(spark, data_dir, "telemetry"), "received_at"):
+    for month, batch in calendar_months(read_records(spark, data_dir, "telemetry"), "received_at"):
         store.merge(batch, month.isoformat())
     return store.models().select(F.to_date("batch").alias("batch_month"), "*").drop("batch")
 
@@ -144,7 +144,7 @@ def cpts_from_incomplete_rows(
     spark: SparkSession, data_dir: str, out: str | None = None, iterations: int = 20
 ) -> DataFrame:
     """Learn the network from every row, those with gaps too, by expectation maximization. Writes ``model``."""
-    model = fit_with_missing_values(extract_evidence(read_table(spark, data_dir, "telemetry")), iterations)
+    model = fit_with_missing_values(extract_evidence(read_records(spark, data_dir, "telemetry")), iterations)
     with new_version(spark, out or fresh_folder(spark, "model")) as version:
         return write_model(model, version.folder)
 

@@ -7,7 +7,7 @@ from wallwalk.session import fresh_folder, run_together
 from wallwalk.sources import console
 from wallwalk.sources.logs import inspect_logs, parse_annotated_logs, parse_logs, read_log_files, refused_files
 from wallwalk.sources.run_logs import read_run_log_lines, write_run_logs
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records
 from wallwalk.sources.versions import new_version, publish, stored
 from wallwalk.stores.uploads import UploadStore
 
@@ -50,7 +50,7 @@ def merge_log_uploads(spark: SparkSession, data_dir: str, out: str | None = None
 def export_telemetry_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write each run's telemetry to ``logs`` in the collector's CSV format, and return the lines read back."""
     with new_version(spark, out or fresh_folder(spark, "exported-logs")) as version:
-        write_run_logs(read_table(spark, data_dir, "telemetry"), f"{version.folder}/logs")
+        write_run_logs(read_records(spark, data_dir, "telemetry"), f"{version.folder}/logs")
     return read_run_log_lines(spark, f"{version.folder}/logs")
 
 

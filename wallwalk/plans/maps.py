@@ -8,12 +8,12 @@ from wallwalk.operators.detection import find_ir_doors
 from wallwalk.operators.odometry import locate, with_spacing
 from wallwalk.reports import corridors
 from wallwalk.session import fresh_folder, materialize
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import publish
 
 
 def _located_doors(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_records(spark, data_dir, "readings")
     return locate(materialize(find_ir_doors(readings).drop("score")), readings)
 
 
@@ -29,7 +29,7 @@ def door_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collision_hotspots(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Find the five spots in each corridor where robots collide most."""
-    return corridors.hotspots(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "runs"), top)
+    return corridors.hotspots(read_records(spark, data_dir, "readings"), read_table(spark, data_dir, "runs"), top)
 
 
 def corridor_coverage_approx(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -43,6 +43,6 @@ def align_run_trajectories(
     spark: SparkSession, data_dir: str, out: str | None = None, iterations: int = 6
 ) -> DataFrame:
     """Correct odometry drift by aligning a corridor's runs on the doors they share. Writes ``corrections``."""
-    readings, runs = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "runs")
+    readings, runs = read_records(spark, data_dir, "readings"), read_table(spark, data_dir, "runs")
     corrections = fit_corrections(door_frame_sightings(readings, runs), iterations)
     return align_positions(readings, runs, publish(corrections, out or fresh_folder(spark, "alignment"), "corrections"))

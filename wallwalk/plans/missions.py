@@ -8,28 +8,28 @@ from wallwalk.operators.legs import segment_legs
 from wallwalk.reports.missions import control_quality, odometry, outcomes_by_corridor
 from wallwalk.session import fresh_folder, materialize
 from wallwalk.settings import Mission, PidControl, ProportionalControl
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import new_version, stored
 
 
 def run_legs(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
     """Split each run into its right-wall and left-wall legs, and say how each one ended."""
-    return segment_legs(read_table(spark, data_dir, "readings"), mission)
+    return segment_legs(read_records(spark, data_dir, "readings"), mission)
 
 
 def reading_activity(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
     """Flag each IR reading that the controller ignored because its robot was paused or recovering."""
-    return mark_inactive(read_table(spark, data_dir, "readings"), mission)
+    return mark_inactive(read_records(spark, data_dir, "readings"), mission)
 
 
 def inactive_intervals(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
     """List the stretches in which a robot was paused or recovering from a collision."""
-    return find_inactive_intervals(read_table(spark, data_dir, "readings"), mission)
+    return find_inactive_intervals(read_records(spark, data_dir, "readings"), mission)
 
 
 def control_ticks(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
     """Average the active wall-side readings of each leg in pairs, as the controller does."""
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_records(spark, data_dir, "readings")
     return find_control_ticks(readings, materialize(segment_legs(readings, mission)), mission)
 
 
@@ -41,7 +41,7 @@ def two_leg_control_trace(
     control: PidControl = PidControl(),
 ) -> DataFrame:
     """Derive each control tick's distance, PID correction, wheel speeds and doors. Writes ``legs`` and ``trace``."""
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_records(spark, data_dir, "readings")
     with new_version(spark, out or fresh_folder(spark, "control-trace")) as version:
         legs = stored(segment_legs(readings, mission), f"{version.folder}/legs")
         return stored(trace_control(readings, legs, mission, control), f"{version.folder}/trace")
@@ -58,7 +58,7 @@ def p_control_audit(
     spark: SparkSession, data_dir: str, control: ProportionalControl = ProportionalControl()
 ) -> DataFrame:
     """Derive the proportional controller's correction and wheel speeds for every IR reading."""
-    return audit_proportional(read_table(spark, data_dir, "readings"), control)
+    return audit_proportional(read_records(spark, data_dir, "readings"), control)
 
 
 def mission_outcomes(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
@@ -68,4 +68,4 @@ def mission_outcomes(spark: SparkSession, data_dir: str, mission: Mission = Miss
 
 def run_odometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each logged run's path length, displacement, turning and real speed."""
-    return odometry(read_table(spark, data_dir, "telemetry"))
+    return odometry(read_records(spark, data_dir, "telemetry"))

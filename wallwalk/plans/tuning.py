@@ -9,7 +9,7 @@ from wallwalk.operators.features import extract_features
 from wallwalk.plans.batches import equal_periods
 from wallwalk.plans.learning import telemetry_features
 from wallwalk.session import fresh_folder, materialize
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_records, read_table
 from wallwalk.stores.edits import TunedCellStore
 from wallwalk.stores.robots import RobotStore
 
@@ -45,7 +45,7 @@ def tuned_vs_learned_cpts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuned_door_probability_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each cleaned telemetry row with the tuned door table that its robot had at that moment."""
-    features = extract_features(read_table(spark, data_dir, "telemetry"), keep=["ts"])
+    features = extract_features(read_records(spark, data_dir, "telemetry"), keep=["ts"])
     runs, edits = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "cpt_edits")
     return tuned.door_probability_asof(features, runs, edits)
 

@@ -48,7 +48,7 @@ def delivery(readings: DataFrame, max_delay_s: float = MAX_DELAY_S) -> DataFrame
     arrivals = readings.select("run_id", "seq", "received_at", delay_us().alias("delay_us"))
     ranked = with_running(arrivals, {"first_of_rest": running_min(F.col("received_at"), backward=True)}, _SEND_ORDER)
     overtaken = F.col("first_of_rest") < F.col("received_at")
-    block = _SEND_ORDER.slice_number(readings.sparkSession)
+    block = _SEND_ORDER.slice_number(readings)
     return (
         ranked.groupBy("run_id", block, "seq", "delay_us", overtaken.alias("overtaken"))
         .count()

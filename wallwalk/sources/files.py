@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names in ``folder`` that have the prefix; none if it does not exist."""
     file_system, location = _locate(spark, folder)

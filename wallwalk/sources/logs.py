@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallwalk.functions.clock import US_PER_SECOND
+from wallwalk.session import task_count
 from wallwalk.sources import files
 from wallwalk.sources.lines import run_of_file, without_byte_order_mark
 from wallwalk.sources.tables import read_table, table_path
@@ -40,6 +41,7 @@ ANNOTATED_NAMES = (*COLLECTOR_NAMES, "Surface", "Speed")
 
 TELEMETRY_FIELDS = ("t_us", "bumps", "doors", "distance", "ir", "x", "y", "heading")
 
+_BYTES_PER_TASK = 64 * 2**20
 _LINES_PER_CHUNK = 10_000
 
 _NUMBER = r"\A *-?[0-9]{1,12}(\.[0-9]+)? *\z"
@@ -61,11 +63,12 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_log_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``log_files`` table if the folder ``source`` has one, or else the CSV logs in it."""
-    if not files.exists(spark, table_path(source, "log_files")):
+    path = table_path(source, "log_files")
+    if not files.exists(spark, path):
         return read_log_folder(spark, source)
-    # Parsing a log costs far more than moving it, so a table of few files is spread over the cores first.
-    table, cores = read_table(spark, source, "log_files"), spark.sparkContext.defaultParallelism
-    return table.repartition(cores, "file_id") if len(table.inputFiles()) < cores else table
+    # Splitting a log costs more than moving it, so a table too small to be read by all tasks is spread first.
+    table, tasks = read_table(spark, source, "log_files"), task_count(spark)
+    return table.repartition(tasks, "file_id") if files.size_in_bytes(spark, path) < tasks * _BYTES_PER_TASK else table
 
 
 def inspect_logs(log_files: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def write_run_logs(telemetry: DataFrame, folder: str) -> None:
     spark = telemetry.sparkSession
     rows = telemetry if "seq" in telemetry.columns else telemetry.withColumn("seq", F.col("t_us"))
     (
-        rows.withColumn(SLICE, _BY_DAY.slice_number(spark))
+        rows.withColumn(SLICE, _BY_DAY.slice_number(rows))
         .repartitionByRange(task_count(spark), "run_id", SLICE)
         .withColumn("_first", is_first_copy())
         .where("_first")

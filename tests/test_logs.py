@@ -64,6 +64,13 @@ def test_learning_from_a_folder_reports_what_it_left_out_and_a_rerun_replaces_it
     assert read_published(spark, out, "model").agg({"total": "max"}).first()[0] == 0
 
 
+def test_a_log_written_anew_replaces_its_run_even_if_shorter(spark, log_folder, out):
+    assert logs.merge_log_uploads(spark, log_folder, out, batches=1).count() == 4
+    Path(log_folder, "run_7.csv").write_text(f"{HEADER}\n9,9,9,9,9,9,9,9\n")
+    merged = logs.merge_log_uploads(spark, log_folder, out, batches=1)
+    assert values(merged, "run_id", "bumps", by="run_id") == [(7, 9), (8, 1)]
+
+
 def test_a_folder_of_captures_gives_records_and_counts_the_rest(spark, tmp_path, out):
     first, second = "0.01,0,0,N/A,N/A,0.00,0.00,90.00", " 0.52,1,0,3.00,-2.00,0.10,5.00,89.90\r"
     lines = [HEADER, first, "wheels free, moving", "", second]

@@ -73,6 +73,11 @@ def test_repeats_change_no_running_value(spark, make):
     assert_same_rows(running.with_running(repeated, columns, drop_repeats=True), running.with_running(once, columns))
 
 
+def test_a_running_sum_refuses_rows_that_may_repeat(spark):
+    with pytest.raises(ValueError, match="before a running sum"):
+        running.with_running(small_table(spark, [], COLUMNS), {"sum": running.running_sum(F.lit(1))}, drop_repeats=True)
+
+
 def test_debounce_equals_a_loop(spark, any_slices):
     spacing, expected = micros(5), []
     for run in by_run(events()):

@@ -38,6 +38,10 @@ def _add(a: Column, b: Column) -> Column:
     return F.zeroifnull(a) + F.zeroifnull(b)
 
 
+def _sum_of_all_rows(value: Column, _: Column) -> Column:
+    return F.sum(value)
+
+
 def latest(value: Column) -> Running:
     """The last non-null value up to and including this row."""
     return Running(value, _last_known, F.max_by, F.coalesce)
@@ -60,7 +64,7 @@ def running_count(flag: Column) -> Running:
 
 def running_sum(value: Column, backward: bool = False) -> Running:
     """The sum up to and including this row, 0 if there is nothing to add. Drop repeats beforehand."""
-    return Running(value, F.sum, lambda values, _: F.sum(values), _add, backward=backward, counts_repeats=True)
+    return Running(value, F.sum, _sum_of_all_rows, _add, backward=backward, counts_repeats=True)
 
 
 def running_max(value: Column, inclusive: bool = True) -> Running:
@@ -83,6 +87,8 @@ def with_running(
     ``df`` is read twice, for the rows and for the summaries. If that is costly, pass it ``order.gathered``, or
     give an ``outline`` to summarize instead: anything cheaper with the same values and a row in each slice.
     """
+    if drop_repeats and any(running.summarize is _sum_of_all_rows for running in columns.values()):
+        raise ValueError("repeats must be dropped before a running sum, not along with it")
     order = replace(order, width=order.slice_width(df))
     windows = {backward: order.within_slice(backward) for backward in {r.backward for r in columns.values()}}
     within = {

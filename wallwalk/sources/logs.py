@@ -50,10 +50,13 @@ _UP_TO_MICROSECONDS = r"\A *(-?[0-9]{1,12}(?![0-9])(\.[0-9]{1,6})?)[0-9]* *\z"
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files under ``folder`` in the shape of the ``log_files`` table. Spark skips empty files."""
+    """The ``.csv`` files under ``folder`` in the shape of the ``log_files`` table.
+
+    A file that has been written anew is a new upload. Spark skips files of zero bytes.
+    """
     found = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     return found.select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("path", "modificationTime").alias("file_id"),
         run_of_file(F.col("path")).alias("run_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("uploaded_at"),

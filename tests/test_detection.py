@@ -57,9 +57,10 @@ def test_a_pose_of_the_same_instant_counts_even_if_sent_later(readings):
     assert values(aligned, "pose_seq", "age_us", "x") == [(None, None, None), (3, 0, 5), (4, 37e6, 0)]
 
 
-def test_snapshots_carry_values_through_ticks_without_news(readings):
+@pytest.mark.parametrize("limit_s", [None, 2])
+def test_snapshots_carry_values_through_ticks_without_news(readings, limit_s):
     rows = readings(ir(0.2, 7), pose(0.5, 1.0, 2.0), bump(1), ir(1.5, 90))
-    snapshots = snapshot_records(rows, find_ir_doors(rows))
+    snapshots = snapshot_records(rows, find_ir_doors(rows), limit_s=limit_s)
     expected = [(None, 0, 0, 0), (7, 0, 0, 1), (7, 1, 0, 1), (90, 1, 1, 1)]
     assert values(snapshots, "distance", "bumps", "doors", "x", by="t_us") == expected
 

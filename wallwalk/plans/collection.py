@@ -33,7 +33,8 @@ def collect_telemetry(
         folder = version.folder
 
         def log_runs(doors: DataFrame) -> DataFrame:
-            telemetry = stored(snapshot_records(readings, doors, collector.tick_s), f"{folder}/telemetry")
+            snapshots = snapshot_records(readings, doors, collector.tick_s, collector.run_limit_s)
+            telemetry = stored(snapshots, f"{folder}/telemetry")
             write_run_logs(telemetry, f"{folder}/logs")
             return telemetry
 

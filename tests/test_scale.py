@@ -109,6 +109,14 @@ def test_door_scores_read_the_sensor_lists_once(spark, small_dir):
     assert len(re.findall(r"FileScan parquet \[[^\]]*sensors", plan)) == 1
 
 
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, odd_dir):
+    result = jobs()["door_positions"](spark, odd_dir)
+    result.toArrow()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(result, "door_positions", odd_dir)
+
+
 class ClusterWithoutSharedFolder:
     master = "yarn"
     conf = {CHECKPOINT_DIR: None}

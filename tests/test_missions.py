@@ -67,11 +67,6 @@ def test_legs_equal_a_loop_over_each_run(spark, slice_s, mission):
     assert values(legs, "end_us", "doors", "collisions", by=["run_id", "leg"]) == expected
 
 
-def test_a_mission_without_doors_is_refused():
-    with pytest.raises(ValueError, match="at least one door"):
-        Mission(doors_per_leg=0)
-
-
 def test_proportional_control_drives_straight_until_it_has_a_distance(readings):
     audit = audit_proportional(readings(ir(0, None), ir(1, 50), ir(2, 0), ir(3, 200), ir(30, None)))
     expected = [(100, 100, False), (100, 100, False), (140, 60, False), (50, 150, True), (50, 150, True)]

@@ -20,6 +20,10 @@ class Detector:
     cooldown_s: float = 5.0
     quick_bumps_s: float = 2.0
 
+    def __post_init__(self) -> None:
+        if self.cooldown_s < 0 or self.quick_bumps_s < 0:
+            raise ValueError("the cooldown and the time between quick bumps must not be negative")
+
     @property
     def spacing_us(self) -> int:
         """The least time between two doors, which must exceed the cooldown."""
@@ -34,6 +38,10 @@ class Collector:
     tick_s: float = 0.5
     front_every_s: float = 5.0
 
+    def __post_init__(self) -> None:
+        if micros(self.tick_s) < 1 or micros(self.front_every_s) < 1:
+            raise ValueError("the times between ticks and between front samples must be positive")
+
 
 @dataclass(frozen=True)
 class Mission:
@@ -83,3 +91,7 @@ class PidControl:
     base_speed: float = 5.0
     min_speed: float = 1.0
     max_speed: float = 15.0
+
+    def __post_init__(self) -> None:
+        if self.step_s <= 0:
+            raise ValueError("the controller's step must be positive")

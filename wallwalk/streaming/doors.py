@@ -26,12 +26,14 @@ from wallwalk.settings import (
 from wallwalk.sources.run_logs import write_run_logs
 from wallwalk.sources.versions import Version, stored
 from wallwalk.streaming.feed import Feed
-from wallwalk.streaming.ordered import Tracker, latest_at, shifted, track
+from wallwalk.streaming.ordered import Columns, Tracker, latest_at, shifted, track
 from wallwalk.streaming.sinks import LiveJob, adding_versions, appending
 
 
 @dataclass
 class _Cooldown(Tracker):
+    """When the wait after the last kept event ends, and how many events were kept."""
+
     opens_us: int = FIRST
     kept: int = 0
 
@@ -50,7 +52,7 @@ class _Cooldown(Tracker):
 class _FrontSamples(_Cooldown):
     OUTPUT = "sample_no bigint, seq bigint, t_us bigint, front bigint"
 
-    def advance(self, records: np.ndarray, rule: Collector):
+    def advance(self, records: np.ndarray, rule: Collector) -> Columns:
         places, numbers = self.keep(records["t_us"], micros(rule.front_every_s))
         return numbers, *(records[name][places] for name in ("seq", "t_us", "front"))
 
@@ -64,13 +66,15 @@ def live_front_samples(feed: Feed, out: str, collector: Collector = Collector())
 
 @dataclass
 class _IrDoors(_Cooldown):
+    """Adds the last IR value, the last bump, and the score that the bumps so far give a jump."""
+
     OUTPUT = "door_no bigint, seq bigint, t_us bigint, score double"
 
     ir: int | None = None
     bumped_us: int | None = None
     jump_score: float = SCORE_JUMP
 
-    def advance(self, records: np.ndarray, rule: Detector):
+    def advance(self, records: np.ndarray, rule: Detector) -> Columns:
         reading_at, bump_at = np.flatnonzero(records["is_reading"]), np.flatnonzero(records["is_bump"])
         readings, bump_times = records[reading_at], records["t_us"][bump_at]
 
@@ -103,13 +107,15 @@ def live_ir_doors(feed: Feed, out: str, detector: Detector = Detector()) -> Live
 
 @dataclass
 class _Snapshots(_IrDoors):
+    """Runs the detector and emits each tick as soon as a record at or after it is in."""
+
     OUTPUT = "t_us bigint, bumps bigint, doors bigint, ir double, x double, y double, heading double"
 
     next_tick_us: int = 0
     bumps: int = 0
     pose: list[float] = field(default_factory=lambda: [0.0] * len(POSE))
 
-    def advance(self, records: np.ndarray, rule: tuple[Collector, Detector]):
+    def advance(self, records: np.ndarray, rule: tuple[Collector, Detector]) -> Columns:
         collector, detector = rule
         tick_us = micros(collector.tick_s)
         ticks = np.arange(self.next_tick_us, records["t_us"][-1] + 1, tick_us)
@@ -145,12 +151,14 @@ def live_collector(
 
 @dataclass
 class _CollisionDoors(_Cooldown):
+    """Adds the last known position."""
+
     OUTPUT = "door_no bigint, seq bigint, t_us bigint, x double, y double"
 
     x: float = math.nan
     y: float = math.nan
 
-    def advance(self, records: np.ndarray, rule: Mission):
+    def advance(self, records: np.ndarray, rule: Mission) -> Columns:
         collisions, poses = records[records["is_collision"]], records[~records["is_collision"]]
         places, numbers = self.keep(collisions["t_us"], rule.spacing_us)
         doors = collisions[places]
@@ -169,6 +177,8 @@ def live_collision_doors(feed: Feed, out: str, mission: Mission = Mission()) ->
 
 @dataclass
 class _DoorsPassed(Tracker):
+    """The last row on the path, and the doors that are not yet far enough behind it."""
+
     OUTPUT = "door_seq bigint, door_t_us bigint, seq bigint, t_us bigint, travelled_mm double"
 
     x: float | None = None
@@ -177,7 +187,7 @@ class _DoorsPassed(Tracker):
     # The seq and t_us of each door not yet left behind, and its place on the path, counted from the last row.
     waiting: list[list[int]] = field(default_factory=list)
 
-    def advance(self, records: np.ndarray, rule: int):
+    def advance(self, records: np.ndarray, rule: int) -> Columns:
         offset_um = rule
         dx, dy = records["x"] - shifted(records["x"], self.x), records["y"] - shifted(records["y"], self.y)
         steps = np.rint(np.sqrt(dx * dx + dy * dy) * UM_PER_MM)

@@ -14,7 +14,7 @@ from wallwalk.session import materialize
 from wallwalk.sources.model_files import load_model, write_model
 from wallwalk.sources.versions import Version, current_version, read_versions, stored
 from wallwalk.streaming.feed import Feed
-from wallwalk.streaming.ordered import Tracker, shifted, track
+from wallwalk.streaming.ordered import Columns, Tracker, shifted, track
 from wallwalk.streaming.sinks import LiveJob, appending, version_per_batch
 
 _PASSED_ON = ("seq", "t_us", "distance", "ir", "has_bumps", "bumps", "has_doors", "doors")
@@ -22,6 +22,8 @@ _PASSED_ON = ("seq", "t_us", "distance", "ir", "has_bumps", "bumps", "has_doors"
 
 @dataclass
 class _Counters(Tracker):
+    """Passes each row on with the last non-null counters before it."""
+
     OUTPUT = (
         "seq bigint, t_us bigint, distance double, ir double, has_bumps boolean, bumps bigint, "
         "has_doors boolean, doors bigint, previous_bumps bigint, previous_doors bigint"
@@ -30,7 +32,7 @@ class _Counters(Tracker):
     bumps: int | None = None
     doors: int | None = None
 
-    def advance(self, records: np.ndarray, rule: None):
+    def advance(self, records: np.ndarray, rule: None) -> Columns:
         return *(records[name] for name in _PASSED_ON), self._before(records, "bumps"), self._before(records, "doors")
 
     def _before(self, records: np.ndarray, counter: str) -> np.ndarray:

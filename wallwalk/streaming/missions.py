@@ -14,12 +14,14 @@ from wallwalk.operators.slices import FIRST
 from wallwalk.settings import Mission, PidControl
 from wallwalk.stores.keyed import KeyedTable
 from wallwalk.streaming.feed import Feed
-from wallwalk.streaming.ordered import Tracker, shifted, track
+from wallwalk.streaming.ordered import Columns, Tracker, shifted, track
 from wallwalk.streaming.sinks import LiveJob, appending, merging
 
 
 @dataclass
 class _Legs(Tracker):
+    """The tallies of a run's legs. Every call reports all of its legs anew."""
+
     OUTPUT = LEG_COLUMNS
 
     legs: list[Tally] = field(default_factory=lambda: [Tally()])
@@ -27,7 +29,7 @@ class _Legs(Tracker):
     def __post_init__(self) -> None:
         self.legs = [Tally(*leg) for leg in self.legs]
 
-    def advance(self, records: np.ndarray, rule: Mission):
+    def advance(self, records: np.ndarray, rule: Mission) -> Columns:
         self.legs = collide(self.legs, records["t_us"][records["is_collision"]].tolist(), rule)
         return np.array(describe_legs(self.legs, int(records["t_us"][-1]), rule), dtype=object).T
 
@@ -41,6 +43,8 @@ def live_legs(feed: Feed, out: str, mission: Mission = Mission()) -> LiveJob:
 
 @dataclass
 class _ControlTicks(_Legs):
+    """Adds pauses and recoveries, and the current leg's unpaired reading and PID memory."""
+
     OUTPUT = "leg int, tick_no bigint, t_us bigint, ir double, error_sum double, previous_error double, doors bigint"
 
     presses: int = 0
@@ -51,7 +55,7 @@ class _ControlTicks(_Legs):
     error_sum: float = 0.0
     error: float = 0.0
 
-    def advance(self, records: np.ndarray, rule: tuple[Mission, PidControl]):
+    def advance(self, records: np.ndarray, rule: tuple[Mission, PidControl]) -> Columns:
         mission, control = rule
         legs, doors = self._follow_legs(records, mission)
         active = self._follow_activity(records, mission)
@@ -75,13 +79,15 @@ class _ControlTicks(_Legs):
         return leg + ended, np.where(ended, 0, doors)
 
     def _follow_activity(self, records: np.ndarray, mission: Mission) -> np.ndarray:
+        """For each record, whether the robot was neither paused nor recovering."""
         presses = self.presses + np.cumsum(records["is_press"])
         recoveries = np.where(records["is_collision"], records["t_us"] + micros(mission.recovery_s), self.recovers_us)
         recovers_us = np.maximum.accumulate(recoveries)
         self.presses, self.recovers_us = presses[-1], recovers_us[-1]
         return (presses % 2 == 0) & (records["t_us"] >= recovers_us)
 
-    def _pair(self, leg: int, values: np.ndarray, times: np.ndarray, doors: np.ndarray, control: PidControl):
+    def _pair(self, leg: int, values: np.ndarray, times: np.ndarray, doors: np.ndarray, control: PidControl) -> Columns:
+        """The ticks that a leg's next usable readings complete."""
         if leg != self.leg:
             self.leg, self.ticks, self.unpaired, self.error_sum, self.error = leg, 0, [], 0.0, 0.0
         seconds = slice(1 - len(self.unpaired), None, 2)

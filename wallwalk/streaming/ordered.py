@@ -25,6 +25,8 @@ from wallwalk.streaming.feed import Feed
 # A call into Python costs more than a whole short run, so this many neighbouring run ids share one state.
 RUNS_PER_GROUP = 128
 
+Columns = Iterable[np.ndarray]
+
 _STATE = "waiting binary, released_until_us bigint, last_made_us bigint, trackers string"
 _NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "boolean": "?"}
 
@@ -35,7 +37,7 @@ class Tracker:
 
     OUTPUT: ClassVar[str]
 
-    def advance(self, records: np.ndarray, rule: Any) -> Iterable[np.ndarray]:
+    def advance(self, records: np.ndarray, rule: Any) -> Columns:
         """Take the next records and return the columns of ``OUTPUT``.
 
         There is at least one record, and all records of one instant come in the same call.

@@ -7,6 +7,7 @@ document tree. Maximum flow then finds the cheapest labelling, which keeps a sho
 a long sentence among menus.
 """
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -138,12 +139,12 @@ def _inherited_cues(blocks: list[Block], elements: list[Element]) -> dict[Elemen
 
 
 def _body(blocks: list[Block], elements: list[Element], cues: dict[Element, int]) -> set[Element]:
-    """The element that holds most running text closely, or the article around it, and all inside."""
-    scores = Counter()
+    """The element that holds most running text closely, or the article around it, with all inside and its title."""
+    scores, parts = Counter(), Counter(block.element for block in blocks) + Counter(e.parent for e in elements)
     for block in blocks:
         weight = (len(block.text) - block.link_chars) * (3 if cues[block.element] == CONTENT else 1)
         weight += 300 * (block.element.tag == "h1" and not block.link_chars)
-        is_wrapper = block.element.parent is None or block.element.cue == CONTENT and not block.is_heading
+        is_wrapper = parts[block.element] > 1 or block.element.parent is None or block.element.tag == "article"
         holder = block.element if is_wrapper else block.element.parent
         for depth in range(_BODY_DEPTH):
             scores[holder] += weight / 2**depth
@@ -152,10 +153,13 @@ def _body(blocks: list[Block], elements: list[Element], cues: dict[Element, int]
     densest = around = max(scores, key=scores.get, default=None)
     while around is not None and around.tag != "article":
         around = around.parent
-    inside = {around or densest}
+    inside = {around or densest} - {None}
     for element in elements[1:]:
         if element.parent in inside:
             inside.add(element)
+    if not any(element.tag == "h1" for element in inside):
+        before = itertools.takewhile(lambda block: block.element not in inside, blocks)
+        inside.update([block.element for block in before if block.element.tag == "h1"][-1:])
     return inside
 
 

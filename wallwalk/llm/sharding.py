@@ -26,7 +26,8 @@ MAX_SHARDS = 2**20
 # A coordinate has the value in its high bits and a hash of the point in the rest, which breaks ties.
 _VALUE_BITS, _TIE_BITS = 22, 40
 _CELLS = 1024
-_HEAVY_SHARE = 0.02
+# A border moves by at most half the weight of the point that it would run through.
+_HEAVY_SHARE = 0.05
 
 
 class _Search(NamedTuple):
@@ -50,9 +51,9 @@ def assign_shards(
 
     ``size`` is the UTF-8 bytes of the whole text plus 1, so 1 for null or empty. ``dimensions`` name columns of
     ``docs`` or this ``size``; null is the lowest value. Equal texts go to the same shard, unless together they
-    outweigh both 2% of a shard and the largest document, when a border may run through them. Slots count from 0 in a
-    fixed pseudo-random order. Repeated rows and rows without an id each get a slot. With fewer texts than shards some
-    shards stay empty, and an empty table gives an empty result. Other columns of ``docs`` are not read.
+    outweigh both 5% of a shard and twice the largest document, when a border may run through them. Slots count from 0
+    in a fixed pseudo-random order. Repeated rows and rows without an id each get a slot. With fewer texts than shards
+    some shards stay empty, and an empty table gives an empty result. Other columns of ``docs`` are not read.
     """
     sized = docs.select(
         "doc_id",
@@ -77,7 +78,7 @@ def assign_shards(
             n_shards = max(-(-(total or 0) // target_bytes), 1)
         if not 0 < n_shards <= MAX_SHARDS:
             raise ValueError(f"the number of shards must be between 1 and {MAX_SHARDS}")
-        heavy_bytes = max(largest or 0, _HEAVY_SHARE * (total or 0) / n_shards)
+        heavy_bytes = max(2 * (largest or 0), _HEAVY_SHARE * (total or 0) / n_shards)
         points = store(_points(rows, heavy_bytes, lows, highs))
         sharded = store(_leaves(points, n_shards, len(values)).drop("point").withColumnRenamed("node", "shard"))
         slotted = number_within(sharded, "shard", ["doc_id", "row"], "slot")

@@ -178,6 +178,7 @@ def _scanned(archives: DataFrame, segments: bool) -> DataFrame:
     def rows_of(file: str, archive: bytes) -> Iterator[tuple]:
         for found, block in parse_records(archive):
             if segments == (block is not None and "warc-segment-number" in found):
+                block = block and (b"" if found.get("warc-type") == "revisit" else block)
                 data = block if segments or block is None else _payload(found.get("content-type"), block)
                 status = "unreadable" if block is None else "bad_framing" if data is None else "ok"
                 yield *map(found.get, headers.values()), file, status, data

@@ -114,7 +114,7 @@ def calibrate_rules(
     each = levels.select("stratum", "is_good", F.posexplode(F.array_append("at", F.array_min("at"))).alias("rule", "level"))
     histograms = each.groupBy("stratum", "is_good", "rule", "level").count()
     chosen = histograms.groupBy("stratum").applyInPandas(
-        lambda histogram: _choose_cutoffs(histogram, rules, risk.false_rejection, error),
+        lambda histogram: choose_cutoffs(histogram, rules, risk.false_rejection, error),
         "stratum string, n_good long, certified_level int, p_value double, cutoffs array<double>",
     )
     return Calibration(saved(chosen, "cutoffs"), strata, rules)
@@ -150,7 +150,8 @@ def _first_rejecting_level(counts: Column, rule: Rule) -> Column:
     return F.size(F.filter(F.lit(np.array(rule.ladder())), lambda cutoff: measure(counts, rule.name) <= cutoff))
 
 
-def _choose_cutoffs(histogram: pd.DataFrame, rules: Sequence[Rule], allowed: float, error: float) -> pd.DataFrame:
+def choose_cutoffs(histogram: pd.DataFrame, rules: Sequence[Rule], allowed: float, error: float) -> pd.DataFrame:
+    """One stratum's row of the calibration, from its documents counted by the level that first rejects them."""
     first_rejected = np.zeros((2, len(rules) + 1, LEVELS + 2), np.int64)
     first_rejected[histogram["is_good"].astype(int), histogram["rule"], histogram["level"]] = histogram["count"]
     bad, good = first_rejected.cumsum(axis=2)

@@ -2,14 +2,14 @@
 
 A text is split into pre-tokens by a pattern. One that is itself in the vocabulary is resolved by a minimal perfect
 hash. Any other is merged from its bytes, which form a linked list, with a heap that yields the lowest-ranked pair.
-Each worker remembers the pre-tokens that it has resolved.
+Each worker remembers the words that it has resolved.
 """
 
 import base64
 import itertools
 from array import array
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -21,13 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from wallwalk.llm.fragments import after_letter_before_sign, bytes_of, portions, translate_fragments
 from wallwalk.llm.frames import per_worker, utf8
 
 # The pre-tokens of GPT-2 and the vocabularies that follow it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PRETOKENS = 1_200_000
+REMEMBERED_WORDS = 800_000
 
 _MAX_REMEMBERED_LENGTH = 64
+# The bytes with which a white space character can begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -93,24 +96,33 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 class _Encoder(dict):
-    """Maps a pre-token to its ids as 32-bit integers, resolving it when it is first asked for."""
+    """Maps a fragment of whole pre-tokens to its ids as 32-bit integers, resolving it when it is first asked for."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
-        self._ranks, self._whole, self._split = ranks, PerfectHash(ranks), regex.compile(pattern).findall
-
-    def __missing__(self, pretoken: str) -> bytes:
-        piece = pretoken.encode()
-        rank = self._whole.get(piece)
-        ids = array("i", merge_bytes(piece, self._ranks) if rank is None else [rank]).tobytes()
-        if len(piece) <= _MAX_REMEMBERED_LENGTH:
-            self[pretoken] = ids
-        return ids
-
-    def encode(self, text: bytes) -> np.ndarray:
-        if len(self) > REMEMBERED_PRETOKENS:
+        self._ranks, self._whole, self._pattern = ranks, PerfectHash(ranks), regex.compile(pattern)
+
+    def __missing__(self, fragment: bytes) -> bytes:
+        ids = array("i")
+        for pretoken in map(str.encode, self._pattern.findall(fragment.decode(errors="replace"))):
+            rank = self._whole.get(pretoken)
+            ids.fromlist(merge_bytes(pretoken, self._ranks) if rank is None else [rank])
+        if len(fragment) <= _MAX_REMEMBERED_LENGTH:
+            self[fragment] = ids.tobytes()
+        return ids.tobytes()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-        pretokens = self._split(text.decode(errors="replace"), concurrent=False)
-        return np.frombuffer(b"".join(map(self.__getitem__, pretokens)), np.int32)
+        data, starts = bytes_of(texts)
+        encoded = translate_fragments(data, starts, self._sure_cuts(data), lambda parts: [self[part] for part in parts])
+        ids, ends = bytes_of(encoded)
+        return pa.ListArray.from_arrays(ends // 4, ids.view(np.int32))
+
+    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Gaps at which the usual pattern splits whatever is around them, such as before a word's leading space."""
+        cuts = after_letter_before_sign(data)
+        cuts[:-1] |= (data[1:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[2:]]
+        return cuts & (self._pattern.pattern == SPLIT_PATTERN)
 
 
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
@@ -118,6 +130,12 @@ def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
 
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    is_known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens)))
+    parts = tokens.take(pc.if_else(is_known, lists.values, None))
+    return pc.if_else(lists.is_valid(), pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b""), None)
+
+
 class ByteBpe:
     """Column functions that encode and decode with one vocabulary. There are no special tokens."""
 
@@ -132,8 +150,8 @@ class ByteBpe:
         encoder = self._encoder
 
         @F.arrow_udf("array<int>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            return pa.array([encoder().encode(text.as_py()) for text in texts], pa.list_(pa.int32()))
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (encoder().encode(texts[rows]) for texts in batches for rows in portions(texts))
 
         # Otherwise the optimizer copies the call into every expression that uses the ids.
         return encoded.asNondeterministic()(utf8(text))
@@ -144,13 +162,21 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            is_known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens())))
-            parts = tokens().take(pc.if_else(is_known, lists.values, None))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+            return _decoded(lists, tokens())
 
         return decoded(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to. It takes one Python worker rather than two."""
+        encoder, tokens = self._encoder, self._tokens
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in (encoder().encode(texts[rows]) for texts in batches for rows in portions(texts)):
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, tokens())], ["ids", "decoded"])
+
+        return both.asNondeterministic()(utf8(text))
+
 
 def encode_documents(docs: DataFrame, codec: ByteBpe) -> DataFrame:
     """Add ``token_ids``, replacing a column of that name.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallwalk.llm.byte_bpe import ByteBpe, encode_documents, read_ranks
+from wallwalk.llm.byte_bpe import ByteBpe, read_ranks
 from wallwalk.llm.exact_dedup import exact_duplicate_groups
 from wallwalk.llm.frames import saved, utf8
 from wallwalk.llm.html_extraction import extract_main_text, fit_block_weights
@@ -76,11 +76,12 @@ def packed_pieces(
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again and report digests of both results."""
     codec = ByteBpe(spark, read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
-    return encode_documents(read_corpus_table(spark, data_dir, "documents"), codec).select(
+    coded = read_corpus_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -47,7 +47,7 @@ def exact_duplicate_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) ->
 
 
 def drop_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """The rows that :func:`exact_duplicate_groups` keeps, unchanged and with all their columns, whatever their names."""
+    """The rows that :func:`exact_duplicate_groups` keeps, with all their columns, whatever their names."""
     fields = [f"c{position}" for position in range(len(docs.columns))]
     doc_id, text = (fields[docs.columns.index(name)] for name in ("doc_id", "text"))
     # The text travels once, as the content. Its place in the row only tells whether it was null.

@@ -109,9 +109,10 @@ def calibrate_rules(
 
     pooled = holdout.join(lookup_side(large), F.md5("name") == F.col("large"), "left")
     rejecting = F.array(*(_first_rejecting_level(counts, rule) for rule in rules))
-    levels = pooled.select(F.when(F.isnotnull("large"), F.col("name")).alias("stratum"), "is_good", rejecting.alias("at"))
+    stratum = F.when(F.isnotnull("large"), F.col("name")).alias("stratum")
     # After the rules' own levels comes that of all rules together.
-    each = levels.select("stratum", "is_good", F.posexplode(F.array_append("at", F.array_min("at"))).alias("rule", "level"))
+    levels = F.posexplode(F.array_append("at", F.array_min("at"))).alias("rule", "level")
+    each = pooled.withColumn("at", rejecting).select(stratum, "is_good", levels)
     histograms = each.groupBy("stratum", "is_good", "rule", "level").count()
     chosen = histograms.groupBy("stratum").applyInPandas(
         lambda histogram: choose_cutoffs(histogram, rules, risk.false_rejection, error),

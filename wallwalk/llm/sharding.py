@@ -113,7 +113,8 @@ def _points(rows: DataFrame, heavy_bytes: float, lows: list[float | None], highs
         scale = (2**_VALUE_BITS - 2) / (high - low) if low != high else 0
         step = F.coalesce(F.floor((values[axis] - F.lit(low)) * scale) + 1, F.lit(0))
         coordinates.append(step * 2**_TIE_BITS + tie)
-    return attach(rows, groups, "group").select("doc_id", "row", "size", "carried", F.array(*coordinates).alias("point"))
+    point = F.array(*coordinates).alias("point")
+    return attach(rows, groups, "group").select("doc_id", "row", "size", "carried", point)
 
 
 def _with_node_facts(points: DataFrame, facts: Sequence[dict], how: str = "inner") -> DataFrame:

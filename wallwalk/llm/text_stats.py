@@ -84,7 +84,8 @@ def labelled_counts(docs: DataFrame, labels: DataFrame, *carried: Column) -> Dat
 
     Only labels 0 and 1 count, an id with both counts as unlabelled, and a repeated row counts once.
     """
-    votes = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("vote"))
+    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    votes = usable.groupBy("doc_id").agg(F.avg("quality").alias("vote"))
     agreed = saved(votes.where("vote IN (0, 1)").selectExpr("doc_id", "vote = 1 AS is_good"), "labels")
     labelled = docs.select("doc_id", "text", *carried).join(lookup_side(agreed), "doc_id")
     return saved(labelled.withColumn("counts", text_counts("text")).drop("text").distinct(), "labelled")

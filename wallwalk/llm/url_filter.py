@@ -65,7 +65,7 @@ def validity_intervals(changes: DataFrame, period_days: int = PERIOD_DAYS) -> Da
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
-    """Add ``verdict``, ``list_name``, ``pattern``, ``listed_since`` and ``kept`` to captures ``(url, fetched_at, ...)``.
+    """Add ``verdict``, ``list_name``, ``pattern``, ``listed_since`` and ``kept`` to rows ``(url, fetched_at, ...)``.
 
     Of the entries in force at the fetch, the longest pattern decides; on a tie ``allow`` before ``block``, then the
     first list by name. Without any, the verdict is ``unlisted``. A capture without a host or a time cannot be

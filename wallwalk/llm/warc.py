@@ -75,8 +75,8 @@ def write_warc(
             records = [record for row in rows for record in _page_records(*row, date, layout)]
             yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
-    url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8(url).alias("url"), utf8("html").alias("payload"))
+    url = F.replace(F.replace(F.make_valid_utf8("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), utf8("html").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     rows = rows.withColumn("record_id", F.unhex(F.md5(F.to_json(F.struct("page_id", "url", "digest")))))
     with scratch_tables(pages.sparkSession, "warc") as store:

@@ -3,7 +3,7 @@
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from wallwalk.plans.catalog import jobs
 from wallwalk.session import build_session
@@ -12,6 +12,7 @@ _ROWS_SHOWN = 50
 _HELP = {
     "out": "the root of the job's output; by default a new folder under spark.checkpoint.dir",
     "feed": "a folder of arriving Parquet files; without it, the recorded table is replayed",
+    "batch_mb": "the most input that a batch takes; by default 64 MB for each task",
 }
 
 
@@ -25,14 +26,18 @@ def _options(name: str, default: object) -> dict[str, object]:
     return dataclasses.asdict(default) if dataclasses.is_dataclass(default) else {name: default}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wallwalk", description="Spark analytics for wall-following robots.")
+def build_parser(
+    offered: Mapping[str, Callable] | None = None,
+    program: str = "wallwalk",
+    description: str = "Spark analytics for wall-following robots.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the fleet's tables")
+        command.add_argument("data_dir", help="the folder that holds the tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its top")
         for parameter, default in _defaults(job).items():
@@ -43,8 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    given = vars((parser or build_parser()).parse_args(argv))
     arguments = {}
     for parameter, default in _defaults(given["job"]).items():
         chosen = {option: given[option] for option in _options(parameter, default)}

@@ -1,33 +1,41 @@
 """Correcting odometry drift, so that all runs of a corridor share one map.
 
 Runs of a corridor start at the same spot, so a run's drift is modelled as a rotation and a scale about its
-start. Robots hit the same door frames, which gives the sites to align on. Two steps alternate: each site takes
-the mean and covariance of its corrected sightings, and each run takes the correction that best fits its own.
+start. The doors that several runs count from their collisions are the sites to align on. Two steps alternate until the
+map stands still: each site takes the mean and covariance of its corrected sightings, and each run takes the
+correction that best fits its own.
 
 The covariance matters because a robot may hit a door anywhere along its width: a sighting says much about the
 position across a corridor and little about that along it. Corrections are shrunk to the drift that the fleet
 shows beyond such noise, so noise is not mistaken for drift.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallwalk.functions.records import is_kind
-from wallwalk.models.landmarks import sightings_at_sites
+from wallwalk.functions.geometry import floor_cell
+from wallwalk.functions.numeric import finite
+from wallwalk.models.landmarks import CELL_MM, corridors_of
 from wallwalk.operators.cleaning import select_once
+from wallwalk.operators.grid import for_each
 from wallwalk.operators.joins import attach
 from wallwalk.operators.odometry import interpolate_positions, positions
 from wallwalk.session import fresh_folder, materialize
 from wallwalk.sources.versions import stored
 
+MIN_RUNS = 2
+TOLERANCE_MM = 1.0
+MAX_ITERATIONS = 40
+
 # Every site counts one more sighting this far off, so that a few that happen to agree are not trusted blindly.
 _DOUBT_MM = 50.0
 # Sightings are weighted as under a Student's t with these degrees of freedom, so that wrong matches fade.
 _TAIL_FREEDOM = 4
 _MIN_DRIFT_VARIANCE = 1e-10
-# A position farther than 1,000 km from the start is an odometer fault and no place to align on.
-_MAX_REACH_MM = 1e9
 
+_CELL = ["corridor_id", "cell_x", "cell_y"]
 _SITE = ["corridor_id", "site_x", "site_y"]
 
 
@@ -36,28 +44,70 @@ def _corrected() -> dict[str, Column]:
     return {"aligned_x": F.expr("re * x - im * y"), "aligned_y": F.expr("im * x + re * y")}
 
 
-def door_frame_sightings(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Where each run met each site of its corridor: at most one row per site, so at most 100 for a run."""
-    collisions = interpolate_positions(select_once(readings.where(is_kind("bump")), "t_us"), readings)
-    return (
-        sightings_at_sites(collisions.where(F.hypot("x", "y") < _MAX_REACH_MM), runs)
-        .groupBy("run_id", *_SITE)
-        .agg(*((F.sum(f"sum_{axis}") / F.sum("n")).alias(axis) for axis in ("x", "y")))
-    )
+def door_sightings(doors: DataFrame, readings: DataFrame, runs: DataFrame, min_runs: int = MIN_RUNS) -> DataFrame:
+    """Where each run met each site of its corridor that at least ``min_runs`` runs have met.
+
+    A floor cell with doors leads to the cell beside it that has most runs around it, and that one to its site. Cells
+    meet only their neighbours, so a corridor may have any number of sites, and stray doors do not chain them.
+    """
+    located = interpolate_positions(doors.select("run_id", "seq", "t_us"), readings).where(F.isnotnull("x"))
+    visits = located.withColumns(floor_cell(CELL_MM)).groupBy("run_id", "cell_x", "cell_y")
+    visits = visits.agg(F.count("*").alias("n"), F.sum("x").alias("x"), F.sum("y").alias("y"))
+    visits = materialize(attach(visits, corridors_of(runs), "run_id"))
+
+    own_runs = F.count_if((F.col("dx") == 0) & (F.col("dy") == 0))
+    rank = F.struct(F.count_distinct("run_id"), own_runs.alias("own_runs"), "cell_x", "cell_y")
+    ranked = _shown_to_neighbours(visits).groupBy(*_CELL).agg(rank.alias("rank")).where("rank.own_runs > 0")
+    leads = materialize(_shown_to_neighbours(ranked).groupBy(*_CELL).agg(F.max("rank").alias("lead")))
+    for _ in range(2):
+        moved = {name: F.col("lead")[name] for name in ("cell_x", "cell_y")}
+        visits = attach(visits, leads, _CELL).withColumns(moved).drop("lead")
+
+    by_site = visits.withColumnsRenamed(dict(zip(_CELL, _SITE))).groupBy("run_id", *_SITE)
+    sightings = materialize(by_site.agg(*((F.sum(axis) / F.sum("n")).alias(axis) for axis in ("x", "y"))))
+    shared = sightings.groupBy(*_SITE).count().where(F.col("count") >= min_runs)
+    return attach(sightings, shared, _SITE, "left_semi")
 
 
-def fit_corrections(sightings: DataFrame, iterations: int = 6) -> DataFrame:
-    """The correction ``re``, ``im`` of each run that shares a site with another, and how many it shares."""
-    if iterations < 1:
+def _shown_to_neighbours(cells: DataFrame) -> DataFrame:
+    """Each row under its own cell and under the eight around it."""
+    spread = cells.select("*", for_each(itertools.product((-1, 0, 1), repeat=2), "dx bigint, dy bigint"))
+    return spread.withColumns({"cell_x": F.try_add("cell_x", "dx"), "cell_y": F.try_add("cell_y", "dy")})
+
+
+def fit_corrections(
+    sightings: DataFrame, tolerance_mm: float = TOLERANCE_MM, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """The correction ``re``, ``im`` of each run that shares a site with another, and how many it shares.
+
+    The residuals are the root mean square distances of a run's sightings from their sites. The fit has ``converged``
+    once an iteration moves the fleet's sightings by less than ``tolerance_mm`` in that same measure.
+    """
+    if max_iterations < 1:
         raise ValueError("at least one iteration is needed")
-    sightings = materialize(sightings)
-    placed = sightings.withColumns({"re": F.lit(1.0), "im": F.lit(0.0)})
     # A checkpoint would keep Spark's size estimate, which each iteration squares. A written table resets it.
     folder = fresh_folder(sightings.sparkSession, "alignment-steps")
-    for iteration in range(iterations):
-        corrections = _solve(stored(_normal_equations(placed.withColumns(_corrected())), f"{folder}/{iteration}"))
-        placed = sightings.join(corrections, "run_id")
-    return corrections
+    sightings = stored(sightings, f"{folder}/sightings")
+    recorded = placed = sightings.withColumns({"aligned_x": F.col("x"), "aligned_y": F.col("y")})
+    for iteration in range(1, max_iterations + 1):
+        corrections = _solve(stored(_normal_equations(placed), f"{folder}/{iteration}"))
+        step = F.hypot(*(place - F.col(name) for name, place in _corrected().items()))
+        moved_mm = attach(placed, corrections, "run_id").agg(F.sqrt(F.avg(step**2))).first()[0] or 0.0
+        placed = attach(sightings, corrections, "run_id").select(*sightings.columns, "re", "im")
+        placed = placed.withColumns(_corrected()).drop("re", "im")
+        if moved_mm < tolerance_mm:
+            break
+    return (
+        corrections.join(_residuals(recorded, "residual_before_mm"), "run_id")
+        .join(_residuals(placed, "residual_after_mm"), "run_id")
+        .withColumns({"iterations": F.lit(iteration), "converged": F.lit(moved_mm < tolerance_mm)})
+    )
+
+
+def _residuals(placed: DataFrame, name: str) -> DataFrame:
+    sites = placed.groupBy(*_SITE).agg(F.avg("aligned_x").alias("to_x"), F.avg("aligned_y").alias("to_y"))
+    miss = F.expr("hypot(to_x - aligned_x, to_y - aligned_y)")
+    return attach(placed, sites, _SITE).groupBy("run_id").agg(F.sqrt(F.avg(miss**2)).alias(name))
 
 
 def _normal_equations(placed: DataFrame) -> DataFrame:
@@ -82,8 +132,9 @@ def _normal_equations(placed: DataFrame) -> DataFrame:
     weight = (_TAIL_FREEDOM + 2) / (_TAIL_FREEDOM + product(miss, miss))
     terms = {a + b: weight * product(vectors[a], vectors[b]) for a, b in ("ss", "sr", "rr", "sd", "rd")}
     return (
-        attach(placed, sites.where(F.isnotnull("cov")), _SITE)
+        attach(placed, sites, _SITE)
         .withColumns(terms)
+        .where(finite(*terms))
         .groupBy("run_id")
         .agg(
             *(F.sum(name).alias(name) for name in terms),

@@ -30,6 +30,14 @@ def per_line(samples: DataFrame, lines: DataFrame, *aggregates: Column) -> DataF
     return joined.groupBy(line).agg(*aggregates).select("line.*", "*").drop("line")
 
 
+def given_lines(lines: DataFrame) -> DataFrame:
+    """Lines from elsewhere in the shape of a fit. A robot with two different ones raises ``ValueError``."""
+    typed = lines.selectExpr("bigint(robot_id)", "double(cal_a)", "double(cal_b)").distinct()
+    if repeated := typed.groupBy("robot_id").count().where("count > 1").first():
+        raise ValueError(f"robot {repeated.robot_id} has several calibrations")
+    return typed.withColumn("fitted", finite("cal_a", "cal_b"))
+
+
 def fit_least_squares(samples: DataFrame, robots: DataFrame) -> DataFrame:
     """A line for every robot. Without samples at two distances it keeps the default and is not ``fitted``."""
     used = usable_samples(samples)

@@ -5,8 +5,6 @@ are interchangeable, so Spark counts them in one pass and the regression is fitt
 training row, and the fit does not depend on how the rows were partitioned.
 """
 
-import itertools
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +14,6 @@ from wallwalk.functions.classes import Edge, discretize
 from wallwalk.functions.clock import US_PER_SECOND
 from wallwalk.functions.records import healthy_channel, is_kind, wall_side_channel
 from wallwalk.models.marks import fit_detector_scores, marked_runs, train_or_test, valid_marks
-from wallwalk.operators.grid import small_table
 from wallwalk.operators.intervals import flag_covered
 from wallwalk.operators.joins import attach
 from wallwalk.operators.running import previous, running_max, with_running
@@ -84,24 +81,25 @@ def count_examples(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("split", "label", *SIGNALS).count()
 
 
-def train_door_model(examples: DataFrame) -> LogisticRegressionModel:
-    training = examples.where("split = 'train'").select("label", *SIGNALS, "count")
-    # One example of each label with all signals missing keeps the fit defined when marks are few or absent.
-    anchors = [(label, *itertools.repeat(0, len(SIGNALS)), 1) for label in (False, True)]
-    counts = (
-        training.unionByName(small_table(examples.sparkSession, anchors, training.schema))
-        .coalesce(1)
-        .groupBy(F.col("label").cast("double").alias("label"), *SIGNALS)
-        .agg(F.sum("count").alias("count"))
-        .sortWithinPartitions("label", *SIGNALS)
-    )
+def train_door_model(examples: DataFrame) -> LogisticRegressionModel | None:
+    """The model fitted to the train rows; none unless these have both labels."""
+    training = examples.where("split = 'train'").select(F.col("label").cast("double"), *SIGNALS, "count")
+    if training.select("label").distinct().count() < 2:
+        return None
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4)
-    return regression.fit(_with_features(counts))
+    return regression.fit(_with_features(training.coalesce(1).sortWithinPartitions("label", *SIGNALS)))
+
 
+def score_levels(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """``p_door`` for every combination of levels that occurs.
 
-def score_levels(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """``p_door`` for every combination of levels that occurs."""
-    scored = model.transform(_with_features(examples.select(*SIGNALS).distinct()))
+    Without a model it is the one label that the train rows have, or one half if there are none.
+    """
+    levels = examples.select(*SIGNALS).distinct()
+    if model is None:
+        label = examples.where("split = 'train'").agg(F.max("label").cast("double")).scalar()
+        return levels.withColumn("p_door", F.coalesce(label, F.lit(0.5)))
+    scored = model.transform(_with_features(levels))
     return scored.select(*SIGNALS, vector_to_array(F.col("probability"))[1].alias("p_door"))
 
 

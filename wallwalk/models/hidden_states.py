@@ -7,18 +7,21 @@ Baum-Welch without any labels. A state keeps the name of the starting guess that
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallwalk.functions.classes import Edge, discretize
 from wallwalk.functions.clock import micros
 from wallwalk.functions.records import healthy_channel, is_kind, wall_side_channel
+from wallwalk.operators import markov
 from wallwalk.operators.grid import small_table
-from wallwalk.operators.markov import Chain, likelihoods, predictions, state_probabilities, unit_sum
-from wallwalk.operators.slices import SLICE, Order, sliced_once
+from wallwalk.operators.joins import attach
+from wallwalk.operators.markov import Chain, state_probabilities, unit_sum
+from wallwalk.operators.slices import RUN_ORDER, SLICE, sliced_once
 from wallwalk.session import materialize, task_count
 
 STATES = ("wall", "doorway", "obstacle")
@@ -38,11 +41,17 @@ _GUESS = {
 }
 _ROWS_AT_A_TIME = 100_000
 
-# The usual echo is taken over stretches of this length, and each is a sequence of its own while learning.
-_STRETCHES = Order(width=micros(300))
+# The usual echo is taken over stretches of this length.
+_STRETCH_US = micros(300)
 _ECHO_FLOOR = 50
 
 
+class Fit(NamedTuple):
+    chain: Chain
+    iterations: int
+    converged: bool
+
+
 def observe(readings: DataFrame) -> DataFrame:
     """Each IR record and collision once, with its ``symbol``."""
     records = readings.where(is_kind("ir", "bump")).select(
@@ -52,14 +61,16 @@ def observe(readings: DataFrame) -> DataFrame:
         is_kind("bump").alias("collided"),
         F.when(is_kind("ir"), wall_side_channel()).alias("side"),
         discretize(healthy_channel("front"), _FRONT_EDGES, range(_FRONT_LEVELS)).alias("front_level"),
+        F.expr(f"t_us div {_STRETCH_US}").alias("stretch"),
     )
+    records = materialize(sliced_once(records).drop(SLICE))
     # A harmonic mean follows the weak echoes, which are the wall's.
     echo = F.col("side") + _ECHO_FLOOR
-    usual_echo = 1 / F.avg(1 / echo).over(Window.partitionBy("run_id", SLICE))
-    levels = discretize(echo - usual_echo, _SIDE_EDGES, range(_SIDE_LEVELS)) * _FRONT_LEVELS + F.col("front_level")
-    symbol = F.when(F.col("collided"), _COLLISION).otherwise(F.coalesce(levels, F.lit(_UNREADABLE)))
-    observed = sliced_once(records, _STRETCHES).withColumn("symbol", symbol.cast("tinyint"))
-    return materialize(observed.select("run_id", "seq", "t_us", SLICE, "symbol"))
+    usual = records.groupBy("run_id", "stretch").agg(F.round(1 / F.avg(1 / echo), 6).alias("usual_echo"))
+    side_level = discretize(echo - F.col("usual_echo"), _SIDE_EDGES, range(_SIDE_LEVELS))
+    levels = F.coalesce(side_level * _FRONT_LEVELS + F.col("front_level"), F.lit(_UNREADABLE))
+    symbol = F.when(F.col("collided"), _COLLISION).otherwise(levels).cast("tinyint").alias("symbol")
+    return materialize(attach(records, usual, ["run_id", "stretch"]).select("run_id", "seq", "t_us", symbol))
 
 
 def starting_chain() -> Chain:
@@ -71,67 +82,85 @@ def starting_chain() -> Chain:
     return Chain(unit_sum(np.ones(len(STATES))), unit_sum(staying), unit_sum(np.array(emission)))
 
 
-def fit_chain(observations: DataFrame, max_iterations: int = 20, tolerance: float = 1e-3) -> Chain:
-    """Baum-Welch, until an iteration gains less than ``tolerance`` in log likelihood per observation.
+def fit_chain(observations: DataFrame, max_iterations: int = 50, tolerance: float = 1e-3) -> Fit:
+    """Baum-Welch over whole runs, until an iteration gains less than ``tolerance`` in log likelihood per observation.
 
-    An iteration is one pass without a shuffle of rows, and returns only the model's expected counts.
+    In each iteration the slices first learn what the rest of their run implies for them, so the fit does not depend
+    on where runs are cut. Only the model's expected counts leave the executors.
     """
     in_order = F.sort_array(F.collect_list(F.struct("t_us", "seq", "symbol")))["symbol"]
-    tasks = task_count(observations.sparkSession)
-    slices = observations.repartition(tasks, "run_id", SLICE).groupBy("run_id", SLICE).agg(in_order.alias("symbols"))
-    sequences = materialize(slices.select("symbols"))
+    tasks, keys = task_count(observations.sparkSession), ["run_id", SLICE]
+    numbered = observations.withColumn(SLICE, RUN_ORDER.slice_number(observations))
+    slices = materialize(numbered.repartition(tasks, *keys).groupBy(*keys).agg(in_order.alias("symbols")))
 
     chain, fit_before, states = starting_chain(), -np.inf, len(STATES)
-    for _ in range(max_iterations):
-        partial_sums = sequences.mapInArrow(partial(_expect, chain=chain), "cell bigint, weight double")
+    for iteration in range(1, max_iterations + 1):
+        handed = markov.hand_over(slices.mapInArrow(partial(_products, chain=chain), markov.PRODUCT_COLUMNS), chain)
+        partial_sums = slices.join(handed, keys).mapInArrow(partial(_expect, chain=chain), "cell bigint, weight double")
         sums = [weight for _, weight in sorted(partial_sums.groupBy("cell").sum("weight").collect())]
         if not sums:
-            break
+            return Fit(chain, 0, False)
         log_likelihood, firsts, moves, emitted = np.split(np.array(sums), np.cumsum([1, states, states**2]))
         moves, emitted = moves.reshape(states, -1), emitted.reshape(states, -1)
         chain = Chain(unit_sum(firsts + 1), unit_sum(moves + 1), unit_sum(emitted + 1))
         fit = log_likelihood.item() / emitted.sum()
         if fit - fit_before < tolerance:
-            break
+            return Fit(chain, iteration, True)
         fit_before = fit
-    return chain
+    return Fit(chain, max_iterations, False)
 
 
-def _expect(batches: Iterable[pa.RecordBatch], chain: Chain) -> Iterator[pa.RecordBatch]:
+def _some_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """A few slices at a time, with all their symbols and the offsets at which the slices start and end."""
     for batch in batches:
-        sequences = batch["symbols"]
-        chunk = sequences.offsets.to_numpy()[:-1] // _ROWS_AT_A_TIME
+        chunk = batch["symbols"].offsets.to_numpy()[:-1] // _ROWS_AT_A_TIME
         for start, length in zip(*np.unique(chunk, return_index=True, return_counts=True)[1:]):
-            some = sequences.slice(start, length)
-            bounds = some.offsets.to_numpy()
-            sums = _expected_counts(some.flatten().to_numpy(), bounds - bounds[0], chain)
-            yield pa.record_batch({"cell": np.arange(len(sums)), "weight": sums})
+            some = batch.slice(start, length)
+            bounds = some["symbols"].offsets.to_numpy()
+            yield pa.Table.from_batches([some]), some["symbols"].flatten().to_numpy(), bounds - bounds[0]
+
+
+def _products(batches: Iterable[pa.RecordBatch], chain: Chain) -> Iterator[pa.RecordBatch]:
+    for slices, symbols, bounds in _some_slices(batches):
+        products = markov.slice_products(symbols, bounds, chain)
+        yield from slices.select(["run_id", SLICE]).append_column("product", products).to_batches()
+
+
+def _expect(batches: Iterable[pa.RecordBatch], chain: Chain) -> Iterator[pa.RecordBatch]:
+    for slices, symbols, bounds in _some_slices(batches):
+        sums = _expected_counts(slices, symbols, bounds, chain)
+        yield pa.record_batch({"cell": np.arange(len(sums)), "weight": sums})
 
 
-def _expected_counts(symbols: np.ndarray, bounds: np.ndarray, chain: Chain) -> np.ndarray:
+def _expected_counts(slices: pa.Table, symbols: np.ndarray, bounds: np.ndarray, chain: Chain) -> np.ndarray:
     """The log likelihood, then the expected counts of first states, transitions and emissions."""
+    entries, exits = (markov.from_lists(slices[name]).repeat(np.diff(bounds), axis=0) for name in ("_entry", "_exit"))
+    firsts, lasts = bounds[:-1], bounds[1:] - 1
     steps, seen = chain.steps(symbols), chain.emission.T[symbols]
-    before, onward = predictions(steps, bounds, chain.initial), likelihoods(steps, bounds, np.ones(len(STATES)))
+    before, onward = markov.predictions(steps, bounds, entries), markov.likelihoods(steps, bounds, exits)
     forward, posterior = before * seen, unit_sum(before * onward)
 
     following = np.roll(onward, -1, axis=0)
+    following[lasts] = exits[lasts]
     weights = 1 / np.einsum("ni,ni->n", forward @ chain.transition, following)
-    weights[bounds[1:] - 1] = 0
+    weights[lasts[slices["_closes"].to_numpy()]] = 0
     moves = chain.transition * np.einsum("n,ni,nj->ij", weights, forward, following)
     emitted = [np.bincount(symbols, share, chain.emission.shape[1]) for share in posterior.T]
-    log_likelihood = np.log(forward.sum(axis=1)).sum()
-    return np.concatenate([[log_likelihood], posterior[bounds[:-1]].sum(axis=0), moves.ravel(), *emitted])
+    opening = posterior[firsts[slices["_opens"].to_numpy()]].sum(axis=0)
+    return np.concatenate([[np.log(forward.sum(axis=1)).sum()], opening, moves.ravel(), *emitted])
 
 
 def label_states(observations: DataFrame, chain: Chain) -> DataFrame:
     """Each observation's likeliest ``state`` and the probability of every state, given its whole run."""
     names = [f"p_{state}" for state in STATES]
-    shares = state_probabilities(observations.drop(SLICE), chain, names, smooth=True)
+    shares = state_probabilities(observations, chain, names, smooth=True)
     likeliest = F.array_position(F.array(*names), F.greatest(*names)).cast("int")
     return shares.select("run_id", "seq", "t_us", F.element_at(F.lit(list(STATES)), likeliest).alias("state"), *names)
 
 
-def chain_table(spark: SparkSession, chain: Chain) -> DataFrame:
+def fit_table(spark: SparkSession, fit: Fit) -> DataFrame:
     """The model with one row per state, for saving."""
+    chain = fit.chain
     rows = zip(STATES, chain.initial.tolist(), chain.transition.tolist(), chain.emission.tolist())
-    return small_table(spark, rows, "state string, initial double, transition array<double>, emission array<double>")
+    model = small_table(spark, rows, "state string, initial double, transition array<double>, emission array<double>")
+    return model.withColumns({"iterations": F.lit(fit.iterations), "converged": F.lit(fit.converged)})

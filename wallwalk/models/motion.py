@@ -15,6 +15,7 @@ from wallwalk.models.cpts import DOOR_PRIOR, WALL_GIVEN_IR_AND_DOOR, Cpt, fit_ne
 from wallwalk.models.inference import cases, door_posterior, look_up, wall_shares
 from wallwalk.operators.asof import asof_join
 from wallwalk.operators.features import extract_features
+from wallwalk.operators.joins import attach
 from wallwalk.operators.odometry import positions
 
 ANGLE = Variable("angle_cat", ("Straight", "Veering", "Turning"))
@@ -40,7 +41,7 @@ def _motion_classes() -> dict[str, Column]:
 
 def fit_motion_network(telemetry: DataFrame, runs: DataFrame) -> DataFrame:
     angled = telemetry.withColumn("angle", F.when(has_position(), angle_to_wall(F.col("heading"))))
-    features = extract_features(angled, keep=["angle"]).join(runs.select("run_id", "speed"), "run_id", "left")
+    features = attach(extract_features(angled, keep=["angle"]), runs.select("run_id", "speed"), "run_id", "left")
     return fit_network(features.withColumns(_motion_classes()), MOTION_NETWORK)
 
 
@@ -49,7 +50,7 @@ def motion_of_readings(readings: DataFrame, runs: DataFrame) -> DataFrame:
     records = readings.where(is_kind("ir")).select("run_id", "seq", "t_us", wall_side_channel().alias("ir"))
     poses = positions(readings).withColumn("angle", angle_to_wall(F.col("pose.heading")))
     located = asof_join(records, poses, ["x", "y", "angle"], drop_repeats=True)
-    return located.join(runs.select("run_id", "speed"), "run_id", "left")
+    return attach(located, runs.select("run_id", "speed"), "run_id", "left")
 
 
 def with_motion_belief(rows: DataFrame, model: DataFrame) -> DataFrame:

@@ -1,104 +1,102 @@
 """Fitting each robot's calibration line by least Huber loss, so that wild readings barely move it.
 
-The method is Newton's with a line search. A robot's measurements are dealt into shards of bounded size, and each
-shard is solved within a task. That settles nearly all robots. One with several shards starts from their mean line
-and takes the same kind of steps as Spark aggregations.
+In each iteration Spark condenses a robot's measurements into a bounded number of cells, by distance and by their
+residual under the current line. No cell mixes inliers with outliers, and two points with a cell's moments stand in
+for it, so the condensed loss has exactly the true slope and curvature at that line. Its minimum, found by Newton's
+method within a task, is the next line. A robot retires when its line is already that minimum, and so the true one.
 """
 
 import bisect
+import itertools
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallwalk.models.calibration import has_two_distances, per_line, residual, usable_samples
+from wallwalk.functions.numeric import clamp
+from wallwalk.models.calibration import residual, usable_samples
 from wallwalk.operators.joins import attach
-from wallwalk.session import materialize, task_count
+from wallwalk.session import fresh_folder, task_count
+from wallwalk.sources.versions import stored
 
 # Beyond this residual, the loss grows linearly rather than quadratically.
 HUBER_LIMIT = 50.0
 
-# The most distinct measurements that one task fits at a time.
-POINTS_PER_TASK = 200_000
-
+_DISTANCE_CELLS = 16
 # Outliers have no curvature. A trace of it keeps a step defined while there are too few inliers.
 _OUTLIER_CURVATURE = 1e-9
-_STEP_LENGTHS = [0.5**halvings for halvings in range(36)]
 _LEAST_GAIN = 1e-9
-_MAX_ITERATIONS = 200
+_SETTLED_GAIN, _ROUNDING = 1e-6, 1e-14
 
-_FIT = ["robot_id", "n", "cal_a", "cal_b", "loss"]
+# cal_a and cal_b are the line to try next. The best one tried so far has the loss.
+_PROGRESS = (
+    "robot_id bigint, nearest double, farthest double, cal_a double, cal_b double, best_a double, best_b double, "
+    "loss double, n bigint, settled boolean"
+)
 
 
-def fit_huber(samples: DataFrame, points_per_task: int = POINTS_PER_TASK) -> DataFrame:
+def fit_huber(samples: DataFrame) -> DataFrame:
     """The best line and its ``loss`` for each robot with samples at two distances."""
-    points = usable_samples(samples).groupBy("robot_id", "true_cm", "ir").count()
-    sizes = (
+    spark, points = samples.sparkSession, usable_samples(samples).select("robot_id", "true_cm", "ir")
+    lines = (
         points.groupBy("robot_id")
-        .agg(F.ceil(F.count("*") / points_per_task).alias("shards"), has_two_distances().alias("fits"))
-        .where("fits")
+        .agg(F.min("true_cm").alias("nearest"), F.max("true_cm").alias("farthest"), F.avg("ir").alias("cal_a"))
+        .where("nearest < farthest")
+        .selectExpr("*", "0D AS cal_b", "cal_a AS best_a", "0D AS best_b", "double('inf') AS loss")
     )
-    lines = materialize(
-        attach(points, sizes, "robot_id")
-        .withColumn("shard", F.pmod(F.xxhash64("true_cm", "ir"), "shards"))
-        .repartition(task_count(samples.sparkSession), "robot_id", "shard")
-        .groupBy("robot_id", "shards", "shard")
-        .applyInArrow(_fit_shard, "robot_id bigint, shards bigint, n bigint, cal_a double, cal_b double, loss double")
+    folder, settled = fresh_folder(spark, "robust-lines"), []
+    for iteration in itertools.count():
+        cells = _cells(points, lines).repartition(task_count(spark), "robot_id")
+        progress = stored(cells.groupBy("robot_id").applyInArrow(_next_line, _PROGRESS), f"{folder}/{iteration}")
+        settled.append(progress.where("settled"))
+        lines = progress.where("NOT settled").drop("n", "settled")
+        if lines.isEmpty():
+            break
+    return reduce(DataFrame.union, settled).selectExpr("robot_id", "n", "best_a AS cal_a", "best_b AS cal_b", "loss")
+
+
+def _cells(points: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each cell's moments and true loss. Cells are finest where a residual is about to change sides."""
+    miss, pull = residual(), clamp(residual(), -HUBER_LIMIT, HUBER_LIMIT)
+    cell = F.struct(
+        F.width_bucket("true_cm", "nearest", "farthest", F.lit(_DISTANCE_CELLS)),
+        miss > 0,
+        F.floor(8 * clamp(F.asinh(8 * (F.abs(miss) - HUBER_LIMIT)), -50, 50)),
     )
-    settled, sharded = lines.where("shards = 1").select(_FIT), lines.where("shards > 1")
-    if sharded.isEmpty():
-        return settled
-    start = materialize(sharded.groupBy("robot_id").agg(F.avg("cal_a").alias("cal_a"), F.avg("cal_b").alias("cal_b")))
-    return settled.unionByName(_fit_by_aggregation(materialize(attach(points, start, "robot_id", "left_semi")), start))
-
-
-def _pull(miss: Column) -> Column:
-    """The slope of the loss."""
-    return F.least(F.greatest(miss, F.lit(-HUBER_LIMIT)), F.lit(HUBER_LIMIT))
-
-
-def _loss(miss: Column) -> Column:
-    return _pull(miss) * (miss - _pull(miss) / 2)
-
-
-def _total(value: Column) -> Column:
-    return F.sum(F.col("count") * value)
-
-
-def _newton_step() -> list[Column]:
-    """The changes ``shift`` of the intercept and ``tilt`` of the slope."""
-    x, pull = F.col("true_cm"), _pull(residual())
-    curvature = F.when(F.abs(residual()) <= HUBER_LIMIT, 1.0).otherwise(_OUTLIER_CURVATURE)
-    centre = _total(curvature * x) / _total(curvature)
-    tilt = (_total(pull * x) - centre * _total(pull)) / (_total(curvature * x * x) - centre * _total(curvature * x))
-    return [(_total(pull) / _total(curvature) - tilt * centre).alias("shift"), tilt.alias("tilt")]
-
-
-def _fit_by_aggregation(points: DataFrame, lines: DataFrame) -> DataFrame:
-    moved = residual() - F.expr("length * (shift + tilt * true_cm)")
-    gain = _total(_loss(residual()) - _loss(moved)).alias("gain")
-    for _ in range(_MAX_ITERATIONS):
-        trials = per_line(points, lines, *_newton_step()).withColumn("length", F.explode(F.lit([*_STEP_LENGTHS, 0.0])))
-        best = materialize(
-            per_line(points, trials, gain)
-            .selectExpr("robot_id", "gain", "cal_a + length * shift AS cal_a", "cal_b + length * tilt AS cal_b")
-            .groupBy("robot_id")
-            .agg(F.max(F.struct("gain", "cal_a", "cal_b")).alias("step"))
-        )
-        lines = best.select("robot_id", "step.cal_a", "step.cal_b")
-        if best.where(F.col("step.gain") > _LEAST_GAIN).isEmpty():
-            totals = F.sum("count").alias("n"), _total(_loss(residual())).alias("loss")
-            return per_line(points, lines, *totals).select(_FIT)
-    raise RuntimeError(f"the robust calibration did not settle in {_MAX_ITERATIONS} iterations")
-
-
-def _fit_shard(points: pa.Table) -> pa.Table:
-    points = points.sort_by([("true_cm", "ascending"), ("ir", "ascending")])
-    x, y, counts = (points[name].to_numpy() for name in ("true_cm", "ir", "count"))
-    cal_a, cal_b, loss = _fit_in_memory(x, y, counts)
-    fit = {"n": [counts.sum()], "cal_a": [cal_a], "cal_b": [cal_b], "loss": [loss]}
-    return pa.table({"robot_id": points["robot_id"][:1], "shards": points["shards"][:1], **fit})
+    # Grouped by the plain join key, Spark would keep a hot robot in one task to save the next shuffle.
+    groups = attach(points, lines, "robot_id").groupBy(F.struct(*lines.columns).alias("line"), cell.alias("cell"))
+    return groups.agg(
+        F.count("*").alias("n"),
+        F.avg("true_cm").alias("x"),
+        F.avg("ir").alias("y"),
+        F.stddev_pop("true_cm").alias("dx"),
+        F.zeroifnull(F.try_divide(F.covar_pop("true_cm", "ir"), F.stddev_pop("true_cm"))).alias("dy"),
+        F.sum(pull * (miss - pull / 2)).alias("loss"),
+    ).select("line.robot_id", "line", "n", "x", "y", "dx", "dy", "loss")
+
+
+def _next_line(cells: pa.Table) -> pa.Table:
+    line = cells["line"][0].as_py()
+    cells = cells.sort_by([("x", "ascending"), ("y", "ascending")])
+    n, x, y, dx, dy, losses = (cells[name].to_numpy() for name in ("n", "x", "y", "dx", "dy", "loss"))
+    tried, best = np.array([[line["cal_a"], line["cal_b"]], [line["best_a"], line["best_b"]]])
+    loss, tolerance = losses.sum(), _SETTLED_GAIN + _ROUNDING * losses.sum()
+    if loss < line["loss"]:
+        x, y, weights = np.append(x - dx, x + dx), np.append(y - dy, y + dy), np.append(n, n) / 2
+        *following, least = _fit_in_memory(x, y, weights)
+        best, gain = tried, _loss(y - tried[0] - tried[1] * x, weights) - least
+    else:
+        # The step was too long. The loss is convex, so some part of it still gains.
+        following, gain, loss = (tried + best) / 2, loss - line["loss"], line["loss"]
+    line |= dict(zip(("cal_a", "cal_b", "best_a", "best_b"), (*following, *best)))
+    return pa.Table.from_pylist([line | {"loss": loss, "n": n.sum(), "settled": not gain > tolerance}])
+
+
+def _loss(misses: np.ndarray, counts: np.ndarray) -> float:
+    pulls = misses.clip(-HUBER_LIMIT, HUBER_LIMIT)
+    return counts @ (pulls * (misses - pulls / 2))
 
 
 def _fit_in_memory(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
@@ -108,7 +106,7 @@ def _fit_in_memory(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[fl
     while True:
         misses = y - design @ line
         pulls = misses.clip(-HUBER_LIMIT, HUBER_LIMIT)
-        loss, loss_before = counts @ (pulls * (misses - pulls / 2)), loss
+        loss, loss_before = _loss(misses, counts), loss
         if not loss_before - loss > _LEAST_GAIN:
             return line[0] - line[1] * centre / scale, line[1] / scale, loss
         curvature = counts * np.where(np.abs(misses) <= HUBER_LIMIT, 1.0, _OUTLIER_CURVATURE)

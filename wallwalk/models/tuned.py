@@ -9,6 +9,7 @@ from wallwalk.models.cpts import CELL, DEFAULT_DOOR_RATE, DOOR_RATE, declared_ce
 from wallwalk.models.inference import SENSOR_TABLES
 from wallwalk.operators.asof import asof_join
 from wallwalk.operators.grid import small_table
+from wallwalk.operators.joins import attach
 from wallwalk.operators.slices import Order
 
 ROBOT_CELL = ("robot_id", *CELL)
@@ -87,7 +88,7 @@ def door_probability_asof(features: DataFrame, runs: DataFrame, edits: DataFrame
     # As a struct, the key is not null even for a run without a robot.
     cell = F.struct("robot_id", "parents").alias("cell")
     rows = (
-        features.join(runs.select("run_id", "robot_id"), "run_id", "left")
+        attach(features, runs.select("run_id", "robot_id"), "run_id", "left")
         .withColumns({"parents": DOOR_RATE.parents_label(), "at_us": F.unix_micros("ts")})
         .select("run_id", "seq", cell, "at_us")
     )

@@ -6,30 +6,46 @@ from pyspark.sql import functions as F
 from wallwalk.functions.clock import micros
 from wallwalk.functions.records import is_kind, is_pause_press
 from wallwalk.operators.intervals import merge_intervals
-from wallwalk.operators.running import running_count, running_max, with_running
-from wallwalk.operators.slices import LAST
+from wallwalk.operators.running import Running, running_count, running_max, with_running
+from wallwalk.operators.slices import LAST, RUN_ORDER
 from wallwalk.session import materialize
 from wallwalk.settings import Mission
 
 
-def mark_inactive(readings: DataFrame, mission: Mission = Mission(), **keep: Column) -> DataFrame:
-    """Each IR record with its ``keep`` columns, and whether the robot was ``paused`` or ``recovering``."""
-    t_us = F.col("t_us")
-    records = readings.where(is_kind("ir", "bump") | is_pause_press()).select(
-        "run_id",
-        "seq",
-        "t_us",
-        is_kind("bump").alias("is_bump"),
-        is_kind("button").alias("is_press"),
-        *(value.alias(name) for name, value in keep.items()),
+def mission_events(readings: DataFrame) -> DataFrame:
+    """A small stand-in for the records, read once: the collisions, the pause presses and the end of every slice."""
+    is_event = is_kind("bump") | is_pause_press()
+    number, kind = F.when(is_event, F.col("seq")), F.when(is_event, F.col("kind")).otherwise("end").alias("kind")
+    lasts = readings.groupBy("run_id", RUN_ORDER.slice_number(readings), number, kind).agg(
+        F.max("seq").alias("seq"), F.max("t_us").alias("t_us", metadata=readings.schema["t_us"].metadata)
     )
-    memory = {"presses": running_count(F.col("is_press")), "bumped_us": running_max(F.when(F.col("is_bump"), t_us))}
-    paused = F.col("presses") % 2 == 1
-    recovering = F.isnotnull("bumped_us") & (t_us - F.col("bumped_us") < micros(mission.recovery_s))
+    return materialize(lasts.select("run_id", "seq", "t_us", "kind", F.lit(True).alias("left_on")))
+
+
+def activity_memory() -> dict[str, Running]:
+    """What :func:`activity_flags` needs to know about the collisions and presses so far."""
+    bump_time = F.when(F.col("is_bump"), F.col("t_us"))
+    return {"presses": running_count(F.col("is_press")), "bumped_us": running_max(bump_time)}
+
+
+def activity_flags(mission: Mission) -> dict[str, Column]:
+    recovering = F.isnotnull("bumped_us") & (F.col("t_us") - F.col("bumped_us") < micros(mission.recovery_s))
+    return {"paused": F.col("presses") % 2 == 1, "recovering": recovering}
+
+
+def activity_records(readings: DataFrame) -> DataFrame:
+    flags = is_kind("bump").alias("is_bump"), is_pause_press().alias("is_press")
+    return readings.select("run_id", "seq", "t_us", *flags)
+
+
+def mark_inactive(readings: DataFrame, mission: Mission = Mission()) -> DataFrame:
+    """Each IR record, and whether the robot was ``paused`` or ``recovering``."""
+    records = activity_records(readings.where(is_kind("ir", "bump") | is_pause_press()))
     return (
-        with_running(records, memory, drop_repeats=True)
+        with_running(RUN_ORDER.gathered(records), activity_memory(), drop_repeats=True)
         .where("NOT (is_bump OR is_press)")
-        .select("run_id", "seq", "t_us", paused.alias("paused"), recovering.alias("recovering"), *keep)
+        .withColumns(activity_flags(mission))
+        .select("run_id", "seq", "t_us", "paused", "recovering")
     )
 
 

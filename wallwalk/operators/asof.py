@@ -32,8 +32,9 @@ def asof_join(
     probes = left.withColumn("_side", F.lit(-1 if forward else 1))
     values = right.select(*order.keys, *order.position, F.lit(0).alias("_side"), F.struct(*columns).alias("_match"))
     nearest = upcoming if forward else latest
+    notes = right.schema[order.axis].metadata | left.schema[order.axis].metadata
     merged = with_running(
-        probes.unionByName(values, allowMissingColumns=True),
+        probes.unionByName(values, allowMissingColumns=True).withMetadata(order.axis, notes),
         {"_match": nearest(F.col("_match"))},
         replace(order, ties=("_side", *order.ties)),
         drop_repeats,

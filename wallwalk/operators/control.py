@@ -1,16 +1,19 @@
 """What the wall-following controllers made of recorded readings. Nothing here steers a robot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallwalk.functions.numeric import clamp
 from wallwalk.functions.records import centimetres, channel, is_kind
 from wallwalk.functions.steering import pid_correction, wheel_speeds
-from wallwalk.operators.activity import mark_inactive
+from wallwalk.operators.activity import activity_flags, activity_memory, activity_records, mission_events
 from wallwalk.operators.cooldown import debounce
+from wallwalk.operators.joins import attach
 from wallwalk.operators.legs import SIDES
 from wallwalk.operators.running import Running, latest, previous, running_max, running_sum, with_running
-from wallwalk.operators.slices import FIRST, Order
+from wallwalk.operators.slices import Order
 from wallwalk.session import materialize
 from wallwalk.settings import Mission, PidControl, ProportionalControl
 
@@ -37,23 +40,24 @@ def side_of(leg: Column) -> Column:
     return F.element_at(F.lit(list(SIDES)), leg)
 
 
-def wall_readings(readings: DataFrame, legs: DataFrame, mission: Mission = Mission()) -> DataFrame:
-    """The wall-side IR values that the controller acts on: inside a leg, not paused and not recovering."""
-    marked = mark_inactive(readings, mission, **{side: channel(side) for side in SIDES})
-    wall_side = F.when(F.col("side") == "right", F.col("right")).otherwise(F.col("left"))
-    return (
-        assign_legs(marked.where("NOT (paused OR recovering)"), legs)
-        .select("run_id", "leg", "seq", "t_us", wall_side.alias("ir"))
-        .where(F.isnotnull("ir"))
-    )
-
+def wall_readings(readings: DataFrame, legs: DataFrame, mission: Mission, events: DataFrame) -> DataFrame:
+    """The wall-side IR values that the controller acts on: inside a leg, not paused and not recovering.
 
-def assign_legs(rows: DataFrame, legs: DataFrame) -> DataFrame:
-    """The rows that lie inside a leg, with its ``leg`` and ``side``. A run has at most two legs to try."""
+    The end of a leg is a mark among the records, so they are never joined by run. What a slice inherits comes from
+    the :func:`mission_events` alone.
+    """
+    ends = legs.where("end_us IS NOT NULL").selectExpr("run_id", "end_us AS t_us", "leg + 1 AS leg")
+    outline = activity_records(events).unionByName(ends, allowMissingColumns=True)
+    values = readings.where(is_kind("ir") & (F.col("t_us") >= 0))
+    values = values.select("run_id", "seq", "t_us", *(channel(side).alias(side) for side in SIDES))
+    timeline = values.unionByName(outline.where("is_bump OR is_press OR leg IS NOT NULL"), allowMissingColumns=True)
+    memory = {**activity_memory(), "leg": running_max(F.col("leg"))}
     return (
-        rows.join(legs.select("run_id", "leg", "side", "start_us", "end_us"), "run_id")
-        .where("t_us >= start_us AND (end_us IS NULL OR t_us < end_us)")
-        .drop("start_us", "end_us")
+        with_running(timeline, memory, drop_repeats=True, outline=outline)
+        .withColumns({**activity_flags(mission), "leg": F.coalesce("leg", F.lit(1))})
+        .where("NOT (paused OR recovering)")
+        .select("run_id", "leg", "seq", "t_us", F.try_element_at(F.array(*SIDES), "leg").alias("ir"))
+        .where(F.isnotnull("ir"))
     )
 
 
@@ -68,20 +72,24 @@ def average_pairs(values: DataFrame, order: Order = LEG_ORDER) -> DataFrame:
     )
 
 
-def find_control_ticks(readings: DataFrame, legs: DataFrame, mission: Mission = Mission()) -> DataFrame:
-    return average_pairs(wall_readings(readings, legs, mission)).select(
+def find_control_ticks(
+    readings: DataFrame, legs: DataFrame, mission: Mission = Mission(), events: DataFrame | None = None
+) -> DataFrame:
+    """The numbered ticks of each leg. Pass the :func:`mission_events` if they are at hand."""
+    return average_pairs(wall_readings(readings, legs, mission, events or mission_events(readings))).select(
         "run_id", "leg", "tick_no", side_of(F.col("leg")).alias("side"), "seq", "t_us", "ir"
     )
 
 
 def wall_error(ir: Column, control: PidControl) -> Column:
-    return centimetres(ir) - control.target_cm
+    return centimetres(ir, control.cal_a, control.cal_b) - control.target_cm
 
 
 def audit_pid(ticks: DataFrame, control: PidControl = PidControl(), **also: Running) -> DataFrame:
     """Add the PID controller's output to control ticks. Its integral and last error start afresh each leg.
 
-    Further running values along the leg can be had in the same pass by naming them in ``also``.
+    The control's calibration may be columns of the ticks. Further running values along the leg can be had in the
+    same pass by naming them in ``also``.
     """
     error = wall_error(F.col("ir"), control)
     memory = {"error_sum": running_sum(error), "previous_error": previous(error), **also}
@@ -97,8 +105,9 @@ def apply_pid(ticks: DataFrame, control: PidControl) -> DataFrame:
         side_of(F.col("leg")),
         control,
     )
+    distance = centimetres(F.col("ir"), control.cal_a, control.cal_b)
     return (
-        ticks.withColumns({"distance_cm": centimetres(F.col("ir")), "correction": correction})
+        ticks.withColumns({"distance_cm": distance, "correction": correction})
         .drop("error_sum", "previous_error")
         .select("*", *wheel_speeds(F.col("correction"), control))
     )
@@ -109,19 +118,26 @@ def trace_columns() -> list[Column | str]:
     return ["run_id", "leg", "tick_no", side, "t_us", "distance_cm", "correction", "left_speed", "right_speed", "doors"]
 
 
-def find_leg_doors(readings: DataFrame, legs: DataFrame, mission: Mission = Mission()) -> DataFrame:
+def find_leg_doors(events: DataFrame, legs: DataFrame, mission: Mission = Mission()) -> DataFrame:
     """The collisions that counted a door, with their ``leg`` and its ``doors`` so far."""
+    collisions = events.where(is_kind("bump")).select("run_id", "seq", "t_us")
+    tried = attach(collisions, legs.select("run_id", "leg", "start_us", "end_us"), "run_id")
     # The first leg also counts collisions stamped before the start of the run.
-    from_the_outset = legs.withColumn("start_us", F.when(F.col("leg") > 1, F.col("start_us")).otherwise(FIRST))
-    collisions = assign_legs(readings.where(is_kind("bump")).select("run_id", "seq", "t_us"), from_the_outset)
-    return debounce(collisions.drop("side"), mission.spacing_us, "doors", LEG_ORDER)
+    in_leg = tried.where("(leg = 1 OR t_us >= start_us) AND (end_us IS NULL OR t_us < end_us)")
+    return debounce(in_leg.drop("start_us", "end_us"), mission.spacing_us, "doors", LEG_ORDER)
 
 
 def trace_control(
-    readings: DataFrame, legs: DataFrame, mission: Mission = Mission(), control: PidControl = PidControl()
+    readings: DataFrame,
+    legs: DataFrame,
+    mission: Mission = Mission(),
+    control: PidControl = PidControl(),
+    events: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every control tick with its distance, PID correction, wheel speeds and the doors of its leg so far."""
-    ticks = average_pairs(wall_readings(readings, legs, mission))
-    timeline = ticks.unionByName(find_leg_doors(readings, legs, mission), allowMissingColumns=True)
+    events = events or mission_events(readings)
+    ticks = average_pairs(wall_readings(readings, legs, mission, events))
+    timeline = ticks.unionByName(find_leg_doors(events, legs, mission), allowMissingColumns=True)
     trace = audit_pid(timeline, control, doors=running_max(F.col("doors")))
-    return trace.where(F.isnotnull("tick_no")).fillna(0, ["doors"]).select(trace_columns())
+    return trace.where(F.isnotnull("tick_no")).fillna(0, ["doors"]).select(*trace_columns(), *keep)

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wallwalk.functions.clock import micros
-from wallwalk.operators.slices import FIRST, RUN_ORDER, SLICE, Order, map_slices, map_summaries, session_slice_width
+from wallwalk.operators.slices import FIRST, RUN_ORDER, SLICE, Order, map_slices, map_summaries
 from wallwalk.session import materialize
 
+# In a slice as short as the spacing, every event would be a possible first choice.
+LEAST_SPACINGS_PER_SLICE = 4
+
 # A chain is the true one if the inherited wait ends between _from and _to, both included.
 _CHAIN_COLUMNS = f"{SLICE} bigint, _from bigint, _to bigint, _step bigint, _ends_chain boolean"
 
@@ -28,12 +31,13 @@ def debounce(events: DataFrame, spacing_us: Column | int, number: str, order: Or
     """Keep a sequence's first event, then each one at least ``spacing_us`` after the last kept.
 
     Kept events are counted from 1 in the column ``number``. Dropped events do not extend the wait, and a
-    repeated row is never kept twice. The spacing may be a column that is constant within a sequence.
+    repeated row is never kept twice. The spacing may be a column that is constant within a sequence; the order
+    should then have a ``least_width`` of several times the longest.
     """
     rows = events.withColumn("_spacing", F.lit(spacing_us).cast("bigint"))
-    # Slices shortened below the spacing would make every event a possible first choice, so they keep their length.
-    order = replace(order, width=order.width or session_slice_width(rows.sparkSession))
-    follow = partial(_follow_chains, axis=order.axis, width=order.width)
+    if isinstance(spacing_us, int):
+        order = replace(order, least_width=LEAST_SPACINGS_PER_SLICE * spacing_us)
+    follow = partial(_follow_chains, axis=order.axis)
     chain_schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(_CHAIN_COLUMNS)])
     chains = materialize(map_slices(rows, follow, chain_schema, order))
 
@@ -55,7 +59,7 @@ def throttle(events: DataFrame, every_s: float, number: str) -> DataFrame:
     return debounce(events.where(F.col("t_us") >= every_us), every_us, number)
 
 
-def _follow_chains(rows: pa.Table, bounds: np.ndarray, axis: str, width: int) -> pa.Table:
+def _follow_chains(rows: pa.Table, bounds: np.ndarray, axis: str) -> pa.Table:
     """Every event that some inherited wait would keep, with the range of waits that do."""
     times, spacing, slices = (rows[name].to_numpy() for name in (axis, "_spacing", SLICE))
     if spacing.min() < 1:
@@ -68,7 +72,8 @@ def _follow_chains(rows: pa.Table, bounds: np.ndarray, axis: str, width: int) ->
 
     # An event comes first if the inherited wait ends after its predecessor and not after itself.
     waits_from = np.roll(times, 1) + 1
-    may_be_first = (slices > 0) & (waits_from <= times) & (waits_from < slices * width + spacing)
+    longest_wait = np.repeat(times[bounds[:-1]], np.diff(bounds)) + spacing
+    may_be_first = (slices > 0) & (waits_from <= np.minimum(times, longest_wait))
     may_be_first[bounds[:-1]] = True
     waits_from[bounds[:-1]] = FIRST
 

@@ -1,65 +1,90 @@
 """Keeping slices small when the data does not.
 
 Robots record about a dozen times a second, so a slice holds a few thousand rows. A sender that repeats itself
-without end, or a rig that records far more often, could still put a third of a table into one slice.
+without end, a rig that records far more often or a clock that is stuck could still put a third of a table into one.
 """
 
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wallwalk.operators.slices import RUN_ORDER
+from wallwalk.operators.slices import RUN_ORDER, Cuts
 
-MAX_ROWS_PER_SLICE = 250_000
+MAX_ROWS_PER_SLICE = "spark.wallwalk.maxRowsPerSlice"
+DEFAULT_MAX_ROWS_PER_SLICE = 250_000
 
-# A slice that is not among this many fullest holds less than a thousandth of the rows.
-_SLICES_EXAMINED = 1000
-# Shorter slices mean more summaries for every run, so they must take at least this share off the fullest one.
-_LEAST_RELIEF = 0.1
 
-
-@dataclass(frozen=True)
+@dataclass
 class Relief:
-    """Drops the repeats of some runs before anything is shuffled by slice, and shortens the slices.
+    """Drops the repeats of some runs before anything is shuffled by slice, and cuts the slices of some runs further.
 
     It changes how records are spread over tasks, never which records there are.
     """
 
-    repeating_runs: tuple[int, ...] = ()
-    slice_width: int | None = None
+    repeating_runs: set[int] = field(default_factory=set)
+    cuts: dict[int, Cuts] = field(default_factory=dict)
 
     def __call__(self, records: DataFrame) -> DataFrame:
         if self.repeating_runs:
-            repeats = F.col("run_id").isin(*self.repeating_runs)
+            repeats = F.col("run_id").isin(self.repeating_runs)
             records = records.where(~repeats).unionByName(records.where(repeats).dropDuplicates(["run_id", "seq"]))
-        return RUN_ORDER.with_slice_width(records, self.slice_width) if self.slice_width else records
+        return RUN_ORDER.with_cuts(records, self.cuts) if self.cuts else records
 
 
-def find_relief(records: DataFrame, max_rows: int = MAX_ROWS_PER_SLICE) -> Relief:
-    """What keeps the slices of ``records`` from being crowded. Normally one narrow scan shows that they are not.
+def find_relief(records: DataFrame) -> Relief:
+    """What keeps every slice of ``records`` within the session's limit. Normally one narrow scan shows that all are.
 
-    Slices are shortened for as long as that helps. Records of one and the same instant cannot be parted.
+    Only one row comes back for each run that is over the limit.
     """
-    crowded = _crowded_slices(records, max_rows)
-    relief = Relief(tuple({found.run_id for found in crowded if found.rows > 2 * found.distinct_rows}))
-    if relief.repeating_runs:
-        crowded = _crowded_slices(relief(records), max_rows)
-    while crowded and crowded[0].span_us > 0:
-        fullest = crowded[0]
-        shorter = replace(relief, slice_width=max(1, fullest.span_us * max_rows // (2 * fullest.rows)))
-        crowded = _crowded_slices(shorter(records), max_rows)
-        if crowded and crowded[0].rows > fullest.rows * (1 - _LEAST_RELIEF):
+    max_rows = int(records.sparkSession.conf.get(MAX_ROWS_PER_SLICE, str(DEFAULT_MAX_ROWS_PER_SLICE)))
+    relief = Relief()
+    while crowded := _crowded_runs(relief(records), max_rows):
+        if repeating := {run.run_id for run in crowded if run.repeats} - relief.repeating_runs:
+            relief.repeating_runs |= repeating
+            continue
+        stuck = _stuck_instants(relief(records), [run.run_id for run in crowded], max_rows // 2)
+        cuts = {run.run_id: _finer(relief.cuts.get(run.run_id), run, stuck[run.run_id], max_rows) for run in crowded}
+        if cuts.items() <= relief.cuts.items():
             break
-        relief = shorter
+        relief.cuts |= cuts
     return relief
 
 
-def _crowded_slices(records: DataFrame, max_rows: int) -> list[Row]:
-    """The slices with too many rows, fullest first."""
-    sizes = records.groupBy("run_id", RUN_ORDER.slice_number(records)).agg(
+def _crowded_runs(records: DataFrame, max_rows: int) -> list[Row]:
+    """For each run with slices over the limit: the time that they span, and a width that would half fill them."""
+    slices = records.groupBy("run_id", RUN_ORDER.slice_number(records)).agg(
         F.count("*").alias("rows"),
         F.approx_count_distinct("seq", rsd=0.2).alias("distinct_rows"),
-        F.expr("max(t_us) - greatest(min(t_us), 0)").alias("span_us"),
+        F.min("t_us").alias("start"),
+        F.max("t_us").alias("end"),
+    )
+    return (
+        slices.where(f"rows > {max_rows} AND run_id IS NOT NULL AND start IS NOT NULL")
+        .groupBy("run_id")
+        .agg(
+            F.expr("bool_or(rows > 2 * distinct_rows)").alias("repeats"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.expr(f"min((double(`end`) - start) * {max_rows} / (2 * rows))").alias("width"),
+        )
+        .collect()
     )
-    return sizes.where(F.col("rows") > max_rows).orderBy(F.desc("rows")).take(_SLICES_EXAMINED)
+
+
+def _stuck_instants(records: DataFrame, run_ids: list[int], max_rows: int) -> dict[int, list[int]]:
+    instants = records.where(F.col("run_id").isin(run_ids)).groupBy("run_id", "t_us").count()
+    stuck = instants.where(F.col("count") > max_rows).groupBy("run_id").agg(F.sort_array(F.collect_list("t_us")))
+    return defaultdict(list, stuck.collect())
+
+
+def _finer(cuts: Cuts | None, crowded: Row, stuck: list[int], max_rows: int) -> Cuts:
+    """The next cuts to try. Stuck instants are taken out first, since they make the time around them look dense."""
+    block = max(max_rows // 4, 1)
+    if cuts is None and stuck:
+        return Cuts(stuck=tuple(stuck), block=block)
+    start, end, width = crowded.start, crowded.end, max(int(crowded.width), 1)
+    if cuts and cuts.start < cuts.end:
+        start, end, width = min(start, cuts.start), max(end, cuts.end), min(width, cuts.width)
+    return Cuts(start, end, width, tuple(stuck), block)

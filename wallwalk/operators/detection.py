@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallwalk.functions.clock import micros
-from wallwalk.functions.numeric import floor_div
 from wallwalk.functions.records import channel, is_kind, is_right_bump
 from wallwalk.operators.asof import asof_join
 from wallwalk.operators.cleaning import select_once
 from wallwalk.operators.cooldown import debounce
 from wallwalk.operators.intervals import merge_intervals
 from wallwalk.operators.running import latest, previous, with_running
-from wallwalk.operators.slices import RUN_ORDER, SLICE, is_first_copy
+from wallwalk.operators.slices import RUN_ORDER
 from wallwalk.settings import (
     SCORE_JUMP,
     SCORE_JUMP_AND_BUMP,
@@ -41,22 +40,11 @@ def is_jump(rise: Column, threshold: Column | float) -> Column:
 
 
 def right_bumps(readings: DataFrame, quick_bumps_s: float = Detector.quick_bumps_s) -> DataFrame:
-    """Each hit on the right bumper, and whether it came ``quickly`` after the one before.
-
-    The look back is short, so nothing is carried along the run. A hit near the end of a slice is simply shown to
-    the next slice too.
-    """
-    t_us, reach = F.col("t_us"), micros(quick_bumps_s)
-    width = max(RUN_ORDER.slice_width(readings), reach)
-    own_slice = floor_div(t_us, width)
-    quickly = F.coalesce(t_us - F.lag(t_us).over(RUN_ORDER.within_slice()) < reach, F.lit(False))
-    return (
-        readings.where(is_right_bump())
-        .withColumn(SLICE, F.explode(F.sequence(own_slice, floor_div(t_us + reach, width))))
-        .withColumns({"quickly": quickly, "_wanted": is_first_copy() & (F.col(SLICE) == own_slice)})
-        .where("_wanted")
-        .select("run_id", "seq", "t_us", "quickly")
-    )
+    """Each hit on the right bumper, and whether it came ``quickly`` after the one before."""
+    hits = RUN_ORDER.gathered(readings.where(is_right_bump()).select("run_id", "seq", "t_us"))
+    timed = with_running(hits, {"_before": previous(F.col("t_us"))}, drop_repeats=True)
+    quickly = F.coalesce(F.col("t_us") - F.col("_before") < micros(quick_bumps_s), F.lit(False))
+    return timed.select(*hits.columns, quickly.alias("quickly"))
 
 
 def door_evidence(readings: DataFrame, quick_bumps_s: float = Detector.quick_bumps_s) -> DataFrame:

@@ -10,17 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallwalk.functions.classes import bump_class, ir_class, wall_class
-from wallwalk.operators.cleaning import clean_telemetry
+from wallwalk.operators.cleaning import clean_telemetry, is_clean
 from wallwalk.operators.running import previous, with_running
+from wallwalk.operators.slices import RUN_ORDER, Order
+from wallwalk.session import materialize
 
 COUNTERS = ("bumps", "doors")
 
 
-def with_previous_counters(telemetry: DataFrame) -> DataFrame:
+def with_previous_counters(telemetry: DataFrame, order: Order = RUN_ORDER) -> DataFrame:
     """Each row once, with ``previous_bumps`` and ``previous_doors``: the run's last non-null values."""
-    return with_running(
-        telemetry, {f"previous_{name}": previous(F.col(name)) for name in COUNTERS}, drop_repeats=True
-    )
+    memory = {f"previous_{name}": previous(F.col(name)) for name in COUNTERS}
+    return with_running(telemetry, memory, order, drop_repeats=True)
 
 
 def counter_increment(name: str) -> Column:
@@ -54,3 +55,18 @@ def extract_evidence(telemetry: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return classify(with_previous_counters(telemetry)).select(
         "run_id", "seq", "t_us", "door", "bump_inc", "bump_cat", "ir_cat", "wall_cat", *keep
     )
+
+
+def extract_evidence_and_features(telemetry: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The rows to score and the variables to learn from, found in one pass.
+
+    They differ only in the earlier counters: the last that were not null, or those of the last clean row.
+    """
+    memory = {f"previous_{name}": previous(F.col(name)) for name in COUNTERS}
+    memory["clean_before"] = previous(F.when(is_clean(), F.struct(*COUNTERS)))
+    scored = classify(with_running(telemetry, memory, drop_repeats=True))
+    rebased = scored.withColumns({f"previous_{name}": F.col("clean_before")[name] for name in COUNTERS})
+    learned = F.struct(counter_rose("doors").alias("door"), bump_class(counter_increment("bumps")).alias("bump_cat"))
+    columns = "run_id", "seq", "t_us", "door", "bump_cat", "ir_cat", "wall_cat", *keep
+    both = materialize(rebased.select(*columns, F.when(is_clean(), learned).alias("learned")))
+    return both.drop("learned"), both.where(F.isnotnull("learned")).select("learned.*", "ir_cat", "wall_cat")

@@ -7,7 +7,6 @@ from wallwalk.operators.running import running_max, with_running
 from wallwalk.operators.slices import Order
 
 _BY_START = Order(axis="start_us", ties=("end_us",))
-_STARTS_BEFORE_POINTS = Order(ties=("_is_point",))
 
 
 def merge_intervals(intervals: DataFrame, *aggregates: Column, merge_touching: bool) -> DataFrame:
@@ -36,8 +35,9 @@ def flag_covered(points: DataFrame, intervals: DataFrame, flag: str, drawn_from:
         rows.withColumn("_is_point", F.lit(True)).unionByName(starts, allowMissingColumns=True)
         for rows in (points, points if drawn_from is None else drawn_from)
     )
+    starts_before_points = Order(ties=("_is_point", "seq") if "seq" in points.columns else ("_is_point",))
     return (
-        with_running(merged, {"_reach": running_max(F.col("_reach"))}, _STARTS_BEFORE_POINTS, outline=outline)
+        with_running(merged, {"_reach": running_max(F.col("_reach"))}, starts_before_points, outline=outline)
         .where("_is_point")
         .select(*points.columns, F.coalesce(F.col("t_us") <= F.col("_reach"), F.lit(False)).alias(flag))
     )

@@ -21,16 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wallwalk.functions.records import is_kind
-from wallwalk.operators.slices import (
-    FIRST,
-    LAST,
-    SLICE,
-    Order,
-    first_copies,
-    map_slices,
-    map_summaries,
-    session_slice_width,
-)
+from wallwalk.operators.cooldown import LEAST_SPACINGS_PER_SLICE
+from wallwalk.operators.grid import for_each
+from wallwalk.operators.slices import FIRST, LAST, SLICE, Order, first_copies, map_slices, map_summaries
 from wallwalk.settings import Mission
 
 SIDES = ("right", "left")
@@ -97,15 +90,18 @@ def segment_legs(readings: DataFrame, mission: Mission = Mission()) -> DataFrame
     """One row per leg of each run: ``completed``, ``overrun`` by a door too many, or still ``open``."""
     outcome_schema = StructType.fromDDL(_OUTCOME_COLUMNS)
     leg_schema = StructType.fromDDL(f"run_id bigint, {LEG_COLUMNS}")
-    order = Order(width=session_slice_width(readings.sparkSession))
-    play = partial(_play_slices, mission=mission, width=order.width, schema=to_arrow_schema(outcome_schema))
+    order = Order(least_width=LEAST_SPACINGS_PER_SLICE * mission.spacing_us)
+    play = partial(_play_slices, mission=mission, schema=to_arrow_schema(outcome_schema))
     outcomes = map_slices(readings.where(is_kind("bump")).select("run_id", "seq", "t_us"), play, outcome_schema, order)
-    run_ends = readings.groupBy("run_id").agg(F.max("t_us").alias("first_us")).withColumn(SLICE, F.lit(LAST))
+    runs = readings.groupBy("run_id").agg(F.max("t_us").alias("first_us"), F.bool_or(is_kind("bump")).alias("collided"))
+    run_ends = runs.where("collided").select("run_id", "first_us", F.lit(LAST).alias(SLICE))
     chain = partial(_chain_outcomes, mission=mission, schema=to_arrow_schema(leg_schema))
-    return map_summaries(outcomes.unionByName(run_ends, allowMissingColumns=True), chain, leg_schema)
+    played = map_summaries(outcomes.unionByName(run_ends, allowMissingColumns=True), chain, leg_schema)
+    still_open = for_each(describe_legs([Tally()], 0, mission), LEG_COLUMNS)
+    return played.union(runs.where("NOT collided AND first_us IS NOT NULL").select("run_id", still_open))
 
 
-def _play_slices(rows: pa.Table, bounds: np.ndarray, mission: Mission, width: int, schema: pa.Schema) -> pa.Table:
+def _play_slices(rows: pa.Table, bounds: np.ndarray, mission: Mission, schema: pa.Schema) -> pa.Table:
     """One outcome for each slice of collisions and each state that it may start in."""
     run_ids, slices, seqs, all_times = (rows[name].to_numpy() for name in ("run_id", SLICE, "seq", "t_us"))
     is_first_copy = first_copies(seqs, bounds)
@@ -113,17 +109,17 @@ def _play_slices(rows: pa.Table, bounds: np.ndarray, mission: Mission, width: in
     for start, stop in itertools.pairwise(bounds):
         number = int(slices[start])
         times = all_times[start:stop][is_first_copy[start:stop]].tolist()
-        for doors, low, high in _possible_starts(times, number, width, mission):
+        for doors, low, high in _possible_starts(times, number, mission):
             tallies = collide([Tally(doors, 0, low, times[0])], times, mission)
             outcomes.append((run_ids[start], number, times[0], doors, low, high, tallies))
     return pa.table(list(zip(*outcomes)), schema=schema)
 
 
-def _possible_starts(times: list[int], number: int, width: int, mission: Mission) -> list[tuple[int, int, int]]:
+def _possible_starts(times: list[int], number: int, mission: Mission) -> list[tuple[int, int, int]]:
     """Door counts, with all that overrun as one, and ranges for the end of the inherited wait."""
     if number == 0:
         return [(0, FIRST, LAST)]
-    blocked = sorted(set(times[: bisect.bisect_left(times, number * width + mission.spacing_us)]))
+    blocked = sorted(set(times[: bisect.bisect_left(times, times[0] + mission.spacing_us)]))
     waits = list(zip([FIRST, *(time + 1 for time in blocked)], [*blocked, LAST]))
     return [(doors, *wait) for doors in range(mission.doors_per_leg + 2) for wait in waits]
 

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 
 from wallwalk.operators.slices import RUN_ORDER, SLICE, map_slices, map_summaries
 
+_SLICE_COLUMNS = f"run_id bigint, {SLICE} bigint"
+PRODUCT_COLUMNS = f"{_SLICE_COLUMNS}, product array<double>"
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -35,11 +38,7 @@ def state_probabilities(observations: DataFrame, chain: Chain, names: Sequence[s
 
     With ``smooth``, later observations count too. ``observations`` is read twice and must have no repeats.
     """
-    summary = f"run_id bigint, {SLICE} bigint"
-    products = map_slices(observations, partial(_slice_products, chain=chain), f"{summary}, product array<double>")
-    handed = map_summaries(
-        products, partial(_hand_over, chain=chain), f"{summary}, _entry array<double>, _exit array<double>"
-    )
+    handed = hand_over(map_slices(observations, partial(_products_of_rows, chain=chain), PRODUCT_COLUMNS), chain)
     schema = observations.drop("symbol").schema.toNullable()
     kept = schema.names.copy()
     for name in names:
@@ -48,6 +47,21 @@ def state_probabilities(observations: DataFrame, chain: Chain, names: Sequence[s
     return map_slices(rows, partial(_finish_slices, chain=chain, smooth=smooth, kept=kept, names=names), schema)
 
 
+def slice_products(symbols: np.ndarray, bounds: np.ndarray, chain: Chain) -> pa.Array:
+    """The product of each slice's matrices."""
+    return _to_lists(_running_products(chain.steps(symbols), _flags(bounds[:-1], len(symbols)))[bounds[1:] - 1])
+
+
+def hand_over(products: DataFrame, chain: Chain) -> DataFrame:
+    """From ``PRODUCT_COLUMNS`` to what each slice needs to know of the rest of its run.
+
+    ``_entry`` is P(state | earlier slices) and ``_exit`` is P(later slices | the next state) up to a factor.
+    ``_opens`` and ``_closes`` mark the run's first and last slice.
+    """
+    schema = f"{_SLICE_COLUMNS}, _entry array<double>, _exit array<double>, _opens boolean, _closes boolean"
+    return map_summaries(products, partial(_hand_over, chain=chain), schema)
+
+
 def predictions(steps: np.ndarray, bounds: np.ndarray, entry: np.ndarray) -> np.ndarray:
     """P(state | earlier observations) at each row, given that at the start of each row's slice."""
     first = _flags(bounds[:-1], len(steps))
@@ -99,24 +113,24 @@ def _to_lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, width, dtype=np.int32), values.ravel())
 
 
-def _from_lists(column: pa.ChunkedArray) -> np.ndarray:
+def from_lists(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
-def _slice_products(rows: pa.Table, bounds: np.ndarray, chain: Chain) -> pa.Table:
-    products = _running_products(chain.steps(rows["symbol"].to_numpy()), _flags(bounds[:-1], len(rows)))
-    ends = bounds[1:] - 1
-    return rows.select(["run_id", SLICE]).take(ends).append_column("product", _to_lists(products[ends]))
+def _products_of_rows(rows: pa.Table, bounds: np.ndarray, chain: Chain) -> pa.Table:
+    products = slice_products(rows["symbol"].to_numpy(), bounds, chain)
+    return rows.select(["run_id", SLICE]).take(bounds[:-1]).append_column("product", products)
 
 
 def _hand_over(summaries: pa.Table, bounds: np.ndarray, chain: Chain) -> pa.Table:
     states = len(chain.initial)
-    products = _from_lists(summaries["product"]).reshape(-1, states, states)
+    products = from_lists(summaries["product"]).reshape(-1, states, states)
     entries, exits = predictions(products, bounds, chain.initial), likelihoods(products, bounds, np.ones(states))
     exits = np.roll(exits, -1, axis=0)
     exits[bounds[1:] - 1] = 1.0
-    keys = summaries.select(["run_id", SLICE])
-    return keys.append_column("_entry", _to_lists(entries)).append_column("_exit", _to_lists(exits))
+    ends = {"_opens": _flags(bounds[:-1], len(summaries)), "_closes": _flags(bounds[1:] - 1, len(summaries))}
+    keys = {name: summaries[name] for name in ("run_id", SLICE)}
+    return pa.table({**keys, "_entry": _to_lists(entries), "_exit": _to_lists(exits), **ends})
 
 
 def _finish_slices(
@@ -124,6 +138,6 @@ def _finish_slices(
 ) -> pa.Table:
     symbols = rows["symbol"].to_numpy()
     steps = chain.steps(symbols)
-    evidence = likelihoods(steps, bounds, _from_lists(rows["_exit"])) if smooth else chain.emission.T[symbols]
-    shares = unit_sum(predictions(steps, bounds, _from_lists(rows["_entry"])) * evidence)
+    evidence = likelihoods(steps, bounds, from_lists(rows["_exit"])) if smooth else chain.emission.T[symbols]
+    shares = unit_sum(predictions(steps, bounds, from_lists(rows["_entry"])) * evidence)
     return pa.table(list(itertools.chain(rows.select(kept).columns, shares.T)), [*kept, *names])

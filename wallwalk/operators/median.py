@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallwalk.operators.running import running_sum, with_running
@@ -11,14 +11,16 @@ from wallwalk.operators.slices import Order
 _VALUES_PER_SLICE = 2**20
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str, weight: Column | int = 1) -> DataFrame:
     """The median of a non-negative integer column per group; the mean of the middle two for an even count.
 
     Spark's own ``median`` holds all distinct values of a group in one task. Here they stay spread out: a
-    value is in the middle if neither the rows below it nor those above it are more than half.
+    value is in the middle if neither the rows below it nor those above it are more than half. A row counts
+    ``weight`` times.
     """
     # As a struct, a null key is a group like any other.
-    counts = df.where(F.isnotnull(value)).groupBy(F.struct(*keys).alias("_group"), value).count()
+    by_value = df.where(F.isnotnull(value)).groupBy(F.struct(*keys).alias("_group"), value)
+    counts = by_value.agg(F.sum(F.lit(weight)).alias("count"))
     ranked = with_running(
         counts,
         {"_up_to": running_sum(F.col("count")), "_down_to": running_sum(F.col("count"), backward=True)},

@@ -89,7 +89,6 @@ def with_running(
     """
     if drop_repeats and any(running.summarize is _sum_of_all_rows for running in columns.values()):
         raise ValueError("repeats must be dropped before a running sum, not along with it")
-    order = replace(order, width=order.slice_width(df))
     windows = {backward: order.within_slice(backward) for backward in {r.backward for r in columns.values()}}
     within = {
         name: running.fold(running.value).over(_rows_up_to(windows[running.backward], running.inclusive))
@@ -101,7 +100,7 @@ def with_running(
         local = sliced_once(df, order).withColumns(within)
     else:
         local = order.sliced(df).withColumns({**within, "_first": is_first_copy(order)}).where("_first")
-    carried = _carry_into_slices(df if outline is None else outline, columns, order)
+    carried = _carry_into_slices(df if outline is None else outline, order.slice_number(df), columns, order)
     return (
         local.join(carried, [*order.keys, SLICE], "left")
         .withColumns({name: running.merge(F.col(name), F.col(_carried(name))) for name, running in columns.items()})
@@ -117,7 +116,7 @@ def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _carry_into_slices(df: DataFrame, columns: Mapping[str, Running], order: Order) -> DataFrame:
+def _carry_into_slices(df: DataFrame, number: Column, columns: Mapping[str, Running], order: Order) -> DataFrame:
     """What each slice inherits. A run that fits in one slice inherits nothing and has no row."""
     position = F.struct(*order.position)
     summaries, inherited = [], []
@@ -126,7 +125,7 @@ def _carry_into_slices(df: DataFrame, columns: Mapping[str, Running], order: Ord
         summaries.append(running.summarize(running.value, F.when(running.value.isNotNull(), position)).alias(name))
         inherited.append(running.fold(F.col(name)).over(_rows_up_to(slices, inclusive=False)).alias(_carried(name)))
     return (
-        df.groupBy(*order.keys, order.slice_number(df).alias(SLICE))
+        df.groupBy(*order.keys, number.alias(SLICE))
         .agg(*summaries)
         .select(*order.keys, SLICE, *inherited)
         .where(" OR ".join(f"{_carried(name)} IS NOT NULL" for name in columns))

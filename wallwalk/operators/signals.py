@@ -9,6 +9,7 @@ from wallwalk.functions.records import CHANNELS, DEFAULT_CAL_A, DEFAULT_CAL_B, c
 from wallwalk.operators.asof import asof_join
 from wallwalk.operators.cleaning import select_once
 from wallwalk.operators.cooldown import throttle
+from wallwalk.operators.joins import attach
 from wallwalk.settings import Collector
 
 
@@ -18,7 +19,7 @@ def calibrate_distances(readings: DataFrame, runs: DataFrame, robots: DataFrame)
     calibrations = runs.join(calibrated_robots, "robot_id").select("run_id", "cal_a", "cal_b")
     a, b = F.coalesce("cal_a", F.lit(DEFAULT_CAL_A)), F.coalesce("cal_b", F.lit(DEFAULT_CAL_B))
     values = select_once(readings.where(is_kind("ir")), *(channel(side).alias(side) for side in CHANNELS))
-    return values.join(calibrations, "run_id", "left").select(
+    return attach(values, calibrations, "run_id", "left").select(
         "run_id",
         "seq",
         *(centimetres(F.col(side), a, b).alias(f"{side}_cm") for side in CHANNELS),

@@ -5,14 +5,16 @@ reduces each slice to a small summary, and passes only the summaries along the r
 tuning knob like the number of shuffle partitions: results do not depend on it.
 """
 
+import json
 import operator
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +24,12 @@ SLICE_SECONDS = "spark.wallwalk.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 300
 
 SLICE = "_slice"
-_WIDTH = "slice_width"
+_CUTS = "slice_cuts"
+_CUTS_BY_RUN = "map<string, struct<start: bigint, end: bigint, width: bigint, stuck: array<bigint>, block: bigint>>"
+
+# A stuck instant takes up slice numbers for this many ranks of this many blocks of records each.
+_RANKS, _BLOCKS = 8, 2**37
+_FARTHEST = 2**60
 
 # Ends of the BIGINT range, for rows that sort before or after every record.
 FIRST = -(2**63)
@@ -32,8 +39,15 @@ LAST = 2**63 - 1
 GroupWork = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
-def session_slice_width(spark: SparkSession) -> int:
-    return micros(float(spark.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS))))
+class Cuts(NamedTuple):
+    """Further cuts in a crowded run: every ``width`` from ``start`` to ``end``, and every ``block`` record numbers at
+    each instant at which its clock was ``stuck``."""
+
+    start: int = 0
+    end: int = 0
+    width: int = 1
+    stuck: tuple[int, ...] = ()
+    block: int = 1
 
 
 @dataclass(frozen=True)
@@ -41,28 +55,48 @@ class Order:
     """Sequences named by ``keys`` and ordered by the integer column ``axis``, then by ``ties``.
 
     The axis must not be null, and a row with a null key belongs to no sequence. A slice spans ``width`` units of
-    the axis; by default the width noted on the column, or else the session's slice length in microseconds.
-    Negative positions join slice 0, which makes it the first of any sequence.
+    the axis, by default the session's slice length in microseconds. Negative positions join slice 0, which makes it
+    the first of any sequence. Runs are cut further where :class:`Cuts` are noted on the axis column, though not into
+    stretches shorter than ``least_width``. A stuck instant can be cut if the ties are ``seq``, or a rank between -2
+    and 4 and then ``seq``.
     """
 
     keys: tuple[str, ...] = ("run_id",)
     axis: str = "t_us"
     ties: tuple[str, ...] = ("seq",)
     width: int | None = None
+    least_width: int = 1
 
     @property
     def position(self) -> tuple[str, ...]:
         return (self.axis, *self.ties)
 
-    def slice_width(self, df: DataFrame) -> int:
-        return self.width or df.schema[self.axis].metadata.get(_WIDTH) or session_slice_width(df.sparkSession)
-
-    def with_slice_width(self, df: DataFrame, width: int) -> DataFrame:
-        """Note a width on the axis column, where all later operators find it."""
-        return df.withMetadata(self.axis, {_WIDTH: width})
+    def with_cuts(self, df: DataFrame, cuts: Mapping[int, Cuts]) -> DataFrame:
+        """Note the cuts of some runs on the axis column, where all later operators find them."""
+        return df.withMetadata(self.axis, {_CUTS: json.dumps({run_id: run._asdict() for run_id, run in cuts.items()})})
 
     def slice_number(self, df: DataFrame) -> Column:
-        return F.expr(f"greatest(`{self.axis}` div {self.slice_width(df)}, 0)")
+        """A number that never falls along a sequence."""
+        width = self.width or micros(float(df.sparkSession.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS))))
+        number = F.expr(f"greatest(`{self.axis}` div {width}, 0)")
+        noted = df.schema[self.axis].metadata.get(_CUTS)
+        if not noted or "run_id" not in self.keys:
+            return number
+        cuts = F.from_json(F.lit(noted), _CUTS_BY_RUN)[F.col("run_id").cast("string")]
+        is_cut = F.expr(f"run_id IN ({', '.join(json.loads(noted))})")
+        return number + F.when(is_cut, self._cuts_passed(cuts)).otherwise(0)
+
+    def _cuts_passed(self, cuts: Column) -> Column:
+        axis = F.col(self.axis)
+        start, end = (_within(cuts[name], -_FARTHEST, _FARTHEST) for name in ("start", "end"))
+        width = F.greatest(cuts["width"], F.lit(self.least_width))
+        passed = F.call_function("div", _within(axis, start, end) - start, width)
+        passed += F.size(F.filter(cuts["stuck"], lambda instant: instant < axis)).cast("bigint") * (_RANKS * _BLOCKS)
+        if self.ties[-1:] != ("seq",) or len(self.ties) > 2:
+            return passed
+        rank = F.col(self.ties[0]).cast("bigint") + 3 if len(self.ties) == 2 else F.lit(1)
+        block = _within(F.call_function("div", F.col("seq"), cuts["block"]), -_BLOCKS // 2, _BLOCKS // 2 - 1)
+        return passed + F.when(F.array_contains(cuts["stuck"], axis), rank * _BLOCKS + block).otherwise(0)
 
     def gathered(self, df: DataFrame) -> DataFrame:
         """Bring each slice into one partition.
@@ -85,6 +119,11 @@ class Order:
 RUN_ORDER = Order()
 
 
+def _within(value: Column, low: Column | int, high: Column | int) -> Column:
+    """The value held within limits. Null, which sorts first, gives the lower one."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def is_first_copy(order: Order = RUN_ORDER) -> Column:
     """On sliced rows: false for every further copy of a record. Copies are neighbours in the order."""
     window = order.within_slice()

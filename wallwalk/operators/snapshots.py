@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallwalk.functions.clock import micros
 from wallwalk.functions.geometry import POSE, pose_or_origin
 from wallwalk.functions.numeric import nan_to_null
-from wallwalk.functions.records import is_kind, is_right_bump
+from wallwalk.functions.records import channel, is_kind, is_right_bump
 from wallwalk.operators.asof import asof_join, tick_grid
-from wallwalk.operators.cleaning import limit_run_duration
 from wallwalk.operators.detection import right_ir
 from wallwalk.operators.running import latest, running_count, running_max, with_running
 from wallwalk.operators.slices import Order
+from wallwalk.session import materialize
 from wallwalk.settings import Collector
 
 # At one instant, a tick comes after the records and the doors, and so sees them.
@@ -19,16 +18,14 @@ _RECORD, _DOOR, _TICK = range(3)
 _TIMELINE = Order(ties=("source", "seq"))
 
 
-def snapshot_records(
-    readings: DataFrame, doors: DataFrame, tick_s: float = Collector.tick_s, limit_s: float | None = None
-) -> DataFrame:
-    """Telemetry from raw records: the counters, wall distance and pose at every tick, changed or not.
+def collector_records(readings: DataFrame) -> DataFrame:
+    """Just what the collector uses of each record, read once for all its outputs. Only two channels keep values."""
+    sensors = F.when(is_kind("ir"), F.array(F.lit(None), F.lit(None), channel("front"), channel("right")))
+    return materialize(readings.select("run_id", "seq", "t_us", "kind", sensors.alias("sensors"), "pose", "right_on"))
 
-    With ``limit_s``, only the records before it count. If that is within one slice, nothing needs to be carried.
-    """
-    if limit_s is not None:
-        readings = limit_run_duration(readings, limit_s)
-    in_one_slice = limit_s is not None and micros(limit_s) <= _TIMELINE.slice_width(readings)
+
+def snapshot_records(readings: DataFrame, doors: DataFrame, tick_s: float = Collector.tick_s) -> DataFrame:
+    """Telemetry from raw records: the counters, wall distance and pose at every tick, changed or not."""
     records = readings.where(is_kind("ir", "pose", "bump")).select(
         "run_id",
         "seq",
@@ -51,7 +48,6 @@ def snapshot_records(
         },
         _TIMELINE,
         drop_repeats=True,
-        outline=timeline.limit(0) if in_one_slice else None,
     )
     return state.where(F.col("source") == _TICK).select(
         "run_id",

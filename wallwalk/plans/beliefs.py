@@ -5,41 +5,65 @@ from pyspark.sql import functions as F
 
 from wallwalk.functions.classes import WALL_SHARES
 from wallwalk.functions.geometry import POSE
-from wallwalk.models import evaluation, motion
+from wallwalk.models import evaluation, motion, tuned_beliefs
 from wallwalk.models.cpts import fit_network
 from wallwalk.models.inference import BELIEF_COLUMNS, with_belief, with_wall_distribution
+from wallwalk.models.tuned import current_cells
 from wallwalk.models.wall_filter import filter_wall_distance
-from wallwalk.operators.features import extract_evidence, extract_features
+from wallwalk.operators.features import extract_evidence_and_features, extract_features
 from wallwalk.plans.learning import telemetry_features
 from wallwalk.reports.corridors import belief_grid
-from wallwalk.session import fresh_folder
-from wallwalk.sources.model_files import write_model
+from wallwalk.session import fresh_folder, materialize, run_together
+from wallwalk.sources.model_files import read_sensor_tables, write_model, write_sensor_tables
 from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import new_version, stored_as_csv
 
 
 def belief_map_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Give every telemetry row its probability of a door. Writes ``model`` and the CSV ``belief_map``."""
-    telemetry = read_records(spark, data_dir, "telemetry")
+    evidence, features = extract_evidence_and_features(read_records(spark, data_dir, "telemetry"))
     with new_version(spark, out or fresh_folder(spark, "belief-map")) as version:
-        model = write_model(fit_network(extract_features(telemetry)), version.folder)
-        beliefs = with_belief(extract_evidence(telemetry), model).select(*BELIEF_COLUMNS)
-        return stored_as_csv(beliefs, f"{version.folder}/belief_map")
+        model = write_model(fit_network(features), version.folder)
+        return stored_as_csv(with_belief(evidence, model).select(*BELIEF_COLUMNS), f"{version.folder}/belief_map")
+
+
+def belief_from_tuned_cpts(
+    spark: SparkSession, data_dir: str, out: str | None = None, tables: str | None = None
+) -> DataFrame:
+    """Give every telemetry row its door belief under its robot's hand-tuned tables, beside the fleet's belief.
+
+    What is not tuned, or not usably, stays as learned. ``tables`` may name a folder of exported and adjusted CSV
+    tables to use in place of the edits; without a ``robot_id`` column they hold for all runs. Writes the fleet's
+    ``model`` and, as CSV, the two tuned tables, ``unusable_rows`` and the ``belief_map``.
+    """
+    evidence, features = extract_evidence_and_features(read_records(spark, data_dir, "telemetry"))
+    cells = read_sensor_tables(spark, tables) if tables else current_cells(read_table(spark, data_dir, "cpt_edits"))
+    judged = materialize(tuned_beliefs.judge_rows(cells))
+    with new_version(spark, out or fresh_folder(spark, "tuned-beliefs")) as version:
+        folder = version.folder
+        model, *_ = run_together(
+            spark,
+            lambda: write_model(fit_network(features), folder),
+            lambda: write_sensor_tables(tuned_beliefs.usable_rows(judged), folder),
+            lambda: tuned_beliefs.unusable_rows(judged).write.csv(f"{folder}/unusable_rows", header=True),
+        )
+        loaded = materialize(tuned_beliefs.usable_rows(tuned_beliefs.judge_rows(read_sensor_tables(spark, folder))))
+        beliefs = tuned_beliefs.with_tuned_belief(evidence, read_table(spark, data_dir, "runs"), model, loaded)
+        return stored_as_csv(beliefs, f"{folder}/belief_map")
 
 
 def corridor_belief_grid(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Combine the door beliefs of all runs into a floor map of each corridor. Writes the CSV ``belief_grid``."""
-    telemetry = read_records(spark, data_dir, "telemetry")
-    beliefs = with_belief(extract_evidence(telemetry, keep=POSE), fit_network(extract_features(telemetry)))
+    evidence, features = extract_evidence_and_features(read_records(spark, data_dir, "telemetry"), keep=POSE)
+    beliefs = with_belief(evidence, fit_network(features))
     with new_version(spark, out or fresh_folder(spark, "belief-grid")) as version:
         return stored_as_csv(belief_grid(beliefs, read_table(spark, data_dir, "runs")), f"{version.folder}/belief_grid")
 
 
 def wall_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row with a valid IR reading its wall distance as a distribution over the four classes."""
-    telemetry = read_records(spark, data_dir, "telemetry")
-    evidence = extract_evidence(telemetry).where(F.isnotnull("ir_cat"))
-    scored = with_wall_distribution(evidence, fit_network(extract_features(telemetry)))
+    evidence, features = extract_evidence_and_features(read_records(spark, data_dir, "telemetry"))
+    scored = with_wall_distribution(evidence.where(F.isnotnull("ir_cat")), fit_network(features))
     return scored.select("run_id", "seq", "ir_cat", "door", *WALL_SHARES)
 
 
@@ -48,13 +72,18 @@ def wall_belief_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_wall_distance(read_records(spark, data_dir, "telemetry"))
 
 
-def belief_from_motion_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each list of range readings a door belief and a wall distribution, in view of angle and speed."""
+def belief_from_motion_config(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Give each list of range readings a door belief and a wall distribution, in view of angle and speed.
+
+    Writes ``model`` and the CSV ``belief_map``.
+    """
     runs = read_table(spark, data_dir, "runs")
-    model = motion.fit_motion_network(read_records(spark, data_dir, "telemetry"), runs)
+    network = motion.fit_motion_network(read_records(spark, data_dir, "telemetry"), runs)
     readings = motion.motion_of_readings(read_records(spark, data_dir, "readings"), runs)
-    scored = motion.with_motion_belief(readings, model)
-    return scored.select("run_id", "seq", "t_us", "x", "y", "angle", "speed", "ir_cat", "belief", *WALL_SHARES)
+    with new_version(spark, out or fresh_folder(spark, "motion-beliefs")) as version:
+        scored = motion.with_motion_belief(readings, write_model(network, version.folder))
+        beliefs = scored.select("run_id", "seq", "t_us", "x", "y", "angle", "speed", "ir_cat", "belief", *WALL_SHARES)
+        return stored_as_csv(beliefs, f"{version.folder}/belief_map")
 
 
 def belief_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,13 @@ from wallwalk import plans
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of this package that takes a session and a data folder, by name."""
+    """Every job of this package, by name."""
     found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
-    modules = (importlib.import_module(module.name) for module in found)
+    return jobs_in(*(importlib.import_module(module.name) for module in found))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' public functions that take a session and a data folder, by name."""
     return {
         name: function
         for module in modules

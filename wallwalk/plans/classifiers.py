@@ -23,8 +23,9 @@ def door_classifier(spark: SparkSession, data_dir: str, out: str | None = None)
     )
     examples = materialize(door_model.count_examples(labelled))
     with new_version(spark, out or fresh_folder(spark, "door-classifier")) as version:
-        door_model.train_door_model(examples).save(f"{version.folder}/model")
-        model = LogisticRegressionModel.load(f"{version.folder}/model")
+        if model := door_model.train_door_model(examples):
+            model.save(f"{version.folder}/model")
+            model = LogisticRegressionModel.load(f"{version.folder}/model")
         scored_levels = materialize(door_model.score_levels(examples, model))
         report = door_model.held_out_auc(door_model.with_door_probability(examples, scored_levels), fixed_scores)
         report.write.csv(f"{version.folder}/test_auc", header=True)
@@ -44,9 +45,14 @@ def surface_classifier(spark: SparkSession, data_dir: str, out: str | None = Non
     return predictions
 
 
-def learn_hidden_corridor_states(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Label each IR reading and collision as wall, doorway or obstacle, without marks. Writes the ``model``."""
+def learn_hidden_corridor_states(
+    spark: SparkSession, data_dir: str, out: str | None = None, max_iterations: int = 50
+) -> DataFrame:
+    """Label each IR reading and collision as wall, doorway or obstacle, without marks.
+
+    Writes the ``model``, which also says after how many iterations the fit stopped and whether it had converged.
+    """
     observations = hidden_states.observe(read_records(spark, data_dir, "readings"))
-    chain = hidden_states.fit_chain(observations)
-    publish(hidden_states.chain_table(spark, chain), out or fresh_folder(spark, "hidden-states"), "model")
-    return hidden_states.label_states(observations, chain)
+    fit = hidden_states.fit_chain(observations, max_iterations)
+    publish(hidden_states.fit_table(spark, fit), out or fresh_folder(spark, "hidden-states"), "model")
+    return hidden_states.label_states(observations, fit.chain)

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from wallwalk.operators import signals
 from wallwalk.operators.cleaning import limit_run_duration
 from wallwalk.operators.detection import find_ir_doors
-from wallwalk.operators.snapshots import resample, snapshot_records
+from wallwalk.operators.snapshots import collector_records, resample, snapshot_records
 from wallwalk.plans.learning import learn_and_export
 from wallwalk.reports.detectors import closing_totals
 from wallwalk.session import fresh_folder, materialize, run_together
 from wallwalk.settings import Collector, Detector
+from wallwalk.sources import files
 from wallwalk.sources.model_files import load_model
 from wallwalk.sources.run_logs import read_run_logs, write_run_logs
-from wallwalk.sources.tables import read_records, read_table
+from wallwalk.sources.tables import read_records, read_table, table_path
 from wallwalk.sources.versions import current_version, new_version, stored
 
 
@@ -28,24 +29,27 @@ def collect_telemetry(
 
     Writes ``telemetry``, the CSV ``logs``, ``front_samples`` and each run's closing ``totals``.
     """
-    readings = limit_run_duration(read_records(spark, data_dir, "readings"), collector.run_limit_s)
+    readings = read_records(spark, data_dir, "readings")
     with new_version(spark, out or fresh_folder(spark, "collected")) as version:
-        folder = version.folder
-
-        def log_runs(doors: DataFrame) -> DataFrame:
-            snapshots = snapshot_records(readings, doors, collector.tick_s, collector.run_limit_s)
-            telemetry = stored(snapshots, f"{folder}/telemetry")
-            write_run_logs(telemetry, f"{folder}/logs")
-            return telemetry
-
-        doors, _ = run_together(
-            spark,
-            lambda: materialize(find_ir_doors(readings, detector)),
-            lambda: signals.sample_front(readings, collector.front_every_s).write.parquet(f"{folder}/front_samples"),
-        )
-        telemetry, _ = run_together(
-            spark, lambda: log_runs(doors), lambda: closing_totals(readings, doors).write.parquet(f"{folder}/totals")
-        )
+        return _collect(readings, version.folder, collector, detector)
+
+
+def _collect(readings: DataFrame, folder: str, collector: Collector, detector: Detector) -> DataFrame:
+    spark, readings = readings.sparkSession, collector_records(limit_run_duration(readings, collector.run_limit_s))
+
+    def log_runs(doors: DataFrame) -> DataFrame:
+        telemetry = stored(snapshot_records(readings, doors, collector.tick_s), f"{folder}/telemetry")
+        write_run_logs(telemetry, f"{folder}/logs")
+        return telemetry
+
+    doors, _ = run_together(
+        spark,
+        lambda: materialize(find_ir_doors(readings, detector)),
+        lambda: signals.sample_front(readings, collector.front_every_s).write.parquet(f"{folder}/front_samples"),
+    )
+    telemetry, _ = run_together(
+        spark, lambda: log_runs(doors), lambda: closing_totals(readings, doors).write.parquet(f"{folder}/totals")
+    )
     return telemetry
 
 
@@ -58,13 +62,16 @@ def collect_and_learn_cpts(
 ) -> DataFrame:
     """Collect CSV logs under ``collected``, then learn the tables from those logs under ``learned``.
 
-    Run again with the same ``out``, it skips a finished stage and redoes an unfinished one.
+    Run again with the same ``out``, it skips a finished stage. It redoes one that is unfinished, or whose input or
+    settings have changed.
     """
     out = out or fresh_folder(spark, "workflow")
     collected, learned = f"{out}/collected", f"{out}/learned"
-    if not current_version(spark, collected):
-        collect_telemetry(spark, data_dir, collected, collector, detector)
+    source = files.fingerprint(spark, [table_path(data_dir, "readings")], collector, detector)
     logs, model = current_version(spark, collected), current_version(spark, learned)
+    if not logs or logs.label != source:
+        with new_version(spark, collected, source) as logs:
+            _collect(read_records(spark, data_dir, "readings"), logs.folder, collector, detector)
     source = f"logs-{logs.number}"
     if not model or model.label != source:
         telemetry = read_run_logs(spark, f"{logs.folder}/logs").withColumn("seq", F.col("t_us"))

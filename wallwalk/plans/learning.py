@@ -18,7 +18,7 @@ from wallwalk.plans.batches import calendar_months
 from wallwalk.reports.corridors import door_priors
 from wallwalk.session import fresh_folder, materialize, run_together
 from wallwalk.settings import Collector
-from wallwalk.sources.logs import inspect_logs, newest_uploads, parse_logs, read_log_files, refused_files
+from wallwalk.sources import logs
 from wallwalk.sources.model_files import write_cpt_tables, write_model, write_models
 from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import new_version
@@ -59,16 +59,16 @@ def learn_cpts_from_logs(spark: SparkSession, data_dir: str, out: str | None = N
     ``data_dir`` may also be a folder of CSV logs. Writes the three CSV tables, ``model``, ``exclusions`` and
     ``refused_files``.
     """
-    log_files = read_log_files(spark, data_dir)
-    verdicts = materialize(inspect_logs(log_files).select("file_id", "run_id", "file_name", "uploaded_at", "verdict"))
-    rows = parse_logs(inspect_logs(log_files.join(newest_uploads(verdicts), "file_id", "left_semi")))
+    inspected = logs.inspect_logs(logs.read_log_files(spark, data_dir))
+    verdicts = materialize(logs.file_verdicts(inspected))
+    rows = logs.parse_current_logs(inspected, logs.newest_uploads(verdicts))
     # A log counts in line order and its times may be missing, so the line number stands in for the clock.
     in_line_order = rows.select("run_id", "seq", (F.col("seq") * micros(Collector.tick_s)).alias("t_us"), *MEASUREMENTS)
     with new_version(spark, out or fresh_folder(spark, "tables")) as version:
         model, _ = run_together(
             spark,
             lambda: learn_and_export(materialize(in_line_order), version.folder),
-            lambda: refused_files(verdicts).write.csv(f"{version.folder}/refused_files", header=True),
+            lambda: logs.refused_files(verdicts).write.csv(f"{version.folder}/refused_files", header=True),
         )
     return cpts.rounded(model)
 

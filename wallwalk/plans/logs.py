@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wallwalk.plans.batches import equal_periods
 from wallwalk.session import fresh_folder, run_together
 from wallwalk.sources import console
-from wallwalk.sources.logs import inspect_logs, parse_annotated_logs, parse_logs, read_log_files, refused_files
+from wallwalk.sources.logs import (
+    file_verdicts,
+    inspect_logs,
+    parse_annotated_logs,
+    parse_logs,
+    read_log_files,
+    refused_files,
+)
 from wallwalk.sources.run_logs import read_run_log_lines, write_run_logs
 from wallwalk.sources.tables import read_records
 from wallwalk.sources.versions import new_version, publish, stored
@@ -14,8 +21,8 @@ from wallwalk.stores.uploads import UploadStore
 
 def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each uploaded log whether its columns can be taken by name, by position, or not at all."""
-    inspected = inspect_logs(read_log_files(spark, data_dir))
-    return inspected.select("file_id", "run_id", "verdict", "n_columns", "n_records")
+    verdicts = file_verdicts(inspect_logs(read_log_files(spark, data_dir)))
+    return verdicts.select("file_id", "run_id", "verdict", "n_columns", "n_records")
 
 
 def ingest_log_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -74,6 +81,12 @@ def console_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return console.extract_status(console.read_console_lines(spark, data_dir))
 
 
+def console_event_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Recover the printed front distances, bumps and doors, placed in time between records. Writes ``events``."""
+    events = console.extract_events(console.read_console_lines(spark, data_dir))
+    return publish(events, out or fresh_folder(spark, "console-events"), "events")
+
+
 def console_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the totals that each run printed at its end against its last printed record."""
     return console.reconcile_totals(console.read_console_lines(spark, data_dir))

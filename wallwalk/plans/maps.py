@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallwalk.models.alignment import align_positions, door_frame_sightings, fit_corrections
+from wallwalk.models import alignment
 from wallwalk.models.landmarks import find_landmarks
-from wallwalk.operators.detection import find_ir_doors
+from wallwalk.operators.detection import find_collision_doors, find_ir_doors
 from wallwalk.operators.odometry import locate, with_spacing
 from wallwalk.reports import corridors
 from wallwalk.session import fresh_folder, materialize
+from wallwalk.settings import Mission
 from wallwalk.sources.tables import read_records, read_table
 from wallwalk.sources.versions import publish
 
@@ -40,9 +41,22 @@ def corridor_coverage_approx(spark: SparkSession, data_dir: str, out: str | None
 
 
 def align_run_trajectories(
-    spark: SparkSession, data_dir: str, out: str | None = None, iterations: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    door_gap_s: float = 5.0,
+    min_runs: int = alignment.MIN_RUNS,
+    tolerance_mm: float = alignment.TOLERANCE_MM,
+    max_iterations: int = alignment.MAX_ITERATIONS,
 ) -> DataFrame:
-    """Correct odometry drift by aligning a corridor's runs on the doors they share. Writes ``corrections``."""
+    """Correct odometry drift by aligning a corridor's runs on the doors they share.
+
+    Doors are counted from collisions more than ``door_gap_s`` apart. Writes ``corrections``, with each run's residual
+    before and after and whether the fit converged.
+    """
     readings, runs = read_records(spark, data_dir, "readings"), read_table(spark, data_dir, "runs")
-    corrections = fit_corrections(door_frame_sightings(readings, runs), iterations)
-    return align_positions(readings, runs, publish(corrections, out or fresh_folder(spark, "alignment"), "corrections"))
+    doors = materialize(find_collision_doors(readings, Mission(door_gap_s=door_gap_s)))
+    sightings = alignment.door_sightings(doors, readings, runs, min_runs)
+    corrections = alignment.fit_corrections(sightings, tolerance_mm, max_iterations)
+    corrections = publish(corrections, out or fresh_folder(spark, "alignment"), "corrections")
+    return alignment.align_positions(readings, runs, corrections)

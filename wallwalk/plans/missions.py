@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallwalk.operators.activity import find_inactive_intervals, mark_inactive
-from wallwalk.operators.control import audit_proportional, find_control_ticks, trace_control
+from wallwalk.models.calibration import fit_least_squares, given_lines
+from wallwalk.operators.activity import find_inactive_intervals, mark_inactive, mission_events
+from wallwalk.operators.control import audit_proportional, find_control_ticks, trace_columns, trace_control
 from wallwalk.operators.legs import segment_legs
 from wallwalk.reports.missions import control_quality, odometry, outcomes_by_corridor
+from wallwalk.reports.recalibration import impact_by_leg, replay_control
 from wallwalk.session import fresh_folder, materialize
 from wallwalk.settings import Mission, PidControl, ProportionalControl
 from wallwalk.sources.tables import read_records, read_table
@@ -30,7 +32,8 @@ def inactive_intervals(spark: SparkSession, data_dir: str, mission: Mission = Mi
 def control_ticks(spark: SparkSession, data_dir: str, mission: Mission = Mission()) -> DataFrame:
     """Average the active wall-side readings of each leg in pairs, as the controller does."""
     readings = read_records(spark, data_dir, "readings")
-    return find_control_ticks(readings, materialize(segment_legs(readings, mission)), mission)
+    events = mission_events(readings)
+    return find_control_ticks(readings, materialize(segment_legs(events, mission)), mission, events)
 
 
 def two_leg_control_trace(
@@ -42,9 +45,38 @@ def two_leg_control_trace(
 ) -> DataFrame:
     """Derive each control tick's distance, PID correction, wheel speeds and doors. Writes ``legs`` and ``trace``."""
     readings = read_records(spark, data_dir, "readings")
+    events = mission_events(readings)
     with new_version(spark, out or fresh_folder(spark, "control-trace")) as version:
-        legs = stored(segment_legs(readings, mission), f"{version.folder}/legs")
-        return stored(trace_control(readings, legs, mission, control), f"{version.folder}/trace")
+        legs = stored(segment_legs(events, mission), f"{version.folder}/legs")
+        return stored(trace_control(readings, legs, mission, control, events), f"{version.folder}/trace")
+
+
+def recalibration_impact(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    calibrations: str | None = None,
+    mission: Mission = Mission(),
+    control: PidControl = PidControl(),
+) -> DataFrame:
+    """Replay each leg's control with its robot's fitted IR line, and report how distance and steering change.
+
+    ``calibrations`` may name a Parquet table of ``robot_id``, ``cal_a`` and ``cal_b`` to use in place of a fit.
+    Writes ``calibrations`` and the replayed ``trace``.
+    """
+    if calibrations:
+        lines = given_lines(spark.read.parquet(calibrations))
+    else:
+        lines = fit_least_squares(*(read_table(spark, data_dir, name) for name in ("calibration_samples", "robots")))
+    readings = read_records(spark, data_dir, "readings")
+    events = mission_events(readings)
+    legs = materialize(segment_legs(events, mission))
+    original = trace_control(readings, legs, mission, control, events, keep=["seq", "ir"])
+    with new_version(spark, out or fresh_folder(spark, "recalibration")) as version:
+        lines = stored(lines, f"{version.folder}/calibrations")
+        replayed = materialize(replay_control(original, read_table(spark, data_dir, "runs"), lines, control))
+        replayed.select(trace_columns()).write.parquet(f"{version.folder}/trace")
+    return impact_by_leg(replayed)
 
 
 def control_quality_by_leg(

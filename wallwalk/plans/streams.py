@@ -1,7 +1,7 @@
 """The live jobs.
 
 With ``feed``, a job processes the files that have landed in that folder since it last ran with the same ``out``,
-and returns its result so far. Without one, it replays the recorded table to its end.
+and returns its result so far. Without one, it replays the recorded table to its end, in a version folder under ``out``.
 """
 
 from collections.abc import Callable
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wallwalk.operators.odometry import DOOR_PASSED_MM
 from wallwalk.plans.learning import learn_cpts
 from wallwalk.session import fresh_folder, task_count
-from wallwalk.settings import Collector, Detector, Mission, PidControl
+from wallwalk.settings import Collector, Detector, Intake, Mission, PidControl
+from wallwalk.sources import files
 from wallwalk.sources.model_files import load_model
-from wallwalk.sources.tables import read_table
+from wallwalk.sources.tables import read_table, table_path
 from wallwalk.sources.versions import current_version
 from wallwalk.streaming import doors, ingest, learning, missions, windows
 from wallwalk.streaming.feed import Feed
@@ -26,39 +27,53 @@ def _run(
     data_dir: str,
     out: str | None,
     feed: str | None,
+    intake: Intake,
     table: str,
     job: Callable[..., LiveJob],
     *settings: object,
 ) -> DataFrame:
     out = out or fresh_folder(spark, job.__name__)
-    source = Feed(spark, feed, table) if feed else recorded_feed(spark, data_dir, table, f"{out}/feed")
+    if feed:
+        source = Feed(spark, feed, table, intake)
+    else:
+        inputs = [table_path(data_dir, table)]
+        inputs += [path for given in settings if isinstance(given, DataFrame) for path in given.inputFiles()]
+        fingerprint = files.fingerprint(spark, inputs, job.__name__, intake, settings)
+        source, out = recorded_feed(spark, data_dir, table, out, intake, fingerprint)
     return job(source, out, *settings).catch_up(partitions=task_count(spark))
 
 
 def stream_ingest_readings(
-    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Land every raw record once, quarantine those without a usable payload, and count both by day."""
-    return _run(spark, data_dir, out, feed, "readings", ingest.live_records)
+    return _run(spark, data_dir, out, feed, intake, "readings", ingest.live_records)
 
 
-def stream_run_status(spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None) -> DataFrame:
+def stream_run_status(
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
     """Keep a live table of every run's latest counters and wall distance."""
-    return _run(spark, data_dir, out, feed, "telemetry", ingest.live_status)
+    return _run(spark, data_dir, out, feed, intake, "telemetry", ingest.live_status)
 
 
 def stream_log_uploads(
-    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Validate logs as they are uploaded, keep the telemetry table current, and return the ledger of files."""
-    return _run(spark, data_dir, out, feed, "log_files", ingest.live_uploads)
+    return _run(spark, data_dir, out, feed, intake, "log_files", ingest.live_uploads)
 
 
 def stream_detect_doors(
-    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, detector: Detector = Detector()
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    feed: str | None = None,
+    detector: Detector = Detector(),
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Detect doors live from IR jumps, for records that arrive out of order."""
-    return _run(spark, data_dir, out, feed, "readings", doors.live_ir_doors, detector)
+    return _run(spark, data_dir, out, feed, intake, "readings", doors.live_ir_doors, detector)
 
 
 def stream_collect_telemetry(
@@ -68,16 +83,22 @@ def stream_collect_telemetry(
     feed: str | None = None,
     collector: Collector = Collector(),
     detector: Detector = Detector(),
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Run the collector live, logging each run's state every half second."""
-    return _run(spark, data_dir, out, feed, "readings", doors.live_collector, collector, detector)
+    return _run(spark, data_dir, out, feed, intake, "readings", doors.live_collector, collector, detector)
 
 
 def stream_collision_doors(
-    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, mission: Mission = Mission()
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    feed: str | None = None,
+    mission: Mission = Mission(),
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Count doors from collisions live, and say where the robot was at each."""
-    return _run(spark, data_dir, out, feed, "readings", doors.live_collision_doors, mission)
+    return _run(spark, data_dir, out, feed, intake, "readings", doors.live_collision_doors, mission)
 
 
 def stream_front_samples(
@@ -86,9 +107,10 @@ def stream_front_samples(
     out: str | None = None,
     feed: str | None = None,
     collector: Collector = Collector(),
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Report each run's front distance live, at most once in five seconds."""
-    return _run(spark, data_dir, out, feed, "readings", doors.live_front_samples, collector)
+    return _run(spark, data_dir, out, feed, intake, "readings", doors.live_front_samples, collector)
 
 
 def stream_door_passed_ago(
@@ -97,31 +119,42 @@ def stream_door_passed_ago(
     out: str | None = None,
     feed: str | None = None,
     offset_mm: float = DOOR_PASSED_MM,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Signal live that a robot passed a door 10 cm ago."""
-    return _run(spark, data_dir, out, feed, "telemetry", doors.live_doors_passed, offset_mm)
+    return _run(spark, data_dir, out, feed, intake, "telemetry", doors.live_doors_passed, offset_mm)
 
 
 def stream_collision_bursts(
-    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, mission: Mission = Mission()
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    feed: str | None = None,
+    mission: Mission = Mission(),
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Report each burst of collisions once eight quiet seconds have closed it."""
-    return _run(spark, data_dir, out, feed, "readings", windows.live_bursts, mission)
+    return _run(spark, data_dir, out, feed, intake, "readings", windows.live_bursts, mission)
 
 
 def stream_corridor_activity(
-    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
     """Monitor collisions and IR levels per corridor over sliding ten-minute periods."""
     runs = read_table(spark, data_dir, "runs")
-    return _run(spark, data_dir, out, feed, "readings", windows.live_corridor_activity, runs)
+    return _run(spark, data_dir, out, feed, intake, "readings", windows.live_corridor_activity, runs)
 
 
 def stream_run_legs(
-    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, mission: Mission = Mission()
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    feed: str | None = None,
+    mission: Mission = Mission(),
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Track live which leg each run is on, and whether it has completed or overrun."""
-    return _run(spark, data_dir, out, feed, "readings", missions.live_legs, mission)
+    return _run(spark, data_dir, out, feed, intake, "readings", missions.live_legs, mission)
 
 
 def stream_two_leg_control(
@@ -131,20 +164,25 @@ def stream_two_leg_control(
     feed: str | None = None,
     mission: Mission = Mission(),
     control: PidControl = PidControl(),
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Derive the PID control trace live, through pauses, collisions and the change of side."""
-    return _run(spark, data_dir, out, feed, "readings", missions.live_control_trace, mission, control)
+    return _run(spark, data_dir, out, feed, intake, "readings", missions.live_control_trace, mission, control)
 
 
-def stream_learn_cpts(spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None) -> DataFrame:
+def stream_learn_cpts(
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
     """Learn the probability tables online, publishing a new model after every batch."""
-    return _run(spark, data_dir, out, feed, "telemetry", learning.live_learner)
+    return _run(spark, data_dir, out, feed, intake, "telemetry", learning.live_learner)
 
 
-def stream_belief(spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None) -> DataFrame:
+def stream_belief(
+    spark: SparkSession, data_dir: str, out: str | None = None, feed: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
     """Score live telemetry with the model saved under ``model``, which is first learned if there is none."""
     out = out or fresh_folder(spark, "live-beliefs")
     model_root = f"{out}/model"
     if not current_version(spark, model_root):
         learn_cpts(spark, data_dir, model_root)
-    return _run(spark, data_dir, out, feed, "telemetry", learning.live_beliefs, load_model(spark, model_root))
+    return _run(spark, data_dir, out, feed, intake, "telemetry", learning.live_beliefs, load_model(spark, model_root))

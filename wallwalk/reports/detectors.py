@@ -2,7 +2,6 @@
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +11,12 @@ from wallwalk.functions.numeric import floor_div
 from wallwalk.functions.records import CHANNELS, healthy_channel, is_kind, is_right_bump
 from wallwalk.models.marks import marked_runs, valid_marks
 from wallwalk.operators.cleaning import count_records, select_once
-from wallwalk.operators.cooldown import debounce
+from wallwalk.operators.cooldown import LEAST_SPACINGS_PER_SLICE, debounce
 from wallwalk.operators.detection import door_evidence, door_score, find_collision_doors, find_ir_doors, is_jump
 from wallwalk.operators.grid import complete_grid, for_each, small_table
 from wallwalk.operators.joins import attach
 from wallwalk.operators.running import running_max, running_min, with_running
-from wallwalk.operators.slices import RUN_ORDER, Order
+from wallwalk.operators.slices import Order
 from wallwalk.session import materialize, run_together
 from wallwalk.settings import Detector
 
@@ -130,12 +129,12 @@ def sweep_settings(
 
     evidence = door_evidence(readings).where(passes(min(jump_thresholds), min(min_scores)))
     candidates = (
-        materialize(evidence.select("run_id", "t_us", "rise", "b1", "b2"))
+        materialize(evidence.select("run_id", "seq", "t_us", "rise", "b1", "b2"))
         .select("*", for_each(settings, schema))
         .where(passes(F.col("jump_threshold"), F.col("min_score")))
-        .select("run_id", "setting", "t_us", "spacing_us")
+        .select("run_id", "setting", "seq", "t_us", "spacing_us")
     )
-    order = replace(RUN_ORDER, keys=("run_id", "setting"), ties=())
+    order = Order(keys=("run_id", "setting"), least_width=LEAST_SPACINGS_PER_SLICE * micros(max(cooldowns_s)))
     doors = (
         debounce(candidates, F.col("spacing_us"), "door_no", order)
         .groupBy("setting")

@@ -12,8 +12,11 @@ from wallwalk.functions.clock import MAX_DELAY_S, delay_us, micros
 from wallwalk.functions.records import CHANNELS, healthy_channel, is_kind
 from wallwalk.operators.cleaning import select_once
 from wallwalk.operators.features import counter_increment
+from wallwalk.operators.joins import attach
+from wallwalk.operators.median import exact_median
 from wallwalk.operators.running import previous, running_min, with_running
 from wallwalk.operators.slices import Order, first_copies, map_slices
+from wallwalk.session import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -31,16 +34,17 @@ def log_health(telemetry: DataFrame) -> DataFrame:
     """For each run, the gaps between its rows, the falls of its counters and the sum of their rises."""
     tracked = ("t_us", "bumps", "doors")
     rows = with_running(telemetry, {f"previous_{name}": previous(F.col(name)) for name in tracked}, drop_repeats=True)
-    gap = F.col("t_us") - F.col("previous_t_us")
-    return rows.groupBy("run_id").agg(
-        # The median counts distinct gaps. They add up to the run's length, so even a year allows only millions.
-        F.median(gap).alias("median_gap_us"),
-        F.max(gap).alias("max_gap_us"),
-        F.count_if(F.col("bumps") < F.col("previous_bumps")).alias("bump_resets"),
-        F.count_if(F.col("doors") < F.col("previous_doors")).alias("door_resets"),
-        F.zeroifnull(F.sum(counter_increment("bumps"))).alias("bumps_gained"),
-        F.zeroifnull(F.sum(counter_increment("doors"))).alias("doors_gained"),
-    )
+    counts = {
+        "bump_resets": F.count_if(F.col("bumps") < F.col("previous_bumps")),
+        "door_resets": F.count_if(F.col("doors") < F.col("previous_doors")),
+        "bumps_gained": F.zeroifnull(F.sum(counter_increment("bumps"))),
+        "doors_gained": F.zeroifnull(F.sum(counter_increment("doors"))),
+    }
+    by_gap = rows.groupBy("run_id", (F.col("t_us") - F.col("previous_t_us")).alias("gap"))
+    gaps = materialize(by_gap.agg(F.count("*").alias("rows"), *(count.alias(name) for name, count in counts.items())))
+    totals = gaps.groupBy("run_id").agg(F.max("gap").alias("max_gap_us"), *(F.sum(name).alias(name) for name in counts))
+    medians = exact_median(gaps, ["run_id"], "gap", "median_gap_us", weight=F.col("rows"))
+    return totals.join(medians, "run_id", "left").select("run_id", "median_gap_us", "max_gap_us", *counts)
 
 
 def delivery(readings: DataFrame, max_delay_s: float = MAX_DELAY_S) -> DataFrame:
@@ -132,7 +136,7 @@ def ir_quantiles(readings: DataFrame, runs: DataFrame) -> DataFrame:
         for side in CHANNELS
     )
     return (
-        values.join(runs.where(F.isnotnull("robot_id")).select("run_id", "robot_id"), "run_id")
+        attach(values, runs.where(F.isnotnull("robot_id")).select("run_id", "robot_id"), "run_id")
         .groupBy("robot_id")
         .agg(F.array(*summaries).alias("channels"))
         .select("robot_id", F.inline("channels"))

@@ -1,8 +1,10 @@
 """Tunable rules shared by the batch and streaming jobs. The defaults are those the robots run with."""
 
+import math
 from dataclasses import dataclass
 
-from wallwalk.functions.clock import micros
+from wallwalk.functions.clock import MAX_DELAY_S, micros
+from wallwalk.functions.records import DEFAULT_CAL_A, DEFAULT_CAL_B
 
 # Door scores: no jump, a jump alone, a jump after any bump, a jump after two quick bumps.
 SCORE_NO_JUMP = 0.1
@@ -80,7 +82,7 @@ class ProportionalControl:
 
 @dataclass(frozen=True)
 class PidControl:
-    """The two-leg mission's wall follower. Distances are cm and speeds are cm/s."""
+    """The two-leg mission's wall follower. Distances are ``(ir - cal_a) / cal_b`` cm and speeds are cm/s."""
 
     target_cm: float = 8.5
     kp: float = 0.4
@@ -91,7 +93,31 @@ class PidControl:
     base_speed: float = 5.0
     min_speed: float = 1.0
     max_speed: float = 15.0
+    cal_a: float = DEFAULT_CAL_A
+    cal_b: float = DEFAULT_CAL_B
 
     def __post_init__(self) -> None:
         if self.step_s <= 0:
             raise ValueError("the controller's step must be positive")
+
+
+@dataclass(frozen=True)
+class Intake:
+    """How a live job takes in its feed.
+
+    - ``batch_mb`` bounds a batch. With 0 it follows the cluster, at 64 MB for each task.
+    - A record is *late* if it was received more than ``max_delay_s`` after it was made. That is a property of the
+      record, so results do not depend on how the stream is cut into batches.
+    - ``disorder_s`` is how far a file may lag behind newer ones, as with several writers. A record that turns up
+      after its turn is *lagging*. Late and lagging records are set aside.
+    - A run is remembered through any silence up to ``forget_after_s``.
+    """
+
+    batch_mb: float = 0.0
+    max_delay_s: float = MAX_DELAY_S
+    disorder_s: float = 0.0
+    forget_after_s: float = math.inf
+
+    def __post_init__(self) -> None:
+        if min(self.batch_mb, self.max_delay_s, self.disorder_s, self.forget_after_s) < 0:
+            raise ValueError("the batch size and the times of a feed must not be negative")

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wallwalk.functions.clock import US_PER_SECOND
 from wallwalk.operators.cleaning import count_records
+from wallwalk.operators.running import latest, upcoming, with_running
+from wallwalk.operators.slices import Order
 from wallwalk.sources import files
 from wallwalk.sources.lines import number_lines, run_of_file, scan_lines, without_byte_order_mark
 from wallwalk.sources.logs import TELEMETRY_FIELDS, typed_telemetry
@@ -19,6 +22,14 @@ _STATUS = (
 )
 _DOOR_TOTAL = rf"\ATotal doors detected: ({_COUNT})\z"
 _BUMP_TOTAL = rf"\AFinal number of bumps detected: ({_COUNT})\z"
+_EVENTS = {
+    "front": rf"\Aahead: {_FIXED}\z",
+    "bump": rf"\Aright bumper hit, {_COUNT} so far\z",
+    "door": rf"\Adoorway {_COUNT} noted\z",
+    "possible_door": rf"\Athat may be doorway {_COUNT}\z",
+}
+
+LINE_ORDER = Order(axis="line_no", ties=(), width=8192)
 
 
 def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +51,10 @@ def _text() -> Column:
     return F.btrim("line", F.lit(" \t\r"))
 
 
+def is_record() -> Column:
+    return _text().rlike(_RECORD).eqNullSafe(True)
+
+
 def _matching_once(console: DataFrame, pattern: str) -> DataFrame:
     return console.select("run_id", "line_no", _text().alias("text")).where(F.col("text").rlike(pattern)).distinct()
 
@@ -53,8 +68,7 @@ def extract_records(console: DataFrame) -> DataFrame:
 
 def count_skipped_lines(console: DataFrame) -> DataFrame:
     """For each run, its number of ``lines`` and how many of them were ``skipped`` as not being records."""
-    is_record = _text().rlike(_RECORD).eqNullSafe(True)
-    return count_records(console, {"lines": F.lit(True), "skipped": ~is_record}, number="line_no")
+    return count_records(console, {"lines": F.lit(True), "skipped": ~is_record()}, number="line_no")
 
 
 def extract_status(console: DataFrame) -> DataFrame:
@@ -72,6 +86,29 @@ def extract_status(console: DataFrame) -> DataFrame:
     )
 
 
+def extract_events(console: DataFrame) -> DataFrame:
+    """The printed front distances, bumps and doors, each with the times of the records before and after it."""
+    text, is_front = F.col("text"), F.col("event") == "front"
+    lines = _matching_once(console, "|".join([_RECORD, *_EVENTS.values()])).select(
+        "run_id",
+        "line_no",
+        F.coalesce(*(F.when(text.rlike(pattern), event) for event, pattern in _EVENTS.items())).alias("event"),
+        F.regexp_extract(text, "-?[0-9][0-9.]*", 0).cast("decimal(14,2)").alias("number"),
+    )
+    t_us = F.when(F.isnull("event"), (F.col("number") * US_PER_SECOND).cast("bigint"))
+    around = {"prev_t_us": latest(t_us), "next_t_us": upcoming(t_us)}
+    timed = with_running(LINE_ORDER.gathered(lines), around, LINE_ORDER)
+    return timed.where(F.isnotnull("event")).select(
+        "run_id",
+        "line_no",
+        "event",
+        F.when(~is_front, F.col("number")).cast("bigint").alias("counter"),
+        F.when(is_front, F.col("number")).cast("double").alias("front"),
+        "prev_t_us",
+        "next_t_us",
+    )
+
+
 def reconcile_totals(console: DataFrame) -> DataFrame:
     """For each run, the last totals that it printed, the counters of its last record, and a verdict."""
 

@@ -1,7 +1,23 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import hashlib
+import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop prints the status of a file or folder.
+_STATUS = re.compile(r"\{path=(.*?); isDirectory=(true|false)(?:; length=(\d+))?.*?; modification_time=(-?\d+)")
+
+
+class File(NamedTuple):
+    path: str
+    length: int
+    modified_ms: int
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -24,13 +40,34 @@ def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    # As one string, a long listing takes one call into the JVM rather than several for each entry.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    names = (path.rpartition("/")[2] for path in listing.split("\n"))
+    names = (path.rpartition("/")[2] for path in _as_text(spark, paths).split("\n"))
     return [name for name in names if name.startswith(prefix)]
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[File]:
+    """All files under ``folder`` whose names match, outside of subfolders that begin with a dot or an underscore."""
+    file_system, location = _locate(spark, f"{folder}/*")
+    entries = _STATUS.findall(_as_text(spark, file_system.globStatus(location)))
+    for path, is_folder, length, modified_ms in entries:
+        if is_folder == "false" and fnmatchcase(path.rpartition("/")[2], pattern):
+            yield File(path, int(length), int(modified_ms))
+    if any(is_folder == "true" for _, is_folder, *_ in entries):
+        yield from find(spark, f"{folder}/[^._]*", pattern)
+
+
+def _as_text(spark: SparkSession, array: JavaObject) -> str:
+    """As one string, a long listing takes one call into the JVM rather than several for each entry."""
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n")
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A name that changes with the settings and with the name, size or time of any file under the paths."""
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    files = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha256(repr((tuple(files), settings)).encode()).hexdigest()[:16]
+
+
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = _locate(spark, path)

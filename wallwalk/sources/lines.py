@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from wallwalk.operators.running import running_sum, with_running
 from wallwalk.operators.slices import Order
 
-_RUN_IN_FILE_NAME = r"(?i)/run[_-]?([0-9]+)\.[a-z]+\z"
+# The run and the part number of a file in an exported log.
+EXPORTED_PART = r"/run_id=(-?[0-9]+)/part-([0-9]+)-[^/]+\z"
+_RUN_IN_FILE_NAME = r"(?i)/[._]?run[_-]?([0-9]+)\.[a-z]+\z"
 
 
 def run_of_file(path: Column) -> Column:
-    """The run of a file named like ``run_12.csv``. Any other file is a run of its own, with a hashed id."""
-    return F.coalesce(F.regexp_extract(path, _RUN_IN_FILE_NAME, 1).try_cast("bigint"), F.xxhash64(path))
+    """The run of an exported file or one named like ``run_12.csv``. Any other is a run of its own, with a hashed id."""
+    named = (F.regexp_extract(path, pattern, 1).try_cast("bigint") for pattern in (EXPORTED_PART, _RUN_IN_FILE_NAME))
+    return F.coalesce(*named, F.xxhash64(path))
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -31,8 +34,7 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, key: str, counted: Column | None = None) -> DataFrame:
-    """Add ``line_no``: the ``counted`` lines so far, by default all, in the order of ``block`` and ``row``."""
-    one = F.lit(1) if counted is None else F.when(counted, 1)
+def number_lines(lines: DataFrame, key: str) -> DataFrame:
+    """Add ``line_no``, from 1 in the order of ``block`` and ``row``."""
     order = Order(keys=(key,), axis="block", ties=("row",), width=1)
-    return with_running(lines, {"line_no": running_sum(one)}, order)
+    return with_running(lines, {"line_no": running_sum(F.lit(1))}, order)

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallwalk.functions.clock import US_PER_SECOND
-from wallwalk.session import task_count
+from wallwalk.operators.joins import attach
 from wallwalk.sources import files
-from wallwalk.sources.lines import run_of_file, without_byte_order_mark
+from wallwalk.sources.lines import without_byte_order_mark
+from wallwalk.sources.log_folders import read_log_folder
 from wallwalk.sources.tables import read_table, table_path
 
 # The eight columns of a log: the names that the learner looks for, and those that the collector writes.
@@ -41,7 +42,6 @@ ANNOTATED_NAMES = (*COLLECTOR_NAMES, "Surface", "Speed")
 
 TELEMETRY_FIELDS = ("t_us", "bumps", "doors", "distance", "ir", "x", "y", "heading")
 
-_BYTES_PER_TASK = 64 * 2**20
 _LINES_PER_CHUNK = 10_000
 
 _NUMBER = r"\A *-?[0-9]{1,12}(\.[0-9]+)? *\z"
@@ -49,29 +49,11 @@ _WHOLE_PART = r"\A *(-?[0-9]{1,12})(\.[0-9]+)? *\z"
 _UP_TO_MICROSECONDS = r"\A *(-?[0-9]{1,12}(?![0-9])(\.[0-9]{1,6})?)[0-9]* *\z"
 
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files under ``folder`` in the shape of the ``log_files`` table.
-
-    A file that has been written anew is a new upload. Spark skips files of zero bytes.
-    """
-    found = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    return found.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        run_of_file(F.col("path")).alias("run_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-
-
 def read_log_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``log_files`` table if the folder ``source`` has one, or else the CSV logs in it."""
-    path = table_path(source, "log_files")
-    if not files.exists(spark, path):
-        return read_log_folder(spark, source)
-    # Splitting a log costs more than moving it, so a table too small to be read by all tasks is spread first.
-    table, tasks = read_table(spark, source, "log_files"), task_count(spark)
-    return table.repartition(tasks, "file_id") if files.size_in_bytes(spark, path) < tasks * _BYTES_PER_TASK else table
+    if files.exists(spark, table_path(source, "log_files")):
+        return read_table(spark, source, "log_files")
+    return read_log_folder(spark, source)
 
 
 def inspect_logs(log_files: DataFrame) -> DataFrame:
@@ -109,6 +91,13 @@ def _commas(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
 
 
+def file_verdicts(inspected: DataFrame) -> DataFrame:
+    """One narrow row per log. A log in several parts is ``unreadable`` if any part is."""
+    return inspected.groupBy("file_id", "run_id", "file_name", "uploaded_at").agg(
+        F.max("verdict").alias("verdict"), F.max("n_columns").alias("n_columns"), F.sum("n_records").alias("n_records")
+    )
+
+
 def is_accepted() -> Column:
     return F.col("verdict").isin("by_name", "by_position")
 
@@ -147,10 +136,11 @@ def _split_records(inspected: DataFrame, *keep: str) -> DataFrame:
     """One row per line, with its ``seq`` and ``fields``. A long file's lines are shared among the tasks."""
     starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(_LINES_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice("records", start, _LINES_PER_CHUNK))
-    seq = F.col("chunk").cast("bigint") * _LINES_PER_CHUNK + F.col("place") + 1
+    before = (F.col("lines_before") if "lines_before" in inspected.columns else F.lit(0)).alias("before")
+    seq = F.col("before") + F.col("chunk").cast("bigint") * _LINES_PER_CHUNK + F.col("place") + 1
     return (
-        inspected.select("file_id", "run_id", *keep, F.posexplode(chunks).alias("chunk", "lines"))
-        .repartition("file_id", "chunk")
+        inspected.select("file_id", "run_id", before, *keep, F.posexplode(chunks).alias("chunk", "lines"))
+        .repartition("file_id", "before", "chunk")
         .select("*", F.posexplode("lines").alias("place", "line"))
         .withColumns({"seq": seq, "fields": F.split("line", ",")})
     )
@@ -166,6 +156,11 @@ def parse_logs(inspected: DataFrame) -> DataFrame:
     return records.select("file_id", "run_id", "seq", *typed_telemetry(texts))
 
 
+def parse_current_logs(inspected: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of the ``current`` files. Parsed rows are joined rather than files, which are far larger."""
+    return attach(parse_logs(inspected), current.select("file_id"), "file_id", "left_semi")
+
+
 def parse_annotated_logs(inspected: DataFrame) -> DataFrame:
     """The rows of the ten-column logs, which also note the surface and the set speed on every line."""
     annotated = inspected.where((F.col("verdict") != "unreadable") & (F.col("header") == F.lit(list(ANNOTATED_NAMES))))

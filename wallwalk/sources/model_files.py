@@ -1,12 +1,21 @@
 """Models on disk: Parquet for other jobs, CSV tables for people."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallwalk.models.cpts import BUMPS_GIVEN_DOOR, DOOR_RATE, WALL_GIVEN_IR_AND_DOOR, present_cpt, rounded
+from wallwalk.models.cpts import (
+    BUMPS_GIVEN_DOOR,
+    DOOR_RATE,
+    PARENT_SEPARATOR,
+    WALL_GIVEN_IR_AND_DOOR,
+    present_cpt,
+    rounded,
+)
 from wallwalk.session import run_together
+from wallwalk.sources import files
+from wallwalk.sources.tables import require_columns
 from wallwalk.sources.versions import read_published, stored
 
 MODEL = "model"
@@ -17,6 +26,7 @@ CSV_TABLES = {
     "cpt_bumps_given_door_detected": (BUMPS_GIVEN_DOOR, BUMPS_GIVEN_DOOR.outcomes),
     "cpt_wall_distance_given_ir_and_door": (WALL_GIVEN_IR_AND_DOOR, WALL_GIVEN_IR_AND_DOOR.outcomes),
 }
+_SENSOR_FILES = {name: table for name, (table, _) in CSV_TABLES.items() if not table.rate}
 
 
 def write_model(model: DataFrame, folder: str) -> DataFrame:
@@ -47,3 +57,40 @@ def write_cpt_tables(model: DataFrame, folder: str) -> None:
         rows.select(*parents, *headings).write.csv(f"{folder}/{name}", header=True)
 
     run_together(model.sparkSession, *(partial(write, name) for name in CSV_TABLES))
+
+
+def write_sensor_tables(rows: DataFrame, folder: str) -> None:
+    """Write many robots' bump and wall tables as unrounded CSV, from rows ``(robot_id, cpt, parents, shares)``."""
+    labels = F.split("parents", f"[{PARENT_SEPARATOR}]")
+    for name, table in _SENSOR_FILES.items():
+        parents = (labels[i].alias(parent.heading) for i, parent in enumerate(table.parents))
+        shares = (F.col("shares")[i].alias(outcome) for i, outcome in enumerate(table.outcomes))
+        in_class_order = F.array_position(F.lit(table.parent_labels), F.col("parents"))
+        ordered = rows.where(F.col("cpt") == table.name).sortWithinPartitions("robot_id", in_class_order)
+        ordered.select("robot_id", *parents, *shares).write.csv(f"{folder}/{name}", header=True)
+
+
+def read_sensor_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported bump and wall tables as cells ``(robot_id, cpt, parents, outcome, weight)``.
+
+    A table is a folder as written, or a file ``NAME.csv``. Columns are taken by heading. Without a ``robot_id``
+    column the robot is null, and a weight that is not a number is null.
+    """
+    cells = []
+    for name, table in _SENSOR_FILES.items():
+        path = f"{folder}/{name}"
+        text = spark.read.csv(path if files.exists(spark, path) else f"{path}.csv", header=True)
+        require_columns(text, [*(parent.heading for parent in table.parents), *table.outcomes])
+        robot_id = F.col("robot_id") if "robot_id" in text.columns else F.lit(None)
+        # A spreadsheet writes the flags back in capitals.
+        parents = (F.initcap(p.heading) if p.sql_type == "boolean" else F.col(p.heading) for p in table.parents)
+        weights = F.array(*(F.col(outcome).try_cast("double") for outcome in table.outcomes))
+        cells.append(
+            text.select(
+                robot_id.cast("bigint").alias("robot_id"),
+                F.lit(table.name).alias("cpt"),
+                F.concat_ws(PARENT_SEPARATOR, *parents).alias("parents"),
+                F.explode(F.map_from_arrays(F.lit(list(table.outcomes)), weights)).alias("outcome", "weight"),
+            )
+        )
+    return reduce(DataFrame.union, cells)

@@ -1,7 +1,7 @@
 """Telemetry as one CSV log per run, in the collector's format.
 
 A run's log is the folder ``run_id=N``. It holds one file, unless the run lasts over a day and several tasks
-share it. Then the files follow each other by their part number, and each starts with the header.
+share it. Then the log is its parts joined in the order of their numbers, and only the first has the header.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +12,13 @@ from wallwalk.functions.geometry import POSE
 from wallwalk.functions.numeric import finite
 from wallwalk.operators.slices import SLICE, Order, is_first_copy
 from wallwalk.session import materialize, overridden, task_count
-from wallwalk.sources.lines import number_lines, scan_lines
-from wallwalk.sources.logs import COLLECTOR_NAMES, conform_schema
+from wallwalk.sources.lines import EXPORTED_PART, number_lines, scan_lines
+from wallwalk.sources.logs import COLLECTOR_NAMES, TELEMETRY_FIELDS, conform_schema
 
 HEADER = ",".join(COLLECTOR_NAMES)
 MISSING = "N/A"
 
 _BY_DAY = Order(width=US_PER_DAY)
-_RUN_AND_PART = r"/run_id=(-?[0-9]+)/part-([0-9]+)-[^/]+\z"
 _MAX_PART_BYTES = 2**40
 
 
@@ -29,31 +28,35 @@ def _two_decimals(value: Column) -> Column:
 
 
 def log_fields() -> list[Column]:
-    """A telemetry row as the collector prints it, under the collector's headings."""
+    """The eight fields of a telemetry row as the collector prints them."""
     seconds = F.col("t_us").cast("decimal(19,0)") / US_PER_SECOND
-    fields = [
+    return [
         _two_decimals(seconds),
-        F.col("bumps"),
-        F.col("doors"),
+        F.col("bumps").cast("string"),
+        F.col("doors").cast("string"),
         *(F.when(finite(name), _two_decimals(F.col(name))).otherwise(MISSING) for name in ("distance", "ir")),
         *(F.when(finite(*POSE), _two_decimals(F.col(name))).otherwise("0.00") for name in POSE),
     ]
-    return [field.alias(heading) for field, heading in zip(fields, COLLECTOR_NAMES, strict=True)]
 
 
 def write_run_logs(telemetry: DataFrame, folder: str) -> None:
     """Write each run's rows once, in run order. Without ``seq``, a run must have one row per ``t_us``."""
     spark = telemetry.sparkSession
     rows = telemetry if "seq" in telemetry.columns else telemetry.withColumn("seq", F.col("t_us"))
+    rows = rows.select("run_id", _BY_DAY.slice_number(rows).alias(SLICE), "seq", *TELEMETRY_FIELDS)
+    # A header has no time, which sorts it before the rows of its run's first slice.
+    headers, is_header = rows.groupBy("run_id").agg(F.min(SLICE).alias(SLICE)), F.isnull("t_us")
+    named = zip(COLLECTOR_NAMES, log_fields(), strict=True)
+    fields = (F.when(is_header, name).otherwise(field).alias(name) for name, field in named)
     (
-        rows.withColumn(SLICE, _BY_DAY.slice_number(rows))
+        rows.unionByName(headers, allowMissingColumns=True)
         .repartitionByRange(task_count(spark), "run_id", SLICE)
         .withColumn("_first", is_first_copy())
-        .where("_first")
+        .where(F.col("_first") | is_header)
         .sortWithinPartitions("run_id", SLICE, *_BY_DAY.position)
-        .select("run_id", *log_fields())
+        .select("run_id", *fields)
         .write.partitionBy("run_id")
-        .csv(folder, header=True, lineSep="\n")
+        .csv(folder, lineSep="\n")
     )
 
 
@@ -66,17 +69,16 @@ def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Written logs as typed telemetry, with the columns taken by position."""
     schema = ", ".join([*(f"`{name}` string" for name in COLLECTOR_NAMES), "run_id bigint"])
     with overridden(spark, _listing_settings(spark)):
-        return conform_schema(spark.read.csv(folder, schema, header=True), keys=["run_id"])
+        lines = spark.read.csv(folder, schema)
+    return conform_schema(lines.where(lines[0] != COLLECTOR_NAMES[0]), keys=["run_id"])
 
 
 def read_run_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Written logs as text: the header as line 0, then the rows from 1."""
     with overridden(spark, _listing_settings(spark)):
         lines = scan_lines(spark, folder)
-    run_id, part = (F.regexp_extract("path", _RUN_AND_PART, group).cast("bigint") for group in (1, 2))
+    run_id, part = (F.regexp_extract("path", EXPORTED_PART, group).cast("bigint") for group in (1, 2))
     block = part * _MAX_PART_BYTES + F.col("block")
     # Numbering reads its input twice, and opening all the small files is what takes the time.
     placed = materialize(lines.select(run_id.alias("run_id"), block.alias("block"), "row", "line"))
-    is_row = F.col("line") != HEADER
-    numbered = number_lines(placed, "run_id", counted=is_row)
-    return numbered.where(is_row | (F.col("line_no") == 0)).select("run_id", "line_no", "line")
+    return number_lines(placed, "run_id").selectExpr("run_id", "line_no - 1 AS line_no", "line")

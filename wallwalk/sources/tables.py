@@ -1,17 +1,10 @@
 """The fleet's Parquet tables and their declared schemas. A data folder holds each as ``NAME.parquet``."""
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wallwalk.operators.crowding import find_relief
-from wallwalk.sources import files
-
-# One task can easily take the whole of a smaller table, so its slices need no checking.
-SMALL_TABLE_BYTES = 32 * 2**20
-MAX_CHECKED_BYTES = 64 * 2**30
 
 _RECORD = "run_id bigint, seq bigint, t_us bigint, ts timestamp, received_at timestamp"
 
@@ -57,12 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable
 def read_records(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
     """``readings`` or ``telemetry`` for work in run order, with crowded slices relieved. Repeats may be gone."""
     records = read_table(spark, data_dir, name, required)
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
-    if size < SMALL_TABLE_BYTES:
-        return records
-    # What holds a large share of a huge table also shows in a part of its files.
-    is_checked = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(math.ceil(size / MAX_CHECKED_BYTES))) == 0
-    return records.transform(find_relief(records.where(is_checked).select(*records.columns)))
+    return records.transform(find_relief(records))
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:

@@ -27,12 +27,16 @@ def _numbers(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(name.removeprefix(_FOLDER_PREFIX)) for name in files.names_in(spark, root, _FOLDER_PREFIX))
 
 
+def version_at(spark: SparkSession, root: str, number: int) -> Version | None:
+    """The version of this number, if it is complete."""
+    folder = f"{root}/{_FOLDER_PREFIX}{number}"
+    markers = files.names_in(spark, folder, _MARKER_PREFIX)
+    return Version(number, folder, markers[0].removeprefix(_MARKER_PREFIX)) if markers else None
+
+
 def newest_first(spark: SparkSession, root: str) -> Iterator[Version]:
-    """The complete versions under ``root``."""
-    for number in reversed(_numbers(spark, root)):
-        folder = f"{root}/{_FOLDER_PREFIX}{number}"
-        for marker in files.names_in(spark, folder, _MARKER_PREFIX):
-            yield Version(number, folder, marker.removeprefix(_MARKER_PREFIX))
+    """The complete versions under ``root``. Each is opened only when it is reached."""
+    return filter(None, (version_at(spark, root, number) for number in reversed(_numbers(spark, root))))
 
 
 def back_to(spark: SparkSession, root: str, is_base: Callable[[Version], bool]) -> list[Version]:

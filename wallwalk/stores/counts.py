@@ -1,64 +1,86 @@
 """A model that is kept current as batches of telemetry arrive."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wallwalk.functions.classes import VARIABLES
-from wallwalk.models.cpts import MODEL_COLUMNS, fit_cpts, joint_counts, sum_counts
+from wallwalk.models.cpts import MODEL_COLUMNS, fit_cpts, sum_counts
 from wallwalk.operators.cleaning import MEASUREMENTS, clean_telemetry
-from wallwalk.operators.features import extract_features
-from wallwalk.operators.grid import small_table
+from wallwalk.operators.crowding import find_relief
+from wallwalk.operators.features import COUNTERS, classify, with_previous_counters
 from wallwalk.operators.joins import attach
-from wallwalk.sources.model_files import MODEL, write_model
-from wallwalk.sources.versions import Version, newest_first, read_versions, stored
+from wallwalk.operators.slices import Order
+from wallwalk.session import materialize
+from wallwalk.sources.model_files import write_model
+from wallwalk.sources.versions import current_version, read_versions
+from wallwalk.stores.dated import append_dated, read_periods_of, time_columns
 from wallwalk.stores.keyed import KeyedTable, batch_of
 
-_ROWS = "run_id bigint, seq bigint, t_us bigint, bumps bigint, doors bigint, distance double, ir double"
-_RUN_COUNTS = (
-    "run_id bigint, "
+_SEGMENT = ("run_id", "period")
+_ROW = "t_us bigint, seq bigint, bumps bigint, doors bigint, distance double, ir double"
+_SEGMENT_COUNTS = (
+    f"run_id bigint, period bigint, first struct<{_ROW}>, last struct<{_ROW}>, "
     "counts array<struct<door: boolean, bump_cat: string, ir_cat: string, wall_cat: string, n: bigint>>"
 )
+_CELL = [variable.column for variable in VARIABLES]
 
 
 class CountStore:
-    """Joint counts per run, the cleaned rows behind them, and the model after every batch.
+    """Joint counts for each five-minute segment of a run, the cleaned rows behind them, and every batch's model.
 
-    A late row changes what the row after it counts as, so counts cannot simply be added. The runs that a
-    batch touches are counted again from their stored rows, and all other runs' counts stay as they are.
+    A late row changes what the row after it counts as, so counts cannot simply be added. The segments that a batch
+    touches are counted again from their stored rows, and all others stay as they are. A segment's first row depends
+    on the segment before, so it is kept apart, with the last, and counted when a model is made.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_versions: int = KeyedTable.max_versions) -> None:
-        self._spark = spark
-        self.run_counts = KeyedTable(spark, root, "run_counts", _RUN_COUNTS, ("run_id",), max_versions)
+        self._spark, self._root = spark, root
+        self.run_counts = KeyedTable(spark, root, "run_counts", _SEGMENT_COUNTS, _SEGMENT, max_versions)
 
     def merge(self, telemetry: DataFrame, batch: str) -> None:
         """Count a batch. Rows seen before count once, so the newest batch may be given again as it grows.
 
         A batch that has been followed by another is closed, and giving it again does nothing.
         """
-        earlier = self._versions()
-        if batch in map(batch_of, earlier) and batch != batch_of(earlier[0]):
+        current, is_this_batch = current_version(self._spark, self._root), F.col("batch") == batch
+        if current and batch != batch_of(current) and not self.models().where(is_this_batch).isEmpty():
             return
+        cleaned = clean_telemetry(telemetry).withColumns(time_columns())
+        arrived = materialize(cleaned.select(*_SEGMENT, "event_date", "t_us", "seq", *MEASUREMENTS))
+        nearby = read_periods_of(arrived, f"{self._root}/rows", f"run_id bigint, period bigint, {_ROW}")
+        touched = attach(nearby, arrived.select(*_SEGMENT).distinct(), _SEGMENT, "left_semi")
+        rows = arrived.drop("event_date").unionByName(touched)
         with self.run_counts.transaction(batch) as version:
-            cleaned = clean_telemetry(telemetry).select("run_id", "seq", "t_us", *MEASUREMENTS)
-            arrived = stored(cleaned, f"{version.folder}/rows")
-            history = read_versions(self._spark, earlier, "rows", _ROWS)
-            rows = attach(history, arrived.select("run_id").distinct(), "run_id", "left_semi").unionByName(arrived)
-            cell = F.struct(*(variable.column for variable in VARIABLES), "n")
-            counts = joint_counts(extract_features(rows), ["run_id"])
-            self.run_counts.write(counts.groupBy("run_id").agg(F.collect_list(cell).alias("counts")), version)
-            write_model(fit_cpts(sum_counts(self.run_counts.read(version).select(F.inline("counts")))), version.folder)
+            self.run_counts.write(_segment_counts(rows.transform(find_relief(rows))), version)
+            append_dated(arrived, f"{self._root}/rows")
+            model = write_model(fit_cpts(_pooled(self.run_counts.read(version))), version.folder)
+            models = self.models().where(~is_this_batch).unionByName(model.withColumn("batch", F.lit(batch)))
+            models.hint("rebalance").write.parquet(f"{version.folder}/models")
 
     def models(self) -> DataFrame:
         """The model as it stood after each ``batch``."""
-        newest = {batch_of(version): version for version in reversed(self._versions())}
-        models = (
-            read_versions(self._spark, [version], MODEL, MODEL_COLUMNS).withColumn("batch", F.lit(batch))
-            for batch, version in newest.items()
+        current = current_version(self._spark, self._root)
+        return read_versions(self._spark, [current] if current else [], "models", f"batch string, {MODEL_COLUMNS}")
+
+
+def _segment_counts(rows: DataFrame) -> DataFrame:
+    row, is_inner = F.struct("t_us", "seq", *MEASUREMENTS), F.isnotnull("previous_bumps").alias("is_inner")
+    return (
+        classify(with_previous_counters(rows, Order(keys=_SEGMENT)))
+        .groupBy(*_SEGMENT, *_CELL, is_inner)
+        .agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("n"))
+        .groupBy(*_SEGMENT)
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.collect_list(F.when(F.col("is_inner"), F.struct(*_CELL, "n"))).alias("counts"),
         )
-        return reduce(DataFrame.unionByName, models, small_table(self._spark, [], f"batch string, {MODEL_COLUMNS}"))
+    )
+
 
-    def _versions(self) -> list[Version]:
-        return list(newest_first(self._spark, self.run_counts.root))
+def _pooled(segments: DataFrame) -> DataFrame:
+    """The joint counts of all segments, each with its first row."""
+    before = F.lag("last").over(Window.partitionBy("run_id").orderBy("period"))
+    firsts = segments.select("counts", "first.*", *(before[name].alias(f"previous_{name}") for name in COUNTERS))
+    first_row = F.struct(*_CELL, F.lit(1).cast("bigint").alias("n"))
+    return sum_counts(classify(firsts).select(F.inline(F.array_append("counts", first_row))))

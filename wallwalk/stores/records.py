@@ -3,18 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallwalk.functions.clock import utc_date
 from wallwalk.functions.geometry import POSE
 from wallwalk.functions.numeric import known
 from wallwalk.functions.records import is_kind
-from wallwalk.operators.slices import SLICE, sliced_once
 from wallwalk.sources import files
 from wallwalk.sources.tables import SCHEMAS
+from wallwalk.stores.dated import TIME_COLUMNS, append_dated, read_periods_of, time_columns
 
 STORED = "stored"
 
-_LANDED = f"{SCHEMAS['readings']}, verdict string, area string, event_date date"
-_FOLDERS = ["area", "event_date"]
+_LANDED = f"{SCHEMAS['readings']}, verdict string, area string, {TIME_COLUMNS}"
+_AREAS = ("area=records", "area=quarantine")
 
 
 def record_verdict() -> Column:
@@ -30,8 +29,8 @@ class RecordStore:
     """Usable records under ``area=records`` and the others under ``area=quarantine``, both divided by date.
 
     A batch appends only the records that are not there yet. That drops a repeat however late it comes, with no
-    state that grows, and it makes a batch that was cut short safe to apply again. Copies share their date, so
-    only the batch's own dates are searched.
+    state that grows, and it makes a batch that was cut short safe to apply again. Copies share their time, so
+    only the batch's own five-minute periods are searched.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -39,17 +38,11 @@ class RecordStore:
         self._root = root
 
     def merge(self, readings: DataFrame) -> None:
-        arrived = readings.withColumns({"verdict": record_verdict(), "event_date": utc_date("ts")})
-        if files.exists(self._spark, self._root):
-            dates = arrived.agg(F.collect_set("event_date")).first()[0]
-            arrived = arrived.join(self.landed().where(F.col("event_date").isin(dates)), ["run_id", "seq"], "left_anti")
-        (
-            sliced_once(arrived)
-            .drop(SLICE)
-            .withColumn("area", F.when(F.col("verdict") == STORED, "records").otherwise("quarantine"))
-            .hint("rebalance", *_FOLDERS)
-            .write.parquet(self._root, mode="append", partitionBy=_FOLDERS)
-        )
+        arrived = readings.withColumns({"verdict": record_verdict(), **time_columns()})
+        landed = read_periods_of(arrived, self._root, "run_id bigint, seq bigint, period bigint", _AREAS)
+        new = arrived.dropDuplicates(["run_id", "seq"]).join(landed, ["run_id", "seq"], "left_anti")
+        area = F.when(F.col("verdict") == STORED, "records").otherwise("quarantine")
+        append_dated(new.withColumn("area", area), self._root, ["area"])
 
     def landed(self) -> DataFrame:
         """The records of both areas with their ``verdict``."""

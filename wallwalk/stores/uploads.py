@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wallwalk.operators.joins import attach
 from wallwalk.session import materialize, run_together
-from wallwalk.sources.logs import inspect_logs, is_accepted, newest_uploads, parse_logs, refused_files
+from wallwalk.sources.logs import file_verdicts, inspect_logs, is_accepted, newest_uploads, parse_logs, refused_files
 from wallwalk.sources.versions import Version, back_to, read_versions
 from wallwalk.stores.keyed import KeyedTable, batch_of
 
@@ -23,7 +23,8 @@ class UploadStore:
     """A ledger of files, the rows of the current ones, and a quarantine for the refused.
 
     The ledger decides which rows are in the table, so a run is replaced in one step and no other run is
-    rewritten. Neither the order of batches nor applying one twice changes the result.
+    rewritten. Neither the order of batches nor applying one twice changes the result. Replaced rows are left
+    behind for good once the table is spread over more than ``max_versions``.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_versions: int = KeyedTable.max_versions) -> None:
@@ -44,6 +45,8 @@ class UploadStore:
                 lambda: refused_files(new_files("refused")).write.parquet(f"{version.folder}/quarantine"),
                 lambda: self._ledger.write(changes, version),
             )
+        if len(self.live_versions()) > self._ledger.max_versions:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the table without the replaced rows, so that readers no longer have to skip them."""
@@ -52,7 +55,7 @@ class UploadStore:
             self.quarantine().write.parquet(f"{version.folder}/quarantine")
             self._ledger.write(self._ledger.read(), version)
 
-    def _versions(self) -> list[Version]:
+    def live_versions(self) -> list[Version]:
         return back_to(self._spark, self._ledger.root, lambda version: batch_of(version) == _COMPACTED)
 
     def _ledger_changes(self, log_files: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ class UploadStore:
         facts = ["file_id", "run_id", "uploaded_at", "verdict", "n_records"]
         known = self._ledger.lookup(log_files.select("run_id"))
         contenders = (
-            inspect_logs(log_files)
+            file_verdicts(inspect_logs(log_files))
             .select(*facts)
             .unionByName(known, allowMissingColumns=True)
             .groupBy(*facts)
@@ -76,7 +79,7 @@ class UploadStore:
 
     def telemetry(self) -> DataFrame:
         """The rows of every run's current file."""
-        rows = read_versions(self._spark, self._versions(), "telemetry", _TELEMETRY)
+        rows = read_versions(self._spark, self.live_versions(), "telemetry", _TELEMETRY)
         current = self._ledger.read().where("state = 'current'")
         return attach(rows, current.select("file_id"), "file_id", "left_semi").select(*rows.columns)
 
@@ -87,4 +90,4 @@ class UploadStore:
         return files.join(counts, "file_id", "left").fillna(0, ["stored_rows"])
 
     def quarantine(self) -> DataFrame:
-        return read_versions(self._spark, self._versions(), "quarantine", _QUARANTINE)
+        return read_versions(self._spark, self.live_versions(), "quarantine", _QUARANTINE)

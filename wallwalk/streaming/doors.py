@@ -2,9 +2,10 @@
 
 import math
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wallwalk.functions.clock import micros
@@ -24,16 +25,18 @@ from wallwalk.settings import (
     Mission,
 )
 from wallwalk.sources.run_logs import write_run_logs
-from wallwalk.sources.versions import Version, stored
+from wallwalk.stores.appended import AppendedTable
 from wallwalk.streaming.feed import Feed
 from wallwalk.streaming.ordered import Columns, Tracker, latest_at, shifted, track
-from wallwalk.streaming.sinks import LiveJob, adding_versions, appending
+from wallwalk.streaming.sinks import LiveJob, appending, following
 
 
 @dataclass
 class _Cooldown(Tracker):
     """When the wait after the last kept event ends, and how many events were kept."""
 
+    MEMORY = "opens_us bigint, kept bigint"
+
     opens_us: int = FIRST
     kept: int = 0
 
@@ -61,13 +64,14 @@ def live_front_samples(feed: Feed, out: str, collector: Collector = Collector())
     """Append each run's front distance, at most once in the collector's interval, to ``samples``."""
     wanted = is_kind("ir") & channel("front").isNotNull() & (F.col("t_us") >= micros(collector.front_every_s))
     samples = track(feed, wanted, {"front": channel("front")}, _FrontSamples, collector)
-    return appending(samples, out, "samples").with_late_rows(feed)
+    return appending(feed, samples, out, "samples")
 
 
 @dataclass
 class _IrDoors(_Cooldown):
     """Adds the last IR value, the last bump, and the score that the bumps so far give a jump."""
 
+    MEMORY = f"{_Cooldown.MEMORY}, ir bigint, bumped_us bigint, jump_score double"
     OUTPUT = "door_no bigint, seq bigint, t_us bigint, score double"
 
     ir: int | None = None
@@ -102,13 +106,14 @@ def _detector_fields() -> dict[str, Column]:
 def live_ir_doors(feed: Feed, out: str, detector: Detector = Detector()) -> LiveJob:
     """Append the doors found from IR jumps to ``doors``."""
     doors = track(feed, right_ir().isNotNull() | is_right_bump(), _detector_fields(), _IrDoors, detector)
-    return appending(doors, out, "doors").with_late_rows(feed)
+    return appending(feed, doors, out, "doors")
 
 
 @dataclass
 class _Snapshots(_IrDoors):
     """Runs the detector and emits each tick as soon as a record at or after it is in."""
 
+    MEMORY = f"{_IrDoors.MEMORY}, next_tick_us bigint, bumps bigint, pose array<double>"
     OUTPUT = "t_us bigint, bumps bigint, doors bigint, ir double, x double, y double, heading double"
 
     next_tick_us: int = 0
@@ -142,17 +147,16 @@ def live_collector(
     ticks = track(feed, F.col("t_us") < micros(collector.run_limit_s), fields, _Snapshots, (collector, detector))
     ir = nan_to_null("ir")
     snapshots = ticks.select("run_id", "t_us", "bumps", "doors", ir.alias("distance"), ir.alias("ir"), *POSE)
-
-    def write(batch: DataFrame, version: Version) -> None:
-        write_run_logs(stored(batch, f"{version.folder}/snapshots"), f"{version.folder}/logs")
-
-    return adding_versions(snapshots, out, "snapshots", snapshots.schema.toDDL(), write).with_late_rows(feed)
+    table = AppendedTable(feed.spark, f"{out}/snapshots", "snapshots", snapshots.schema.toDDL())
+    commit = partial(table.append, also=lambda batch, folder: write_run_logs(batch, f"{folder}/logs"))
+    return following(feed, snapshots, out, commit, table.read)
 
 
 @dataclass
 class _CollisionDoors(_Cooldown):
     """Adds the last known position."""
 
+    MEMORY = f"{_Cooldown.MEMORY}, x double, y double"
     OUTPUT = "door_no bigint, seq bigint, t_us bigint, x double, y double"
 
     x: float = math.nan
@@ -172,20 +176,21 @@ def live_collision_doors(feed: Feed, out: str, mission: Mission = Mission()) ->
     """Append the doors counted from collisions, with the last position known at each, to ``doors``."""
     fields = {"is_collision": is_kind("bump"), "x": F.col("pose.x"), "y": F.col("pose.y")}
     doors = track(feed, is_kind("bump") | gives_position(), fields, _CollisionDoors, mission)
-    return appending(doors.withColumns({axis: nan_to_null(axis) for axis in "xy"}), out, "doors").with_late_rows(feed)
+    return appending(feed, doors.withColumns({axis: nan_to_null(axis) for axis in "xy"}), out, "doors")
 
 
 @dataclass
 class _DoorsPassed(Tracker):
     """The last row on the path, and the doors that are not yet far enough behind it."""
 
+    MEMORY = "x double, y double, doors bigint, unpassed array<array<bigint>>"
     OUTPUT = "door_seq bigint, door_t_us bigint, seq bigint, t_us bigint, travelled_mm double"
 
     x: float | None = None
     y: float | None = None
     doors: int | None = None
     # The seq and t_us of each door not yet left behind, and its place on the path, counted from the last row.
-    waiting: list[list[int]] = field(default_factory=list)
+    unpassed: list[list[int]] = field(default_factory=list)
 
     def advance(self, records: np.ndarray, rule: int) -> Columns:
         offset_um = rule
@@ -196,10 +201,10 @@ class _DoorsPassed(Tracker):
 
         found = np.column_stack([records["seq"], records["t_us"], path])
         is_door = records["doors"] > shifted(records["doors"], self.doors)
-        doors = np.concatenate([np.array(self.waiting, dtype=np.int64).reshape(-1, 3), found[is_door]])
+        doors = np.concatenate([np.array(self.unpassed, dtype=np.int64).reshape(-1, 3), found[is_door]])
         at = path.searchsorted(doors[:, 2] + offset_um)
         passed = at < len(records)
-        self.waiting = doors[~passed] - [0, 0, path[-1]]
+        self.unpassed = doors[~passed] - [0, 0, path[-1]]
         self.x, self.y, self.doors = (records[name][-1] for name in ("x", "y", "doors"))
 
         (door_seq, door_t_us, door_path), at = doors[passed].T, at[passed]
@@ -211,4 +216,4 @@ def live_doors_passed(feed: Feed, out: str, offset_mm: float = DOOR_PASSED_MM) -
     """Append a row to ``signals`` whenever a robot has travelled ``offset_mm`` past a door."""
     fields = {name: F.col(name) for name in ("x", "y", "doors")}
     signals = track(feed, on_door_path(), fields, _DoorsPassed, offset_in_um(offset_mm))
-    return appending(signals, out, "signals").with_late_rows(feed)
+    return appending(feed, signals, out, "signals")

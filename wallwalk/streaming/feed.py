@@ -1,55 +1,51 @@
 """A folder of arriving Parquet files as a stream."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallwalk.functions.clock import MAX_DELAY_S, delay_us, micros
+from wallwalk.functions.clock import delay_us, micros
+from wallwalk.session import task_count
+from wallwalk.settings import Intake
 from wallwalk.sources.tables import SCHEMAS
 
+MB_PER_TASK = 64
+
 _END_OF_TIME = "9000-01-01 00:00:00Z"
 
 
+def batch_bytes(spark: SparkSession, intake: Intake) -> int:
+    return math.ceil(2**20 * (intake.batch_mb or MB_PER_TASK * task_count(spark)))
+
+
 @dataclass(frozen=True)
 class Feed:
-    """Files with rows of ``table`` that land in ``folder`` in the order in which the rows were received.
-
-    - ``bytes_per_trigger``, or else ``files_per_trigger``, bounds a batch and with it the rows of one run that a
-      task can get at a time.
-    - A record is late if it was received more than ``max_delay_s`` after it was made. Lateness is thus a property
-      of the record, and results do not depend on how the stream is cut into batches.
-    - ``disorder_s`` is how far a file may lag behind newer ones, as with several writers. A record that turns up
-      after its turn is taken for a repeat and dropped.
-    - Jobs remember a run through any silence, unless ``forget_after_s`` lets them drop one silent for that long.
+    """Files with rows of ``table`` that land in ``folder`` roughly in the order in which the rows were received.
+
+    A batch takes ``files_per_trigger`` files, or else the bytes that the ``intake`` allows.
     """
 
     spark: SparkSession
     folder: str
     table: str
+    intake: Intake = Intake()
     files_per_trigger: int | None = None
-    bytes_per_trigger: int = 128 * 2**20
-    max_delay_s: float = MAX_DELAY_S
-    disorder_s: float = 0.0
-    forget_after_s: float | None = None
 
     @property
-    def wait_us(self) -> int:
+    def wait_ms(self) -> int:
         """How long after a record was made it may still turn up in the feed."""
-        return micros(self.max_delay_s + self.disorder_s)
+        return -(-micros(self.intake.max_delay_s + self.intake.disorder_s) // 1000)
 
     def rows(self) -> DataFrame:
         """Every row, however late."""
-        return self._source().where(F.isnotnull("run_id"))
-
-    def late(self) -> DataFrame:
-        """The late records. They need no state, so they are taken in batches as large as the bytes allow."""
-        return replace(self, files_per_trigger=None).rows().where(self._is_late())
+        return self.arrivals.where(F.isnotnull("run_id"))
 
     def on_time(self, wanted: Column) -> DataFrame:
-        """The ``wanted`` records that are not late. No record made before the watermark can still come."""
-        return self._unless_late(self._source().withWatermark("received_at", self._interval(0)), wanted)
+        """The ``wanted`` records that are not late. A record made before the watermark is lagging."""
+        return self._unless_late(self.arrivals.withWatermark("received_at", f"{self.wait_ms} milliseconds"), wanted)
 
     def on_time_by_event_time(self, wanted: Column) -> DataFrame:
         """Like :meth:`on_time`, with the watermark on ``ts`` as Spark's time windows need it.
@@ -57,10 +53,17 @@ class Feed:
         Spark follows the slowest watermark. The second one, on arrival time, adds no rows; it keeps a robot
         whose clock runs ahead from closing the windows of the others.
         """
-        source, margin = self._source(), self._interval(1)
-        arrivals = source.select(F.col("received_at").alias("ts")).withWatermark("ts", margin).where("ts IS NULL")
-        records = self._unless_late(source.withWatermark("ts", margin), wanted)
-        return records.unionByName(arrivals, allowMissingColumns=True)
+        margin = f"{self.wait_ms + 1000} milliseconds"
+        clock = self.arrivals.select(F.col("received_at").alias("ts")).withWatermark("ts", margin).where("ts IS NULL")
+        records = self._unless_late(self.arrivals.withWatermark("ts", margin), wanted)
+        return records.unionByName(clock, allowMissingColumns=True)
+
+    def reason_to_set_aside(self, record: Column, newest_us: int) -> Column:
+        """``late``, ``lagging`` or null for a record, as a struct, that comes after one received at ``newest_us``."""
+        made_us, received_us = F.unix_micros(record["ts"]), F.unix_micros(record["received_at"])
+        watermark_us = (newest_us // 1000 - self.wait_ms) * 1000
+        is_lagging = F.lit(watermark_us > 0) & ((made_us < watermark_us) | (received_us <= watermark_us))
+        return F.when(received_us - made_us > micros(self.intake.max_delay_s), "late").when(is_lagging, "lagging")
 
     def close(self) -> None:
         """Declare that the input has ended for good, so that jobs emit what they still hold back."""
@@ -68,18 +71,14 @@ class Feed:
         marker = self.spark.range(1, numPartitions=1).select(instant.alias("ts"), instant.alias("received_at"))
         marker.write.parquet(self.folder, mode="append")
 
-    def _source(self) -> DataFrame:
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """The rows and the closing marker. It is one source, so all its uses in a query get the same batches."""
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         if self.files_per_trigger:
             return reader.option("maxFilesPerTrigger", self.files_per_trigger).parquet(self.folder)
-        return reader.option("maxBytesPerTrigger", self.bytes_per_trigger).parquet(self.folder)
-
-    def _interval(self, extra_s: float) -> str:
-        return f"{math.ceil((self.wait_us + micros(extra_s)) / 1000)} milliseconds"
-
-    def _is_late(self) -> Column:
-        return delay_us() > micros(self.max_delay_s)
+        return reader.option("maxBytesPerTrigger", batch_bytes(self.spark, self.intake)).parquet(self.folder)
 
     def _unless_late(self, watermarked: DataFrame, wanted: Column) -> DataFrame:
         # As one condition on the time columns, the filter stays behind the watermark, so all records move it.
-        return watermarked.where(F.when(~self._is_late(), F.isnotnull("run_id") & wanted))
+        return watermarked.where(F.when(delay_us() <= micros(self.intake.max_delay_s), F.isnotnull("run_id") & wanted))

@@ -12,10 +12,10 @@ from wallwalk.operators.cleaning import is_clean
 from wallwalk.operators.features import classify
 from wallwalk.session import materialize
 from wallwalk.sources.model_files import load_model, write_model
-from wallwalk.sources.versions import Version, current_version, read_versions, stored
+from wallwalk.sources.versions import current_version, new_version, read_versions, stored
 from wallwalk.streaming.feed import Feed
 from wallwalk.streaming.ordered import Columns, Tracker, shifted, track
-from wallwalk.streaming.sinks import LiveJob, appending, version_per_batch
+from wallwalk.streaming.sinks import LiveJob, appending, following
 
 _PASSED_ON = ("seq", "t_us", "distance", "ir", "has_bumps", "bumps", "has_doors", "doors")
 
@@ -24,6 +24,7 @@ _PASSED_ON = ("seq", "t_us", "distance", "ir", "has_bumps", "bumps", "has_doors"
 class _Counters(Tracker):
     """Passes each row on with the last non-null counters before it."""
 
+    MEMORY = "bumps bigint, doors bigint"
     OUTPUT = (
         "seq bigint, t_us bigint, distance double, ir double, has_bumps boolean, bumps bigint, "
         "has_doors boolean, doors bigint, previous_bumps bigint, previous_doors bigint"
@@ -58,17 +59,19 @@ def live_learner(feed: Feed, out: str) -> LiveJob:
     """Publish a new version of the model under ``model`` after every batch."""
     root = f"{out}/model"
 
-    def refresh(features: DataFrame, version: Version) -> None:
+    def refresh(features: DataFrame, batch: int) -> None:
         current = current_version(feed.spark, root)
+        if current and current.label == str(batch):
+            return
         so_far = read_versions(feed.spark, [current] if current else [], "counts", JOINT_COLUMNS)
-        counts = stored(sum_counts(joint_counts(features).unionByName(so_far)), f"{version.folder}/counts")
-        write_model(fit_cpts(counts), version.folder)
+        with new_version(feed.spark, root, str(batch)) as version:
+            counts = stored(sum_counts(joint_counts(features).unionByName(so_far)), f"{version.folder}/counts")
+            write_model(fit_cpts(counts), version.folder)
 
-    writer = version_per_batch(live_evidence(feed, clean=True), root, refresh)
-    return LiveJob(feed.spark, out, {"model": writer}, lambda: load_model(feed.spark, root)).with_late_rows(feed)
+    return following(feed, live_evidence(feed, clean=True), out, refresh, lambda: load_model(feed.spark, root))
 
 
 def live_beliefs(feed: Feed, out: str, model: DataFrame) -> LiveJob:
     """Append every row with its door belief to ``beliefs``. The model is fixed when the job is built."""
     beliefs = look_up(live_evidence(feed, clean=False), materialize(belief_table(model)), EVIDENCE)
-    return appending(beliefs.select(*BELIEF_COLUMNS), out, "beliefs").with_late_rows(feed)
+    return appending(feed, beliefs.select(*BELIEF_COLUMNS), out, "beliefs")

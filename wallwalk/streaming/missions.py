@@ -15,13 +15,14 @@ from wallwalk.settings import Mission, PidControl
 from wallwalk.stores.keyed import KeyedTable
 from wallwalk.streaming.feed import Feed
 from wallwalk.streaming.ordered import Columns, Tracker, shifted, track
-from wallwalk.streaming.sinks import LiveJob, appending, merging
+from wallwalk.streaming.sinks import LiveJob, appending, following
 
 
 @dataclass
 class _Legs(Tracker):
     """The tallies of a run's legs. Every call reports all of its legs anew."""
 
+    MEMORY = "legs array<array<bigint>>"
     OUTPUT = LEG_COLUMNS
 
     legs: list[Tally] = field(default_factory=lambda: [Tally()])
@@ -38,13 +39,17 @@ def live_legs(feed: Feed, out: str, mission: Mission = Mission()) -> LiveJob:
     """Keep every leg's latest state in the table ``legs``. Only a run's own records can complete its leg."""
     states = track(feed, F.lit(True), {"is_collision": is_kind("bump")}, _Legs, mission)
     table = KeyedTable(feed.spark, f"{out}/legs", "legs", f"run_id bigint, {LEG_COLUMNS}", ("run_id", "leg"))
-    return merging(states, out, table.upsert, table.read).with_late_rows(feed)
+    return following(feed, states, out, lambda batch, _: table.upsert(batch), table.read)
 
 
 @dataclass
 class _ControlTicks(_Legs):
     """Adds pauses and recoveries, and the current leg's unpaired reading and PID memory."""
 
+    MEMORY = (
+        f"{_Legs.MEMORY}, presses bigint, recovers_us bigint, leg int, ticks bigint, unpaired array<double>, "
+        "error_sum double, error double"
+    )
     OUTPUT = "leg int, tick_no bigint, t_us bigint, ir double, error_sum double, previous_error double, doors bigint"
 
     presses: int = 0
@@ -113,4 +118,4 @@ def live_control_trace(
     """Append each control tick with the PID controller's output to ``trace``."""
     fields = {"is_collision": is_kind("bump"), "is_press": is_pause_press(), **{s: _side_value(s) for s in SIDES}}
     ticks = track(feed, is_kind("ir", "bump") | is_pause_press(), fields, _ControlTicks, (mission, control))
-    return appending(apply_pid(ticks, control).select(trace_columns()), out, "trace").with_late_rows(feed)
+    return appending(feed, apply_pid(ticks, control).select(trace_columns()), out, "trace")

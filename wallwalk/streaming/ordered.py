@@ -5,7 +5,7 @@ which is about a minute's worth, and are then passed once and in order to a trac
 part of a job that depends on order. What it remembers is small and is kept through any silence.
 """
 
-import json
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any, ClassVar
@@ -18,23 +18,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from wallwalk.functions.clock import micros
-from wallwalk.functions.numeric import floor_div
 from wallwalk.operators.slices import FIRST
 from wallwalk.streaming.feed import Feed
 
-# A call into Python costs more than a whole short run, so this many neighbouring run ids share one state.
-RUNS_PER_GROUP = 128
-
 Columns = Iterable[np.ndarray]
 
-_STATE = "waiting binary, released_until_us bigint, last_made_us bigint, trackers string"
+_STATE = "waiting binary, released_until_us bigint, last_made_us bigint"
 _NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "boolean": "?"}
 
 
 @dataclass
 class Tracker:
-    """What a job remembers about one run. The fields must be JSON values."""
+    """What a job remembers about one run. ``MEMORY`` declares the fields' types for the state store."""
 
+    MEMORY: ClassVar[str]
     OUTPUT: ClassVar[str]
 
     def advance(self, records: np.ndarray, rule: Any) -> Columns:
@@ -51,79 +48,73 @@ def track(feed: Feed, wanted: Column, fields: dict[str, Column], tracker: type[T
     Records have ``seq``, ``t_us`` and ``fields``. Only a double field may be null, and then reads as NaN.
     """
     records = feed.on_time(wanted).select(
-        floor_div(F.col("run_id"), RUNS_PER_GROUP).alias("group"),
+        "run_id",
         "received_at",
-        (F.unix_micros("received_at") - feed.wait_us).alias("complete_until_us"),
+        F.unix_micros("received_at").alias("received_us"),
         F.unix_micros("ts").alias("made_us"),
-        "run_id",
         "seq",
         "t_us",
         *(value.alias(name) for name, value in fields.items()),
     )
     types = dict(records.dtypes)
-    layout = np.dtype([(name, _NUMPY_TYPES[types[name]]) for name in ("made_us", "run_id", "seq", "t_us", *fields)])
-    output = StructType.fromDDL(f"run_id bigint, {tracker.OUTPUT}")
-    update = _GroupUpdate(layout, tracker, rule, output.names, feed.forget_after_s)
-    return records.groupBy("group").applyInPandasWithState(
-        update, output, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    layout = np.dtype([(name, _NUMPY_TYPES[types[name]]) for name in ("made_us", "seq", "t_us", *fields)])
+    output, memory = StructType.fromDDL(f"run_id bigint, {tracker.OUTPUT}"), StructType.fromDDL(tracker.MEMORY)
+    update = _RunUpdate(layout, tracker, rule, memory.names, output.names, feed.wait_ms, feed.intake.forget_after_s)
+    return records.groupBy("run_id").applyInPandasWithState(
+        update, output, f"{_STATE}, {tracker.MEMORY}", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
 @dataclass(frozen=True)
-class _GroupUpdate:
-    """Takes a group's new records, or its timeout, and advances the trackers of its runs as far as is safe."""
+class _RunUpdate:
+    """Takes a run's new records, or its timeout, and advances its tracker as far as is safe."""
 
     layout: np.dtype
     tracker: type[Tracker]
     rule: Any
-    names: list[str]
-    forget_after_s: float | None
-
-    def __call__(self, _: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting, released_until_us, last_made_us, remembered = state.get if state.exists else (b"", FIRST, FIRST, "{}")
-        pieces, trackers = [np.frombuffer(waiting, self.layout)], json.loads(remembered)
-        horizon_us = max(released_until_us, state.getCurrentWatermarkMs() * 1000)
+    remembered: list[str]
+    emitted: list[str]
+    wait_ms: int
+    forget_after_s: float
+
+    def __call__(self, key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting, horizon_us, last_made_us, *memory = state.get if state.exists else (b"", FIRST, FIRST)
+        tracker, pieces = self.tracker(**dict(zip(self.remembered, memory))), [np.frombuffer(waiting, self.layout)]
+        watermark_us = state.getCurrentWatermarkMs() * 1000 or FIRST
+        horizon_us = max(horizon_us, watermark_us)
         for frame in filter(len, arrivals):
-            piece = np.empty(len(frame), self.layout)
+            piece, received_us = np.empty(len(frame), self.layout), frame["received_us"].to_numpy()
             for name in self.layout.names:
                 piece[name] = frame[name].to_numpy()
-            pieces.append(piece[piece["made_us"] >= released_until_us])
+            # The others are lagging, and the job sets them aside.
+            pieces.append(piece[(piece["made_us"] >= watermark_us) & (received_us > watermark_us)])
             last_made_us = max(last_made_us, int(piece["made_us"].max()))
-            # The watermark lags by a batch, but the group's own arrivals already show how far the feed is complete.
-            horizon_us = max(horizon_us, int(frame["complete_until_us"].max()))
+            # The watermark lags by a batch, but the run's own arrivals already show how far it will move.
+            horizon_us = max(horizon_us, (int(received_us.max()) // 1000 - self.wait_ms) * 1000)
 
         known = np.concatenate(pieces)
         is_ready = known["made_us"] < horizon_us
-        results, waiting = self._advance(trackers, known[is_ready]), known[~is_ready]
-        remembered = json.dumps(trackers, default=lambda value: value.tolist())
-        state.update((waiting.tobytes(), horizon_us, last_made_us, remembered))
+        columns = list(tracker.advance(_in_order(known[is_ready]), self.rule)) if is_ready.any() else []
+        waiting = known[~is_ready]
+        memory = (np.asarray(getattr(tracker, name)).tolist() for name in self.remembered)
+        state.update((waiting.tobytes(), horizon_us, last_made_us, *memory))
         if len(waiting):
             state.setTimeoutTimestamp(max(1, int(waiting["made_us"].min()) // 1000))
-        elif self.forget_after_s is not None:
+        elif math.isfinite(self.forget_after_s):
             forget_us = last_made_us + micros(self.forget_after_s)
             if forget_us < horizon_us:
                 state.remove()
             else:
                 state.setTimeoutTimestamp(forget_us // 1000)
-        if results:
-            yield pd.DataFrame(dict(zip(self.names, map(np.concatenate, zip(*results)), strict=True)), copy=False)
-
-    def _advance(self, trackers: dict[str, dict], ready: np.ndarray) -> list[list[np.ndarray]]:
-        results = []
-        for run_id, records in _runs_in_order(ready):
-            memory = self.tracker(**trackers.get(str(run_id), {}))
-            if columns := list(memory.advance(records, self.rule)):
-                results.append([np.full(len(columns[0]), run_id), *columns])
-            trackers[str(run_id)] = vars(memory)
-        return results
-
-
-def _runs_in_order(records: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each run's records in run order and without repeats."""
-    records = records[np.lexsort((records["seq"], records["t_us"], records["run_id"]))]
-    run_ids, starts = np.unique(records["run_id"], return_index=True)
-    for run_id, run in zip(run_ids.tolist(), np.split(records, starts[1:])):
-        yield run_id, run[np.append(True, run["seq"][1:] != run["seq"][:-1])]
+        if columns and len(columns[0]):
+            columns = [np.full(len(columns[0]), key[0]), *columns]
+            yield pd.DataFrame(dict(zip(self.emitted, columns, strict=True)), copy=False)
+
+
+def _in_order(records: np.ndarray) -> np.ndarray:
+    """The records in run order and without repeats."""
+    records = records[np.lexsort((records["seq"], records["t_us"]))]
+    return records[np.append(True, records["seq"][1:] != records["seq"][:-1])]
 
 
 def latest_at(instants: np.ndarray, times: np.ndarray, values: np.ndarray, before: Any) -> np.ndarray:

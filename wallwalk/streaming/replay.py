@@ -6,13 +6,12 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from wallwalk.session import task_count
+from wallwalk.settings import Intake
 from wallwalk.sources import files
-from wallwalk.sources.tables import read_table
-from wallwalk.sources.versions import current_folder, current_version, new_version
-from wallwalk.streaming.feed import Feed
+from wallwalk.sources.tables import read_table, table_path
+from wallwalk.sources.versions import current_version, new_version
+from wallwalk.streaming.feed import Feed, batch_bytes
 
-ROWS_PER_FILE = 250_000
-MAX_FILES_PER_BATCH = 16
 MIN_BATCHES = 2
 
 # Keeps the rows older than the file that closes the feed, even if the storage has a clock of its own.
@@ -26,20 +25,27 @@ _ARRIVAL_ORDER = {
 }
 
 
-def recorded_feed(spark: SparkSession, data_dir: str, table: str, root: str) -> Feed:
-    """A closed feed of all the table's rows, unchanged. It is written under ``root`` once, so a replay can resume."""
-    files_per_trigger = min(task_count(spark), MAX_FILES_PER_BATCH)
-    if not current_version(spark, root):
-        with new_version(spark, root) as version:
-            feed = Feed(spark, f"{version.folder}/files", table, files_per_trigger)
-            _write_in_arrival_order(read_table(spark, data_dir, table), feed)
+def recorded_feed(
+    spark: SparkSession, data_dir: str, table: str, root: str, intake: Intake, source: str
+) -> tuple[Feed, str]:
+    """A closed feed of all the table's rows, unchanged, and the version folder under ``root`` for its replay.
+
+    A replay resumes if ``source``, the fingerprint of its input and settings, is the same. Otherwise it starts anew
+    in another version. A batch is one file for each task.
+    """
+    tasks, version = task_count(spark), current_version(spark, root)
+    if not version or version.label != source:
+        size = files.size_in_bytes(spark, table_path(data_dir, table))
+        batches = max(MIN_BATCHES, math.ceil(size / batch_bytes(spark, intake)))
+        with new_version(spark, root, source) as version:
+            feed = Feed(spark, f"{version.folder}/feed", table)
+            # The last batch leaves room for the file that closes the feed.
+            _write_in_arrival_order(read_table(spark, data_dir, table), feed, batches * tasks - 1)
             feed.close()
-    return Feed(spark, f"{current_folder(spark, root)}/files", table, files_per_trigger)
+    return Feed(spark, f"{version.folder}/feed", table, intake, files_per_trigger=tasks), version.folder
 
 
-def _write_in_arrival_order(rows: DataFrame, feed: Feed) -> None:
-    # The last batch leaves room for the file that closes the feed.
-    n_files = max(MIN_BATCHES * feed.files_per_trigger - 1, math.ceil(rows.count() / ROWS_PER_FILE))
+def _write_in_arrival_order(rows: DataFrame, feed: Feed, n_files: int) -> None:
     rows.repartitionByRange(n_files, *_ARRIVAL_ORDER[feed.table]).write.parquet(feed.folder)
 
     # A stream takes files oldest first, but tasks finish in any order.

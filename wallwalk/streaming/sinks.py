@@ -1,87 +1,84 @@
 """Live jobs, and the ways in which they write each result row exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wallwalk.session import overridden
-from wallwalk.sources.versions import Version, current_version, new_version, newest_first, read_versions
+from wallwalk.session import materialize, overridden, run_together
+from wallwalk.sources.tables import SCHEMAS
+from wallwalk.stores.appended import AppendedTable
 from wallwalk.streaming.feed import Feed
 
-BatchWrite = Callable[[DataFrame, Version], None]
-
 
 @dataclass(frozen=True)
 class LiveJob:
-    """Streaming writes that belong together. Started again with the same ``out``, they resume exactly."""
+    """A streaming write and its result. Started again with the same ``out``, it resumes exactly."""
 
     spark: SparkSession
     out: str
-    writers: dict[str, DataStreamWriter]
+    writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
-    def start(self, partitions: int | None = None, **trigger: object) -> list[StreamingQuery]:
-        """Start the writes, with the options of ``DataStreamWriter.trigger``.
+    def start(self, partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start the write, with the options of ``DataStreamWriter.trigger``.
 
         ``partitions`` replaces the session's number of shuffle partitions. It is fixed by the first start.
         """
+        writer = self.writer.option("checkpointLocation", f"{self.out}/checkpoint")
         with overridden(self.spark, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
-            return [
-                writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}")
-                .trigger(**(trigger or {"processingTime": "0 seconds"}))
-                .start()
-                for name, writer in self.writers.items()
-            ]
+            return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process what has arrived, stop, and return the result so far."""
-        queries = self.start(partitions, availableNow=True)
+        query = self.start(partitions, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
 
-    def with_late_rows(self, feed: Feed) -> "LiveJob":
-        """The job with a further write that sets the late rows aside in the folder ``late``."""
-        late = appending(feed.late(), self.out, "late")
-        return replace(self, writers={**self.writers, **late.writers})
-
 
-def appending(rows: DataFrame, out: str, name: str) -> LiveJob:
-    """A job that appends ``rows`` to the Parquet table ``name`` exactly once."""
-    spark, path = rows.sparkSession, f"{out}/{name}"
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return LiveJob(spark, out, {name: writer}, lambda: spark.read.schema(rows.schema.toDDL()).parquet(path))
+def set_aside(feed: Feed, out: str) -> AppendedTable:
+    """The records that the job at ``out`` could not take in time, whole and with the ``reason``."""
+    return AppendedTable(feed.spark, f"{out}/late", "late", f"{SCHEMAS[feed.table]}, reason string")
 
 
 def merging(rows: DataFrame, out: str, merge: Callable[[DataFrame], None], result: Callable[[], DataFrame]) -> LiveJob:
     """A job that hands each batch to ``merge``, which must not mind getting one twice."""
-    writer = rows.writeStream.foreachBatch(lambda batch, _: merge(batch))
-    return LiveJob(rows.sparkSession, out, {"merge": writer}, result)
-
-
-def version_per_batch(rows: DataFrame, root: str, write: BatchWrite) -> DataStreamWriter:
-    """A write that commits each batch as a version under ``root``, and a replayed batch not again."""
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        current = current_version(batch.sparkSession, root)
-        if current and current.label == str(batch_id):
-            # The state upstream only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with new_version(batch.sparkSession, root, str(batch_id)) as version:
-            write(batch, version)
-
-    return rows.writeStream.foreachBatch(commit)
-
-
-def adding_versions(rows: DataFrame, out: str, name: str, schema: str, write: BatchWrite) -> LiveJob:
-    """A job whose result is the table ``name`` of all versions that ``write`` has made of its batches."""
-    spark, root = rows.sparkSession, f"{out}/{name}"
-    writers = {name: version_per_batch(rows, root, write)}
-    return LiveJob(spark, out, writers, lambda: read_versions(spark, newest_first(spark, root), name, schema))
+    return LiveJob(rows.sparkSession, out, rows.writeStream.foreachBatch(lambda batch, _: merge(batch)), result)
+
+
+def following(
+    feed: Feed, rows: DataFrame, out: str, commit: Callable[[DataFrame, int], None], result: Callable[[], DataFrame]
+) -> LiveJob:
+    """A job that commits each numbered batch of ``rows``, which are made of the feed's timely records.
+
+    The other records of the same batch are :func:`set_aside`. ``commit`` must not mind getting a batch twice.
+    """
+    aside = set_aside(feed, out)
+
+    def write(batch: DataFrame, number: int) -> None:
+        newest_us, seen = aside.mark(), Observation()
+        observed = batch.observe(seen, F.max(F.unix_micros("record.received_at")).alias("newest_us"))
+        judged = observed.withColumn("reason", feed.reason_to_set_aside(F.col("record"), newest_us))
+        kept = materialize(judged.where("row IS NOT NULL OR reason IS NOT NULL AND record.run_id IS NOT NULL"))
+        newest_us = max(newest_us, seen.get["newest_us"] or 0)
+        run_together(
+            batch.sparkSession,
+            lambda: commit(kept.where("row IS NOT NULL").select("row.*"), number),
+            lambda: aside.append(kept.where("row IS NULL").select("record.*", "reason"), number, newest_us),
+        )
+
+    both = rows.select(F.struct("*").alias("row")).unionByName(
+        feed.arrivals.select(F.struct("*").alias("record")), allowMissingColumns=True
+    )
+    return LiveJob(feed.spark, out, both.writeStream.foreachBatch(write), result)
+
+
+def appending(feed: Feed, rows: DataFrame, out: str, name: str) -> LiveJob:
+    """A job that appends ``rows`` to the table ``name`` exactly once."""
+    table = AppendedTable(feed.spark, f"{out}/{name}", name, rows.schema.toDDL())
+    return following(feed, rows, out, table.append, table.read)

@@ -1,13 +1,16 @@
-"""Live jobs that Spark's own time windows express."""
+"""Live jobs that Spark's own time windows express.
+
+They set aside the same lagging records as the other jobs. Spark still counts one whose window has not yet closed.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallwalk.functions.records import healthy_channel, is_kind
 from wallwalk.settings import Mission
-from wallwalk.sources.versions import Version
+from wallwalk.stores.appended import AppendedTable
 from wallwalk.streaming.feed import Feed
-from wallwalk.streaming.sinks import LiveJob, adding_versions, appending
+from wallwalk.streaming.sinks import LiveJob, appending, following
 
 _PERIOD_COLUMNS = "corridor_id bigint, period_start timestamp, records bigint, collisions bigint, mean_right_ir double"
 
@@ -23,7 +26,7 @@ def live_bursts(feed: Feed, out: str, mission: Mission = Mission()) -> LiveJob:
         F.count("*").alias("collisions"),
         (F.max("t_us") + mission.quiet_us).alias("closes_us"),
     )
-    return appending(bursts.drop("session_window"), out, "bursts").with_late_rows(feed)
+    return appending(feed, bursts.drop("session_window"), out, "bursts")
 
 
 def live_corridor_activity(
@@ -51,9 +54,10 @@ def live_corridor_activity(
             F.count("ir").alias("ir_count"),
         )
     )
+    table = AppendedTable(feed.spark, f"{out}/periods", "periods", _PERIOD_COLUMNS)
 
-    def write(closed: DataFrame, version: Version) -> None:
-        (
+    def commit(closed: DataFrame, batch: int) -> None:
+        periods = (
             closed.join(runs.select("run_id", "corridor_id"), "run_id", "left")
             .groupBy("corridor_id", F.col("window.start").alias("period_start"))
             .agg(
@@ -61,7 +65,7 @@ def live_corridor_activity(
                 F.sum("collisions").alias("collisions"),
                 F.try_divide(F.sum("ir_sum"), F.sum("ir_count")).alias("mean_right_ir"),
             )
-            .write.parquet(f"{version.folder}/periods")
         )
+        table.append(periods, batch)
 
-    return adding_versions(by_run, out, "periods", _PERIOD_COLUMNS, write).with_late_rows(feed)
+    return following(feed, by_run, out, commit, table.read)

@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import datetime
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wallwalk.functions.clock import micros
 from wallwalk.plans import sql
+from wallwalk.session import overridden
 from wallwalk.sources.tables import SCHEMAS, table_path
 
 START = datetime.datetime(2025, 3, 3, 8, tzinfo=datetime.UTC)
@@ -80,6 +82,29 @@ def seconds(df: DataFrame, column: str = "t_us") -> list[float]:
     return [us / 1e6 for us in values(df, column, by=column)]
 
 
+def rows_read(spark: SparkSession, path_part: str, action: Callable[[], object]) -> int:
+    """The rows that the Parquet scans of some files give while ``action`` runs, by Spark's own SQL metrics."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+
+    def last_execution() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first, total = last_execution(), 0
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        action()
+    for execution in range(first, last_execution()):
+        measured = store.executionMetrics(execution).mkString("\n") + "\n"
+        for node in as_list(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and path_part in node.desc():
+                metric = next(m for m in as_list(node.metrics()) if m.name() == "number of output rows")
+                found = re.search(rf"^{metric.accumulatorId()} -> ([0-9,]+)$", measured, re.MULTILINE)
+                total += int(found[1].replace(",", "")) if found else 0
+    return total
+
+
 def query(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

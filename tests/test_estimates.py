@@ -145,12 +145,12 @@ def lowest(convex, low: float, high: float) -> float:
     return convex(low)
 
 
-def assert_least_loss(spark, benches: list[tuple[np.ndarray, np.ndarray]], **options) -> None:
+def assert_least_loss(spark, benches: list[tuple[np.ndarray, np.ndarray]]) -> None:
     unusable = [(5.0, 1.0), (5.0, 2.0), (6.0, -1.0), (math.nan, 1.0), (7.0, math.inf), (None, None)]
     points = [(robot_id, point) for robot_id, bench in enumerate(benches) for point in zip(*bench)]
     points += [(-1, point) for point in unusable]
     rows = [{"robot_id": robot_id, "true_cm": x, "ir": y} for robot_id, (x, y) in points]
-    fits = sorted(fit_huber(table(spark, "calibration_samples", rows), **options).collect())
+    fits = sorted(fit_huber(table(spark, "calibration_samples", rows)).collect())
     for fit, (x, y) in zip(fits, benches, strict=True):
         best = lowest(lambda b: lowest(lambda a: huber_loss(x, y, a, b), -1e5, 1e5), -1e4, 1e4)
         assert fit.n == len(x)
@@ -169,9 +169,9 @@ def test_robust_calibration_reaches_the_least_loss(spark):
     assert_least_loss(spark, [*benches, (np.array([2.0, 2, 9, 9]), np.array([0.0, 4000, 10, 3000]))])
 
 
-def test_robust_calibration_of_a_robot_too_large_for_one_task(spark):
+def test_robust_calibration_of_robots_with_many_samples_in_each_cell(spark):
     rng = np.random.default_rng(1)
-    assert_least_loss(spark, [noisy_bench(rng, 400, 0.05), noisy_bench(rng, 10, 0.05)], points_per_task=50)
+    assert_least_loss(spark, [noisy_bench(rng, 20_000, 0.2), noisy_bench(rng, 400, 0.05), noisy_bench(rng, 10, 0.05)])
 
 
 def test_bootstrap_errors_are_those_of_drawing_runs(spark, large_dir):

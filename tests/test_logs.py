@@ -64,6 +64,19 @@ def test_learning_from_a_folder_reports_what_it_left_out_and_a_rerun_replaces_it
     assert read_published(spark, out, "model").agg({"total": "max"}).first()[0] == 0
 
 
+def test_empty_and_oddly_named_files_get_their_verdicts_too(spark, log_folder, out):
+    Path(log_folder, "nested", "run_2.csv").touch()
+    Path(log_folder, "_run_4.csv").write_text(f"{HEADER}\n9,9,9,9,9,9,9,9\n")
+    verdicts = logs.validate_log_files(spark, log_folder)
+    assert verdicts.count() == 6
+    assert values(verdicts.where("run_id IN (2, 4)"), "verdict", by="run_id") == ["unreadable", "by_position"]
+    assert values(logs.ingest_log_files(spark, log_folder, out).where("run_id = 4"), "bumps") == [9]
+    assert "run_2.csv" in values(read_published(spark, out, "quarantine"), "file_name", by="file_name")
+    learning.learn_cpts_from_logs(spark, log_folder, out)
+    refused = spark.read.csv(f"{current_folder(spark, out)}/refused_files", header=True)
+    assert ("run_2.csv", "unreadable") in values(refused, "file_name", "verdict", by="file_name")
+
+
 def test_a_log_written_anew_replaces_its_run_even_if_shorter(spark, log_folder, out):
     assert logs.merge_log_uploads(spark, log_folder, out, batches=1).count() == 4
     Path(log_folder, "run_7.csv").write_text(f"{HEADER}\n9,9,9,9,9,9,9,9\n")
@@ -126,6 +139,32 @@ def test_logs_survive_a_round_trip_and_only_a_long_run_is_split(spark, out):
     assert [(line_no, int(line.split(",")[1])) for line_no, line in lines] == [(step + 1, step) for step in range(600)]
 
 
+def test_an_export_has_one_header_for_each_run_and_can_be_uploaded_again(spark, out):
+    long_run = run([logged(90_000 + step * 3600, bumps=step) for step in range(200)], run_id=7)
+    telemetry = table(spark, "telemetry", long_run + run([logged(0), logged(1)], run_id=-2))
+    write_run_logs(telemetry, out)
+    parts = sorted(Path(out, "run_id=7").glob("*.csv"))
+    on_disk = "".join(part.read_text() for part in parts).splitlines()
+    assert len(parts) > 1 and on_disk.count(HEADER) == 1
+    assert values(read_run_log_lines(spark, out).where("run_id = 7"), "line", by="line_no") == on_disk
+
+    assert values(logs.validate_log_files(spark, out), "run_id", "n_records", by="run_id") == [(-2, 2), (7, 200)]
+    columns = ["run_id", "seq", *TELEMETRY_FIELDS]
+    for load in (logs.ingest_log_files, logs.merge_log_uploads):
+        assert_same_rows(load(spark, out).select(columns), telemetry.select(columns))
+
+
+def test_the_workflow_is_redone_when_its_settings_or_input_change(spark, tmp_path, out):
+    def ticks_learned_from(limit_s: float) -> int:
+        model = collection.collect_and_learn_cpts(spark, str(tmp_path), out, Collector(run_limit_s=limit_s))
+        return model.where("cpt = 'prior'").first().total
+
+    write_tables(tmp_path, {"readings": run(ir(t, 0) for t in range(50))})
+    assert (ticks_learned_from(10), ticks_learned_from(40)) == (19, 79)
+    write_tables(tmp_path, {"readings": run(ir(t, 0) for t in range(5))})
+    assert ticks_learned_from(40) == 9
+
+
 def test_the_collector_writes_logs_samples_and_totals_within_its_limit(spark, tmp_path, out):
     rows = run([ir(0, 0), ir(5, 50, front=11), bump(9.9), ir(10, 0, front=12), ir(11, 99)])
     data_dir = write_tables(tmp_path, {"readings": rows})

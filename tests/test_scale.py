@@ -1,17 +1,16 @@
 """What the plans must look like for one run to be able to hold a third of all rows."""
 
 import re
-from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, write_tables
-from wallwalk.operators.crowding import Relief, find_relief
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_read, write_tables
+from wallwalk.operators.crowding import MAX_ROWS_PER_SLICE, Relief, find_relief
 from wallwalk.operators.joins import attach
 from wallwalk.operators.running import previous, with_running
-from wallwalk.operators.slices import RUN_ORDER, SLICE_SECONDS
+from wallwalk.operators.slices import RUN_ORDER, SLICE, SLICE_SECONDS
 from wallwalk.plans.catalog import jobs
 from wallwalk.session import CHECKPOINT_DIR, fresh_folder, overridden, shared_folder
 from wallwalk.sources import tables
@@ -53,32 +52,56 @@ def test_a_hot_run_is_spread_over_the_tasks_of_a_window(skewed):
     [
         {"t_us": "if(run_id = 0, seq, t_us)"},
         {"t_us": "if(run_id = 0, 0, t_us)", "seq": "if(run_id = 0, 0, seq)"},
+        {"t_us": "if(run_id = 0 AND seq % 1000 > 0, 5000000, t_us)"},
+        {"t_us": "if(run_id = 0, -t_us, t_us)"},
     ],
-    ids=["a dense run", "copies of one record"],
+    ids=["a dense run", "copies of one record", "a stuck clock", "times before the start"],
 )
-def test_a_crowded_slice_is_relieved_without_changing_results(skewed, crowding):
+def test_a_crowded_slice_is_relieved_without_changing_results(spark, skewed, crowding):
     records = skewed.withColumns({name: F.expr(value) for name, value in crowding.items()})
-    relieved = records.transform(find_relief(records, max_rows=500))
+    with overridden(spark, {MAX_ROWS_PER_SLICE: 500}):
+        relieved = records.transform(find_relief(records))
     columns = {"before": previous(F.col("seq"))}
     assert_same_rows(*(with_running(rows, columns, drop_repeats=True) for rows in (relieved, records)))
     assert largest_share(RUN_ORDER.sliced(records)) > 0.33
     assert largest_share(RUN_ORDER.sliced(relieved)) < 0.1
+    assert RUN_ORDER.sliced(relieved).groupBy("run_id", SLICE).count().where("count > 500").isEmpty()
 
 
-def test_no_relief_for_records_that_are_not_crowded_or_cannot_be_parted(skewed):
-    for t_us in ("t_us", "if(seq = 0, 0, 5000000)", "-seq"):
-        assert find_relief(skewed.withColumn("t_us", F.expr(t_us)), max_rows=500) == Relief()
+def test_no_relief_for_records_that_are_not_crowded(spark, skewed):
+    with overridden(spark, {MAX_ROWS_PER_SLICE: 500}):
+        assert find_relief(skewed) == Relief()
 
 
-@pytest.mark.parametrize("name", ["telemetry_features", "two_leg_control_trace", "stuck_channel_stretches"])
-def test_jobs_are_right_on_relieved_tables(spark, odd_tables, tmp_path, monkeypatch, name):
-    repeated = {source: odd_tables[source] + odd_tables[source][:1] * 2000 for source in ("readings", "telemetry")}
-    data_dir = write_tables(tmp_path, repeated)
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(tables, "find_relief", partial(find_relief, max_rows=40))
-    with overridden(spark, {SLICE_SECONDS: 300}):
-        assert RUN_ORDER.slice_width(tables.read_records(spark, data_dir, "telemetry")) < 300e6
-        assert_matches_sql(jobs()[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module")
+def crowded_dir(odd_tables, tmp_path_factory) -> str:
+    """The odd fleet with a flood of one record, and with every clock stuck from 10 s until 50 s."""
+    crowded = dict(odd_tables)
+    for source in ("readings", "telemetry"):
+        rows = [row | {"t_us": 10_000_000} if 10e6 < row["t_us"] < 50e6 else row for row in odd_tables[source]]
+        crowded[source] = rows + rows[:1] * 2000
+    return write_tables(tmp_path_factory.mktemp("crowded"), crowded)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["telemetry_features", "two_leg_control_trace", "stuck_channel_stretches", "collect_telemetry", "align_pose_asof"],
+)
+def test_jobs_are_right_on_relieved_tables(spark, crowded_dir, name):
+    with overridden(spark, {SLICE_SECONDS: 300, MAX_ROWS_PER_SLICE: 40}):
+        relief = find_relief(tables.read_table(spark, crowded_dir, "telemetry"))
+        assert relief.repeating_runs and any(cuts.stuck and cuts.start < cuts.end for cuts in relief.cuts.values())
+        assert_matches_sql(jobs()[name](spark, crowded_dir), name, crowded_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [("collect_telemetry", "readings"), ("two_leg_control_trace", "readings"), ("belief_map_export", "telemetry")],
+)
+def test_a_job_scans_its_table_at_most_twice_after_the_check_for_crowding(spark, small_dir, name, source):
+    size = tables.read_table(spark, small_dir, source).count()
+    scans = rows_read(spark, f"{source}.parquet", lambda: jobs()[name](spark, small_dir).collect()) / size
+    assert 2 <= scans <= 3
 
 
 def test_a_hot_run_is_spread_over_the_tasks_of_a_join(skewed):

@@ -4,10 +4,12 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_same_rows, logged, run, table, values
+from tests.helpers import assert_matches_sql, assert_same_rows, ir, logged, rows_read, run, table, values
 from wallwalk.operators.grid import small_table
 from wallwalk.sources import files
+from wallwalk.sources.run_logs import HEADER
 from wallwalk.sources.versions import current_folder, publish, read_published
+from wallwalk.stores.appended import AppendedTable
 from wallwalk.stores.counts import CountStore
 from wallwalk.stores.edits import TunedCellStore
 from wallwalk.stores.keyed import KeyedTable
@@ -106,6 +108,39 @@ def test_a_late_row_corrects_its_own_run_and_no_other(spark, out):
     assert values(read_published(spark, out, "run_counts"), "run_id", by="run_id") == [1]
 
 
+def test_a_batch_reads_back_only_the_stored_rows_near_it_in_time(spark, tmp_path):
+    counts, records = CountStore(spark, str(tmp_path / "counts")), RecordStore(spark, str(tmp_path / "landed"))
+    rows = run(logged(t) | ir(t, 0) for t in range(0, 1200, 10))
+    for number in range(8):
+        batch = rows[15 * number :][:15]
+        in_period = 15 * (number % 2)
+        counted, landed = table(spark, "telemetry", batch), table(spark, "readings", batch)
+        assert in_period <= rows_read(spark, "counts/rows", lambda: counts.merge(counted, str(number))) <= 3 * in_period
+        assert rows_read(spark, "landed", lambda: records.merge(landed)) == in_period
+    assert counts.models().where("batch = '7' AND cpt = 'prior'").first().total == records.landed().count() == 120
+
+
+def test_an_appended_table_keeps_every_batch_once_in_few_folders(spark, out):
+    numbers = AppendedTable(spark, out, "numbers", "id bigint", fan_in=3)
+    for batch in range(11):
+        if batch == 8:
+            with stopped_before_commit():
+                numbers.append(spark.range(batch, batch + 1), batch)
+        for _ in range(2):
+            numbers.append(spark.range(batch, batch + 1), batch, mark=-batch)
+    assert values(numbers.read(), "id", by="id") == list(range(11))
+    assert (len(numbers.live_versions()), numbers.mark()) == (3, -10)
+
+
+def test_replaced_uploads_are_left_behind_without_being_asked(spark, out):
+    store = UploadStore(spark, out, max_versions=2)
+    for file_id in range(3):
+        upload = {"file_id": file_id, "run_id": 1, "content": f"{HEADER}\n0,{file_id}"}
+        store.merge(table(spark, "log_files", [upload]))
+    assert values(store.telemetry(), "bumps") == [2]
+    assert rows_read(spark, "/telemetry", store.telemetry().collect) == len(store.live_versions()) == 1
+
+
 def test_recalibration_leaves_other_robots_as_they_are(spark, out):
     robots = table(spark, "robots", [{"robot_id": number, "nickname": "Pip", "cal_a": 1.0} for number in (1, 2, 3)])
     store = RobotStore(spark, out)

@@ -8,14 +8,28 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, bump, ir, run, seconds, table, values
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    bump,
+    ir,
+    run,
+    seconds,
+    table,
+    values,
+    write_tables,
+)
 from wallwalk.operators.detection import find_ir_doors
 from wallwalk.plans.learning import learn_cpts
-from wallwalk.plans.streams import stream_collision_bursts
-from wallwalk.settings import Detector
+from wallwalk.plans.streams import stream_collision_bursts, stream_front_samples
+from wallwalk.settings import Detector, Intake
+from wallwalk.sources.run_logs import HEADER
 from wallwalk.sources.tables import read_table
+from wallwalk.sources.versions import current_folder
 from wallwalk.streaming import doors, learning, missions, windows
 from wallwalk.streaming.feed import Feed
+from wallwalk.streaming.sinks import set_aside
 
 JOBS = {
     "stream_detect_doors": ("readings", doors.live_ir_doors),
@@ -48,7 +62,7 @@ def deliver(feed: Feed, rows: list[dict]) -> None:
 
 def forget_last_commits(out: Path) -> None:
     """Make it look as if the job had been stopped after writing its last batch but before recording that."""
-    for commits in out.glob("checkpoints/*/commits"):
+    for commits in out.glob("checkpoint/commits"):
         last = max(int(file.name) for file in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
@@ -72,7 +86,7 @@ def run_with_a_crash(spark, name: str, odd_tables: dict, odd_dir: str, folder: P
             forget_last_commits(out)
     feed.close()
     assert_matches_sql(job(feed, str(out), *settings).catch_up(), name, odd_dir)
-    assert spark.read.parquet(str(out / "late")).count() == sum(row["delay"] > 60 for row in rows)
+    assert set_aside(feed, str(out)).read().count() == sum(row["delay"] > 60 for row in rows)
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +120,7 @@ def test_a_door_waits_until_no_earlier_record_can_come(spark, tmp_path, out):
 
 
 def test_a_lagging_file_is_awaited_within_the_allowed_disorder(spark, tmp_path, out):
-    feed = replace(new_feed(spark, tmp_path, "readings"), disorder_s=300)
+    feed = replace(new_feed(spark, tmp_path, "readings"), intake=Intake(disorder_s=300))
     lagging, second, third = run([ir(5, 0), ir(200, 0), ir(300, 0)])
     for row in (second, third, lagging):
         deliver(feed, [row])
@@ -114,8 +128,45 @@ def test_a_lagging_file_is_awaited_within_the_allowed_disorder(spark, tmp_path,
     assert seconds(doors.live_front_samples(feed, out).catch_up()) == [5, 200, 300]
 
 
+@pytest.mark.parametrize("job", [doors.live_collision_doors, windows.live_bursts])
+def test_a_record_of_a_lagging_file_is_counted_or_set_aside_whole(spark, tmp_path, out, job):
+    feed = new_feed(spark, tmp_path, "readings")
+    missed, just_in_time = run([bump(10), bump(940.001)], run_id=2)
+    for rows in (run([bump(999)]), run([bump(1000)], run_id=3), [missed, just_in_time]):
+        deliver(feed, rows)
+    feed.close()
+    assert values(job(feed, out).catch_up(), "run_id", by="run_id") == [1, 2, 3]
+    assert set_aside(feed, out).read().collect() == [(*table(spark, "readings", [missed]).first(), "lagging")]
+
+
+def test_runs_that_are_live_together_have_their_own_typed_state_in_all_tasks(spark, tmp_path, out):
+    feed = new_feed(spark, tmp_path, "readings")
+    deliver(feed, [row for run_id in range(30) for row in run([bump(1), bump(100)], run_id)])
+    doors.live_collision_doors(feed, out).catch_up(partitions=3)
+    state = spark.read.format("statestore").load(f"{out}/checkpoint")
+    assert values(state, "key.run_id", "value.groupState.kept", by="key.run_id") == [(n, 1) for n in range(30)]
+    assert state.select("partition_id").distinct().count() == 3
+
+
+def test_the_live_collector_writes_its_ticks_as_csv_logs(spark, tmp_path, out):
+    feed = new_feed(spark, tmp_path, "readings")
+    deliver(feed, run([bump(0), ir(0.5, 7)], run_id=4))
+    feed.close()
+    doors.live_collector(feed, out).catch_up()
+    (log,) = Path(out).glob("snapshots/*/logs/run_id=4/*.csv")
+    assert log.read_text() == f"{HEADER}\n0.00,1,0,N/A,N/A,0.00,0.00,0.00\n0.50,1,0,7.00,7.00,0.00,0.00,0.00\n"
+
+
+def test_a_replay_takes_its_batch_size_from_the_job_and_starts_anew_on_other_input(spark, tmp_path, out):
+    for times in ([5], [5, 10, 15, 20, 25, 30]):
+        data_dir = write_tables(tmp_path, {"readings": run(ir(t, 0) for t in times)})
+        a_third = Intake(batch_mb=Path(data_dir, "readings.parquet").stat().st_size / 2**20 / 3 * 0.99)
+        assert seconds(stream_front_samples(spark, data_dir, out, intake=a_third)) == times
+    assert len(list(Path(current_folder(spark, out), "checkpoint", "sources", "0").glob("[0-9]"))) == 4
+
+
 def test_a_long_silent_run_can_be_forgotten(spark, tmp_path, out):
-    feed = replace(new_feed(spark, tmp_path, "readings"), forget_after_s=500)
+    feed = replace(new_feed(spark, tmp_path, "readings"), intake=Intake(forget_after_s=500))
     first, second = run([ir(5, 0), ir(5000, 0)])
     others = [run([bump(t)], run_id=t) for t in (1000, 1001)]
     for rows in ([first, *run([ir(100, 0)], run_id=2)], *others, [second]):

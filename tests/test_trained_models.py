@@ -10,14 +10,16 @@ import pytest
 
 from tests.helpers import at, bump, ir, logged, pose, query, run, table, values, write_tables
 from wallwalk.functions.classes import WALL_SHARES
+from wallwalk.models import hidden_states
 from wallwalk.models.marks import marked_runs, valid_marks
 from wallwalk.models.motion import fit_motion_network, with_motion_belief
 from wallwalk.operators.grid import small_table
 from wallwalk.operators.intervals import flag_covered
+from wallwalk.operators.slices import SLICE_SECONDS
 from wallwalk.plans import beliefs, classifiers, maps
-from wallwalk.session import materialize
+from wallwalk.session import materialize, overridden
 from wallwalk.sources.tables import read_table
-from wallwalk.sources.versions import current_folder
+from wallwalk.sources.versions import current_folder, read_published
 
 IR_RECORDS = "SELECT DISTINCT run_id, seq FROM readings WHERE kind = 'ir'"
 
@@ -53,6 +55,14 @@ def test_door_scores_depend_on_neither_the_test_marks_nor_the_future(spark, odd_
     assert sorted(row[:4] for row in before) == sorted(expected)
 
 
+@pytest.mark.parametrize(("marked_run", "p_door"), [(1, 1.0), (5, 0.5)])
+def test_without_both_labels_the_door_probability_is_constant(spark, tmp_path, marked_run, p_door):
+    readings = [row for run_id in (1, 5) for row in run([ir(0, 0), ir(1, 900)], run_id)]
+    marks = [{"mark_id": 1, "run_id": marked_run, "start_us": 0, "end_us": 10**6}]
+    scored = classifiers.door_classifier(spark, write_tables(tmp_path, {"readings": readings, "door_marks": marks}))
+    assert values(scored, "p_door") == [p_door] * 4
+
+
 def test_the_surface_classifier_is_right_on_most_held_out_runs(spark, large_dir, out):
     held_out = classifiers.surface_classifier(spark, large_dir, out).where("split = 'test'").collect()
     right = sum(row.predicted == row.label for row in held_out)
@@ -85,6 +95,17 @@ def test_hidden_states_are_recovered_without_labels(spark, tmp_path):
     assert np.mean([ours == true for ours, true in zip(found, truth, strict=True)]) > 0.96
 
 
+def test_the_hidden_state_fit_is_that_of_uncut_runs(spark, odd_dir):
+    observations, fits = hidden_states.observe(read_table(spark, odd_dir, "readings")), []
+    for slice_s in (2, 10**6):
+        with overridden(spark, {SLICE_SECONDS: slice_s}):
+            fits.append(hidden_states.fit_chain(observations, max_iterations=2))
+    cut, uncut = fits
+    for part in ("initial", "transition", "emission"):
+        np.testing.assert_allclose(getattr(cut.chain, part), getattr(uncut.chain, part), rtol=1e-9)
+    assert hidden_states.fit_table(spark, cut).select("iterations", "converged").first() == (2, False)
+
+
 def test_unsupervised_doorways_are_mostly_the_marked_doors(spark, medium_dir):
     marks = read_table(spark, medium_dir, "door_marks")
     labelled = classifiers.learn_hidden_corridor_states(spark, medium_dir).join(marked_runs(marks), "run_id")
@@ -110,6 +131,19 @@ def test_alignment_undoes_known_drift(spark, tmp_path):
     assert alone == (7, 9, 7, 9)
 
 
+def test_all_runs_of_a_corridor_with_very_many_doors_are_aligned(spark, tmp_path, out):
+    rng, rows = random.Random(1), []
+    for run_id in range(12):
+        drift = cmath.rect(rng.uniform(0.9995, 1.0005), rng.uniform(-0.0005, 0.0005))
+        places = [(t, complex(0, 100 * t) * drift) for t in range(0, 3601, 30)]
+        rows += run([*(pose(t, z.real, z.imag) for t, z in places), *map(bump, range(15, 3600, 30))], run_id)
+    runs = [{"run_id": run_id, "corridor_id": 1, "started_at": at(0)} for run_id in range(12)]
+    maps.align_run_trajectories(spark, write_tables(tmp_path, {"readings": rows, "runs": runs}), out)
+    fits = read_published(spark, out, "corrections").toArrow().to_pandas()
+    assert len(fits) == 12 and (fits.shared_sites == 120).all() and fits.converged.all()
+    assert fits.residual_after_mm.max() < 0.05 * fits.residual_before_mm.mean()
+
+
 def test_aligned_runs_agree_better_on_where_the_walls_are(spark, large_dir):
     """The straight stretches before and after a corridor's corner play no part in the alignment."""
     poses = maps.align_run_trajectories(spark, large_dir).toArrow().to_pandas()

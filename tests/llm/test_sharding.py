@@ -36,6 +36,11 @@ def test_a_flood_of_one_text_is_shared_among_any_number_of_shards(spark):
     assert_gapless(placed)
 
 
+def test_shards_and_slots_do_not_depend_on_the_layout_of_the_input(spark):
+    docs = frame(spark, "documents", [(i, "copy" if i % 2 else str(i)) for i in range(200)])
+    assert bag(assign_shards(docs, 2)) == bag(assign_shards(docs.orderBy(F.desc("doc_id")).repartition(3), 2))
+
+
 def test_odd_rows_are_written_whole_into_their_shards(spark, out):
     weights = F.get(F.array(*map(F.lit, (None, math.nan, math.inf, 1.0))), F.col("doc_id").cast("int") % 4)
     docs = with_clashes(frame(spark, "documents", ODD_DOCS), "shard").withColumn("weight", weights)

@@ -69,7 +69,7 @@ def assign_shards(
         F.array(*values).alias("values"),
         F.xxhash64(utf8("text")).alias("group"),
         F.monotonically_increasing_id().alias("row"),
-    )
+    ).withColumn("identity", F.xxhash64("group", "doc_id"))
     with scratch_tables(docs.sparkSession, "sharding") as store:
         rows = store(described)
         ends = (F.array(*(end(F.col("values")[i]) for i in range(len(values)))) for end in (F.min, F.max))
@@ -81,7 +81,7 @@ def assign_shards(
         heavy_bytes = max(2 * (largest or 0), _HEAVY_SHARE * (total or 0) / n_shards)
         points = store(_points(rows, heavy_bytes, lows, highs))
         sharded = store(_leaves(points, n_shards, len(values)).drop("point").withColumnRenamed("node", "shard"))
-        slotted = number_within(sharded, "shard", ["doc_id", "row"], "slot")
+        slotted = number_within(sharded, "shard", ["identity"], "slot")
         return saved(slotted.select("doc_id", "size", "shard", "slot", "carried.*").drop("_"), "shards")
 
 
@@ -102,19 +102,26 @@ def _number(docs: DataFrame, name: str) -> Column:
     return F.when(F.isnotnull(name), F.hash(name).cast("double"))
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Only a repeated row's identity depends on where it was read, so the layout of the input changes no shard."""
+    repeated = rows.groupBy("identity").count().where("count > 1")
+    identity = F.xxhash64("identity", F.when(F.isnotnull("count"), F.col("row")))
+    return attach(rows, repeated, "identity", "left").withColumn("identity", identity)
+
+
 def _points(rows: DataFrame, heavy_bytes: float, lows: list[float | None], highs: list[float | None]) -> DataFrame:
     """Give every row its group's ``point``, or one of its own in a heavy group, with all axes on the same scale."""
     groups = rows.groupBy("group").agg(F.sum("size").alias("group_bytes"), F.min("values").alias("group_values"))
     is_heavy = F.col("group_bytes") > heavy_bytes
     values = F.when(is_heavy, F.col("values")).otherwise(F.col("group_values"))
-    tie = F.pmod(F.xxhash64("group", F.when(is_heavy, F.col("row"))), F.lit(2**_TIE_BITS))
+    tie = F.pmod(F.xxhash64("group", F.when(is_heavy, F.col("identity"))), F.lit(2**_TIE_BITS))
     coordinates = []
     for axis, (low, high) in enumerate(zip(lows, highs)):
         scale = (2**_VALUE_BITS - 2) / (high - low) if low != high else 0
         step = F.coalesce(F.floor((values[axis] - F.lit(low)) * scale) + 1, F.lit(0))
         coordinates.append(step * 2**_TIE_BITS + tie)
     point = F.array(*coordinates).alias("point")
-    return attach(rows, groups, "group").select("doc_id", "row", "size", "carried", point)
+    return attach(_told_apart(rows), groups, "group").select("doc_id", "identity", "size", "carried", point)
 
 
 def _with_node_facts(points: DataFrame, facts: Sequence[dict], how: str = "inner") -> DataFrame:

@@ -22,7 +22,7 @@ MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news of the day<
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article><h1>Title</h1>{BODY}</article>"
     f"<section id=comments><article><p>{OTHER * 4}</article></section></main><aside><p>{OTHER}</aside><footer>{OTHER}",
-    "class names": f"<div class='cookie-bar'>{OTHER}</div><div class='with-sidebar'><div class=postBody><h1>Title</h1>"
+    "class names": f"<div class='cookie-bar'>{OTHER}</div><div class='sidebar-left'><div class=postBody><h1>Title</h1>"
     f"{BODY}</div><div id=sidebar><p>{OTHER}</div></div><div class=site_footer>{OTHER}</div>",
     "no hints": f"<div>{MENU}</div><div><h1>Title</h1><div>{FIRST}</div><div>Short one</div><div>{SECOND}</div></div>"
     f"<div><div><b>ann</b><p>{OTHER}</div><div><b>bo</b><p>{OTHER}</div></div><div>All rights reserved.</div>",
@@ -32,6 +32,10 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div><h1>Title</h1>{FIRST}<br><br>Short<br>one<br> <br>{SECOND}</div><div>Bye",
     "inserts": f"<article><header><h1>Title</h1></header><p>{FIRST}</p><div class=ad><p>{OTHER}</div><p>Short one</p>"
     f"<form><p>{OTHER}<button>Send</button></form><p>{SECOND}</p>{MENU}<div hidden>{OTHER}</div></article>",
+    "two parts": f"<h1>Title</h1><div class=x><p>{FIRST}<p>Short one</div><div><a href=y>Buy</a></div>"
+    f"<div class=x><p>{SECOND}",
+    "teasers beside": f"<main><article class='tag-ads'><header><h2>Title</h2></header>{BODY}</article>"
+    f"<div><h3>More</h3><p>{OTHER}</div><article><p>{OTHER}</article></main>",
     "page in a form": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "title apart": f"{MENU}<div><h1>Title</h1><div>{BODY}</div></div><div><p>Follow us</div>",
     "wrapped paragraphs": f"{MENU}<div><h1>Title</h1><div><p>{FIRST}</div><div><p>Short one</div><div><p>{SECOND}</div>"

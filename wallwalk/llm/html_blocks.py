@@ -23,7 +23,7 @@ _ENDED_BY_OPENING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td"
 _ENDED_BY_OPENING["tr"] = ("td", "th", "tr")
 
 # Elements, and words of a class, id or role, by which pages commonly mark their parts.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer header menu nav".split())
+BOILERPLATE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _BOILERPLATE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot "
@@ -45,6 +45,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-sidebar" or "tag-social" does not say what its element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -54,6 +56,7 @@ class Element:
 
     tag: str
     parent: "Element | None"
+    attributes: str = ""
     cue: int = 0
     hidden: bool = False
 
@@ -72,13 +75,13 @@ def read_markup(tag: str, attributes: str) -> tuple[int, bool]:
     """An element's cue, and whether a reader never sees it."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
     hidden = tag in _UNREAD or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
     if tag in ("html", "body"):
         return 0, False
     if words & _CONTENT_WORDS:
         words.discard("header")
-    if tag in _BOILERPLATE_TAGS or tag == "form" or words & _BOILERPLATE_WORDS:
+    if tag in BOILERPLATE_TAGS or tag == "form" or words & _BOILERPLATE_WORDS:
         return BOILERPLATE, hidden
     return CONTENT if tag in ("article", "main") or words & _CONTENT_WORDS else 0, hidden
 
@@ -130,7 +133,7 @@ class BlockReader:
         cue, hidden = self._read_markup(tag, attributes)
         hidden = hidden or self._current.hidden
         if tag in _BLOCKS or hidden:
-            self._current = Element(tag, self._current, cue, hidden)
+            self._current = Element(tag, self._current, attributes, cue, hidden)
             self._elements.append(self._current)
             self._open[tag] += 1
 

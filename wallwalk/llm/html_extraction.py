@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallwalk.llm.frames import utf8
-from wallwalk.llm.html_blocks import BOILERPLATE, CONTENT, Block, BlockReader, Element
+from wallwalk.llm.html_blocks import BOILERPLATE, BOILERPLATE_TAGS, CONTENT, Block, BlockReader, Element
 from wallwalk.llm.min_cut import source_side
 
 SAMPLE_PAGES = 2000
@@ -100,6 +100,9 @@ def _described(reader: BlockReader, html: str) -> tuple[list[Block], list[tuple[
     blocks, elements = reader.read(html)
     cues = _inherited_cues(blocks, elements)
     body = _body([block for block in blocks if cues[block.element] != BOILERPLATE], elements, cues)
+    # Where the markup names the body itself, a wider content wrapper says nothing for what lies beside it.
+    if any(element.cue == CONTENT and element.parent not in body for element in body):
+        cues = {element: cue if element in body else min(cue, 0) for element, cue in cues.items()}
     shapes = [
         (
             1.0,
@@ -130,16 +133,19 @@ def _inherited_cues(blocks: list[Block], elements: list[Element]) -> dict[Elemen
         cue, above = element.cue, cues[element.parent]
         if element.tag in ("article", "main") or element.parent in articles:
             articles.add(element)
-        if cue == BOILERPLATE and element in titled:
-            wraps_page = element.tag in ("div", "form") and 2 * plain_chars[element] > plain_chars[elements[0]]
-            if wraps_page or element.tag in ("div", "header") and element in articles:
-                cue = 0
+        is_most = element.tag not in BOILERPLATE_TAGS and 2 * plain_chars[element] > plain_chars[elements[0]]
+        heads_article = element in articles and (element.tag == "header" or element.tag == "div" and element in titled)
+        if cue == BOILERPLATE and (is_most and element in titled or heads_article):
+            cue = 0
         cues[element] = above if above == BOILERPLATE else cue or above
     return cues
 
 
 def _body(blocks: list[Block], elements: list[Element], cues: dict[Element, int]) -> set[Element]:
-    """The element that holds most running text closely, or the article around it, with all inside and its title."""
+    """The elements of the article: the one that holds most running text closely, all inside it, and the title.
+
+    An ``article`` element around it takes its place, and siblings with the very same attributes continue it.
+    """
     scores, parts = Counter(), Counter(block.element for block in blocks) + Counter(e.parent for e in elements)
     for block in blocks:
         weight = (len(block.text) - block.link_chars) * (3 if cues[block.element] == CONTENT else 1)
@@ -154,8 +160,9 @@ def _body(blocks: list[Block], elements: list[Element], cues: dict[Element, int]
     while around is not None and around.tag != "article":
         around = around.parent
     inside = {around or densest} - {None}
+    continued = not around and densest and densest.attributes and (densest.parent, densest.attributes)
     for element in elements[1:]:
-        if element.parent in inside:
+        if element.parent in inside or (element.parent, element.attributes) == continued:
             inside.add(element)
     if not any(element.tag == "h1" for element in inside):
         before = itertools.takewhile(lambda block: block.element not in inside, blocks)

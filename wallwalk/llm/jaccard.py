@@ -132,7 +132,7 @@ def _membership(summaries: DataFrame, linkable: DataFrame) -> DataFrame:
     """Name each row's set by the smallest id that has it. An id with several sets always stands for itself."""
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     plain = summaries.groupBy("doc_id").agg((F.min(F.xxhash64("digest")) == F.max(F.xxhash64("digest"))).alias("plain"))
-    named = attach(summaries.join(plain, "doc_id", "left"), firsts, "digest", "left")
+    named = attach(attach(summaries, plain, "doc_id", "left"), firsts, "digest", "left")
     set_id = F.coalesce(F.when(F.col("plain"), F.col("first_id")), "doc_id")
     return named.select("doc_id", "n_shingles", set_id.alias("set_id"))
 

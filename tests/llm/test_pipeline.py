@@ -59,6 +59,14 @@ def test_every_job_and_the_pipeline_take_empty_tables(spark, empty_corpus):
     assert list(results) == [[]] * 10
 
 
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, planted_dir):
+    results = [JOBS[name](spark, planted_dir) for name in ("exact_duplicates", "packed_pieces")]
+    before = list(map(bag, results))
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert list(map(bag, results)) == before
+
+
 def test_a_job_runs_from_the_command_line(spark, planted_dir, out):
     main(["packed_pieces", planted_dir, "--tokens", "64", "--save", out])
     assert spark.read.parquet(out).agg({"length": "max"}).first()[0] == 64

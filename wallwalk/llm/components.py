@@ -10,7 +10,7 @@ from wallwalk.operators.joins import attach
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """``(node, root)`` for every node that ``links`` connect to a smaller one; the root is the smallest of all.
 
-    ``links`` has two integer columns, in any order and with any repeats. The number of rounds grows with the
+    ``links`` has two integer columns, in any order and with any repeats. The number of steps grows with the
     logarithm of a component's size. A node's neighbours are only ever reduced to their minimum, never gathered.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))

@@ -2,8 +2,7 @@
 
 import itertools
 import json
-import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +12,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wallwalk.llm.frames import per_worker, utf8
+from wallwalk.llm.fragments import after_letter_before_sign, bytes_of, portions, translate_fragments
 
 ID_BYTES = 4
 REMEMBERED_WORDS = 1_200_000
 
-_TEXTS_PER_CALL = 64
+_WORDS_PER_CALL = 256
 # The normalisation and split pattern of tokenizers that lower-case a text, drop its white space and split it into
 # runs of letters and of other signs.
 _WORDWISE_NORMALIZERS = [
@@ -31,10 +31,6 @@ _WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_LETTER, _SIGN = 1, 2
-_BYTE_KINDS = bytes(
-    _LETTER * (chr(byte) in string.ascii_letters) + _SIGN * (chr(byte) in string.punctuation) for byte in range(256)
-)
 
 
 class TextEncoder:
@@ -49,28 +45,36 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         parts = json.loads(definition)
-        self._added_tokens = [token["content"].encode().lower() for token in parts["added_tokens"]]
+        self._added_tokens = [token["content"].encode() for token in parts["added_tokens"]]
         self._is_wordwise = (parts["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS and (
             (parts["pre_tokenizer"] or {}).get("pretokenizers", [None])[0] == _WORDWISE_SPLIT
+            and not any(token["normalized"] for token in parts["added_tokens"])
         )
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if not self._is_wordwise:
+            return list(map(self._encode_whole, texts.to_pylist()))
+        data, starts = bytes_of(texts)
+        data = np.frombuffer(data.tobytes().lower(), np.uint8)
+        cuts = (data[1:] == ord(" ")) | (data[1:] == ord("\n")) | after_letter_before_sign(data)
+        by_words = translate_fragments(data, starts, cuts, self._ids_of_words).to_pylist()
+        return [
+            self._encode_whole(text) if any(token in text for token in self._added_tokens) else ids
+            for text, ids in zip(texts.to_pylist(), by_words)
+        ]
+
+    def _encode_whole(self, text: bytes) -> bytes:
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return np.array(encoding.ids, "<u4").tobytes()
+
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        return [self._encode(text) for text in texts]
-
-    def _encode(self, text: bytes) -> bytes:
-        lowered = text.lower()
-        if not self._is_wordwise or any(token in lowered for token in self._added_tokens):
-            whole = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-            return np.array(whole.ids, "<u4").tobytes()
-        words = _words(lowered)
-        found = list(map(self._known.get, words))
-        if not all(found):
-            self._learn(list({word for word, ids in zip(words, found) if ids is None}))
-            found = map(self._known.get, words)
-        return b"".join(found)
+        new = list(itertools.filterfalse(self._known.__contains__, words))
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            self._learn(new[first : first + _WORDS_PER_CALL])
+        return list(map(self._known.get, words))
 
     def _learn(self, words: list[bytes]) -> None:
         decoded = [word.decode(errors="replace") for word in words]
@@ -80,13 +84,6 @@ class TextEncoder:
         self._known.update(zip(words, (ids[start:end] for start, end in itertools.pairwise(ends))))
 
 
-def _words(text: bytes) -> list[bytes]:
-    """Split at white space, and between a letter and a sign, so that ``end`` and ``end.`` share their ids."""
-    kinds = np.frombuffer(text.translate(_BYTE_KINDS), np.uint8)
-    cuts = [0, *(np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN)) + 1).tolist(), len(text)]
-    return b" ".join([text[start:end] for start, end in itertools.pairwise(cuts)]).split()
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each text's ids followed by ``end_id``, cut every ``max_tokens``.
 
@@ -97,19 +94,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
     encoder = per_worker(docs.sparkSession, TextEncoder, Path(tokenizer_path).read_text(encoding="utf-8"))
+    end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _TEXTS_PER_CALL):
-                part = batch.slice(first, _TEXTS_PER_CALL)
-                pieces = [
-                    (row, start, ids[ID_BYTES * start : ID_BYTES * (start + max_tokens)])
-                    for row, text_ids in enumerate(encoder().encode(part["text"].to_pylist()))
-                    for ids in [text_ids + end_id.to_bytes(ID_BYTES, "little")]
-                    for start in range(0, len(ids) // ID_BYTES, max_tokens)
-                ]
-                rows, starts, ids = map(list, zip(*pieces))
-                yield pa.record_batch({"doc_id": part["doc_id"].take(rows), "start": starts, "ids": ids})
+        for batch in (batch[rows] for batch in batches for rows in portions(batch["text"])):
+            pieces = [
+                (row, start, ids[ID_BYTES * start : ID_BYTES * (start + max_tokens)])
+                for row, ids in enumerate(text_ids + end for text_ids in encoder().encode(batch["text"]))
+                for start in range(0, len(ids) // ID_BYTES, max_tokens)
+            ]
+            rows, starts, ids = map(list, zip(*pieces))
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts, "ids": ids})
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, ids binary").selectExpr(

@@ -205,10 +205,9 @@ def _reassembled(segments: DataFrame) -> DataFrame:
         "data",
         F.struct(*_HEADERS, "file", "content_type").alias("head"),
     )
-    distinct = numbered.groupBy("origin_id", "number", "total_length", "data").agg(F.min("head").alias("head"))
-    parts = F.sort_array(F.collect_list(F.struct("number", "total_length", "data", "head")))
-    checked = distinct.groupBy("origin_id").agg(parts.alias("parts")).withColumn("fault", _fault(F.col("parts")))
-    head = F.col("parts")[0]["head"]
+    parts = F.sort_array(F.array_distinct(F.collect_set(F.struct("number", "total_length", "data"))))
+    grouped = numbered.groupBy("origin_id").agg(parts.alias("parts"), F.min(F.struct("number", "head")).alias("first"))
+    checked, head = grouped.withColumn("fault", _fault(F.col("parts"))), F.col("first.head")
     data = joined_payload(head["content_type"], F.when(F.isnull("fault"), F.col("parts.data")))
     status = F.coalesce("fault", F.when(F.isnull("data"), "bad_framing").otherwise("ok"))
     described = (head[name].alias(name) for name in (*_HEADERS, "file") if name != "record_id")

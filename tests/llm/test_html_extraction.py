@@ -28,6 +28,7 @@ LAYOUTS = {
     f"<div><div><b>ann</b><p>{OTHER}</div><div><b>bo</b><p>{OTHER}</div></div><div>All rights reserved.</div>",
     "long unmarked comments": f"<div><div><h1>Title</h1>{BODY}</div><div><h3>Six replies</h3>"
     + f"<div><div>ann wrote</div><p>{OTHER}</p></div>" * 6,
+    "scattered text all around": f"<div><h1>Title</h1>{BODY}</div>" + f"<div><div>More</div><p>{OTHER}</div>" * 5,
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td><a href=x>Buy now</a><tr><td>Made in 2001</table>",
     "line breaks": f"<div>{MENU}</div><div><h1>Title</h1>{FIRST}<br><br>Short<br>one<br> <br>{SECOND}</div><div>Bye",
     "inserts": f"<article><header><h1>Title</h1></header><p>{FIRST}</p><div class=ad><p>{OTHER}</div><p>Short one</p>"

@@ -30,7 +30,7 @@ PRIOR_WEIGHTS = {
     "ends_sentence": 0.5,
     "is_paragraph": 0.5,
     "is_heading": 1.0,
-    "in_body": 3.0,
+    "in_body": 3.5,
 }
 
 _PRIOR_STRENGTH = 0.05
@@ -41,6 +41,8 @@ _CUE_ODDS = {CONTENT: 1.5, 0: 0.0, BOILERPLATE: -12.0}
 _SIBLING_COST, _COUSIN_COST, _STRANGER_COST = 1.5, 0.75, 0.1
 _UNITS = 100
 _BODY_DEPTH = 3
+# What a title counts as, and the text that must stand right beside it to make an article, both in characters.
+_TITLE_CHARS, _SHORT_ARTICLE_CHARS = 300, 200
 
 
 def fit_block_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> list[float]:
@@ -141,22 +143,39 @@ def _inherited_cues(blocks: list[Block], elements: list[Element]) -> dict[Elemen
     return cues
 
 
-def _body(blocks: list[Block], elements: list[Element], cues: dict[Element, int]) -> set[Element]:
-    """The elements of the article: the one that holds most running text closely, all inside it, and the title.
+def _densest(blocks: list[Block], elements: list[Element], cues: dict[Element, int]) -> Element | None:
+    """The element that holds most running text, where text counts half for each level further down.
 
-    An ``article`` element around it takes its place, and siblings with the very same attributes continue it.
+    A title with its text right beside it is not outweighed by the scattered text, such as comments, around it.
     """
-    scores, parts = Counter(), Counter(block.element for block in blocks) + Counter(e.parent for e in elements)
-    for block in blocks:
-        weight = (len(block.text) - block.link_chars) * (3 if cues[block.element] == CONTENT else 1)
-        weight += 300 * (block.element.tag == "h1" and not block.link_chars)
-        is_wrapper = parts[block.element] > 1 or block.element.parent is None or block.element.tag == "article"
-        holder = block.element if is_wrapper else block.element.parent
+    parts = Counter(block.element for block in blocks) + Counter(element.parent for element in elements)
+    direct, titled = Counter(), set()
+    for text, link_chars, element in blocks:
+        is_wrapper = parts[element] > 1 or element.parent is None or element.tag == "article"
+        holder = element if is_wrapper else element.parent
+        if element.tag == "h1" and not link_chars:
+            titled.add(holder)
+            direct[holder] += _TITLE_CHARS
+        else:
+            direct[holder] += (len(text) - link_chars) * (3 if cues[element] == CONTENT else 1)
+    fullest = max(direct, key=direct.get, default=None)
+    if fullest in titled and direct[fullest] >= _TITLE_CHARS + _SHORT_ARTICLE_CHARS:
+        return fullest
+    scores = Counter()
+    for holder, chars in direct.items():
         for depth in range(_BODY_DEPTH):
-            scores[holder] += weight / 2**depth
+            scores[holder] += chars / 2**depth
             if (holder := holder.parent) is None:
                 break
-    densest = around = max(scores, key=scores.get, default=None)
+    return max(scores, key=scores.get, default=None)
+
+
+def _body(blocks: list[Block], elements: list[Element], cues: dict[Element, int]) -> set[Element]:
+    """The elements of the article: the densest, all inside it, and the title.
+
+    An ``article`` element around it takes its place, and siblings with the very same attributes continue it.
+    """
+    densest = around = _densest(blocks, elements, cues)
     while around is not None and around.tag != "article":
         around = around.parent
     inside = {around or densest} - {None}

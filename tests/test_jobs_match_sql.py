@@ -11,9 +11,10 @@ from wallwalk.plans.catalog import jobs
 JOBS = jobs()
 STATED = sorted(JOBS.keys() & sql.names())
 WITH_FIXED_ROWS = ["learn_cpts", "belief_reliability", "detector_accuracy", "door_ir_profile", "stream_learn_cpts"]
+READING_BACK = ["belief_from_tuned_cpts", "consolidate_fleet_telemetry", "export_telemetry_logs", "stream_detect_doors"]
 CASES = [
     *((name, folder) for folder in ("small_dir", "odd_dir") for name in STATED),
-    *((name, "empty_dir") for name in WITH_FIXED_ROWS),
+    *((name, "empty_dir") for name in WITH_FIXED_ROWS + READING_BACK),
 ]
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_read, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, ir, logged, rows_read, run, write_tables
 from wallwalk.operators.crowding import MAX_ROWS_PER_SLICE, Relief, find_relief
 from wallwalk.operators.joins import attach
 from wallwalk.operators.running import previous, with_running
@@ -110,6 +110,17 @@ def test_a_hot_run_is_spread_over_the_tasks_of_a_join(skewed):
     assert largest_share(attach(skewed, facts, "run_id")) < 0.1
 
 
+@pytest.mark.parametrize("name", ["calibrated_distances", "ir_quantiles_approx", "tuned_door_probability_asof"])
+def test_jobs_split_the_hot_run_where_they_join_rows_to_their_runs(spark, tmp_path, name):
+    sizes = {0: 3000} | dict.fromkeys(range(1, 100), 30)
+    rows = [row for run_id, size in sizes.items() for row in run((logged(t) | ir(t, t) for t in range(size)), run_id)]
+    runs = [{"run_id": run_id, "robot_id": run_id} for run_id in sizes]
+    robots = [{"robot_id": run_id, "cal_a": 1.0, "cal_b": 1.0} for run_id in sizes]
+    data_dir = write_tables(tmp_path, {"readings": rows, "telemetry": rows, "runs": runs, "robots": robots})
+    with overridden(spark, AS_IF_HUGE):
+        assert re.search(r"Join\(skew=true\) \[run_id#\w+\]", executed_plan(jobs()[name](spark, data_dir)))
+
+
 @pytest.mark.parametrize("name", ["control_ticks", "detect_doors", "calibrated_distances", "wall_distribution"])
 def test_jobs_are_right_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, name):
     with overridden(spark, AS_IF_HUGE):

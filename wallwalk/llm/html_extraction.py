@@ -26,7 +26,7 @@ SAMPLE_PAGES = 2000
 PRIOR_WEIGHTS = {
     "bias": -2.0,
     "length": 0.4,
-    "link_share": -5.0,
+    "link_share": -6.0,
     "ends_sentence": 0.5,
     "is_paragraph": 0.5,
     "is_heading": 1.0,

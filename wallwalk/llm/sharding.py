@@ -120,8 +120,8 @@ def _points(rows: DataFrame, heavy_bytes: float, lows: list[float | None], highs
         scale = (2**_VALUE_BITS - 2) / (high - low) if low != high else 0
         step = F.coalesce(F.floor((values[axis] - F.lit(low)) * scale) + 1, F.lit(0))
         coordinates.append(step * 2**_TIE_BITS + tie)
-    point = F.array(*coordinates).alias("point")
-    return attach(_told_apart(rows), groups, "group").select("doc_id", "identity", "size", "carried", point)
+    point, root = F.array(*coordinates).alias("point"), F.lit(0).alias("node")
+    return attach(_told_apart(rows), groups, "group").select("doc_id", "identity", "size", "carried", point, root)
 
 
 def _with_node_facts(points: DataFrame, facts: Sequence[dict], how: str = "inner") -> DataFrame:
@@ -130,8 +130,8 @@ def _with_node_facts(points: DataFrame, facts: Sequence[dict], how: str = "inner
 
 
 def _leaves(points: DataFrame, n_shards: int, n_axes: int) -> DataFrame:
-    """Add ``node``, the shard of each point. A node is named by the first shard under it."""
-    points, shards_under = points.withColumn("node", F.lit(0)), {0: n_shards}
+    """Move each point's ``node`` from the root down to its shard. A node is named by the first shard under it."""
+    shards_under = {0: n_shards}
     while shards_under := {node: n for node, n in shards_under.items() if n > 1}:
         searches = _first_searches(points, shards_under, n_axes)
         if not searches:

@@ -105,10 +105,10 @@ def rows_read(spark: SparkSession, path_part: str, action: Callable[[], object])
     return total
 
 
-def query(data_dir: str, statement: str) -> pa.Table:
+def query(data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
         return connection.sql(statement).to_arrow_table()
 

@@ -5,7 +5,6 @@ from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests import helpers
 from wallwalk.llm.tables import SCHEMAS
 from wallwalk.sources.tables import table_path
 
@@ -76,10 +76,7 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
 
 
 def query(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
-        return connection.sql(statement).to_arrow_table()
+    return helpers.query(data_dir, statement, SCHEMAS)
 
 
 def sample_docs(data_dir: str) -> list[tuple]:

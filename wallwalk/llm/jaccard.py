@@ -19,6 +19,7 @@ from xxhash import xxh3_128_digest
 
 from wallwalk.llm.components import connected_components
 from wallwalk.llm.frames import Store, lookup_side, saved, scratch_tables, utf8
+from wallwalk.llm.rare_shingles import rarest_keys
 from wallwalk.llm.shingles import BAND_BITS, Similarity, links_in_tile, meeting_keys, shingle_set
 from wallwalk.operators.joins import attach
 
@@ -56,12 +57,12 @@ def similarity_classes(
         roots = connected_components(_merges(_overlapping_tiles(dealt), texts, similarity), store)
         classes = _relabelled(membership.withColumnRenamed("set_id", "class"), roots)
 
-        split = _relabelled(dealt.where("blocks > 1"), roots)
+        split = store(_relabelled(dealt.where("blocks > 1"), roots))
         unsettled = split.groupBy(*_NEIGHBOURHOOD).agg((F.min("class") < F.max("class")).alias("open")).where("open")
         crowd = store(attach(split, unsettled, _NEIGHBOURHOOD).select("doc_id").distinct())
         if not crowd.isEmpty():
-            texts = texts.join(lookup_side(crowd), "doc_id", "left_semi")
-            regrouped = _neighbourhoods(store(_rarest_shingles(texts, similarity, store)))
+            texts = store(texts.join(lookup_side(crowd), "doc_id", "left_semi"))
+            regrouped = _neighbourhoods(store(rarest_keys(texts, similarity)))
             tiles = _covering_tiles(store(_relabelled(regrouped, roots)), block_docs)
             classes = _relabelled(classes, connected_components(_merges(tiles, texts, similarity), store))
         return saved(classes.select("doc_id", "n_shingles", F.col("class").alias("component_id")), "classes")
@@ -96,10 +97,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(lookup_side(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _long_lists(arrays: list[np.ndarray]) -> pa.Array:
-    return pa.array(arrays, pa.list_(pa.int64()))
-
-
 def _candidates(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's set; the members of neighbourhoods, with one document standing for each set; and their texts."""
 
@@ -111,7 +108,7 @@ def _candidates(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[
             sizes.append(len(shingles))
             digests.append(xxh3_128_digest(shingles.tobytes()))
             keys.append(meeting_keys(shingles, similarity))
-        columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _long_lists(keys)]
+        columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "keys"])
 
     docs = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
@@ -119,9 +116,9 @@ def _candidates(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[
     linkable = summaries.where("doc_id IS NOT NULL AND n_shingles > 0")
     membership = store(_membership(summaries, linkable))
 
-    standing = membership.where("doc_id = set_id").select("doc_id")
+    standing = membership.where("doc_id = set_id").select("doc_id").distinct()
     members = _neighbourhoods(linkable.select("doc_id", F.explode("keys").alias("key")))
-    members = store(members.join(standing, "doc_id", "left_semi"))
+    members = store(members.join(standing, "doc_id"))
     sizes = members.groupBy(*_NEIGHBOURHOOD).agg(F.count("*").alias("n_members")).where("n_members > 1")
     members = store(attach(members, sizes, _NEIGHBOURHOOD))
     texts = docs.join(lookup_side(members.select("doc_id")), "doc_id", "left_semi")
@@ -145,30 +142,6 @@ def _neighbourhoods(keys: DataFrame) -> DataFrame:
     return shared.select(band.alias("band"), "anchor", "doc_id").distinct().withColumn("class", F.col("doc_id"))
 
 
-def _rarest_shingles(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Meeting keys ``(doc_id, key)`` that avoid what the given texts have in common.
-
-    A partner must have ``percent`` of a set's shingles, so it has one of the rarest others. A set with too many
-    shingles of its own gets no key at all.
-    """
-
-    @F.arrow_udf("shingles array<long>, bands array<long>")
-    def shingled(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(text.as_py(), similarity.shingle_words).view(np.int64) for text in texts]
-        bands = [np.array(similarity.bands(len(shingles)), np.int64) for shingles in sets]
-        return pa.StructArray.from_arrays([_long_lists(sets), _long_lists(bands)], ["shingles", "bands"])
-
-    sets = store(texts.select("doc_id", F.monotonically_increasing_id().alias("row"), shingled("text").alias("set")))
-    held = sets.select("row", F.explode("set.shingles").alias("shingle"))
-    shared = attach(held, held.groupBy("shingle").count().where("count > 1"), "shingle")
-    by_rarity = shared.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
-    needed = F.expr(f"int(({similarity.percent}L * size(set.shingles) + 99) div 100)")
-    chosen = by_rarity.join(sets.select("row", "doc_id", "set.bands", needed.alias("needed")), "row")
-    rarest = F.slice("shared.shingle", 1, F.greatest(F.size("shared") - F.col("needed") + 1, F.lit(0)))
-    chosen = chosen.select("doc_id", "bands", F.explode(rarest).alias("shingle")).withColumn("band", F.explode("bands"))
-    return chosen.select("doc_id", F.shiftleft("shingle", BAND_BITS).bitwiseOR(F.col("band")).alias("key"))
-
-
 def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     merged = rows.join(lookup_side(roots.withColumnRenamed("node", "class")), "class", "left")
     return merged.withColumn("class", F.coalesce("root", "class")).drop("root")
@@ -185,8 +158,14 @@ def _block(n_blocks: str, deal: int = 0) -> Column:
 
 
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
-    """Put each member into two random blocks of its neighbourhood, each of which is compared within itself."""
-    placed = members.withColumn("block", F.explode(F.array_distinct(F.array(_block("blocks"), _block("blocks", 1)))))
+    """Put each member into two random blocks of its neighbourhood, each of which is compared within itself.
+
+    That only has to connect most of a large neighbourhood, so a text takes part in just the first such of a band.
+    """
+    whole = F.when(F.col("blocks") == 1, F.col("anchor"))
+    firsts = members.groupBy("band", "doc_id", "class", whole).agg(F.min(F.struct("anchor", "blocks")).alias("first"))
+    two_blocks = F.array_distinct(F.array(_block("blocks"), _block("blocks", 1)))
+    placed = firsts.select("band", "doc_id", "class", "first.*").withColumn("block", F.explode(two_blocks))
     return placed.selectExpr(*_NEIGHBOURHOOD, "block AS row", "block AS column", "block", "doc_id", "class")
 
 

@@ -27,14 +27,17 @@ class Similarity:
     def is_met(self, common: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
         return 100 * common >= self.percent * (both_sizes - common)
 
+    def min_common(self, size: int) -> int:
+        """How many of its shingles a set of this size shares with any that it links with."""
+        return -(-self.percent * size // 100)
+
     def max_difference(self, size: int) -> int:
         """In how many shingles a set of this size can differ from one that it links with."""
         return (100 - self.percent) * size // self.percent
 
     def bands(self, size: int) -> range:
         """The size bands in which a set meets partners no larger than itself. Band b has the sizes of b bits."""
-        smallest_partner = -(-self.percent * size // 100)
-        return range(max(smallest_partner.bit_length(), 1), size.bit_length() + 1)
+        return range(max(self.min_common(size).bit_length(), 1), size.bit_length() + 1)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:

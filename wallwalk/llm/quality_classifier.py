@@ -6,7 +6,7 @@ Isotonic regression on leave-one-out scores, which ridge regression gives in clo
 probabilities. All labelled rows are used for both steps.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wallwalk.functions.numeric import clamp
 from wallwalk.llm.frames import unused_name
-from wallwalk.llm.text_stats import MEASURES, labelled_counts, measure, text_counts
+from wallwalk.llm.text_stats import MEASURES, labelled_counts, text_counts
 
 MIN_SCORE = 0.3
 
@@ -67,11 +68,10 @@ class QualityModel(NamedTuple):
         """The probability that a text is good."""
 
         @F.arrow_udf("double")
-        def scored(statistics: pa.Array) -> pa.Array:
-            return pa.array(np.interp(self.features(_matrix(statistics)) @ self.weights, *self.knots))
+        def scored(counts: pa.Array) -> pa.Array:
+            return pa.array(np.interp(self.features(_statistics(counts)) @ self.weights, *self.knots))
 
-        # A lambda's argument is evaluated once, however often the statistics refer to it.
-        return scored(F.transform(F.array(text_counts(text)), _statistics)[0])
+        return scored(text_counts(text))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: KernelRidge = KernelRidge()) -> QualityModel:
@@ -80,26 +80,30 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: KernelRidge
     Null and contradictory labels are ignored, and a repeated row counts once. With labels of one kind the model
     gives every text that label. With none it knows nothing against any text and scores all 1.
     """
-    labelled = labelled_counts(docs, labels)
-    rows = labelled.select(_statistics(F.col("counts")).alias("x"), F.col("is_good").cast("double").alias("y"))
-    prior, *spreads = rows.agg(F.avg("y"), *(F.stddev_pop(F.col("x")[i]) for i in range(_N_STATISTICS))).first()
-    widths = settings.bandwidth * np.array([max(spread or 0, _MIN_SPREAD) for spread in spreads])
+    rows = labelled_counts(docs, labels).select("counts", F.col("is_good").cast("double").alias("label"))
+    n_rows, n_good, sums, squares = _summed(rows, _moments)
+    if not n_rows[0]:
+        return QualityModel(FourierMap.drawn(np.ones(len(sums)), 1, settings.seed), np.zeros(1), ([0.0], [1.0]))
+    prior, variances = n_good[0] / n_rows[0], squares / n_rows - (sums / n_rows) ** 2
+    widths = settings.bandwidth * np.sqrt(np.maximum(variances, _MIN_SPREAD**2))
     features = FourierMap.drawn(widths, settings.n_features, settings.seed)
-    if prior is None:
-        return QualityModel(features, np.zeros(settings.n_features), ([0.0], [1.0]))
 
-    equations = _normal_equations(rows, features, prior)
+    def normal_equations(statistics: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        mapped = features(statistics)
+        return mapped.T @ np.column_stack((mapped, labels - prior))
+
+    equations = _summed(rows, normal_equations)
     inverse = np.linalg.inv(equations[:, :-1] + settings.ridge * np.eye(settings.n_features))
     weights = inverse @ equations[:, -1]
 
     @F.arrow_udf("double")
-    def left_out_score(statistics: pa.Array, label: pa.Array) -> pa.Array:
-        mapped = features(_matrix(statistics))
+    def left_out_score(counts: pa.Array, label: pa.Array) -> pa.Array:
+        mapped = features(_statistics(counts))
         leverage = (mapped @ inverse * mapped).sum(axis=1)
         return pa.array((mapped @ weights - leverage * (label.to_numpy() - prior)) / (1 - leverage))
 
-    scores = rows.select(F.least(F.greatest(left_out_score("x", "y"), F.lit(-2)), F.lit(2)).alias("score"), "y")
-    bins = scores.groupBy(F.floor(F.col("score") * _SCORE_BINS / 4)).agg(F.count("*"), F.sum("score"), F.sum("y"))
+    scores = rows.withColumn("score", clamp(left_out_score("counts", "label"), -2, 2))
+    bins = scores.groupBy(F.floor(F.col("score") * _SCORE_BINS / 4)).agg(F.count("*"), F.sum("score"), F.sum("label"))
     return QualityModel(features, weights, isotonic_knots([row[1:] for row in sorted(bins.collect())]))
 
 
@@ -135,26 +139,25 @@ def isotonic_knots(bins: Sequence[tuple[int, float, float]]) -> tuple[list[float
     return list(knots), list(knots.values())
 
 
-def _statistics(counts: Column) -> Column:
+def _statistics(counts: pa.StructArray) -> np.ndarray:
     """Roots even out the measures' tails. Length enters twice, once so as to tell short texts apart."""
-    n_words = counts["n_words"]
-    return F.array(F.log1p(n_words), 20 / (20 + n_words), *(F.sqrt(measure(counts, name)) for name in MEASURES))
+    count = {field.name: column.to_numpy() for field, column in zip(counts.type, counts.flatten())}
+    measures = (np.sqrt(count[part] / np.maximum(count[whole], 1)) for part, whole in MEASURES.values())
+    return np.column_stack((np.log1p(count["n_words"]), 20 / (20 + count["n_words"]), *measures))
 
 
-def _matrix(statistics: pa.Array) -> np.ndarray:
-    return statistics.flatten().to_numpy().reshape(-1, _N_STATISTICS)
+def _moments(statistics: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    sums = len(labels), labels.sum(), statistics.sum(axis=0), (statistics**2).sum(axis=0)
+    return np.stack(np.broadcast_arrays(*sums))
 
 
-def _normal_equations(rows: DataFrame, features: FourierMap, prior: float) -> np.ndarray:
-    """The features' Gram matrix, with their products with the centred labels as one more column."""
-    shape = (len(features.phases), len(features.phases) + 1)
+def _summed(rows: DataFrame, sums_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up what ``sums_of`` makes of statistics and labels, first within each partition and then along a tree."""
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            mapped = features(_matrix(batch["x"]))
-            sums += mapped.T @ np.column_stack((mapped, batch["y"].to_numpy() - prior))
+        sums = sum((sums_of(_statistics(batch["counts"]), batch["label"].to_numpy()) for batch in batches), nothing)
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
+    nothing = sums_of(np.zeros((0, _N_STATISTICS)), np.zeros(0))
     partial = rows.mapInArrow(partition_sums, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    return partial.treeReduce(np.add, depth=3).reshape(shape)
+    return partial.treeAggregate(nothing.ravel(), np.add, np.add, depth=3).reshape(nothing.shape)

@@ -19,6 +19,8 @@ FIRST, SECOND, OTHER = (" ".join(prose(seed, 50).split()) + "." for seed in rang
 ARTICLE = f"Title\n{FIRST}\nShort one\n{SECOND}"
 BODY = f"<p>{FIRST}<p>Short one<p>{SECOND}</p>"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news of the day</a></ul>"
+SLOGAN = " ".join(prose(7, 14).split()) + "."
+COMMENTS = "<div class=comments>" + f"<div><p>{OTHER}</div>" * 6 + "</div>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article><h1>Title</h1>{BODY}</article>"
     f"<section id=comments><article><p>{OTHER * 4}</article></section></main><aside><p>{OTHER}</aside><footer>{OTHER}",
@@ -41,6 +43,31 @@ LAYOUTS = {
     "title apart": f"{MENU}<div><h1>Title</h1><div>{BODY}</div></div><div><p>Follow us</div>",
     "wrapped paragraphs": f"{MENU}<div><h1>Title</h1><div><p>{FIRST}</div><div><p>Short one</div><div><p>{SECOND}</div>"
     "</div><div>Imprint</div>",
+    "article open to comments": f"<article class='post comments-open'><h1>Title</h1>{BODY}</article>{COMMENTS}",
+    "main with a layout class": f"<main class=sidebar-right><h2>Title</h2>{BODY}</main>{COMMENTS}",
+    "wrapper with a layout class": f"<div class=sidebar-right><article><h1>Title</h1>{BODY}</article></div>{COMMENTS}",
+    "titled teaser in a sidebar": f"<div><h1>Title</h1>{BODY}</div><aside><article><h1>More</h1><p>{OTHER}",
+    "title in a page header": f"{MENU}<div><div class=page-header><h1>Title</h1></div>{BODY}</div>",
+    "header without an article": f"<header>{MENU}</header><div class=post><header><h1>Title</h1></header>{BODY}</div>",
+    "header classes": f"<article><h1 class=header>Title</h1><p>{FIRST}<h2 class=sub-header>Short one</h2><p>{SECOND}",
+    "id made from a heading": f"<article><h1>Title</h1><p>{FIRST}<h2 id=social-life>Short one</h2><p>{SECOND}",
+    "inline adverts": f"<article><h1>Title</h1><p>{FIRST}</p><span class=ad>{SLOGAN}</span>"
+    f"<p><span class=comment>Short</span> one<p><ins class=adsbygoogle>{SLOGAN}</ins><p>{SECOND}",
+    "custom elements": f"<cookie-banner>{OTHER}</cookie-banner><article><h1>Title</h1><p>{FIRST}</p>"
+    f"<amp-ad>{SLOGAN}</amp-ad><p>Short <x-term>one</x-term><p>{SECOND}</p><comment-list><p>{OTHER}</comment-list>",
+    "labelled comments": f"<article><h1>Title</h1>{BODY}<section aria-label=Comments><p>{OTHER}",
+    "headed comments inside": f"<div><h1>Title</h1>{BODY}<div><h3>3 Kommentare</h3><ul><li>{OTHER}<li>{SLOGAN}",
+    "headed comments beside": f"<div><h2>Title</h2>{BODY}</div><div><h3>Comments (6)</h3>" + f"<p>{OTHER}" * 6,
+    "captioned advert": f"<article><h1>Title</h1><div><small>Advertisement</small><p>{SLOGAN}</div>{BODY}",
+    "names run together": f"<div id=cookiebar><p>{OTHER}</div><div id=maincontent><h1>Title</h1>{BODY}"
+    f"<div id=usercomments><p>{OTHER}</div><div class=adbox>{SLOGAN}</div></div><div id=sitefooter>{OTHER}",
+    "unclosed menu": f"<div><nav>{MENU}<article><h1>Title</h1>{BODY}</article></div><footer>{SLOGAN}",
+    "unclosed header": f"<header>{MENU}<main><h1>Title</h1>{BODY}</main><footer>{SLOGAN}",
+    "unclosed link": f"<div><a href=/home>Home</div><article><h1>Title</h1>{BODY}",
+    "linked title": f"<nav>{MENU}</nav><article><h1><a href=/here>Title</a></h1>{BODY}",
+    "controls without a form": f"<article><h1>Title</h1>{BODY}<div><label>Your address</label><input></div>",
+    "name of the site": f"<div><h1>Site</h1>{MENU}</div><article><h2>Title</h2>{BODY}</article><div>{SLOGAN}",
+    "notice above the title": f"<div>{SLOGAN}</div>{MENU}<h1>Title</h1>{BODY}{MENU}",
 }
 
 
@@ -58,6 +85,32 @@ def test_the_article_is_found_in_any_layout(extract, layout):
     assert extract(f"<!DOCTYPE html><html><head><title>No</title></head><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_the_article_is_found_among_any_mix_of_marked_parts(extract):
+    parts = [
+        COMMENTS,
+        f"<nav>{MENU}</nav>",
+        f"<header><h1>Site</h1><p>{SLOGAN}</p></header>",
+        f"<aside><article><h1>More</h1><p>{OTHER}</p></article></aside>",
+        f"<div class=adslot>{SLOGAN}</div>",
+        f"<div role=dialog><p>{OTHER}</p><button>Accept</button></div>",
+        f"<section><h2>Related posts</h2><p>{OTHER}</p></section>",
+        f"<form><label>{SLOGAN}</label><input></form>",
+        f"<footer><p>{OTHER}</p></footer>",
+    ]
+    rng = random.Random(0)
+    for _ in range(300):
+        before, after = ("".join(rng.sample(parts, rng.randint(0, 4))) for _ in range(2))
+        title = rng.choice(["<h1>Title</h1>", "<h2>Title</h2>", "<header><h1>Title</h1></header>"])
+        holder, wrapper = rng.choice(["article", "main", "section", "div"]), rng.choice(["", "<div>", "<div id=page>"])
+        page = f"<body>{wrapper}{before}<{holder}>{title}{BODY}</{holder}>{after}"
+        assert extract(page) == ARTICLE, page
+
+
+def test_a_heading_that_only_reads_like_a_caption_stays(extract):
+    page = f"<article><h1>Comments</h1><p>{FIRST}<h2>Replies</h2><p>{SECOND}</article><footer>{SLOGAN}"
+    assert extract(page) == f"Comments\n{FIRST}\nReplies\n{SECOND}"
+
+
 def test_markup_goes_and_references_are_decoded_once(extract):
     page = (
         "<ARTICLE><P title='a>b'> x &lt;b&gt; &amp;amp; &#233;&#x21;&nbsp;1 < 2\n\tun<i>broken</i>"

@@ -17,7 +17,7 @@ _BLOCKS = _HEADINGS | frozenset(
     "tr ul".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
+_UNREAD = frozenset("audio button canvas datalist label object select svg template video".split())
 _RAW = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _ENDED_BY_OPENING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY_OPENING["tr"] = ("td", "th", "tr")
@@ -32,6 +32,16 @@ _BOILERPLATE_WORDS = frozenset(
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# What is commonly run together with such a word, as in "sitefooter" or "cookiebar".
+_COMPOUND = re.compile(
+    r"(?:bottom|left|main|page|reader|right|site|top|user)?(.+?)(?:area|bar|block|box|container|list|slot|unit|wrap)?"
+)
+# The words, in English, German, French and Spanish, with which pages introduce comments, adverts and teasers.
+_CAPTION = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|kommentare?|commentaires?|comentarios?"
+    r"|advertisement|sponsored|anzeige|werbung|publicité|publicidad|related (?:articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -70,18 +80,26 @@ class Block(NamedTuple):
     def is_heading(self) -> bool:
         return self.element.tag in _HEADINGS
 
+    @property
+    def announces_boilerplate(self) -> bool:
+        return bool(_CAPTION.fullmatch(self.text))
+
 
 def read_markup(tag: str, attributes: str) -> tuple[int, bool]:
     """An element's cue, and whether a reader never sees it."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
+    # A custom element is named by its tag. A heading's id is usually made from its text, and so marks nothing.
+    names = [tag if "-" in tag else "", "" if tag in _HEADINGS else given.get("id", "")]
+    names += [given.get(name, "") for name in ("class", "role", "itemprop")]
+    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", " ".join(names)))}
+    words |= {_COMPOUND.fullmatch(word)[1] for word in words}
     hidden = tag in _UNREAD or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
     if tag in ("html", "body"):
         return 0, False
-    if words & _CONTENT_WORDS:
+    if words & _CONTENT_WORDS or tag in _HEADINGS:
         words.discard("header")
-    if tag in BOILERPLATE_TAGS or tag == "form" or words & _BOILERPLATE_WORDS:
+    is_named = words & _BOILERPLATE_WORDS or _CAPTION.fullmatch(given.get("aria-label", ""))
+    if tag in BOILERPLATE_TAGS or tag == "form" or is_named:
         return BOILERPLATE, hidden
     return CONTENT if tag in ("article", "main") or words & _CONTENT_WORDS else 0, hidden
 
@@ -96,27 +114,28 @@ class BlockReader:
         """The page's blocks, and its elements with parents before their children.
 
         Character references are decoded and white space becomes one space. So does a line break, while two in a row
-        end a block.
+        end a block. An inline element that is marked as boilerplate counts only where it makes up a whole block.
         """
         self._blocks, self._pieces, self._link_chars = [], [], 0
+        self._link_holder, self._marked_inline, self._has_unmarked_text = None, None, False
         self._current = Element("", None)
         self._elements, self._open = [self._current], Counter()
-        in_link = after_break = False
+        after_break = False
         for text, _, closing, tag, attributes in _TOKEN.findall(html):
             if text and not self._current.hidden:
                 self._pieces.append(unescape(text))
-                self._link_chars += len(text.strip()) if in_link else 0
+                self._link_chars += len(text.strip()) if self._link_holder else 0
+                self._has_unmarked_text |= not (self._marked_inline or text.isspace())
                 after_break = after_break and text.isspace()
             tag = tag.lower()
             if tag == "a":
-                in_link = not closing and "href" in attributes.lower()
+                self._link_holder = self._current if not closing and "href" in attributes.lower() else None
             elif tag == "br":
                 self._pieces.append(" ")
                 if after_break:
                     self._end_block()
                 after_break = True
             elif closing:
-                in_link = in_link and tag not in ("li", "p", "td", "nav")
                 self._close(tag)
             elif tag:
                 self._start(tag, attributes)
@@ -132,13 +151,20 @@ class BlockReader:
             return
         cue, hidden = self._read_markup(tag, attributes)
         hidden = hidden or self._current.hidden
-        if tag in _BLOCKS or hidden:
+        is_component = "-" in tag and cue != 0 and self._current.tag != "p"
+        if is_component:
+            self._end_block()
+        if tag in _BLOCKS or is_component or hidden:
             self._current = Element(tag, self._current, attributes, cue, hidden)
             self._elements.append(self._current)
             self._open[tag] += 1
+        elif cue == BOILERPLATE:
+            self._marked_inline = self._marked_inline or tag
 
     def _close(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if tag == self._marked_inline:
+            self._marked_inline = None
+        if tag in _BLOCKS or "-" in tag and self._open[tag] and not self._current.hidden:
             self._end_block()
         if self._open[tag]:
             while self._leave() != tag:
@@ -147,11 +173,18 @@ class BlockReader:
     def _leave(self) -> str:
         left, self._current = self._current, self._current.parent
         self._open[left.tag] -= 1
+        if left is self._link_holder:
+            self._link_holder = None
         return left.tag
 
     def _end_block(self) -> None:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
             if text:
-                self._blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
+                element = self._current
+                if not self._has_unmarked_text:
+                    element = Element("span", element, cue=BOILERPLATE)
+                    self._elements.append(element)
+                self._blocks.append(Block(text, min(self._link_chars, len(text)), element))
             self._pieces, self._link_chars = [], 0
+        self._marked_inline, self._has_unmarked_text = None, False

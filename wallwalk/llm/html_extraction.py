@@ -43,6 +43,8 @@ _UNITS = 100
 _BODY_DEPTH = 3
 # What a title counts as, and the text that must stand right beside it to make an article, both in characters.
 _TITLE_CHARS, _SHORT_ARTICLE_CHARS = 300, 200
+_ADVERT_CHARS = 300
+_PAGE_TAGS = ("", "html", "body")
 
 
 def fit_block_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> list[float]:
@@ -105,11 +107,13 @@ def _described(reader: BlockReader, html: str) -> tuple[list[Block], list[tuple[
     # Where the markup names the body itself, a wider content wrapper says nothing for what lies beside it.
     if any(element.cue == CONTENT and element.parent not in body for element in body):
         cues = {element: cue if element in body else min(cue, 0) for element, cue in cues.items()}
+    # A title often links to its own page, which does not make it a menu.
+    titles = {element for element in body if element.tag == "h1"}
     shapes = [
         (
             1.0,
             min(max(len(block.text).bit_length() - 6, -3), 2),
-            round(5 * block.link_chars / len(block.text)) / 5,
+            0.0 if block.element in titles else round(5 * block.link_chars / len(block.text)) / 5,
             float(block.text[-1] in ".!?\"”»。"),
             float(block.element.tag in ("p", "blockquote", "pre")),
             float(block.is_heading),
@@ -120,8 +124,12 @@ def _described(reader: BlockReader, html: str) -> tuple[list[Block], list[tuple[
     return blocks, shapes, [cues[block.element] for block in blocks]
 
 
-def _inherited_cues(blocks: list[Block], elements: list[Element]) -> dict[Element, int]:
-    """Boilerplate stays boilerplate all the way down, except where the marked element wraps the article itself."""
+def _inherited_cues(blocks: list[Block], elements: list[Element], lead: Element | None = None) -> dict[Element, int]:
+    """Boilerplate stays boilerplate all the way down, except where the marked element wraps or heads the article.
+
+    The ``main`` element is content whatever is around it, such as a menu that is not closed. So is the ``lead``: the
+    longest titled ``article``, on a page that would have little text without it.
+    """
     plain_chars, titled = dict.fromkeys(elements, 0), set()
     for block in blocks:
         plain_chars[block.element] += len(block.text) - block.link_chars
@@ -129,6 +137,7 @@ def _inherited_cues(blocks: list[Block], elements: list[Element]) -> dict[Elemen
         plain_chars[element.parent] += plain_chars[element]
         if element.tag in ("h1", "main") or element in titled:
             titled.add(element.parent)
+    captioned, title_boxes = _captioned(blocks, elements, plain_chars), _title_boxes(blocks)
 
     cues, articles = {elements[0]: 0}, set()
     for element in elements[1:]:
@@ -137,12 +146,50 @@ def _inherited_cues(blocks: list[Block], elements: list[Element]) -> dict[Elemen
             articles.add(element)
         is_most = element.tag not in BOILERPLATE_TAGS and 2 * plain_chars[element] > plain_chars[elements[0]]
         heads_article = element in articles and (element.tag == "header" or element.tag == "div" and element in titled)
-        if cue == BOILERPLATE and (is_most and element in titled or heads_article):
+        if element.tag == "main" or element is lead:
+            cue = above = CONTENT
+        elif cue == BOILERPLATE and (is_most and element in titled or heads_article or element in title_boxes):
             cue = 0
+        elif not cue and element in captioned and element not in titled:
+            cue = BOILERPLATE
         cues[element] = above if above == BOILERPLATE else cue or above
+
+    lost = [e for e in elements if e.tag == "article" and e in titled and cues[e] == BOILERPLATE]
+    if lost and not lead:
+        longest = max(lost, key=plain_chars.get)
+        if plain_chars[longest] > 2 * _plain_chars([block for block in blocks if cues[block.element] != BOILERPLATE]):
+            return _inherited_cues(blocks, elements, longest)
     return cues
 
 
+def _captioned(blocks: list[Block], elements: list[Element], plain_chars: dict[Element, int]) -> set[Element]:
+    """The elements that open with a heading such as "Comments", and the short ones that open with such a line."""
+    firsts: dict[Element, Block] = {}
+    for block in blocks:
+        element = block.element
+        while element is not None and element not in firsts:
+            firsts[element], element = block, element.parent
+    captions = {block for block in blocks if block.announces_boilerplate and block.element.tag != "h1"}
+    return {
+        element
+        for element, first in firsts.items()
+        if first in captions
+        and plain_chars[element] < plain_chars[elements[0]]
+        and (element is first.element.parent if first.is_heading else plain_chars[element] <= _ADVERT_CHARS)
+    }
+
+
+def _title_boxes(blocks: list[Block]) -> set[Element]:
+    """The elements that end with a title and stand right before a paragraph, inside some part of the page."""
+    return {
+        title.parent
+        for title, after in itertools.pairwise(block.element for block in blocks)
+        if (title.tag, after.tag) == ("h1", "p")
+        and title.parent.parent is after.parent
+        and after.parent.tag not in _PAGE_TAGS
+    }
+
+
 def _densest(blocks: list[Block], elements: list[Element], cues: dict[Element, int]) -> Element | None:
     """The element that holds most running text, where text counts half for each level further down.
 
@@ -173,7 +220,8 @@ def _densest(blocks: list[Block], elements: list[Element], cues: dict[Element, i
 def _body(blocks: list[Block], elements: list[Element], cues: dict[Element, int]) -> set[Element]:
     """The elements of the article: the densest, all inside it, and the title.
 
-    An ``article`` element around it takes its place, and siblings with the very same attributes continue it.
+    An ``article`` element around it takes its place, and siblings with the very same attributes continue it. Where
+    no such element says what belongs to the article, it begins at its title.
     """
     densest = around = _densest(blocks, elements, cues)
     while around is not None and around.tag != "article":
@@ -183,10 +231,31 @@ def _body(blocks: list[Block], elements: list[Element], cues: dict[Element, int]
     for element in elements[1:]:
         if element.parent in inside or (element.parent, element.attributes) == continued:
             inside.add(element)
-    if not any(element.tag == "h1" for element in inside):
-        before = itertools.takewhile(lambda block: block.element not in inside, blocks)
-        inside.update([block.element for block in before if block.element.tag == "h1"][-1:])
-    return inside
+    own = [block for block in blocks if block.element in inside]
+    if not any(block.element.tag == "h1" for block in own):
+        return inside | _title_before(blocks, own[0]) if own else inside
+    above = list(itertools.takewhile(lambda block: block.element.tag != "h1" or block.link_chars, own))
+    if around or 2 * _plain_chars(above) >= _plain_chars(own):
+        return inside
+    return inside - ({block.element for block in above} - {block.element for block in own[len(above) :]})
+
+
+def _plain_chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks)
+
+
+def _title_before(blocks: list[Block], first: Block) -> set[Element]:
+    """The last title before the article's ``first`` block, if any.
+
+    It is the name of the site instead if it is a link, or if a menu follows it and the article has its own heading.
+    """
+    for block in reversed(blocks[: blocks.index(first)]):
+        is_link = 2 * block.link_chars > len(block.text)
+        if block.element.tag == "h1":
+            return set() if is_link else {block.element}
+        if is_link and first.is_heading:
+            break
+    return set()
 
 
 def _smoothness_edges(blocks: list[Block], cues: list[int]) -> Iterator[tuple[int, int, float]]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import unicodedata
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -46,6 +47,15 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, ranks, pattern):
     assert results == [(doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in rows]
 
 
+def test_code_points_on_which_unicode_versions_disagree_are_split_as_by_tiktoken(spark, ranks):
+    """The texts are made up. Whether the apostrophe starts a token depends on whether a letter comes before it."""
+    unassigned = [chr(code) for code in range(0, 0x40000, 7) if unicodedata.category(chr(code)) == "Cn"]
+    texts = [" ".join(f"{char}'s" for char in unassigned[first::20]) for first in range(20)]
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = encode_documents(frame(spark, "documents", enumerate(texts)), ByteBpe(spark, ranks)).collect()
+    assert [row.token_ids == encoding.encode_ordinary(row.text) for row in encoded] == [True] * len(texts)
+
+
 def test_the_round_trip_reports_digests_of_ids_and_bytes(spark, small_dir, ranks):
     encoding, expected = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), []
     for doc_id, text in sample_docs(small_dir):

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 from xxhash import xxh3_64_intdigest
 
 from wallwalk.llm.fragments import after_letter_before_sign, bytes_of, portions, translate_fragments
@@ -100,10 +102,11 @@ class _Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self._ranks, self._whole, self._pattern = ranks, PerfectHash(ranks), regex.compile(pattern)
+        self._rare_splitter = Split(Regex(SPLIT_PATTERN), "removed", invert=True)
 
     def __missing__(self, fragment: bytes) -> bytes:
         ids = array("i")
-        for pretoken in map(str.encode, self._pattern.findall(fragment.decode(errors="replace"))):
+        for pretoken in map(str.encode, self._pretokens(fragment.decode(errors="replace"))):
             rank = self._whole.get(pretoken)
             ids.fromlist(merge_bytes(pretoken, self._ranks) if rank is None else [rank])
         if len(fragment) <= _MAX_REMEMBERED_LENGTH:
@@ -118,6 +121,16 @@ class _Encoder(dict):
         ids, ends = bytes_of(encoded)
         return pa.ListArray.from_arrays(ends // 4, ids.view(np.int32))
 
+    def _pretokens(self, text: str) -> list[str]:
+        """The pattern's matches, with letters and digits as tiktoken knows them.
+
+        ``regex`` has newer Unicode tables, while the slower engine of ``tokenizers`` has the same as tiktoken. They
+        differ only in code points that Python holds to be unassigned, and so not printable.
+        """
+        if text.isascii() or text.isprintable() or self._pattern.pattern != SPLIT_PATTERN:
+            return self._pattern.findall(text)
+        return [pretoken for pretoken, _ in self._rare_splitter.pre_tokenize_str(text)]
+
     def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
         """Gaps at which the usual pattern splits whatever is around them, such as before a word's leading space."""
         cuts = after_letter_before_sign(data)

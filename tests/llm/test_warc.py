@@ -5,10 +5,13 @@ import hashlib
 import random
 from pathlib import Path
 
+import pytest
+
 from tests.helpers import START, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, bag, frame, query, with_clashes, write_corpus
 from wallwalk.llm import jobs, sql
 from wallwalk.llm.warc import ArchiveLayout, read_warc, write_warc
+from wallwalk.llm.warc_records import parse_records
 
 MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 MESSAGE += b"3;x=1\r\n\x00\xff\n\r\nA\r\n0123456789\r\n0\r\nT: 1\r\n\r\n"
@@ -57,6 +60,50 @@ def test_segments_are_reassembled_across_files_and_damage_is_named(spark, tmp_pa
     assert bag(read_warc(spark, str(tmp_path)).select("record_id", "status", "payload")) == bag(expected)
 
 
+def blocks_of(archive: bytes) -> list[bytes | None]:
+    return [block for _, block in parse_records(archive)]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize(
+    "damaged",
+    [
+        record(b"x" * 50)[:-30],
+        record(b"x" * 50).replace(b": 50", b": 20"),
+        record(b"x" * 50).replace(b": 50", b": 5000"),
+        record(b"x" * 50).replace(b": 50", b": many"),
+        b"no record\r\nat all",
+    ],
+    ids=["cut off", "length too small", "length too large", "no length", "junk"],
+)
+def test_reading_goes_on_after_a_damaged_record(pack, damaged):
+    records = [record(b"one"), damaged, record(b"two"), damaged, record(b"three")]
+    assert blocks_of(b"".join(map(pack, records))) == [b"one", None, b"two", None, b"three"]
+
+
+def test_a_gzip_member_that_is_damaged_anywhere_costs_only_its_own_record():
+    first, member, last = (gzip.compress(record(block), mtime=0) for block in (b"one", MESSAGE, b"two"))
+    for place in range(1, len(member)):
+        flipped = member[:place] + bytes([member[place] ^ 0x55]) + member[place + 1 :]
+        assert blocks_of(first + flipped + last) in ([b"one", None, b"two"], [b"one", MESSAGE, b"two"])
+        assert blocks_of(first + member[:place] + last) == [b"one", None, b"two"]
+
+
+def test_records_may_span_gzip_members_with_padding_between_them():
+    blocks = [random.Random(0).randbytes(100_000), bytes(10**6), b""]
+    plain = b"".join(map(record, blocks))
+    members = (gzip.compress(plain[start : start + 70_000]) + bytes(3) for start in range(0, len(plain), 70_000))
+    assert blocks_of(b"".join(members)) == blocks_of(gzip.compress(plain)) == blocks
+    assert blocks_of(b"") == blocks_of(gzip.compress(b"")) == []
+
+
+def test_gzipped_archives_are_read_back(spark, out):
+    rows = [(page_id, None, html) for page_id, html in enumerate(ODD_TEXTS)]
+    write_warc(frame(spark, "pages", rows), out, layout=ArchiveLayout(gzipped=True))
+    assert bag(read_warc(spark, out).select("page_id", "payload")) == bag((i, (t or "").encode()) for i, _, t in rows)
+    assert b"".join(gzip.decompress(file.read_bytes()) for file in Path(out).glob("part-*.gz")).startswith(b"WARC/1.1")
+
+
 def test_odd_pages_survive_tiny_segments_spread_over_many_files(spark, out):
     texts = [*ODD_TEXTS[:-1], "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n"]
     rows = [(i, f"http://a.example/é{i}", text) for i, text in enumerate(texts)]

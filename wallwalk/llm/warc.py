@@ -50,6 +50,7 @@ class ArchiveLayout:
     chunk_bytes: int = 2**12
     records_per_file: int = 2**13
     min_revisit_bytes: int = 100
+    gzipped: bool = False
 
     def __post_init__(self) -> None:
         if min(self.segment_bytes, self.chunk_bytes, self.records_per_file) < 1:
@@ -59,13 +60,13 @@ class ArchiveLayout:
 def write_warc(
     pages: DataFrame, path: str, captured_at: datetime | None = None, layout: ArchiveLayout = ArchiveLayout()
 ) -> None:
-    """Write a record for each row ``(page_id, url, html)`` into uncompressed WARC files in the new folder ``path``.
+    """Write a record for each row ``(page_id, url, html)`` into WARC files in the new folder ``path``.
 
     Of equal payloads of at least ``min_revisit_bytes``, the smallest id is the response and the others revisit it.
     Null html is an empty payload, a null id or URL is left out of the headers, and line breaks in a URL are
     percent-encoded. A row without an id is always a response. A record's id follows from the three columns, so
     a repeated row is the same record again. Other columns are not read. Spark commits the files, so a lost executor
-    leaves no partial archive; their names end in ``.txt``.
+    leaves no partial archive; their names end in ``.txt``, or ``.txt.gz`` if each is ``gzipped`` as a whole.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -85,7 +86,8 @@ def write_warc(
         records = rows.select("record_id", "page_id", "url", "payload", "digest", "refers_to")
         lines = records.mapInArrow(formatted, "record binary").select(F.col("record").cast("string"))
         # The text writer passes bytes through as they are and ends each row with the separator.
-        lines.write.option("maxRecordsPerFile", layout.records_per_file).text(path, "none", RECORD_END.decode())
+        writer = lines.write.option("maxRecordsPerFile", layout.records_per_file)
+        writer.text(path, "gzip" if layout.gzipped else "none", RECORD_END.decode())
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +95,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``captured_at``, ``refers_to``,
     ``declared_digest``, ``file``, ``payload`` and ``status``. The status is ``ok``, or else the payload is null and it
-    is ``unreadable`` (the file ends or stops being WARC here), ``missing_segments``, ``conflicting_segments``,
+    is ``unreadable`` (a damaged stretch; later records are read), ``missing_segments``, ``conflicting_segments``,
     ``wrong_length`` or ``bad_framing``. A revisit's payload is empty. A segment that occurs twice counts once. One
     file, and one reassembled record, must fit in a task's memory.
     """

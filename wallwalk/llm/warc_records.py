@@ -1,6 +1,5 @@
 """The WARC 1.1 record format (ISO 28500) and the HTTP messages inside its records."""
 
-import gzip
 import io
 import re
 import zlib
@@ -9,7 +8,11 @@ from typing import BinaryIO
 
 RECORD_END = b"\r\n\r\n"
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_START = re.compile(b"\x1f\x8b\x08")
+_RECORD_START = re.compile(rb"WARC/\d+\.\d+\r\n")
+_PADDING = re.compile(rb"\x00*")
+_GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
+_INFLATE_BYTES = 2**14
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked", re.IGNORECASE | re.MULTILINE)
 
@@ -20,18 +23,66 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
+class _Inflated(io.RawIOBase):
+    """The contents of the gzip members from ``start`` on. ``member_start`` is where the one being read begins."""
+
+    def __init__(self, archive: bytes, start: int) -> None:
+        self._archive, self._position, self.member_start = archive, start, start
+        self._member = zlib.decompressobj(_GZIP_WINDOW_BITS)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            if self._member.eof:
+                self._position = self.member_start = _PADDING.match(self._archive, self._position).end()
+                if self._position == len(self._archive):
+                    break
+                self._member = zlib.decompressobj(_GZIP_WINDOW_BITS)
+            packed = self._archive[self._position : self._position + _INFLATE_BYTES]
+            data = self._member.decompress(packed, len(buffer))
+            if not (packed or data or self._member.eof):
+                raise EOFError("the member is cut off")
+            self._position += len(packed) - len(self._member.unused_data or self._member.unconsumed_tail)
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """The headers, by lower-case name, and the block of each record of a plain or gzipped archive.
 
-    Where the archive is cut off or is not WARC, the last item has the headers read so far and no block.
+    A stretch that is damaged, cut off or not WARC gives one item with the headers read so far and no block. Reading
+    then resumes at the next record, or in a gzipped archive at the next member that begins with one.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**18)
-    headers = {}
+    next_start = _GZIP_START if _GZIP_START.match(archive) else _RECORD_START
+    start, in_damage = 0, False
+    while True:
+        damaged_at = None
+        for position, headers, block in _records_until_damage(archive, start):
+            if headers or not in_damage:
+                yield headers, block
+            in_damage = block is None
+            damaged_at = position if in_damage else None
+        if damaged_at is None or not (found := next_start.search(archive, damaged_at + 1)):
+            return
+        start = found.start()
+
+
+def _records_until_damage(archive: bytes, start: int) -> Iterator[tuple[int, dict[str, str], bytes | None]]:
+    """The records from ``start`` on, each with the place in the archive at which it, or its gzip member, begins."""
+    if _GZIP_START.match(archive, start):
+        inflated = _Inflated(archive, start)
+        stream = io.BufferedReader(inflated, 2**18)
+    else:
+        inflated, stream = None, io.BytesIO(archive)
+        stream.seek(start)
+    position, headers = None, {}
     try:
         for line in stream:
             if not line.isspace():
+                position = inflated.member_start if inflated else stream.tell() - len(line)
                 if not line.startswith(b"WARC/"):
                     raise ValueError("no record starts here")
                 headers = _read_headers(stream)
@@ -39,10 +90,10 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None
                 block = stream.read(length)
                 if len(block) != length or stream.read(len(RECORD_END)) != RECORD_END:
                     raise ValueError("the record does not end where it says")
-                yield headers, block
-                headers = {}
-    except (EOFError, KeyError, MemoryError, OSError, OverflowError, ValueError, zlib.error):
-        yield headers, None
+                yield position, headers, block
+                position, headers = None, {}
+    except (EOFError, KeyError, MemoryError, OverflowError, ValueError, zlib.error):
+        yield inflated.member_start if position is None else position, headers, None
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:

@@ -73,6 +73,16 @@ def test_no_relief_for_records_that_are_not_crowded(spark, skewed):
         assert find_relief(skewed) == Relief()
 
 
+def test_only_the_files_of_a_crowded_run_are_scanned_again(spark, skewed, out):
+    records = skewed.withColumn("t_us", F.expr("if(run_id = 0, seq, t_us)"))
+    records.where("run_id = 0 AND seq < 3000").write.parquet(out)
+    records.where("run_id != 0").write.parquet(out, mode="append")
+    records, found = spark.read.parquet(out), []
+    with overridden(spark, {MAX_ROWS_PER_SLICE: 500}):
+        scans = rows_read(spark, out, lambda: found.append(find_relief(records))) / records.count()
+    assert list(found[0].cuts) == [0] and 1 < scans < 1.2
+
+
 @pytest.fixture(scope="module")
 def crowded_dir(odd_tables, tmp_path_factory) -> str:
     """The odd fleet with a flood of one record, and with every clock stuck from 10 s until 50 s."""

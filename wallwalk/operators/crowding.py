@@ -36,10 +36,13 @@ class Relief:
 def find_relief(records: DataFrame) -> Relief:
     """What keeps every slice of ``records`` within the session's limit. Normally one narrow scan shows that all are.
 
-    Only one row comes back for each run that is over the limit.
+    That scan only counts. It gives the id of each run that is over the limit, and further scans read just those runs.
     """
     max_rows = int(records.sparkSession.conf.get(MAX_ROWS_PER_SLICE, str(DEFAULT_MAX_ROWS_PER_SLICE)))
-    relief = Relief()
+    relief, run_ids = Relief(), _runs_over_limit(records, max_rows)
+    if not run_ids:
+        return relief
+    records = records.where(F.col("run_id").isin(run_ids))
     while crowded := _crowded_runs(relief(records), max_rows):
         if repeating := {run.run_id for run in crowded if run.repeats} - relief.repeating_runs:
             relief.repeating_runs |= repeating
@@ -52,6 +55,12 @@ def find_relief(records: DataFrame) -> Relief:
     return relief
 
 
+def _runs_over_limit(records: DataFrame, max_rows: int) -> list[int]:
+    slices = records.groupBy("run_id", RUN_ORDER.slice_number(records)).count()
+    crowded = slices.where(f"count > {max_rows} AND run_id IS NOT NULL").select("run_id").distinct()
+    return [run.run_id for run in crowded.collect()]
+
+
 def _crowded_runs(records: DataFrame, max_rows: int) -> list[Row]:
     """For each run with slices over the limit: the time that they span, and a width that would half fill them."""
     slices = records.groupBy("run_id", RUN_ORDER.slice_number(records)).agg(

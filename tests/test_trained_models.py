@@ -78,6 +78,16 @@ def test_every_run_gets_a_surface_that_training_has_seen(spark, tmp_path, surfac
     assert values(result, "predicted", by="run_id") == [predicted] * 3
 
 
+def test_rare_spellings_of_surfaces_do_not_grow_the_model(spark, tmp_path, out):
+    surfaces = {1: "felt", 2: "felt", 3: "tile", 4: "tile", 6: "flet", 7: "tiel", 8: "a felt"}
+    telemetry = [row for run_id in surfaces for row in run([logged(0), logged(1, x=50.0 * run_id)], run_id)]
+    runs = [{"run_id": run_id, "surface": surface, "speed": 300} for run_id, surface in surfaces.items()]
+    data_dir = write_tables(tmp_path / "data", {"telemetry": telemetry, "runs": runs})
+    result = classifiers.surface_classifier(spark, data_dir, out, max_surfaces=2)
+    assert values(result, "label", by="run_id") == list(surfaces.values())
+    assert set(values(result, "predicted", by="run_id")) == {"felt", "tile"}
+
+
 def test_hidden_states_are_recovered_without_labels(spark, tmp_path):
     rng, rows, truth = random.Random(0), [], []
     for run_id in range(6):

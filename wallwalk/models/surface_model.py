@@ -17,6 +17,7 @@ from wallwalk.models.marks import train_or_test
 from wallwalk.operators.odometry import pose_steps
 
 FEATURES = ("log_wobble", "speed_share")
+MAX_SURFACES = 1000
 
 # A larger change of heading is a manoeuvre, and a lower speed is a halt. Neither says anything about the floor.
 _MAX_WOBBLE_DEGREES = 15.0
@@ -52,9 +53,17 @@ def describe_runs(telemetry: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def train_surface_model(described: DataFrame) -> PipelineModel | None:
-    """The fitted model, or ``None`` if there is no run to train on."""
+def train_surface_model(described: DataFrame, max_surfaces: int = MAX_SURFACES) -> PipelineModel | None:
+    """The fitted model, or ``None`` if there is no run to train on.
+
+    Surfaces are typed by hand, so their spellings grow with the fleet. To keep the model's size bounded, it learns
+    from the runs on the ``max_surfaces`` commonest ones, ties going to the first by name.
+    """
+    if max_surfaces < 1:
+        raise ValueError("max_surfaces must be positive")
     training = described.where("split = 'train'")
+    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_surfaces)
+    training = training.where(F.col("label").isin([surface.label for surface in commonest]))
     n_runs, *known_values = training.agg(F.count("*"), *map(F.count, FEATURES)).first()
     if not n_runs:
         return None

@@ -32,12 +32,17 @@ def door_classifier(spark: SparkSession, data_dir: str, out: str | None = None)
     return door_model.with_door_probability(labelled, scored_levels).select("run_id", "seq", "split", "label", "p_door")
 
 
-def surface_classifier(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Infer each run's floor surface from how it moved. Writes ``model``, ``predictions`` and ``test_accuracy``."""
+def surface_classifier(
+    spark: SparkSession, data_dir: str, out: str | None = None, max_surfaces: int = surface_model.MAX_SURFACES
+) -> DataFrame:
+    """Infer each run's floor surface from how it moved. Writes ``model``, ``predictions`` and ``test_accuracy``.
+
+    Every run gets one of the ``max_surfaces`` surfaces that are commonest among the training runs.
+    """
     telemetry, runs = read_records(spark, data_dir, "telemetry"), read_table(spark, data_dir, "runs")
     described = materialize(surface_model.describe_runs(telemetry, runs))
     with new_version(spark, out or fresh_folder(spark, "surface-classifier")) as version:
-        if model := surface_model.train_surface_model(described):
+        if model := surface_model.train_surface_model(described, max_surfaces):
             model.save(f"{version.folder}/model")
             model = PipelineModel.load(f"{version.folder}/model")
         predictions = stored(surface_model.predict_surfaces(described, model), f"{version.folder}/predictions")

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, ir, logged, rows_read, run, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, ir, logged, rows_read, run, table, write_tables
 from wallwalk.operators.crowding import MAX_ROWS_PER_SLICE, Relief, find_relief
 from wallwalk.operators.joins import attach
 from wallwalk.operators.running import previous, with_running
 from wallwalk.operators.slices import RUN_ORDER, SLICE, SLICE_SECONDS
 from wallwalk.plans.catalog import jobs
-from wallwalk.session import CHECKPOINT_DIR, fresh_folder, overridden, shared_folder
+from wallwalk.reports.health import delivery
+from wallwalk.session import CHECKPOINT_DIR, ROWS_PER_TASK, fresh_folder, overridden, shared_folder
 from wallwalk.sources import tables
 
 AS_IF_HUGE = {
@@ -148,6 +149,16 @@ def test_features_shuffle_their_rows_once_and_read_only_their_columns(spark, sma
     assert "GreaterThanOrEqual(ir,0.0)" in plan and "Python" not in plan
 
 
+def test_delivery_takes_more_tasks_for_more_rows_and_keeps_no_table_of_records(spark):
+    rows = run(ir(t, 0, delay=61 if t == 5 else 0) for t in range(100))
+    with overridden(spark, {ROWS_PER_TASK: 10}):
+        report = delivery(table(spark, "readings", (rows[:50] + rows[55:]) * 2))
+        plan = executed_plan(report)
+    assert report.collect() == [(1, 95, 95, 5, 1, 1, 61_000_000)]
+    assert re.search(r"hashpartitioning\(run_id.*, 19\)", plan)
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*\bseq#", plan)
+
+
 def test_door_scores_read_the_sensor_lists_once(spark, small_dir):
     plan = executed_plan(jobs()["door_scores"](spark, small_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*sensors", plan)) == 1

@@ -71,8 +71,8 @@ def running_max(value: Column, inclusive: bool = True) -> Running:
     return Running(value, F.max, lambda values, _: F.max(values), F.greatest, inclusive=inclusive)
 
 
-def running_min(value: Column, backward: bool = False) -> Running:
-    return Running(value, F.min, lambda values, _: F.min(values), F.least, backward=backward)
+def running_min(value: Column, backward: bool = False, inclusive: bool = True) -> Running:
+    return Running(value, F.min, lambda values, _: F.min(values), F.least, inclusive=inclusive, backward=backward)
 
 
 def with_running(

@@ -8,7 +8,7 @@ tuning knob like the number of shuffle partitions: results do not depend on it.
 import json
 import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wallwalk.functions.clock import micros
+from wallwalk.session import task_count_for
 
 SLICE_SECONDS = "spark.wallwalk.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 300
@@ -58,7 +59,7 @@ class Order:
     the axis, by default the session's slice length in microseconds. Negative positions join slice 0, which makes it
     the first of any sequence. Runs are cut further where :class:`Cuts` are noted on the axis column, though not into
     stretches shorter than ``least_width``. A stuck instant can be cut if the ties are ``seq``, or a rank between -2
-    and 4 and then ``seq``.
+    and 4 and then ``seq``. Slices are dealt to ``partitions`` tasks, by default as many as the session chooses.
     """
 
     keys: tuple[str, ...] = ("run_id",)
@@ -66,11 +67,16 @@ class Order:
     ties: tuple[str, ...] = ("seq",)
     width: int | None = None
     least_width: int = 1
+    partitions: int | None = None
 
     @property
     def position(self) -> tuple[str, ...]:
         return (self.axis, *self.ties)
 
+    def sized_for(self, df: DataFrame) -> "Order":
+        """This order with enough partitions that more rows in ``df`` mean more tasks, not larger ones."""
+        return replace(self, partitions=task_count_for(df))
+
     def with_cuts(self, df: DataFrame, cuts: Mapping[int, Cuts]) -> DataFrame:
         """Note the cuts of some runs on the axis column, where all later operators find them."""
         return df.withMetadata(self.axis, {_CUTS: json.dumps({run_id: run._asdict() for run_id, run in cuts.items()})})
@@ -105,7 +111,8 @@ class Order:
         between readers that need the same columns.
         """
         in_a_sequence = df.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
-        return in_a_sequence.repartition(*self.keys, self.slice_number(df))
+        count = [self.partitions] if self.partitions else []
+        return in_a_sequence.repartition(*count, *self.keys, self.slice_number(df))
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """The gathered rows with the number of their slice."""

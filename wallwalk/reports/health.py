@@ -50,19 +50,22 @@ def log_health(telemetry: DataFrame) -> DataFrame:
 def delivery(readings: DataFrame, max_delay_s: float = MAX_DELAY_S) -> DataFrame:
     """For each run, how many records were repeated, lost, overtaken by a later one, or late."""
     arrivals = readings.select("run_id", "seq", "received_at", delay_us().alias("delay_us"))
-    ranked = with_running(arrivals, {"first_of_rest": running_min(F.col("received_at"), backward=True)}, _SEND_ORDER)
-    overtaken = F.col("first_of_rest") < F.col("received_at")
-    block = _SEND_ORDER.slice_number(readings)
+    rest = {
+        "first_of_rest": running_min(F.col("received_at"), backward=True),
+        "next_seq": running_min(F.col("seq"), backward=True, inclusive=False),
+    }
+    # Copies are neighbours in the order, so counting the last of them needs no table of all records.
+    is_record = ~F.col("next_seq").eqNullSafe(F.col("seq"))
+    records = F.count_if(is_record)
     return (
-        ranked.groupBy("run_id", block, "seq", "delay_us", overtaken.alias("overtaken"))
-        .count()
+        with_running(arrivals, rest, _SEND_ORDER.sized_for(arrivals))
         .groupBy("run_id")
         .agg(
-            F.count("*").alias("records"),
-            (F.sum("count") - F.count("*")).alias("repeats"),
-            (F.max("seq") - F.min("seq") + 1 - F.count("*")).alias("lost"),
-            F.count_if("overtaken").alias("overtaken"),
-            F.count_if(F.col("delay_us") > micros(max_delay_s)).alias("late"),
+            records.alias("records"),
+            (F.count("*") - records).alias("repeats"),
+            (F.max("seq") - F.min("seq") + 1 - records).alias("lost"),
+            F.count_if(is_record & (F.col("first_of_rest") < F.col("received_at"))).alias("overtaken"),
+            F.count_if(is_record & (F.col("delay_us") > micros(max_delay_s))).alias("late"),
             F.max("delay_us").alias("max_delay_us"),
         )
     )

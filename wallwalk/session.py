@@ -1,5 +1,6 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+ROWS_PER_TASK = "spark.wallwalk.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +65,12 @@ def task_count(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
 
 
+def task_count_for(df: DataFrame) -> int:
+    """Partitions in which a task's share of ``df`` stays bounded, whatever the session's number. Counts the rows."""
+    rows_per_task = int(df.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    return max(task_count(df.sparkSession), math.ceil(df.count() / rows_per_task))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

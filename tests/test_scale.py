@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, ir, logged, rows_read, run, table, write_tables
+from wallwalk.models.hidden_states import label_states, observe, starting_chain
 from wallwalk.operators.crowding import MAX_ROWS_PER_SLICE, Relief, find_relief
 from wallwalk.operators.joins import attach
 from wallwalk.operators.running import previous, with_running
@@ -159,6 +160,17 @@ def test_delivery_takes_more_tasks_for_more_rows_and_keeps_no_table_of_records(s
     assert not re.search(r"Aggregate\(keys=\[[^\]]*\bseq#", plan)
 
 
+def test_hidden_states_take_more_tasks_for_more_rows_with_the_same_labels(spark):
+    rows = [row for run_id in range(20) for row in run((ir(t, t * 37 % 900) for t in range(60)), run_id)]
+    readings = table(spark, "readings", rows)
+    with overridden(spark, {ROWS_PER_TASK: 100}):
+        observations = observe(readings)
+        labelled = label_states(observations, starting_chain())
+    assert largest_share(observations) < 0.2 and largest_share(labelled) < 0.2
+    with overridden(spark, {SLICE_SECONDS: 300}):
+        assert_same_rows(labelled, label_states(observe(readings), starting_chain()))
+
+
 def test_door_scores_read_the_sensor_lists_once(spark, small_dir):
     plan = executed_plan(jobs()["door_scores"](spark, small_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*sensors", plan)) == 1

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wallwalk.functions.classes import Edge, discretize
@@ -19,10 +19,9 @@ from wallwalk.functions.clock import micros
 from wallwalk.functions.records import healthy_channel, is_kind, wall_side_channel
 from wallwalk.operators import markov
 from wallwalk.operators.grid import small_table
-from wallwalk.operators.joins import attach
 from wallwalk.operators.markov import Chain, state_probabilities, unit_sum
 from wallwalk.operators.slices import RUN_ORDER, SLICE, sliced_once
-from wallwalk.session import materialize, task_count
+from wallwalk.session import materialize, task_count_for
 
 STATES = ("wall", "doorway", "obstacle")
 
@@ -63,14 +62,19 @@ def observe(readings: DataFrame) -> DataFrame:
         discretize(healthy_channel("front"), _FRONT_EDGES, range(_FRONT_LEVELS)).alias("front_level"),
         F.expr(f"t_us div {_STRETCH_US}").alias("stretch"),
     )
-    records = materialize(sliced_once(records).drop(SLICE))
+    order, keys = RUN_ORDER.sized_for(readings), ["run_id", "stretch", SLICE]
+    records = materialize(sliced_once(records, order))
     # A harmonic mean follows the weak echoes, which are the wall's.
     echo = F.col("side") + _ECHO_FLOOR
-    usual = records.groupBy("run_id", "stretch").agg(F.round(1 / F.avg(1 / echo), 6).alias("usual_echo"))
+    sums = records.groupBy(*keys).agg(F.sum(1 / echo).alias("inverses"), F.count(echo).alias("echoes"))
+    inverses, echoes = (F.sum(name).over(Window.partitionBy("run_id", "stretch")) for name in ("inverses", "echoes"))
+    usual = sums.select(*keys, F.round(1 / F.try_divide(inverses, echoes), 6).alias("usual_echo"))
     side_level = discretize(echo - F.col("usual_echo"), _SIDE_EDGES, range(_SIDE_LEVELS))
     levels = F.coalesce(side_level * _FRONT_LEVELS + F.col("front_level"), F.lit(_UNREADABLE))
     symbol = F.when(F.col("collided"), _COLLISION).otherwise(levels).cast("tinyint").alias("symbol")
-    return materialize(attach(records, usual, ["run_id", "stretch"]).select("run_id", "seq", "t_us", symbol))
+    # Each slice has its own copy of the mean, so that a crowded stretch stays spread over the tasks.
+    compared = records.repartition(order.partitions, *keys).join(usual, keys)
+    return materialize(compared.select("run_id", "seq", "t_us", symbol))
 
 
 def starting_chain() -> Chain:
@@ -89,7 +93,7 @@ def fit_chain(observations: DataFrame, max_iterations: int = 50, tolerance: floa
     on where runs are cut. Only the model's expected counts leave the executors.
     """
     in_order = F.sort_array(F.collect_list(F.struct("t_us", "seq", "symbol")))["symbol"]
-    tasks, keys = task_count(observations.sparkSession), ["run_id", SLICE]
+    tasks, keys = task_count_for(observations), ["run_id", SLICE]
     numbered = observations.withColumn(SLICE, RUN_ORDER.slice_number(observations))
     slices = materialize(numbered.repartition(tasks, *keys).groupBy(*keys).agg(in_order.alias("symbols")))
 

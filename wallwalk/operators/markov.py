@@ -36,15 +36,17 @@ class Chain:
 def state_probabilities(observations: DataFrame, chain: Chain, names: Sequence[str], smooth: bool = False) -> DataFrame:
     """Replace the column ``symbol`` by one column per state, from the run's observations so far.
 
-    With ``smooth``, later observations count too. ``observations`` is read twice and must have no repeats.
+    With ``smooth``, later observations count too. ``observations`` is counted, read twice and must have no repeats.
     """
-    handed = hand_over(map_slices(observations, partial(_products_of_rows, chain=chain), PRODUCT_COLUMNS), chain)
+    order = RUN_ORDER.sized_for(observations)
+    products = map_slices(observations, partial(_products_of_rows, chain=chain), PRODUCT_COLUMNS, order)
+    handed = hand_over(products, chain)
     schema = observations.drop("symbol").schema.toNullable()
     kept = schema.names.copy()
     for name in names:
         schema.add(name, "double")
-    rows = RUN_ORDER.sliced(observations).join(handed, ["run_id", SLICE])
-    return map_slices(rows, partial(_finish_slices, chain=chain, smooth=smooth, kept=kept, names=names), schema)
+    rows = order.sliced(observations).join(handed, ["run_id", SLICE])
+    return map_slices(rows, partial(_finish_slices, chain=chain, smooth=smooth, kept=kept, names=names), schema, order)
 
 
 def slice_products(symbols: np.ndarray, bounds: np.ndarray, chain: Chain) -> pa.Array:

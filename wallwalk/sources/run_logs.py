@@ -11,9 +11,10 @@ from wallwalk.functions.clock import US_PER_DAY, US_PER_SECOND
 from wallwalk.functions.geometry import POSE
 from wallwalk.functions.numeric import finite
 from wallwalk.operators.slices import SLICE, Order, is_first_copy
-from wallwalk.session import materialize, overridden, task_count
+from wallwalk.session import materialize, overridden, task_count, task_count_for
 from wallwalk.sources.lines import EXPORTED_PART, number_lines, scan_lines
 from wallwalk.sources.logs import COLLECTOR_NAMES, TELEMETRY_FIELDS, conform_schema
+from wallwalk.sources.run_files import write_run_files
 
 HEADER = ",".join(COLLECTOR_NAMES)
 MISSING = "N/A"
@@ -41,23 +42,20 @@ def log_fields() -> list[Column]:
 
 def write_run_logs(telemetry: DataFrame, folder: str) -> None:
     """Write each run's rows once, in run order. Without ``seq``, a run must have one row per ``t_us``."""
-    spark = telemetry.sparkSession
     rows = telemetry if "seq" in telemetry.columns else telemetry.withColumn("seq", F.col("t_us"))
     rows = rows.select("run_id", _BY_DAY.slice_number(rows).alias(SLICE), "seq", *TELEMETRY_FIELDS)
     # A header has no time, which sorts it before the rows of its run's first slice.
     headers, is_header = rows.groupBy("run_id").agg(F.min(SLICE).alias(SLICE)), F.isnull("t_us")
-    named = zip(COLLECTOR_NAMES, log_fields(), strict=True)
-    fields = (F.when(is_header, name).otherwise(field).alias(name) for name, field in named)
-    (
+    line = F.when(is_header, HEADER).otherwise(F.concat_ws(",", *(F.ifnull(text, F.lit("")) for text in log_fields())))
+    lines = (
         rows.unionByName(headers, allowMissingColumns=True)
-        .repartitionByRange(task_count(spark), "run_id", SLICE)
+        .repartitionByRange(task_count_for(rows), "run_id", SLICE)
         .withColumn("_first", is_first_copy())
         .where(F.col("_first") | is_header)
         .sortWithinPartitions("run_id", SLICE, *_BY_DAY.position)
-        .select("run_id", *fields)
-        .write.partitionBy("run_id")
-        .csv(folder, lineSep="\n")
+        .select("run_id", line.alias("line"))
     )
+    write_run_files(lines, folder)
 
 
 def _listing_settings(spark: SparkSession) -> dict[str, int]:

@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import logged, run, table
+from tests.helpers import assert_same_rows, logged, run, table
 from wallwalk.session import overridden
 from wallwalk.sources import files
 from wallwalk.sources.run_files import INDEX
-from wallwalk.sources.run_logs import write_run_logs
+from wallwalk.sources.run_logs import read_run_logs, write_run_logs
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +49,10 @@ def test_tasks_write_the_same_logs_as_spark_and_no_other_file_for_a_run(spark, b
 def test_logs_are_not_written_over_others(telemetry, by_tasks):
     with pytest.raises(FileExistsError):
         write_run_logs(telemetry, by_tasks)
+
+
+def test_logs_are_typed_without_being_listed(spark, by_tasks, by_spark):
+    rows = read_run_logs(spark, by_tasks)
+    assert {Path(file).parent.name for file in rows.inputFiles()} == {INDEX}
+    assert rows.count() == 210
+    assert_same_rows(rows, read_run_logs(spark, by_spark))

@@ -2,26 +2,30 @@
 
 Spark's partitioned writer moves its files into place one by one on the driver, and on a mounted file system it may
 start several processes for each. There the tasks write the files themselves, and Spark commits a table of them,
-``_index``. Other stores are left to Spark's writer.
+``_index``, by which readers share them out without a listing. Other stores are left to Spark's writer and readers.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from wallwalk.session import task_count
 from wallwalk.sources import files
 
 INDEX = "_index"
 
 _INDEX_COLUMNS = "run_id bigint, part bigint, lines bigint"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LINES = pa.schema({"run_id": pa.int64(), "line_no": pa.int64(), "line": pa.string()})
+_LINES_AT_A_TIME = 10_000
 
 
 def write_run_files(lines: DataFrame, folder: str) -> None:
@@ -38,6 +42,20 @@ def write_run_files(lines: DataFrame, folder: str) -> None:
         lines.mapInArrow(partial(_write_parts, folder=mounted), _INDEX_COLUMNS).write.parquet(f"{folder}/{INDEX}")
 
 
+def is_indexed(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`read_run_files` can read the folder."""
+    return bool(files.mounted_path(spark, folder) and files.names_in(spark, f"{folder}/{INDEX}", "part-"))
+
+
+def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of an indexed folder with its ``run_id`` and ``line_no``, from 0 through all parts of the run."""
+    index = spark.read.schema(_INDEX_COLUMNS).parquet(f"{folder}/{INDEX}/part-*")
+    before = F.sum("lines").over(Window.partitionBy("run_id").orderBy("part")) - F.col("lines")
+    parts = index.select("run_id", "part", before.alias("before")).repartition(task_count(spark), "run_id", "part")
+    read = partial(_read_parts, folder=files.mounted_path(spark, folder))
+    return parts.mapInArrow(read, "run_id bigint, line_no bigint, line string")
+
+
 def _part_path(folder: str, run_id: int | None, part: int) -> Path:
     return Path(folder, f"run_id={_NULL_PARTITION if run_id is None else run_id}", f"part-{part:05d}-log.csv")
 
@@ -66,3 +84,21 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, str,
         lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"].cast(pa.string()))
         columns = runs.values, pc.binary_join(lines, "\n"), lines.value_lengths()
         yield from zip(*(column.to_pylist() for column in columns))
+
+
+def _read_parts(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Small files share a batch, and a large one is read a block at a time."""
+    run_ids, numbers, lines = [], [], []
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        number = part["before"]
+        with _part_path(folder, part["run_id"], part["part"]).open("rb") as file:
+            while block := [line.removesuffix(b"\n") for line in islice(file, _LINES_AT_A_TIME)]:
+                run_ids += [part["run_id"]] * len(block)
+                numbers += range(number, number + len(block))
+                lines += block
+                number += len(block)
+                if len(lines) >= _LINES_AT_A_TIME:
+                    yield pa.record_batch([run_ids, numbers, lines], schema=_LINES)
+                    run_ids, numbers, lines = [], [], []
+    if lines:
+        yield pa.record_batch([run_ids, numbers, lines], schema=_LINES)

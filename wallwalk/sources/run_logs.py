@@ -14,7 +14,7 @@ from wallwalk.operators.slices import SLICE, Order, is_first_copy
 from wallwalk.session import materialize, overridden, task_count, task_count_for
 from wallwalk.sources.lines import EXPORTED_PART, number_lines, scan_lines
 from wallwalk.sources.logs import COLLECTOR_NAMES, TELEMETRY_FIELDS, conform_schema
-from wallwalk.sources.run_files import write_run_files
+from wallwalk.sources.run_files import is_indexed, read_run_files, write_run_files
 
 HEADER = ",".join(COLLECTOR_NAMES)
 MISSING = "N/A"
@@ -65,10 +65,15 @@ def _listing_settings(spark: SparkSession) -> dict[str, int]:
 
 def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Written logs as typed telemetry, with the columns taken by position."""
-    schema = ", ".join([*(f"`{name}` string" for name in COLLECTOR_NAMES), "run_id bigint"])
-    with overridden(spark, _listing_settings(spark)):
-        lines = spark.read.csv(folder, schema)
-    return conform_schema(lines.where(lines[0] != COLLECTOR_NAMES[0]), keys=["run_id"])
+    if is_indexed(spark, folder):
+        rows = read_run_files(spark, folder).where("line_no > 0").withColumn("fields", F.split("line", ","))
+        log = rows.select(*(F.get("fields", place).alias(name) for place, name in enumerate(COLLECTOR_NAMES)), "run_id")
+    else:
+        schema = ", ".join([*(f"`{name}` string" for name in COLLECTOR_NAMES), "run_id bigint"])
+        with overridden(spark, _listing_settings(spark)):
+            lines = spark.read.csv(folder, schema)
+        log = lines.where(lines[0] != COLLECTOR_NAMES[0])
+    return conform_schema(log, keys=["run_id"])
 
 
 def read_run_log_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tests.helpers import assert_same_rows, logged, run, table
 from wallwalk.session import overridden
 from wallwalk.sources import files
 from wallwalk.sources.run_files import INDEX
-from wallwalk.sources.run_logs import read_run_logs, write_run_logs
+from wallwalk.sources.run_logs import read_run_log_lines, read_run_logs, write_run_logs
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +56,10 @@ def test_logs_are_typed_without_being_listed(spark, by_tasks, by_spark):
     assert {Path(file).parent.name for file in rows.inputFiles()} == {INDEX}
     assert rows.count() == 210
     assert_same_rows(rows, read_run_logs(spark, by_spark))
+
+
+def test_lines_are_numbered_through_all_parts_from_the_index_alone(spark, by_tasks, by_spark):
+    lines = read_run_log_lines(spark, by_tasks)
+    assert {Path(file).parent.name for file in lines.inputFiles()} == {INDEX}
+    assert len(list(Path(by_tasks, "run_id=-1").iterdir())) > 1
+    assert_same_rows(lines, read_run_log_lines(spark, by_spark))

@@ -78,6 +78,8 @@ def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_run_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Written logs as text: the header as line 0, then the rows from 1."""
+    if is_indexed(spark, folder):
+        return read_run_files(spark, folder)
     with overridden(spark, _listing_settings(spark)):
         lines = scan_lines(spark, folder)
     run_id, part = (F.regexp_extract("path", EXPORTED_PART, group).cast("bigint") for group in (1, 2))

@@ -24,6 +24,7 @@ class _Legs(Tracker):
 
     MEMORY = "legs array<array<bigint>>"
     OUTPUT = LEG_COLUMNS
+    RESTATES = True
 
     legs: list[Tally] = field(default_factory=lambda: [Tally()])
 
@@ -51,6 +52,7 @@ class _ControlTicks(_Legs):
         "error_sum double, error double"
     )
     OUTPUT = "leg int, tick_no bigint, t_us bigint, ir double, error_sum double, previous_error double, doors bigint"
+    RESTATES = False
 
     presses: int = 0
     recovers_us: int = FIRST

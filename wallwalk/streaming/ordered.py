@@ -6,6 +6,7 @@ part of a job that depends on order. What it remembers is small and is kept thro
 """
 
 import math
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any, ClassVar
@@ -23,16 +24,23 @@ from wallwalk.streaming.feed import Feed
 
 Columns = Iterable[np.ndarray]
 
+RECORDS_PER_STEP = 20_000
+
+_SAMPLES_PER_STEP = 100
 _STATE = "waiting binary, released_until_us bigint, last_made_us bigint"
 _NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "boolean": "?"}
 
 
 @dataclass
 class Tracker:
-    """What a job remembers about one run. ``MEMORY`` declares the fields' types for the state store."""
+    """What a job remembers about one run. ``MEMORY`` declares the fields' types for the state store.
+
+    A tracker that ``RESTATES`` returns all its rows anew in every call, so only the last call of a batch is emitted.
+    """
 
     MEMORY: ClassVar[str]
     OUTPUT: ClassVar[str]
+    RESTATES: ClassVar[bool] = False
 
     def advance(self, records: np.ndarray, rule: Any) -> Columns:
         """Take the next records and return the columns of ``OUTPUT``.
@@ -76,6 +84,7 @@ class _RunUpdate:
     emitted: list[str]
     wait_ms: int
     forget_after_s: float
+    step: int = RECORDS_PER_STEP
 
     def __call__(self, key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         waiting, horizon_us, last_made_us, *memory = state.get if state.exists else (b"", FIRST, FIRST)
@@ -92,10 +101,13 @@ class _RunUpdate:
             # The watermark lags by a batch, but the run's own arrivals already show how far it will move.
             horizon_us = max(horizon_us, (int(received_us.max()) // 1000 - self.wait_ms) * 1000)
 
-        known = np.concatenate(pieces)
-        is_ready = known["made_us"] < horizon_us
-        columns = list(tracker.advance(_in_order(known[is_ready]), self.rule)) if is_ready.any() else []
-        waiting = known[~is_ready]
+        waiting = np.concatenate([piece[piece["made_us"] >= horizon_us] for piece in pieces])
+        results = (list(tracker.advance(records, self.rule)) for records in _steps(pieces, horizon_us, self.step))
+        for columns in deque(results, maxlen=1) if tracker.RESTATES else results:
+            if columns and len(columns[0]):
+                columns = [np.full(len(columns[0]), key[0]), *columns]
+                yield pd.DataFrame(dict(zip(self.emitted, columns, strict=True)), copy=False)
+
         memory = (np.asarray(getattr(tracker, name)).tolist() for name in self.remembered)
         state.update((waiting.tobytes(), horizon_us, last_made_us, *memory))
         if len(waiting):
@@ -106,9 +118,27 @@ class _RunUpdate:
                 state.remove()
             else:
                 state.setTimeoutTimestamp(forget_us // 1000)
-        if columns and len(columns[0]):
-            columns = [np.full(len(columns[0]), key[0]), *columns]
-            yield pd.DataFrame(dict(zip(self.emitted, columns, strict=True)), copy=False)
+
+
+def _steps(pieces: list[np.ndarray], horizon_us: int, step: int) -> Iterator[np.ndarray]:
+    """The records made before the horizon, in order and about ``step`` at a time. An instant is never split.
+
+    It empties ``pieces``, so that the records of a long run are in memory only once.
+    """
+    ready = []
+    while pieces:
+        piece = pieces.pop()
+        places = np.flatnonzero(piece["made_us"] < horizon_us)
+        if len(places):
+            ready.insert(0, piece.take(places[piece["t_us"][places].argsort(kind="stable")]))
+    if not ready:
+        return
+    every = max(1, step // _SAMPLES_PER_STEP)
+    cuts = np.sort(np.concatenate([piece["t_us"][::every] for piece in ready]))[:: step // every]
+    bounds = [np.append(piece["t_us"].searchsorted(cuts), len(piece)) for piece in ready]
+    for cut in range(len(cuts)):
+        if parts := [piece[at[cut] : at[cut + 1]] for piece, at in zip(ready, bounds) if at[cut] < at[cut + 1]]:
+            yield _in_order(np.concatenate(parts))
 
 
 def _in_order(records: np.ndarray) -> np.ndarray:

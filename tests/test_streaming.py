@@ -148,6 +148,13 @@ def test_runs_that_are_live_together_have_their_own_typed_state_in_all_tasks(spa
     assert state.select("partition_id").distinct().count() == 3
 
 
+def test_a_run_that_is_over_is_logged_in_the_batch_that_brings_it(spark, tmp_path, out):
+    feed = new_feed(spark, tmp_path, "readings")
+    deliver(feed, run([ir(0, 0)], run_id=1, started_s=500) + run([ir(0, 0), ir(1, 7)], run_id=2))
+    assert seconds(doors.live_collector(feed, out).catch_up(partitions=1)) == [0, 0.5, 1]
+    assert [log.name for log in Path(out).glob("snapshots/version=1/logs/run_id=*")] == ["run_id=2"]
+
+
 def test_the_live_collector_writes_its_ticks_as_csv_logs(spark, tmp_path, out):
     feed = new_feed(spark, tmp_path, "readings")
     deliver(feed, run([bump(0), ir(0.5, 7)], run_id=4))

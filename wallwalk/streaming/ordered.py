@@ -73,9 +73,14 @@ def track(feed: Feed, wanted: Column, fields: dict[str, Column], tracker: type[T
     )
 
 
-@dataclass(frozen=True)
+@dataclass
 class _RunUpdate:
-    """Takes a run's new records, or its timeout, and advances its tracker as far as is safe."""
+    """Takes a run's new records, or its timeout, and advances its tracker as far as is safe.
+
+    The watermark lags by a batch, but every arrival shows how far it will move. Each task has its own copy of this
+    object, which keeps that in ``next_watermark_us``, so most runs that are over need no second call. A task takes its
+    runs in the order of their ids, and so emits the same rows when it is repeated.
+    """
 
     layout: np.dtype
     tracker: type[Tracker]
@@ -85,6 +90,7 @@ class _RunUpdate:
     wait_ms: int
     forget_after_s: float
     step: int = RECORDS_PER_STEP
+    next_watermark_us: int = FIRST
 
     def __call__(self, key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         waiting, horizon_us, last_made_us, *memory = state.get if state.exists else (b"", FIRST, FIRST)
@@ -98,11 +104,11 @@ class _RunUpdate:
             # The others are lagging, and the job sets them aside.
             pieces.append(piece[(piece["made_us"] >= watermark_us) & (received_us > watermark_us)])
             last_made_us = max(last_made_us, int(piece["made_us"].max()))
-            # The watermark lags by a batch, but the run's own arrivals already show how far it will move.
             horizon_us = max(horizon_us, (int(received_us.max()) // 1000 - self.wait_ms) * 1000)
 
-        waiting = np.concatenate([piece[piece["made_us"] >= horizon_us] for piece in pieces])
-        results = (list(tracker.advance(records, self.rule)) for records in _steps(pieces, horizon_us, self.step))
+        until_us = self.next_watermark_us = max(self.next_watermark_us, horizon_us)
+        waiting = np.concatenate([piece[piece["made_us"] >= until_us] for piece in pieces])
+        results = (list(tracker.advance(records, self.rule)) for records in _steps(pieces, until_us, self.step))
         for columns in deque(results, maxlen=1) if tracker.RESTATES else results:
             if columns and len(columns[0]):
                 columns = [np.full(len(columns[0]), key[0]), *columns]

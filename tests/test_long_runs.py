@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from wallwalk import settings
-from wallwalk.streaming import learning, missions
+from wallwalk.streaming import doors, feed, learning, missions
 from wallwalk.streaming.ordered import Tracker, _RunUpdate
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -63,3 +63,14 @@ def test_the_counters_of_a_long_run_are_followed_in_steps():
 
 def test_the_legs_of_a_long_run_are_stated_once():
     assert_followed_in_steps(long_run({"is_collision": SEQ % 70_000 == 9}), missions._Legs, settings.Mission())
+
+
+def test_the_doors_of_a_long_run_are_detected_in_steps():
+    fields = {"is_reading": SEQ % 97 > 0, "ir": SEQ * SEQ % 41, "is_bump": SEQ % 97 == 0}
+    assert_followed_in_steps(long_run(fields), doors._IrDoors, settings.Detector())
+
+
+def test_a_batch_does_not_grow_with_the_cluster_unless_asked_to(spark, monkeypatch):
+    monkeypatch.setattr(feed, "task_count", lambda _: 200)
+    assert feed.batch_bytes(spark, settings.Intake()) == 256 * 2**20
+    assert feed.batch_bytes(spark, settings.Intake(batch_mb=1024)) == 2**30

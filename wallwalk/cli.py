@@ -12,7 +12,7 @@ _ROWS_SHOWN = 50
 _HELP = {
     "out": "the root of the job's output; by default a new folder under spark.checkpoint.dir",
     "feed": "a folder of arriving Parquet files; without it, the recorded table is replayed",
-    "batch_mb": "the most input that a batch takes; by default 64 MB for each task",
+    "batch_mb": "the most input that a batch takes; by default 64 MB for each task, up to 256 MB",
 }
 
 

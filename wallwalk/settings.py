@@ -105,7 +105,7 @@ class PidControl:
 class Intake:
     """How a live job takes in its feed.
 
-    - ``batch_mb`` bounds a batch. With 0 it follows the cluster, at 64 MB for each task.
+    - ``batch_mb`` bounds a batch. With 0 it follows the cluster, at 64 MB for each task, up to 256 MB.
     - A record is *late* if it was received more than ``max_delay_s`` after it was made. That is a property of the
       record, so results do not depend on how the stream is cut into batches.
     - ``disorder_s`` is how far a file may lag behind newer ones, as with several writers. A record that turns up

@@ -13,12 +13,14 @@ from wallwalk.settings import Intake
 from wallwalk.sources.tables import SCHEMAS
 
 MB_PER_TASK = 64
+# A batch may be all one run, which one task has to hold however large the cluster is.
+MAX_BATCH_MB = 256
 
 _END_OF_TIME = "9000-01-01 00:00:00Z"
 
 
 def batch_bytes(spark: SparkSession, intake: Intake) -> int:
-    return math.ceil(2**20 * (intake.batch_mb or MB_PER_TASK * task_count(spark)))
+    return math.ceil(2**20 * (intake.batch_mb or min(MB_PER_TASK * task_count(spark), MAX_BATCH_MB)))
 
 
 @dataclass(frozen=True)

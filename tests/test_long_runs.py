@@ -74,3 +74,9 @@ def test_a_batch_does_not_grow_with_the_cluster_unless_asked_to(spark, monkeypat
     monkeypatch.setattr(feed, "task_count", lambda _: 200)
     assert feed.batch_bytes(spark, settings.Intake()) == 256 * 2**20
     assert feed.batch_bytes(spark, settings.Intake(batch_mb=1024)) == 2**30
+
+
+def test_the_control_trace_of_a_long_run_carries_its_pairs_and_integral_across_steps():
+    fields = {"is_collision": SEQ % 70_000 == 9, "is_press": SEQ % 45_001 == 45_000}
+    fields |= {side: np.where(SEQ % 11, SEQ % 1999, np.nan) for side in missions.SIDES}
+    assert_followed_in_steps(long_run(fields), missions._ControlTicks, (settings.Mission(), settings.PidControl()))

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, ir, logged, rows_read, run, table, write_tables
@@ -16,6 +16,7 @@ from wallwalk.plans.catalog import jobs
 from wallwalk.reports.health import delivery
 from wallwalk.session import CHECKPOINT_DIR, ROWS_PER_TASK, fresh_folder, overridden, shared_folder
 from wallwalk.sources import tables
+from wallwalk.stores.records import RecordStore
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -171,6 +172,21 @@ def test_hidden_states_take_more_tasks_for_more_rows_with_the_same_labels(spark)
         assert_same_rows(labelled, label_states(observe(readings), starting_chain()))
 
 
+def test_landing_shuffles_the_payloads_once(spark, tmp_path, out, monkeypatch):
+    store, rows, plans, write = RecordStore(spark, out), run(ir(t, t) for t in range(400)), [], DataFrameWriter.parquet
+
+    def explained(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        plans.append(spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    for name, batch in {"first": rows[:350], "second": rows[250:] * 2}.items():
+        store.merge(tables.read_table(spark, write_tables(tmp_path / name, {"readings": batch}), "readings"))
+    assert sorted(row.seq for row in store.landed().collect()) == list(range(1, 401))
+    shuffled_columns = re.findall(r"\) Exchange\nInput \[(\d+)\]", plans[-1])
+    assert sum(int(columns) > 3 for columns in shuffled_columns) == 1
+
+
 def test_door_scores_read_the_sensor_lists_once(spark, small_dir):
     plan = executed_plan(jobs()["door_scores"](spark, small_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*sensors", plan)) == 1

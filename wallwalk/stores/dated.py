@@ -18,10 +18,13 @@ def time_columns() -> dict[str, Column]:
     return {"period": floor_div(F.unix_micros("ts"), PERIOD_US), "event_date": utc_date("ts")}
 
 
-def append_dated(rows: DataFrame, root: str, folders: Sequence[str] = ()) -> None:
-    """Append rows to ``folders`` and then dates, in time order so that Parquet's statistics can skip periods."""
+def append_dated(rows: DataFrame, root: str, folders: Sequence[str] = (), by_time: bool = False) -> None:
+    """Append rows to ``folders`` and then dates, in time order so that Parquet's statistics can skip periods.
+
+    Rows that are already partitioned ``by_time`` are not shuffled again.
+    """
     folders = [*folders, "event_date"]
-    ordered = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, "period")
+    ordered = (rows if by_time else rows.hint("rebalance", *folders)).sortWithinPartitions(*folders, "period")
     ordered.write.parquet(root, mode="append", partitionBy=folders)
 
 

@@ -1,11 +1,12 @@
 """The landing table of raw records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wallwalk.functions.geometry import POSE
 from wallwalk.functions.numeric import known
 from wallwalk.functions.records import is_kind
+from wallwalk.operators.crowding import Relief, find_relief
 from wallwalk.sources import files
 from wallwalk.sources.tables import SCHEMAS
 from wallwalk.stores.dated import TIME_COLUMNS, append_dated, read_periods_of, time_columns
@@ -14,6 +15,10 @@ STORED = "stored"
 
 _LANDED = f"{SCHEMAS['readings']}, verdict string, area string, {TIME_COLUMNS}"
 _AREAS = ("area=records", "area=quarantine")
+_RECORD = ("period", "run_id", "seq")
+
+# A batch names its runs and periods by a hash with this many values, which bounds their broadcast.
+_SEGMENT_HASHES = 2**22
 
 
 def record_verdict() -> Column:
@@ -38,11 +43,21 @@ class RecordStore:
         self._root = root
 
     def merge(self, readings: DataFrame) -> None:
-        arrived = readings.withColumns({"verdict": record_verdict(), **time_columns()})
-        landed = read_periods_of(arrived, self._root, "run_id bigint, seq bigint, period bigint", _AREAS)
-        new = arrived.dropDuplicates(["run_id", "seq"]).join(landed, ["run_id", "seq"], "left_anti")
+        """Land a batch. One shuffle brings together a record's copies, its landed key and the rows of a date."""
+        arrived = readings.transform(Relief(find_relief(readings).repeating_runs)).withColumns(time_columns())
+        nearby = read_periods_of(arrived, self._root, "run_id bigint, seq bigint, period bigint", _AREAS)
+        segment = F.pmod(F.xxhash64("run_id", "period"), F.lit(_SEGMENT_HASHES))
+        touched = F.broadcast(arrived.select(segment.alias("segment")).distinct())
+        landed = nearby.join(touched, segment == F.col("segment"), "left_semi").withColumn("is_landed", F.lit(True))
+        new = (
+            arrived.unionByName(landed, allowMissingColumns=True)
+            .repartitionByRange(*_RECORD)
+            .withColumn("copy", F.row_number().over(Window.partitionBy(*_RECORD).orderBy(F.desc("is_landed"))))
+            .where("copy = 1 AND is_landed IS NULL")
+            .select(*arrived.columns, record_verdict().alias("verdict"))
+        )
         area = F.when(F.col("verdict") == STORED, "records").otherwise("quarantine")
-        append_dated(new.withColumn("area", area), self._root, ["area"])
+        append_dated(new.withColumn("area", area), self._root, ["area"], by_time=True)
 
     def landed(self) -> DataFrame:
         """The records of both areas with their ``verdict``."""

@@ -46,7 +46,8 @@ def recorded_feed(
 
 
 def _write_in_arrival_order(rows: DataFrame, feed: Feed, n_files: int) -> None:
-    rows.repartitionByRange(n_files, *_ARRIVAL_ORDER[feed.table]).write.parquet(feed.folder)
+    order = _ARRIVAL_ORDER[feed.table]
+    rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order).write.parquet(feed.folder)
 
     # A stream takes files oldest first, but tasks finish in any order.
     parts = sorted(files.names_in(feed.spark, feed.folder, "part-"), key=lambda name: int(name.split("-")[1]))

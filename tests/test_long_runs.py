@@ -80,3 +80,7 @@ def test_the_control_trace_of_a_long_run_carries_its_pairs_and_integral_across_s
     fields = {"is_collision": SEQ % 70_000 == 9, "is_press": SEQ % 45_001 == 45_000}
     fields |= {side: np.where(SEQ % 11, SEQ % 1999, np.nan) for side in missions.SIDES}
     assert_followed_in_steps(long_run(fields), missions._ControlTicks, (settings.Mission(), settings.PidControl()))
+
+
+def test_the_last_known_bumps_are_carried_through_steps_that_have_none():
+    assert_followed_in_steps(long_run(COUNTERS | {"has_bumps": SEQ % 100_000 < 30_000}), learning._Counters)

@@ -3,19 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wallwalk.functions.clock import US_PER_DAY
 from wallwalk.functions.geometry import POSE
-from wallwalk.functions.numeric import known
+from wallwalk.functions.numeric import floor_div, known
 from wallwalk.functions.records import is_kind
 from wallwalk.operators.crowding import Relief, find_relief
 from wallwalk.sources import files
 from wallwalk.sources.tables import SCHEMAS
-from wallwalk.stores.dated import TIME_COLUMNS, append_dated, read_periods_of, time_columns
+from wallwalk.stores.dated import PERIOD_US, TIME_COLUMNS, append_dated, read_periods_of, time_columns
 
 STORED = "stored"
 
 _LANDED = f"{SCHEMAS['readings']}, verdict string, area string, {TIME_COLUMNS}"
 _AREAS = ("area=records", "area=quarantine")
-_RECORD = ("period", "run_id", "seq")
+
+# The records of a date are dealt to this many tasks. Ranges would need a sample, and so a second scan of the store.
+_LANES = 4
 
 # A batch names its runs and periods by a hash with this many values, which bounds their broadcast.
 _SEGMENT_HASHES = 2**22
@@ -49,10 +52,13 @@ class RecordStore:
         segment = F.pmod(F.xxhash64("run_id", "period"), F.lit(_SEGMENT_HASHES))
         touched = F.broadcast(arrived.select(segment.alias("segment")).distinct())
         landed = nearby.join(touched, segment == F.col("segment"), "left_semi").withColumn("is_landed", F.lit(True))
+        place = {"day": floor_div(F.col("period"), US_PER_DAY // PERIOD_US), "lane": segment % _LANES}
+        copies = Window.partitionBy(*place, "run_id", "seq").orderBy(F.desc("is_landed"))
         new = (
             arrived.unionByName(landed, allowMissingColumns=True)
-            .repartitionByRange(*_RECORD)
-            .withColumn("copy", F.row_number().over(Window.partitionBy(*_RECORD).orderBy(F.desc("is_landed"))))
+            .withColumns(place)
+            .repartition(*place)
+            .withColumn("copy", F.row_number().over(copies))
             .where("copy = 1 AND is_landed IS NULL")
             .select(*arrived.columns, record_verdict().alias("verdict"))
         )

@@ -84,3 +84,32 @@ def test_the_control_trace_of_a_long_run_carries_its_pairs_and_integral_across_s
 
 def test_the_last_known_bumps_are_carried_through_steps_that_have_none():
     assert_followed_in_steps(long_run(COUNTERS | {"has_bumps": SEQ % 100_000 < 30_000}), learning._Counters)
+
+
+def in_laps(records: np.ndarray, laps: int) -> Iterator[pd.DataFrame]:
+    """A run that goes through the records several times, latest lap first and in frames as large as Spark's."""
+    lap_us = int(records["t_us"].max()) + 100_000
+    for lap in reversed(range(laps)):
+        for start in range(0, len(records), 10_000):
+            frame = pd.DataFrame(records[start : start + 10_000])
+            frame[["made_us", "t_us", "seq"]] += [lap * lap_us, lap * lap_us, lap * len(SEQ)]
+            yield frame.assign(received_us=frame["made_us"])
+
+
+def rows_and_peak(records: np.ndarray, laps: int, tracker: type[Tracker], rule: object = None) -> tuple[int, int]:
+    names = (StructType.fromDDL(columns).names for columns in (tracker.MEMORY, f"run_id bigint, {tracker.OUTPUT}"))
+    update = _RunUpdate(records.dtype, tracker, rule, *names, 60_000, math.inf)
+    frames = update((1,), in_laps(records, laps), Mock(exists=False, getCurrentWatermarkMs=lambda: 0))
+    tracemalloc.start()
+    try:
+        return sum(map(len, frames)), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_control_trace_of_a_longer_run_takes_no_more_memory():
+    fields = {"is_collision": SEQ < 0, "is_press": SEQ < 0, **dict.fromkeys(missions.SIDES, SEQ % 1999 / 1)}
+    records, rule = long_run(fields), (settings.Mission(), settings.PidControl())
+    (ticks, peak), (more_ticks, later_peak) = (rows_and_peak(records, n, missions._ControlTicks, rule) for n in (1, 4))
+    assert more_ticks == ticks + 3 * len(SEQ) // 2
+    assert later_peak < 1.2 * peak

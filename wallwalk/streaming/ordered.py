@@ -8,6 +8,7 @@ part of a job that depends on order. What it remembers is small and is kept thro
 import math
 from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -20,13 +21,13 @@ from pyspark.sql.types import StructType
 
 from wallwalk.functions.clock import micros
 from wallwalk.operators.slices import FIRST
+from wallwalk.streaming.backlog import Backlog
 from wallwalk.streaming.feed import Feed
 
 Columns = Iterable[np.ndarray]
 
 RECORDS_PER_STEP = 20_000
 
-_SAMPLES_PER_STEP = 100
 _STATE = "waiting binary, released_until_us bigint, last_made_us bigint"
 _NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "boolean": "?"}
 
@@ -94,25 +95,26 @@ class _RunUpdate:
 
     def __call__(self, key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         waiting, horizon_us, last_made_us, *memory = state.get if state.exists else (b"", FIRST, FIRST)
-        tracker, pieces = self.tracker(**dict(zip(self.remembered, memory))), [np.frombuffer(waiting, self.layout)]
+        tracker = self.tracker(**dict(zip(self.remembered, memory)))
         watermark_us = state.getCurrentWatermarkMs() * 1000 or FIRST
         horizon_us = max(horizon_us, watermark_us)
-        for frame in filter(len, arrivals):
-            piece, received_us = np.empty(len(frame), self.layout), frame["received_us"].to_numpy()
-            for name in self.layout.names:
-                piece[name] = frame[name].to_numpy()
-            # The others are lagging, and the job sets them aside.
-            pieces.append(piece[(piece["made_us"] >= watermark_us) & (received_us > watermark_us)])
-            last_made_us = max(last_made_us, int(piece["made_us"].max()))
-            horizon_us = max(horizon_us, (int(received_us.max()) // 1000 - self.wait_ms) * 1000)
-
-        until_us = self.next_watermark_us = max(self.next_watermark_us, horizon_us)
-        waiting = np.concatenate([piece[piece["made_us"] >= until_us] for piece in pieces])
-        results = (list(tracker.advance(records, self.rule)) for records in _steps(pieces, until_us, self.step))
-        for columns in deque(results, maxlen=1) if tracker.RESTATES else results:
-            if columns and len(columns[0]):
-                columns = [np.full(len(columns[0]), key[0]), *columns]
-                yield pd.DataFrame(dict(zip(self.emitted, columns, strict=True)), copy=False)
+        with closing(Backlog(np.frombuffer(waiting, self.layout), self.step)) as backlog:
+            for frame in filter(len, arrivals):
+                piece, received_us = np.empty(len(frame), self.layout), frame["received_us"].to_numpy()
+                for name in self.layout.names:
+                    piece[name] = frame[name].to_numpy()
+                # The others are lagging, and the job sets them aside.
+                backlog.add(piece[(piece["made_us"] >= watermark_us) & (received_us > watermark_us)])
+                last_made_us = max(last_made_us, int(piece["made_us"].max()))
+                horizon_us = max(horizon_us, (int(received_us.max()) // 1000 - self.wait_ms) * 1000)
+
+            self.next_watermark_us = max(self.next_watermark_us, horizon_us)
+            results = (list(tracker.advance(records, self.rule)) for records in backlog.release(self.next_watermark_us))
+            for columns in deque(results, maxlen=1) if tracker.RESTATES else results:
+                if columns and len(columns[0]):
+                    columns = [np.full(len(columns[0]), key[0]), *columns]
+                    yield pd.DataFrame(dict(zip(self.emitted, columns, strict=True)), copy=False)
+            waiting = backlog.held()
 
         memory = (np.asarray(getattr(tracker, name)).tolist() for name in self.remembered)
         state.update((waiting.tobytes(), horizon_us, last_made_us, *memory))
@@ -126,33 +128,6 @@ class _RunUpdate:
                 state.setTimeoutTimestamp(forget_us // 1000)
 
 
-def _steps(pieces: list[np.ndarray], horizon_us: int, step: int) -> Iterator[np.ndarray]:
-    """The records made before the horizon, in order and about ``step`` at a time. An instant is never split.
-
-    It empties ``pieces``, so that the records of a long run are in memory only once.
-    """
-    ready = []
-    while pieces:
-        piece = pieces.pop()
-        places = np.flatnonzero(piece["made_us"] < horizon_us)
-        if len(places):
-            ready.insert(0, piece.take(places[piece["t_us"][places].argsort(kind="stable")]))
-    if not ready:
-        return
-    every = max(1, step // _SAMPLES_PER_STEP)
-    cuts = np.sort(np.concatenate([piece["t_us"][::every] for piece in ready]))[:: step // every]
-    bounds = [np.append(piece["t_us"].searchsorted(cuts), len(piece)) for piece in ready]
-    for cut in range(len(cuts)):
-        if parts := [piece[at[cut] : at[cut + 1]] for piece, at in zip(ready, bounds) if at[cut] < at[cut + 1]]:
-            yield _in_order(np.concatenate(parts))
-
-
-def _in_order(records: np.ndarray) -> np.ndarray:
-    """The records in run order and without repeats."""
-    records = records[np.lexsort((records["seq"], records["t_us"]))]
-    return records[np.append(True, records["seq"][1:] != records["seq"][:-1])]
-
-
 def latest_at(instants: np.ndarray, times: np.ndarray, values: np.ndarray, before: Any) -> np.ndarray:
     """The last of ``values`` at or before each instant, and ``before`` where there is none."""
     return np.concatenate([[before], values])[np.searchsorted(times, instants, side="right")]

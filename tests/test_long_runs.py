@@ -113,3 +113,10 @@ def test_the_control_trace_of_a_longer_run_takes_no_more_memory():
     (ticks, peak), (more_ticks, later_peak) = (rows_and_peak(records, n, missions._ControlTicks, rule) for n in (1, 4))
     assert more_ticks == ticks + 3 * len(SEQ) // 2
     assert later_peak < 1.2 * peak
+
+
+def test_the_evidence_for_the_beliefs_of_a_longer_run_takes_no_more_memory():
+    records = long_run(COUNTERS)
+    (rows, peak), (more_rows, later_peak) = (rows_and_peak(records, laps, learning._Counters) for laps in (1, 4))
+    assert more_rows == rows + 3 * len(SEQ)
+    assert later_peak < 1.2 * peak

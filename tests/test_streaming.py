@@ -14,6 +14,7 @@ from tests.helpers import (
     assert_same_rows,
     bump,
     ir,
+    logged,
     run,
     seconds,
     table,
@@ -21,8 +22,9 @@ from tests.helpers import (
     write_tables,
 )
 from wallwalk.operators.detection import find_ir_doors
+from wallwalk.operators.slices import FIRST
 from wallwalk.plans.learning import learn_cpts
-from wallwalk.plans.streams import stream_collision_bursts, stream_front_samples
+from wallwalk.plans.streams import stream_belief, stream_collision_bursts, stream_front_samples
 from wallwalk.settings import Detector, Intake
 from wallwalk.sources.run_logs import HEADER
 from wallwalk.sources.tables import read_table
@@ -155,6 +157,20 @@ def test_a_run_that_is_over_is_logged_in_the_batch_that_brings_it(spark, tmp_pat
     assert [log.name for log in Path(out).glob("snapshots/version=1/logs/run_id=*")] == ["run_id=2"]
 
 
+def test_runs_that_follow_one_another_are_scored_without_waiting_in_the_state(spark, tmp_path, out):
+    """The ids rise with time, and the first are so low that heralds share them."""
+    ids, log = range(FIRST + 10, FIRST + 210), [logged(t, bumps=t // 7) for t in range(50)]
+    rows = [row for place, run_id in enumerate(ids) for row in run(log, run_id, started_s=200 * place)]
+    data_dir, feed = write_tables(tmp_path / "data", {"telemetry": rows}), new_feed(spark, tmp_path, "telemetry")
+    deliver(feed, rows)
+    feed.close()
+    assert_matches_sql(stream_belief(spark, data_dir, out, feed.folder), "stream_belief", data_dir)
+
+    state = spark.read.format("statestore").load(f"{out}/checkpoint", batchId=0)
+    assert values(state, "key.run_id", by="key.run_id") == list(ids)
+    assert 0 < state.where("length(value.groupState.waiting) > 0").count() < len(ids) / 10
+
+
 def test_the_live_collector_writes_its_ticks_as_csv_logs(spark, tmp_path, out):
     feed = new_feed(spark, tmp_path, "readings")
     deliver(feed, run([bump(0), ir(0.5, 7)], run_id=4))

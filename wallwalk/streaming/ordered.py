@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from wallwalk.functions.clock import micros
 from wallwalk.operators.slices import FIRST
+from wallwalk.session import task_count
 from wallwalk.streaming.backlog import Backlog
 from wallwalk.streaming.feed import Feed
 
@@ -31,6 +32,10 @@ RECORDS_PER_STEP = 20_000
 _STATE = "waiting binary, released_until_us bigint, last_made_us bigint"
 _NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "boolean": "?"}
 
+_RECORDS_PER_HERALD = 100
+# Keys reach tasks by hash. With this many for each, hardly any task is left without one.
+_HERALD_KEYS_PER_TASK = 10
+
 
 @dataclass
 class Tracker:
@@ -69,18 +74,34 @@ def track(feed: Feed, wanted: Column, fields: dict[str, Column], tracker: type[T
     layout = np.dtype([(name, _NUMPY_TYPES[types[name]]) for name in ("made_us", "seq", "t_us", *fields)])
     output, memory = StructType.fromDDL(f"run_id bigint, {tracker.OUTPUT}"), StructType.fromDDL(tracker.MEMORY)
     update = _RunUpdate(layout, tracker, rule, memory.names, output.names, feed.wait_ms, feed.intake.forget_after_s)
-    return records.groupBy("run_id").applyInPandasWithState(
+    by_run = _with_heralds(records).groupBy("run_id")
+    return by_run.applyInPandasWithState(
         update, output, f"{_STATE}, {tracker.MEMORY}", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
+def _with_heralds(records: DataFrame) -> DataFrame:
+    """All records, and heralds: copies of a few that tell every task how far the batch reaches before it takes a run.
+
+    Without them, each run may look like the newest and leave its last minute in the state, which Spark later hands
+    back to Python for thousands of runs at once. Heralds have the lowest keys, so they come first. They are marked as
+    made at ``FIRST``, and no tracker sees them.
+    """
+    keys = _HERALD_KEYS_PER_TASK * task_count(records.sparkSession)
+    lot = F.pmod(F.xxhash64("run_id", "seq"), F.lit(keys * _RECORDS_PER_HERALD))
+    record = F.struct("run_id", "made_us")
+    herald = F.struct((lot + FIRST).alias("run_id"), F.lit(FIRST).alias("made_us"))
+    copies = F.when(lot < keys, F.array(record, herald)).otherwise(F.array(record))
+    return records.select(F.inline(copies), *records.drop("run_id", "made_us").columns)
+
+
 @dataclass
 class _RunUpdate:
     """Takes a run's new records, or its timeout, and advances its tracker as far as is safe.
 
     The watermark lags by a batch, but every arrival shows how far it will move. Each task has its own copy of this
     object, which keeps that in ``next_watermark_us``, so most runs that are over need no second call. A task takes its
-    runs in the order of their ids, and so emits the same rows when it is repeated.
+    heralds and runs in the order of their keys, and so emits the same rows when it is repeated.
     """
 
     layout: np.dtype
@@ -103,8 +124,9 @@ class _RunUpdate:
                 piece, received_us = np.empty(len(frame), self.layout), frame["received_us"].to_numpy()
                 for name in self.layout.names:
                     piece[name] = frame[name].to_numpy()
-                # The others are lagging, and the job sets them aside.
-                backlog.add(piece[(piece["made_us"] >= watermark_us) & (received_us > watermark_us)])
+                is_record = piece["made_us"] != FIRST
+                # The other records are lagging, and the job sets them aside.
+                backlog.add(piece[is_record & (piece["made_us"] >= watermark_us) & (received_us > watermark_us)])
                 last_made_us = max(last_made_us, int(piece["made_us"].max()))
                 horizon_us = max(horizon_us, (int(received_us.max()) // 1000 - self.wait_ms) * 1000)
 
@@ -116,6 +138,9 @@ class _RunUpdate:
                     yield pd.DataFrame(dict(zip(self.emitted, columns, strict=True)), copy=False)
             waiting = backlog.held()
 
+        if last_made_us == FIRST:
+            # Only heralds have this key, so there is no run to remember.
+            return
         memory = (np.asarray(getattr(tracker, name)).tolist() for name in self.remembered)
         state.update((waiting.tobytes(), horizon_us, last_made_us, *memory))
         if len(waiting):
